@@ -1,0 +1,62 @@
+"""Joins that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SALT = "__salt"
+_HOT_SHARE = 0.02
+_MOST_SALTS = 512
+_GROUP_SALTS = 32
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str, salts: Column
+) -> DataFrame:
+    # The salt depends on the row's values alone, so a task that is run again sends each row the same way.
+    spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to facts about their groups, such as a database's columns to facts about the database.
+
+    Every group is split by a hash of `spread_by` and its facts are repeated for each part. That needs no
+    look at the data, and is cheap where there are far fewer groups than rows.
+    """
+    salts = min(_GROUP_SALTS, shuffle_width(rows.sparkSession))
+    return _salted_join(rows, groups, on, spread_by, how, F.lit(salts))
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    also_on: Sequence[str] = (),
+) -> DataFrame:
+    """Join rows to a table that is too large to repeat, splitting only the keys that are hot in `rows`.
+
+    One pass over the `on` columns finds them, with a sketch that holds at most fifty keys.
+
+    Args:
+        keys_from: A frame with about the same keys as `rows` that is cheaper to pass over.
+        also_on: Further join columns, which play no part in what counts as hot.
+    """
+    key = F.xxhash64(*on)
+    keys = (rows if keys_from is None else keys_from).select(key.alias("key"))
+    hot_keys = keys.freqItems(["key"], _HOT_SHARE).first()[0]
+    salts = F.when(key.isin(hot_keys), min(_MOST_SALTS, shuffle_width(rows.sparkSession))).otherwise(1)
+    return _salted_join(rows, table, [*on, *also_on], spread_by, how, salts)
