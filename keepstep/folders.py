@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,15 +17,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def normal_uri(uri: str) -> str:
+    """One spelling for `file:///a` and `file:/a`."""
+    return uri.replace(":///", ":/", 1)
+
+
 class Folder:
-    """A folder on HDFS, an object store or a mounted disk."""
+    """A folder on HDFS, an object store or a mounted disk. Spark reports files by `uri` and reads them by `path`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._system.makeQualified(given).toString()
+        self.uri: str = normal_uri(self._system.makeQualified(given).toUri().toString())
+        self.path = unquote(self.uri)
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -36,8 +43,8 @@ class Folder:
         return self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
     def glob(self, pattern: str) -> list[str]:
-        """The full paths that match a pattern below this folder, in name order."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+        """The URIs that match a pattern below this folder, in name order."""
+        return [normal_uri(status.getPath().toUri().toString()) for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last name that matches, found without bringing the whole listing into Python."""

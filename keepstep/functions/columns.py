@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +14,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str, side: str | None = None) -> Column:
-    """The column with exactly this name, optionally of the frame that is aliased as `side`."""
+    """The column with exactly this name, optionally of the frame that is aliased as `side`.
+
+    Columns are immutable, and each new one costs several calls into the JVM, so they are shared.
+    """
     return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
 
 

@@ -12,48 +12,43 @@ LOCAL_SERVER = ""
 DEFAULT_SCHEMA = "dbo"
 
 _PIECE = r"\[((?:[^\]]++|\]\])++)\]"
-_FULL_NAME = rf"\A(?:(?:(?:{_PIECE}\.)?{_PIECE}\.)?{_PIECE}\.)?{_PIECE}\z"
+_FULL_NAME = rf"\A{_PIECE}(?:\.{_PIECE}){{0,3}}+\z"
 
 
 def full_name(*pieces: str) -> str:
     return ".".join("[" + piece.replace("]", "]]") + "]" for piece in pieces)
 
 
-def names_table(name: Column) -> Column:
-    return name.rlike(_FULL_NAME)
+def split_name(name: Column) -> Column:
+    """The array of a name's pieces, for `piece_of` to read. Null if the text names no table."""
+    return F.when(name.rlike(_FULL_NAME), F.regexp_extract_all(name, F.lit(_PIECE), 1))
 
 
-def name_piece(name: Column, piece: str) -> Column:
-    """One of `PIECES` as it is written, or null if the name lacks it or is malformed."""
-    text = F.regexp_extract(name, _FULL_NAME, PIECES.index(piece) + 1)
-    return F.nullif(F.replace(text, F.lit("]]"), F.lit("]")), F.lit(""))
+def piece_of(pieces: Column, piece: str) -> Column:
+    """One of `PIECES` as it is written, or null if the name lacks it."""
+    text = F.try_element_at(pieces, F.lit(PIECES.index(piece) - len(PIECES)))
+    return F.replace(text, F.lit("]]"), F.lit("]"))
 
 
-def server_of(name: Column) -> Column:
-    """The lower-cased server: empty if it is local, null if the text names no table."""
-    return F.coalesce(F.lower(name_piece(name, "server")), F.when(names_table(name), LOCAL_SERVER))
+def table_of(name: Column) -> Column:
+    return piece_of(split_name(name), "table")
 
 
-def table_id(server: Column | str, database: Column | str, schema: Column | str, table: Column | str) -> Column:
-    """A struct that is equal for all spellings of one table."""
-    return F.struct(*[F.lower(text).alias(piece) for text, piece in zip((server, database, schema, table), PIECES)])
+def server_of(name: Column) -> Column:
+    """The lower-cased server: empty if it is local, null if the text names no table."""
+    return F.coalesce(F.lower(piece_of(split_name(name), "server")), F.when(name.rlike(_FULL_NAME), LOCAL_SERVER))
 
 
-def named_table_id(name: Column, default_database: str) -> Column:
-    """The `table_id` of a full name with its absent pieces filled in, or null if the text names no table."""
-    server, database, schema, table = (name_piece(name, piece) for piece in PIECES)
-    filled = table_id(
-        F.coalesce(server, F.lit(LOCAL_SERVER)),
-        F.coalesce(database, F.lit(default_database)),
-        F.coalesce(schema, F.lit(DEFAULT_SCHEMA)),
-        table,
-    )
-    return F.when(names_table(name), filled)
+def filled_table_id(pieces: Column, default_database: str) -> Column:
+    """A struct of all four `PIECES` of a lower-cased name. It is equal for all spellings of one table."""
+    defaults = (F.lit(LOCAL_SERVER), F.lower(F.lit(default_database)), F.lit(DEFAULT_SCHEMA), F.lit(None))
+    filled = [F.coalesce(piece_of(pieces, piece), default).alias(piece) for piece, default in zip(PIECES, defaults)]
+    return F.when(pieces.isNotNull(), F.struct(*filled))
 
 
 def listed_table_id() -> Column:
-    """The `table_id` of a row of a column catalog or of storage statistics."""
-    return table_id("server_name", "database_name", "schema_name", "table_name")
+    """The same struct for a row of a column catalog or of storage statistics."""
+    return F.struct(*[F.lower(f"{piece}_name").alias(piece) for piece in PIECES])
 
 
 def qualified_table(schema: Column | str, table: Column | str) -> Column:

@@ -9,9 +9,10 @@ from keepstep.checkpoints import Checkpoint
 from keepstep.functions.times import time_literal
 from keepstep.operators.catalog import due_databases, foreign_key_definitions, refreshed_catalog
 from keepstep.operators.drift import schema_drift
-from keepstep.operators.skew import look_up
-from keepstep.sources.base import Target
+from keepstep.operators.joins import look_up
+from keepstep.sources.base import Source, Target
 from keepstep.sources.folder import FolderTable
+from keepstep.spec import ForeignKey
 
 IGNORE_LIST_SCHEMA = """
     database_pair string, source_table string, source_col string, target_table string, target_col string,
@@ -37,9 +38,9 @@ def refresh_catalog(stored: Target, live: DataFrame, as_of: datetime, force: boo
     return due.rows.drop("ttl_hours")
 
 
-def accept_drift(ignore_list: FolderTable, catalog: DataFrame, pairs: DataFrame, as_of: datetime) -> int:
+def accept_drift(ignore_list: FolderTable, snapshots: DataFrame, pairs: DataFrame, as_of: datetime) -> int:
     """Add all current drift to the ignore list, so that only new drift is reported. Returns the rows added."""
-    drift = schema_drift(catalog, pairs, ignore_list.read())
+    drift = schema_drift(snapshots, pairs, ignore_list.read())
     return ignore_list.append(drift.withColumn("accepted_at", time_literal(as_of)))
 
 
@@ -53,3 +54,10 @@ def save_foreign_keys(saved: Target, reported: DataFrame) -> int:
     reporting = reported.select(database.alias("__database")).distinct()
     kept = look_up(saved.read().withColumn("__database", database), reporting, ["__database"], ["fk_id"], "left_anti")
     return saved.replace(foreign_key_definitions(reported).unionByName(kept.drop("__database")))
+
+
+def saved_foreign_keys(saved: Source, database_name: str) -> list[ForeignKey]:
+    """One database's saved keys, for checking a `Database` whose tables are named 'schema.table'."""
+    keys = saved.read().where((F.lower("database_name") == F.lower(F.lit(database_name))) & (F.size("child_columns") > 0))
+    definitions = keys.select("fk_name", "child", "child_columns", "parent", "parent_columns", "trusted")
+    return [ForeignKey(*definition) for definition in definitions.toLocalIterator()]

@@ -36,6 +36,11 @@ CONTROL_SCHEMA = """
     last_row_version bigint, is_ok boolean, message string,
     count_src bigint, count_trg bigint, last_count_at timestamp_ntz
 """
+LOG_SCHEMA = """
+    log_id bigint, logged_at timestamp_ntz, source_table string, target_table string,
+    operation_code string, rows_affected bigint, message string
+"""
+
 _CONTROL_ROLES = {"key": "target_table", "defaults": {"use_incremental": "true"}}
 _STATUS_COLUMNS = ("use_incremental", "source_table", "last_copy_at", "last_row_version", "is_ok", "message")
 _COUNT_COLUMNS = ("count_src", "count_trg", "last_count_at")

@@ -21,8 +21,9 @@ from keepstep.jobs.merge import MergeResult, merge_into, source_keys
 from keepstep.jobs.screening import Screened, screen
 from keepstep.operators.batches import range_borders
 from keepstep.operators.changes import Bound, Mark, changes_since, high_water_mark, in_range
+from keepstep.operators.joins import broadcast_if_small, bytes_of
 from keepstep.operators.mapping import ColumnMapping
-from keepstep.operators.merge import OnMatch, if_different
+from keepstep.operators.merge import OnMatch, differing_keys, if_different, with_keys
 from keepstep.sources.base import RAW_RECORD, Source, Target
 from keepstep.sources.quarantine import Quarantine
 
@@ -188,14 +189,18 @@ class _TableCopy:
             for after, up_to in pairwise([None, *self._savepoints(fit), None]):
                 rows = changes_since(fit.rows, version, after, up_to)
                 reached = mark if up_to is None else high_water_mark(rows, version, floor=self._run.mark)
-                delete = options.delete and not merges
-                merges.append(self._merge(rows, fit.count, delete, options.skip_unchanged, reached))
+                changes = rows.select(*self._mapping.values())
+                merges.append(self._merge(changes, fit.count, delete=options.delete and not merges, reached=reached))
         return self._finish(Mode.INCREMENTAL, merges, fit)
 
     def _repair(self) -> CopyResult:
         mark = self._take_mark()
         with self._screened(self._source.read()) as fit:
-            merged = self._merge(fit.rows, None, delete=True, skip_unchanged=True, reached=mark)
+            rows = fit.rows.select(*self._mapping.values())
+            size = F.sum(bytes_of(columns(self._spec.key)))
+            with Checkpoint(differing_keys(self._target.read(), rows, self._spec), size=size) as faulty:
+                mended = with_keys(rows, broadcast_if_small(faulty.rows, faulty.measures["size"]), self._spec)
+                merged = self._merge(mended, faulty.count, delete=True, reached=mark)
         return self._finish(Mode.REPAIR, [merged], fit)
 
     @contextmanager
@@ -220,17 +225,15 @@ class _TableCopy:
             return range_borders(fit.rows, self._version, size)
         return self._options.savepoints
 
-    def _merge(
-        self, rows: DataFrame, count: int | None, delete: bool, skip_unchanged: bool, reached: Mark | None
-    ) -> MergeResult:
+    def _merge(self, changes: DataFrame, count: int, delete: bool, reached: Mark | None) -> MergeResult:
         """Write one range, and only then save its mark. After a crash in between, the range is merged again."""
         with self._run.guarding_mark(self._target) as before_publish:
             merged = merge_into(
                 self._target,
-                rows.select(*self._mapping.values()),
+                changes,
                 key=self._spec.key,
                 live_keys=source_keys(self._source, self._spec) if delete else None,
-                on_match=if_different(self._spec, list(self._mapping.sources)) if skip_unchanged else OnMatch(),
+                on_match=if_different(self._spec, changes.columns) if self._options.skip_unchanged else OnMatch(),
                 change_count=count,
                 keep_edits=self._options.keep_edits,
                 before_publish=before_publish,

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.errors import ColumnMismatch
-from keepstep.frames import empty_frame
-from keepstep.functions.columns import columns
+from keepstep.functions.columns import column, columns
 from keepstep.functions.keys import key_parts
 from keepstep.functions.log_codes import DELETE_DROPPED
 from keepstep.jobs.control import Control, LogEntry
 from keepstep.jobs.screening import screen
 from keepstep.operators.changes import latest_per_key
+from keepstep.operators.joins import BROADCAST_LIMIT_BYTES, bytes_of
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import (
     ACTION,
@@ -31,8 +31,8 @@ from keepstep.sources.base import RAW_RECORD, Edits, Source, Target, no_action
 from keepstep.sources.quarantine import Quarantine
 from keepstep.spec import TableSpec
 
-# The most changed keys whose 8-byte hashes are sent to every executor.
-BROADCAST_KEY_LIMIT = 4_000_000
+# The most changed keys whose hashes, at 16 bytes a row, are sent to every executor.
+BROADCAST_KEY_LIMIT = BROADCAST_LIMIT_BYTES // 16
 
 
 @dataclass(frozen=True)
@@ -83,26 +83,42 @@ def merge_into(
     """
     spec = target.spec() if key is None else replace(target.spec(), key=key)
     stored = target.read_located() if within is None else target.read_located().where(within)
-    planned = empty_frame(target.spark, spec.stored_schema.add(ACTION, "string").add(LOCATION, "string"))
+    planned = stored.limit(0).withColumn(ACTION, F.lit(UPDATED))
     if changes is not None and change_count != 0:
         planned = upsert_edits(_candidates(stored, changes, spec, change_count), changes, spec, on_match)
     elif live_keys is None:
         return MergeResult(edits=planned.drop(LOCATION) if keep_edits else None)
     if live_keys is not None:
         planned = planned.unionByName(delete_edits(stored, live_keys, spec), allowMissingColumns=True)
+    return _write_edits(target, planned, spec, [] if changes is None else changes.columns, keep_edits, before_publish)
 
-    counts = {action: F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED, DELETED)}
-    # There are no more locations than the target has files, and Spark lists those for every scan anyway.
-    saved = Checkpoint(planned, locations=F.collect_set(LOCATION), **counts)
-    totals = {action: saved.measures[action] for action in counts}
+
+def _write_edits(
+    target: Target,
+    planned: DataFrame,
+    spec: TableSpec,
+    supplied: Sequence[str],
+    keep_edits: bool,
+    before_publish: Callable[[], None],
+) -> MergeResult:
+    action = column(ACTION)
+    saved = Checkpoint(
+        planned,
+        # There are no more locations than the target has files, and Spark lists those for every scan anyway.
+        locations=F.collect_set(LOCATION),
+        key_bytes=F.sum(F.when(action != INSERTED, bytes_of(columns(spec.key))).otherwise(0)),
+        **{name: F.count_if(action == name) for name in (INSERTED, UPDATED, DELETED)},
+    )
+    measured = saved.measures
     try:
         if saved.count:
-            supplied = [] if changes is None else changes.columns
-            target.apply(Edits(saved.rows, spec, supplied, saved.measures["locations"], saved.count), before_publish)
+            edits = Edits(saved.rows, spec, supplied, measured["locations"], saved.count, measured["key_bytes"])
+            target.apply(edits, before_publish)
     finally:
         if not keep_edits:
             saved.discard()
-    return MergeResult(**totals, edits=saved.rows.drop(LOCATION) if keep_edits else None)
+    kept = saved.rows.drop(LOCATION) if keep_edits else None
+    return MergeResult(measured[INSERTED], measured[UPDATED], measured[DELETED], kept)
 
 
 def source_keys(source: Source, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.errors import BadRows
-from keepstep.functions.columns import column, columns
+from keepstep.functions.bitmaps import bit_of, is_integer_key, word_of
+from keepstep.functions.columns import column
 from keepstep.functions.keys import fingerprint, key_parts
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.sources.base import RAW_RECORD
@@ -33,6 +34,20 @@ def _reason(rows: DataFrame, mapping: ColumnMapping, required: Sequence[str]) ->
     return F.coalesce(*problems) if problems else None
 
 
+def _clash_test(mapping: ColumnMapping, unique: Sequence[str], allow_repeats: bool) -> tuple[list[Column], Column]:
+    """What to group converted rows by, and the aggregate that is true for a group in which rows clash."""
+    schema = mapping.target.stored_schema
+    key = key_parts(schema, unique, mapping.target.loose_key)
+    if not key:
+        return [], F.lit(False)
+    if allow_repeats:
+        content = fingerprint(schema, list(mapping.sources))
+        return key, F.min(content) != F.max(content)
+    if is_integer_key(schema, unique):
+        return [word_of(key[0])], F.count("*") > F.bit_count(F.bit_or(bit_of(key[0])))
+    return key, F.count("*") > 1
+
+
 def screen(
     rows: DataFrame,
     mapping: ColumnMapping,
@@ -58,27 +73,21 @@ def screen(
     if reason is None:
         return Screened(rows, None, 0)
     converted = rows.select(*mapping.values(), reason.alias(REASON))
-    schema = mapping.target.stored_schema
-    if allow_repeats:
-        converted = converted.withColumn("__content", fingerprint(schema, list(mapping.sources)))
-        clash = F.min("__content") != F.max("__content")
-    else:
-        clash = (F.count("*") > 1) & F.lit(bool(unique))
+    group, clash = _clash_test(mapping, unique, allow_repeats)
     tally = (
-        converted.groupBy(REASON, *key_parts(schema, unique, mapping.target.loose_key))
+        converted.groupBy(REASON, *group)
         .agg(F.count("*").alias("__rows"), clash.alias("__clash"))
         .groupBy(REASON)
-        .agg(F.sum("__rows").alias("total"), F.count_if("__clash").alias("clashes"))
+        .agg(F.sum("__rows").alias("total"), F.max("__clash").alias("clashes"))
         .collect()
     )
     fit = next((row for row in tally if row[REASON] is None), None)
     unfit = {row[REASON]: row.total for row in tally if row[REASON] is not None}
     if fit and fit.clashes:
-        kind = "rows that disagree" if allow_repeats else "more than one row"
-        raise BadRows(f"{fit.clashes} values of ({', '.join(unique)}) have {kind}")
+        raise BadRows(f"{'Different' if allow_repeats else 'Several'} rows have the same {' and '.join(unique)}")
     if unfit and quarantine is None:
         raise BadRows("Rows do not fit the target: " + ", ".join(f"{why} ({unfit[why]})" for why in sorted(unfit)))
     if unfit:
-        quarantine.add(rows.select(*columns(rows.columns), reason.alias(REASON)).where(reason.isNotNull()), delivery)
+        quarantine.add(rows.where(reason.isNotNull()).withColumn(REASON, reason), delivery)
         rows = rows.where(reason.isNull())
     return Screened(rows, fit.total if fit else 0, sum(unfit.values()))

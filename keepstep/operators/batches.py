@@ -15,7 +15,7 @@ from keepstep.operators.changes import Bound, Mark, changes_since
 from keepstep.operators.ordering import (
     BUCKET,
     POSITION,
-    bucket_of,
+    bucketed,
     counted_ranges,
     quantile_borders,
     with_position,
@@ -103,11 +103,11 @@ def even_key_ranges(rows: DataFrame, key: str, parts: int) -> DataFrame:
     keys = changes_since(rows, key, None).select(column(key).alias("key"))
     borders = quantile_borders(keys, "key", parts) if isinstance(keys.schema["key"].dataType, IntegralType) else None
     if borders is not None and all(abs(border) < _LARGEST_SKETCHED_KEY for border in borders):
-        assigned = keys.withColumn("part", bucket_of(F.col("key"), borders))
+        assigned = bucketed(keys, "key", borders)
     else:
         total = max(keys.count(), 1)
         part = _whole_quotient(F.col(POSITION) * min(parts, total), F.lit(total))
-        assigned = with_position(keys, "key").withColumn("part", part)
-    return assigned.groupBy((F.col("part") + 1).cast("int").alias("range_no")).agg(
+        assigned = with_position(keys, "key").withColumn(BUCKET, part)
+    return assigned.groupBy((F.col(BUCKET) + 1).cast("int").alias("range_no")).agg(
         F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("row_total")
     )

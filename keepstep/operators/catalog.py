@@ -1,7 +1,8 @@
 """Column catalogs: one row per column of many databases.
 
-*Live columns* are what databases report now. A *stored catalog* is a set of snapshots: it adds `updated_at`
-and `ttl_hours`, and records a database without tables as one row whose column fields are null.
+*Live columns* are what databases report now. *Snapshots* are what they reported at `updated_at`, and count as
+fresh for `ttl_hours`. They come in two forms: one row of `columns_xml` per database, or a flat *stored catalog*,
+which records a database without tables as one row whose column fields are null.
 """
 
 from datetime import datetime
@@ -9,12 +10,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import qualified_table
+from keepstep.functions.names import LOCAL_SERVER, qualified_table
 from keepstep.functions.times import time_literal
-from keepstep.operators.skew import join_groups
+from keepstep.operators.joins import join_groups, look_up, shuffle_width
 
 DATABASE = ["server_name", "database_name"]
 COLUMN_NAMES = [*DATABASE, "schema_name", "table_name", "column_name"]
+WITHIN_DATABASE = ["table_name", "column_name"]
 DEFAULT_TTL_HOURS = 4
 
 STORED_CATALOG_SCHEMA = """
@@ -59,9 +61,8 @@ def lower_cased(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({name: F.lower(name) for name in [*COLUMN_NAMES, "data_type"]})
 
 
-def described_columns(catalog: DataFrame) -> DataFrame:
-    """A stored catalog without the rows that stand for empty databases."""
-    return catalog.where(F.col("column_name").isNotNull())
+def databases_in(rows: DataFrame) -> DataFrame:
+    return rows.select([F.lower(name).alias(name) for name in DATABASE]).distinct()
 
 
 def column_catalog(live: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def column_catalog(live: DataFrame) -> DataFrame:
     )
 
 
-def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+def parse_snapshots(snapshots: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Flatten XML snapshots into a stored catalog. Text outside a complete element is passed over."""
     element = F.col("element")
 
@@ -84,16 +85,19 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         return F.substring_index(F.substring_index(element, f"</{tag}>", 1), f"<{tag}>", -1)
 
     def text(tag: str) -> Column:
-        value = inner(tag)
+        unescaped = inner(tag)
         for escape, character in _XML_ESCAPES.items():
-            value = F.replace(value, F.lit(escape), F.lit(character))
-        return value
+            unescaped = F.replace(unescaped, F.lit(escape), F.lit(character))
+        return unescaped
 
     def flag(tag: str) -> Column:
         return element.contains(f"<{tag}>1</{tag}>")
 
-    elements = F.explode_outer(F.regexp_extract_all("columns_xml", F.lit(_COLUMN_ELEMENT), 0))
-    return snapshots.withColumn("element", elements).select(
+    explode = F.explode_outer if keep_empty else F.explode
+    elements = explode(F.regexp_extract_all("columns_xml", F.lit(_COLUMN_ELEMENT), 0))
+    # The XML compresses so well that one input split can hold minutes of parsing.
+    spread = snapshots.repartition(shuffle_width(snapshots.sparkSession), *DATABASE)
+    return spread.withColumn("element", elements).select(
         *DATABASE,
         text("SCH").alias("schema_name"),
         text("TAB").alias("table_name"),
@@ -108,6 +112,13 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_columns(snapshots: DataFrame) -> DataFrame:
+    """One row per column that snapshots of either form describe."""
+    if "columns_xml" in snapshots.columns:
+        return parse_snapshots(snapshots, keep_empty=False)
+    return snapshots.where(F.col("column_name").isNotNull())
+
+
 def due_databases(stored: DataFrame, live: DataFrame, as_of: datetime, force: bool = False) -> DataFrame:
     """The reachable databases that have no fresh snapshot, each with the `ttl_hours` of its next one."""
     expiry = F.col("updated_at") + F.make_dt_interval(hours=F.col("ttl_hours"))
@@ -121,32 +132,31 @@ def due_databases(stored: DataFrame, live: DataFrame, as_of: datetime, force: bo
 
 def refreshed_catalog(stored: DataFrame, live: DataFrame, due: DataFrame, as_of: datetime) -> DataFrame:
     """The stored catalog, lower-cased, with the columns of the `due` databases replaced by their live ones."""
-    spread_by = ["table_name", "column_name"]
-    kept = join_groups(lower_cased(stored), due, DATABASE, spread_by, "left_anti")
+    kept = join_groups(lower_cased(stored), due, DATABASE, WITHIN_DATABASE, "left_anti")
     current = lower_cased(column_catalog(live))
     without_tables = due.join(current.select(DATABASE).distinct(), DATABASE, "left_anti")
-    renewed = join_groups(current, due, DATABASE, spread_by).unionByName(without_tables, allowMissingColumns=True)
+    renewed = join_groups(current, due, DATABASE, WITHIN_DATABASE).unionByName(without_tables, allowMissingColumns=True)
     return kept.unionByName(renewed.withColumn("updated_at", time_literal(as_of))).select(stored.columns)
 
 
-def schema_changes(stored: DataFrame, live: DataFrame) -> DataFrame:
+def schema_changes(snapshots: DataFrame, live: DataFrame) -> DataFrame:
     """The columns that were added, dropped or retyped since the snapshot, in databases known to both sides."""
     no_type = F.lit(None).cast("string")
-    before = lower_cased(stored).select(
-        *COLUMN_NAMES, F.col("data_type").alias("old_type"), no_type.alias("new_type"), F.lit(False).alias("is_live")
-    )
-    base_type = F.when(F.col("table_type") == "BASE TABLE", F.col("data_type"))
-    now = lower_cased(live).select(*COLUMN_NAMES, no_type, base_type, F.lit(True))
-    both = before.union(now)
-    known_twice = both.groupBy(DATABASE).agg((F.min("is_live") != F.max("is_live")).alias("twice")).where("twice")
+    before = lower_cased(snapshot_columns(snapshots)).select(*COLUMN_NAMES, "data_type", no_type)
+    now = lower_cased(base_tables(live)).select(*COLUMN_NAMES, no_type, "data_type")
     old_type, new_type = F.col("old_type"), F.col("new_type")
     changed = (
-        both.groupBy(COLUMN_NAMES)
+        before.union(now)
+        .toDF(*COLUMN_NAMES, "old_type", "new_type")
+        # Shuffled first: a column occurs once on each side, so combining rows before the shuffle would gain nothing.
+        .repartition(*COLUMN_NAMES)
+        .groupBy(COLUMN_NAMES)
         .agg(F.min(old_type).alias("old_type"), F.min(new_type).alias("new_type"))
         .where(~old_type.eqNullSafe(new_type))
     )
+    known_twice = databases_in(snapshots).join(databases_in(live), DATABASE)
     kind = F.when(old_type.isNull(), "added").when(new_type.isNull(), "dropped").otherwise("retyped")
-    return join_groups(changed, known_twice, DATABASE, ["table_name", "column_name"], "left_semi").select(
+    return join_groups(changed, known_twice, DATABASE, WITHIN_DATABASE).select(
         *COLUMN_NAMES, kind.alias("change_kind"), old_type, new_type
     )
 
@@ -174,3 +184,34 @@ def foreign_key_definitions(foreign_keys: DataFrame) -> DataFrame:
         (~F.col("is_not_trusted")).alias("trusted"),
         "is_not_for_replication",
     )
+
+
+def missing_key_columns(foreign_keys: DataFrame, live: DataFrame) -> DataFrame:
+    """The columns that a local database's foreign keys name but its base tables no longer have.
+
+    Such a key can be neither checked nor restored after a load. `role` is 'child' or 'parent'. Databases that
+    report no columns are unreachable, and are passed over.
+    """
+    ends = [
+        F.struct(
+            F.lit(role).alias("role"),
+            F.lower(f"{role}_schema").alias("schema_name"),
+            F.lower(f"{role}_table").alias("table_name"),
+            F.lower(f"pair.{role}_column").alias("column_name"),
+        )
+        for role in ("child", "parent")
+    ]
+    named = (
+        foreign_keys.withColumn("pair", F.explode("column_pairs"))
+        .select(
+            "fk_id",
+            F.lit(LOCAL_SERVER).alias("server_name"),
+            F.lower("database_name").alias("database_name"),
+            F.inline(F.array(*ends)),
+        )
+        .where(F.col("column_name").isNotNull())
+    )
+    local = live.where(F.col("server_name") == LOCAL_SERVER)
+    absent = look_up(named, lower_cased(base_tables(local)).select(COLUMN_NAMES), COLUMN_NAMES, ["fk_id"], "left_anti")
+    reachable = join_groups(absent, databases_in(local), DATABASE, ["fk_id"], "left_semi")
+    return reachable.select("fk_id", "role", *COLUMN_NAMES[1:]).distinct()

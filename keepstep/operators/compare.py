@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keepstep.frames import labelled
 from keepstep.functions.columns import any_of, column, columns
 from keepstep.functions.keys import comparable, fingerprint
-from keepstep.operators.changes import Bound, in_range
+from keepstep.operators.changes import Bound, as_literal, high_water_mark, in_range
 
 _SIDE = "__in_source"
 
@@ -95,6 +95,42 @@ def range_reconcile(source: DataFrame, target: DataFrame, key: str, compared: Se
     )
 
 
+def column_reconcile(source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """For each compared column, in how many of the `shared_rows` it differs, and how often by a null on either side.
+
+    Differences that gather in one column point to a faulty conversion or exclusion, not to missed changes.
+    """
+    shared = _side_by_side(source, target, key, compared).where(~_lacks("source") & ~_lacks("target"))
+
+    def tally(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("shared_rows"),
+            F.count_if(_differs(name)).alias("differing_rows"),
+            F.count_if(_differs(name) & column(name, "__source").isNull()).alias("null_in_source"),
+            F.count_if(_differs(name) & column(name, "__target").isNull()).alias("null_in_target"),
+        )
+
+    return shared.agg(F.array(*map(tally, compared)).alias("tallies")).select(F.inline("tallies"))
+
+
+def feed_gaps(source: DataFrame, feed: DataFrame, key: Sequence[str], version: str, mark: Bound | None) -> DataFrame:
+    """The source rows above the mark whose present version the change feed has not delivered.
+
+    `delivered_version` is the key's newest in the feed. `overtaken` is true if the feed already holds a later
+    version of any key, so that the change is more likely lost than still on its way.
+    """
+    delivered = feed.groupBy(*columns(key)).agg(F.max(column(version)).alias("delivered_version"))
+    newest = as_literal(high_water_mark(feed, version))
+    return (
+        source.where(in_range(version, mark))
+        .select(*columns([*key, version]))
+        .join(delivered, list(key), "left")
+        .where(F.col("delivered_version").isNull() | (F.col("delivered_version") < column(version)))
+        .withColumn("overtaken", F.coalesce(column(version) < newest, F.lit(False)))
+    )
+
+
 def keyless_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct whole rows that the two sides hold unequally often, with `source_copies` and `target_copies`."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keepstep.checkpoints import Checkpoint
 from keepstep.functions.names import PIECES, qualified_table
 from keepstep.operators.graphs import MOST_EDGES_PER_TASK, load_waves, ring_members, upstream_nodes
-from keepstep.operators.skew import look_up
+from keepstep.operators.joins import look_up
 
 
 def _edges(foreign_keys: DataFrame) -> DataFrame:

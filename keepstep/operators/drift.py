@@ -1,27 +1,38 @@
 """Schema drift: where the two databases of a replicated pair no longer agree.
 
-`pairs` come from `outlook.database_pairs`, and `catalog` is a stored catalog. All names are lower-cased.
+`pairs` come from `outlook.database_pairs`, and `snapshots` are in either of the forms that `catalog` describes.
+All names are compared and returned lower-cased.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import qualified_table
-from keepstep.operators.catalog import DATABASE, ROW_VERSION_TYPE, base_tables, lower_cased
+from keepstep.operators.catalog import (
+    DATABASE,
+    ROW_VERSION_TYPE,
+    WITHIN_DATABASE,
+    base_tables,
+    databases_in,
+    lower_cased,
+    snapshot_columns,
+)
 from keepstep.operators.outlook import PAIR
-from keepstep.operators.skew import join_groups
+from keepstep.operators.joins import join_groups
 
 DRIFT_COLUMNS = ["database_pair", "source_table", "source_col", "target_table", "target_col"]
 
-_LABELLED_PAIR = [*PAIR, "database_pair"]
-
 # Bits that tell on which sides of a pair something exists.
 _SOURCE, _TARGET = 1, 2
 _BOTH = _SOURCE | _TARGET
 
 
-def _per_side(columns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each column once for every pair that its database belongs to, with the `side` it stands on there."""
+def _pair_label() -> Column:
+    return F.format_string("%s.%s <= %s.%s", *PAIR).alias("database_pair")
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    """Two rows per pair: each of its databases, with the `side` that it stands on."""
     sides = [
         F.struct(
             F.lit(bit).alias("side"),
@@ -30,81 +41,82 @@ def _per_side(columns: DataFrame, pairs: DataFrame) -> DataFrame:
         )
         for prefix, bit in (("source", _SOURCE), ("target", _TARGET))
     ]
-    members = pairs.select(*_LABELLED_PAIR, F.inline(F.array(*sides)))
-    return join_groups(lower_cased(columns), members, DATABASE, ["table_name", "column_name"])
-
-
-def _sides_by(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.groupBy(*_LABELLED_PAIR, *names).agg(F.bit_or("side").alias("side"))
-
-
-def _column_sides(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Tables and pairs are rolled up from this, so the catalog is read and shuffled once."""
-    columns = _per_side(catalog, pairs).withColumn("table", qualified_table("schema_name", "table_name"))
-    return _sides_by(columns, "table", "column_name")
-
+    return pairs.select(*PAIR, F.inline(F.array(*sides)))
 
-def _one_sided_tables(tables: DataFrame) -> DataFrame:
-    known_pairs = _sides_by(tables).where(F.col("side") == _BOTH).select(PAIR)
-    lonely = tables.where((F.col("side") != _BOTH) & _has("table"))
-    found = join_groups(lonely, known_pairs, PAIR, ["table"], "left_semi")
-    return _as_drift(found.withColumn("column_name", F.lit(None).cast("string")))
 
+def _sides_by(rows: DataFrame, *groups: Column | str) -> DataFrame:
+    return rows.groupBy(*PAIR, *groups).agg(F.bit_or("side").alias("side"))
 
-def _one_sided_columns(columns: DataFrame) -> DataFrame:
-    shared_tables = _sides_by(columns, "table").where(F.col("side") == _BOTH).select(*PAIR, "table")
-    lonely = columns.where(F.col("side") != _BOTH)
-    return _as_drift(lonely.join(shared_tables, [*PAIR, "table"], "left_semi"))
 
+def _compared_columns(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The columns of the pairs that have a snapshot, even an empty one, of both their databases."""
+    known = _sides_by(_members(pairs).join(databases_in(snapshots), DATABASE)).where(F.col("side") == _BOTH)
+    columns = join_groups(lower_cased(snapshot_columns(snapshots)), _members(known), DATABASE, WITHIN_DATABASE)
+    return columns.withColumn("table", qualified_table("schema_name", "table_name"))
 
-def _has(name: str) -> Column:
-    return F.col(name).isNotNull()
 
-
-def _as_drift(found: DataFrame) -> DataFrame:
+def _as_drift(found: DataFrame, column_name: Column) -> DataFrame:
     on_source = F.col("side") == _SOURCE
     return found.select(
-        "database_pair",
+        _pair_label(),
         F.when(on_source, F.col("table")).alias("source_table"),
-        F.when(on_source, F.col("column_name")).alias("source_col"),
+        F.when(on_source, column_name).alias("source_col"),
         F.when(~on_source, F.col("table")).alias("target_table"),
-        F.when(~on_source, F.col("column_name")).alias("target_col"),
-    )
+        F.when(~on_source, column_name).alias("target_col"),
+    ).distinct()
+
+
+def _all_drift(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each one-sided column, or just its table where that is one-sided too. The columns are shuffled once."""
+    columns = _sides_by(_compared_columns(snapshots, pairs), "table", "column_name")
+    tables = _sides_by(columns, "table").withColumnRenamed("side", "table_side")
+    lonely = columns.where(F.col("side") != _BOTH).join(tables, [*PAIR, "table"])
+    return _as_drift(lonely, F.when(F.col("table_side") == _BOTH, F.col("column_name")))
 
 
-def table_drift(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The tables on just one side of a pair. Both databases need a snapshot, even an empty one."""
-    tables = _per_side(catalog, pairs).withColumn("table", qualified_table("schema_name", "table_name"))
-    return _one_sided_tables(_sides_by(tables, "table")).drop("source_col", "target_col").distinct()
+def table_drift(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The tables on just one side of a pair."""
+    lonely = _sides_by(_compared_columns(snapshots, pairs), "table").where(F.col("side") != _BOTH)
+    return _as_drift(lonely, F.lit(None).cast("string")).drop("source_col", "target_col")
 
 
-def column_drift(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
+def column_drift(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     """The columns on just one side of a table that both sides have. Types and order do not count."""
-    return _one_sided_columns(_column_sides(catalog, pairs)).distinct()
+    return _all_drift(snapshots, pairs).where(F.coalesce("source_col", "target_col").isNotNull())
 
 
-def schema_drift(catalog: DataFrame, pairs: DataFrame, ignore: DataFrame) -> DataFrame:
+def _entries(ignore: DataFrame) -> DataFrame:
+    return ignore.select([F.lower(name).alias(name) for name in DRIFT_COLUMNS]).distinct()
+
+
+def schema_drift(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame | None = None) -> DataFrame:
     """Table and column drift that is not on the ignore list. There, null equals null and is no wildcard."""
-    columns = _column_sides(catalog, pairs)
-    drift = _one_sided_tables(_sides_by(columns, "table")).union(_one_sided_columns(columns))
-    return drift.subtract(ignore.select([F.lower(name) for name in DRIFT_COLUMNS]).distinct())
+    drift = _all_drift(snapshots, pairs)
+    return drift if ignore is None else drift.subtract(_entries(ignore))
+
+
+def outdated_ignores(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame) -> DataFrame:
+    """The distinct entries of the ignore list that match no current drift, and would hide it if it came back."""
+    return _entries(ignore).subtract(_all_drift(snapshots, pairs))
 
 
 def type_drift(live: DataFrame, pairs: DataFrame) -> DataFrame:
     """Same-named columns whose types differ. A row version that the target holds as binary is as intended."""
-    place = [*_LABELLED_PAIR, "schema_name", "table_name", "column_name"]
-    types = _sides_by(_per_side(base_tables(live), pairs), "schema_name", "table_name", "column_name", "data_type")
+    members = _members(pairs)
+    columns = lower_cased(base_tables(live))
+    place = [*PAIR, "schema_name", "table_name", "column_name"]
 
-    def side(bit: int, name: str) -> DataFrame:
-        return types.where(F.col("side").bitwiseAND(bit) != 0).select(*place, F.col("data_type").alias(name))
+    def types_on(side: int, name: str) -> DataFrame:
+        listed = join_groups(columns, members.where(F.col("side") == side), DATABASE, WITHIN_DATABASE)
+        return listed.select(*place, F.col("data_type").alias(name))
 
     source_type, target_type = F.col("source_type"), F.col("target_type")
     return (
-        side(_SOURCE, "source_type")
-        .join(side(_TARGET, "target_type"), place)
+        types_on(_SOURCE, "source_type")
+        .join(types_on(_TARGET, "target_type"), place)
         .where((source_type != target_type) & ~((source_type == ROW_VERSION_TYPE) & (target_type == "binary")))
         .select(
-            "database_pair",
+            _pair_label(),
             qualified_table("schema_name", "table_name").alias("table_name"),
             "column_name",
             source_type,

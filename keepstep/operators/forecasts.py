@@ -44,6 +44,25 @@ def duration_model(log: DataFrame) -> DataFrame:
     return fitted.withColumn("batch_seconds", F.col("base_seconds") + F.col("seconds_per_row") * LOAD_BATCH_ROWS)
 
 
+def reload_forecast(control: DataFrame, modes: DataFrame, model: DataFrame) -> DataFrame:
+    """Per source server, the full loads that its next synchronisation needs, and about how long they take in all.
+
+    `modes` come from `outlook.copy_modes` and `model` from `duration_model`. A table is taken to have its last
+    counted source rows; tables that were never counted are reported as such and cost one empty batch.
+    """
+    reloaded = control.join(modes.where(F.col("mode").isin("BATCH", "SIMPLE")), "target_table")
+    rows = F.coalesce("count_src", F.lit(0))
+    batches = F.when(F.col("mode") == "BATCH", F.greatest(F.ceil(rows / LOAD_BATCH_ROWS), F.lit(1))).otherwise(1)
+    work = reloaded.groupBy(server_of(F.col("source_table")).alias("source_server")).agg(
+        F.count("*").alias("reloads"),
+        F.count_if(F.col("count_src").isNull()).alias("uncounted"),
+        F.sum(rows).alias("row_total"),
+        F.sum(batches).alias("batches"),
+    )
+    seconds = F.col("batches") * F.col("base_seconds") + F.col("row_total") * F.col("seconds_per_row")
+    return work.join(model, "source_server", "left").select(*work.columns, seconds.alias("expected_seconds"))
+
+
 def _daily_examples(log: DataFrame) -> DataFrame:
     """One row per target and day, with whether it `failed` and with features drawn from earlier days only."""
     days = (

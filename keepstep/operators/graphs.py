@@ -5,20 +5,28 @@ graph of ordinary size is solved by one task in a single shuffle. Larger ones ar
 solved by repeated joins with a checkpoint after each pass.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.frames import union_all
-from keepstep.operators.skew import join_groups, look_up
+from keepstep.operators.joins import join_groups, look_up
 
 MOST_EDGES_PER_TASK = 200_000
 
+_SOLVED_NODES = pa.schema(
+    {"graph": pa.string(), "node": pa.string(), "parents": pa.int64(), "wave": pa.int32(), "ring": pa.string()}
+)
+
 
 def _solve_in_tasks(edges: DataFrame) -> DataFrame:
     """`wave` and `ring` of every node. The helpers are nested so that executors need not have this package."""
@@ -55,25 +63,23 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
                 found.update(dict.fromkeys(members, min(members)))
         return found
 
-    def solve(graph: pa.Table) -> pa.Table:
-        links = list(zip(graph["child"].to_pylist(), graph["parent"].to_pylist()))
-        nodes = sorted({node for link in links for node in link})
-        parents, children = ({node: set() for node in nodes} for _ in range(2))
-        for child, parent in links:
+    def solve(graph: str, links: Iterable[tuple[str, str, str]]) -> Iterator[tuple]:
+        parents, children = defaultdict(set), defaultdict(set)
+        for _, child, parent in links:
             parents[child].add(parent)
+            parents.setdefault(parent, set())
             children[parent].add(child)
         wave, ring = waves(parents), rings(parents, children)
-        return pa.table(
-            {
-                "graph": [graph["graph"][0].as_py()] * len(nodes),
-                "node": nodes,
-                "parents": [len(parents[node] - {node}) for node in nodes],
-                "wave": pa.array(map(wave.get, nodes), pa.int32()),
-                "ring": pa.array(map(ring.get, nodes), pa.string()),
-            }
-        )
+        return ((graph, node, len(above - {node}), wave.get(node), ring.get(node)) for node, above in parents.items())
+
+    def solve_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
+        nodes = (node for graph, group in groupby(links, itemgetter(0)) for node in solve(graph, group))
+        for chunk in batched(nodes, 10_000):
+            yield pa.record_batch(list(zip(*chunk)), schema=_SOLVED_NODES)
 
-    return edges.groupBy("graph").applyInArrow(solve, "graph string, node string, parents bigint, wave int, ring string")
+    in_graph_order = edges.select("graph", "child", "parent").repartition("graph").sortWithinPartitions("graph")
+    return in_graph_order.mapInArrow(solve_each, from_arrow_schema(_SOLVED_NODES))
 
 
 def _by_size(edges: DataFrame, limit: int, names: list[str], by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:

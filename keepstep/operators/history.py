@@ -18,7 +18,7 @@ from keepstep.functions.log_codes import (
 )
 from keepstep.functions.names import server_of
 from keepstep.operators.ordering import BUCKET, with_buckets
-from keepstep.operators.skew import look_up
+from keepstep.operators.joins import look_up
 
 
 def by_target(log: DataFrame) -> DataFrame:
@@ -26,24 +26,24 @@ def by_target(log: DataFrame) -> DataFrame:
 
 
 def _join_fragments(fragments: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join consecutive fragments of runs. `at_edge` marks the results that may continue outside their group."""
+    """Join consecutive fragments of runs.
+
+    `opens` marks a fragment that is known to begin its run, and `at_edge` one that may reach outside its group.
+    """
     in_order = Window.partitionBy(*within).orderBy("first_log_id")
-    before, after = F.lag("outcome").over(in_order), F.lead("outcome").over(in_order)
-    starts_run = F.col("opens") | ~before.eqNullSafe("unfinished")
+    before, after = F.lag("closes").over(in_order), F.lead("closes").over(in_order)
+    marks = {
+        "opens": F.col("opens") | F.coalesce(before, F.lit(False)),
+        "at_edge": before.isNull() | after.isNull(),
+    }
     return (
-        fragments.withColumns({"starts_run": starts_run, "at_edge": before.isNull() | after.isNull()})
-        .withColumn("run", F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        fragments.withColumns(marks)
+        .withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*within, "run")
         .agg(
-            F.min("first_log_id").alias("first_log_id"),
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("statements").alias("statements"),
-            F.sum("rows_copied").alias("rows_copied"),
-            # Only a run's last fragment can be finished, and 'unfinished' sorts after the other outcomes.
-            F.min("outcome").alias("outcome"),
-            F.max("opens").alias("opens"),
-            F.max("at_edge").alias("at_edge"),
+            *[F.min(name).alias(name) for name in ("first_log_id", "started_at")],
+            *[F.max(name).alias(name) for name in ("ended_at", "opens", "closes", "failed", "at_edge")],
+            *[F.sum(name).alias(name) for name in ("statements", "rows_copied")],
         )
     )
 
@@ -55,7 +55,6 @@ def copy_runs(log: DataFrame) -> DataFrame:
     first put together within buckets of the log, and only those at a bucket's edge are then joined across
     buckets, so a target that fills much of the log is not left to one task.
     """
-    outcome = F.when(has_code(ERROR), "failed").when(completes_copy(), "complete").otherwise("unfinished")
     statements = with_buckets(by_target(log), "log_id").select(
         "target_table",
         BUCKET,
@@ -64,13 +63,20 @@ def copy_runs(log: DataFrame) -> DataFrame:
         F.col("logged_at").alias("ended_at"),
         F.lit(1).alias("statements"),
         rows_affected_by(INSERT, MERGE).alias("rows_copied"),
-        outcome.alias("outcome"),
         opens_copy().alias("opens"),
+        (has_code(ERROR) | completes_copy()).alias("closes"),
+        has_code(ERROR).alias("failed"),
     )
-    fragments = _join_fragments(statements, ["target_table", BUCKET])
+    fragments = _join_fragments(statements, ["target_table", BUCKET]).drop(BUCKET)
     stitched = _join_fragments(fragments.where("at_edge"), ["target_table"])
-    names = ["first_log_id", "target_table", "started_at", "ended_at", "statements", "rows_copied", "outcome"]
-    return fragments.where("NOT at_edge").select(names).union(stitched.select(names))
+    outcome = F.when(F.col("failed"), "failed").when(F.col("closes"), "complete").otherwise("unfinished")
+    return (
+        fragments.where("NOT at_edge")
+        .unionByName(stitched)
+        .select(
+            "first_log_id", "target_table", "started_at", "ended_at", "statements", "rows_copied", outcome.alias("outcome")
+        )
+    )
 
 
 def failure_streaks(log: DataFrame) -> DataFrame:

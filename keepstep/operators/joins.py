@@ -1,11 +1,13 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows, and broadcasts of a measured size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SALT = "__salt"
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+_SALT, _MATCH = "__salt", "__match"
 _HOT_SHARE = 0.02
 _MOST_SALTS = 512
 _GROUP_SALTS = 32
@@ -16,13 +18,28 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_of(values: Sequence[Column]) -> Column:
+    """An upper estimate of the memory that one row of these values takes in a broadcast."""
+    return F.octet_length(F.concat_ws("", *[value.cast("string") for value in values])) + 8 * len(values)
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark rows for a broadcast if they were measured and are small. Other rows are joined by a shuffle."""
+    return F.broadcast(rows) if measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str, salts: Column
 ) -> DataFrame:
     # The salt depends on the row's values alone, so a task that is run again sends each row the same way.
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*on, _SALT], how).drop(_SALT)
+    if how != "inner":
+        return spread.join(repeated, [*on, _SALT], how).drop(_SALT)
+    # In an inner join Spark may broadcast `rows`, whose size it underrates once they were parsed or exploded.
+    # An outer join rules that out, and a filter on both sides at once is not folded back into an inner one.
+    joined = spread.join(repeated.withColumn(_MATCH, F.col(_SALT)), [*on, _SALT], "left")
+    return joined.where(F.col(_MATCH).eqNullSafe(F.col(_SALT))).drop(_SALT, _MATCH)
 
 
 def join_groups(

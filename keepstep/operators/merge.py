@@ -11,9 +11,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from keepstep.functions.bitmaps import bit_of, is_integer_key, keys_of, word_of
 from keepstep.functions.columns import column, columns
-from keepstep.functions.keys import comparable, key_parts, same_values
+from keepstep.functions.keys import comparable, fingerprint, key_parts, same_values
+from keepstep.operators.joins import broadcast_if_small
 from keepstep.operators.mapping import complete_rows, default_value
 from keepstep.spec import TableSpec
 
@@ -51,6 +54,11 @@ class OnMatch:
     assign: Mapping[str, Column] = field(default_factory=dict)
 
 
+def insert_only() -> OnMatch:
+    """Never update a stored row."""
+    return OnMatch(F.lit(False))
+
+
 def if_newer(version: str) -> OnMatch:
     """Update only rows whose version is null or lower, which makes late and repeated changes harmless."""
     return OnMatch(old(version).isNull() | (old(version) < new(version)))
@@ -73,12 +81,12 @@ def _same_key(spec: TableSpec) -> Column:
     return same_values(*(key_parts(spec.stored_schema, spec.key, spec.loose_key, side) for side in (_OLD, _NEW)))
 
 
-def _located(stored: DataFrame) -> DataFrame:
-    return stored if LOCATION in stored.columns else stored.withColumn(LOCATION, F.lit(None).cast("string"))
+def _location(stored: DataFrame) -> list[str]:
+    return [LOCATION] if LOCATION in stored.columns else []
 
 
 def upsert_edits(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_match: OnMatch = OnMatch()) -> DataFrame:
-    """The rows that `changes` insert or update, with the target's columns, `ACTION` and `LOCATION`.
+    """The rows that `changes` insert or update, with the target's columns and `ACTION`.
 
     `changes` must hold one row per key and some of the target's columns, in its types and spelling.
     """
@@ -91,9 +99,7 @@ def upsert_edits(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_matc
         inserted = new(name) if name in changes.columns else default_value(spec, name)
         return F.when(matched, updates.get(name, old(name))).otherwise(inserted).alias(name)
 
-    paired = changes.alias(_NEW).join(
-        _located(stored).withColumn(_STORED, F.lit(True)).alias(_OLD), _same_key(spec), "left"
-    )
+    paired = changes.alias(_NEW).join(stored.withColumn(_STORED, F.lit(True)).alias(_OLD), _same_key(spec), "left")
     if not updates:
         paired = paired.where(~matched)
     elif on_match.condition is not None:
@@ -101,25 +107,59 @@ def upsert_edits(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_matc
     edited = paired.select(
         *[value(name) for name in spec.columns if name not in spec.computed],
         F.when(matched, UPDATED).otherwise(INSERTED).alias(ACTION),
-        old(LOCATION),
+        *map(old, _location(stored)),
     )
-    return complete_rows(edited, spec, carry=[ACTION, LOCATION])
+    return complete_rows(edited, spec, carry=[ACTION, *_location(stored)])
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+def _without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows whose key is not among `keys`. No other column of `keys` is read."""
     return rows.alias(_OLD).join(keys.select(*columns(spec.key)).alias(_NEW), _same_key(spec), "left_anti")
 
 
+def absent_integers(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` is not in `others`, found by comparing bitmaps of the two sides' keys.
+
+    Further columns of `rows` are carried along; they should have few distinct values.
+    """
+    carried = columns(name for name in rows.columns if name != key)
+    word, bits = word_of(column(key)), F.bit_or(bit_of(column(key)))
+    held = rows.groupBy(word.alias("__word"), *carried).agg(bits.alias("__bits"))
+    live = others.groupBy(word.alias("__live_word")).agg(bits.alias("__live_bits"))
+    absent = F.col("__bits").bitwiseAND(F.bitwise_not(F.coalesce("__live_bits", F.lit(0))))
+    return (
+        held.join(live, F.col("__word").eqNullSafe(F.col("__live_word")), "left")
+        .where(absent != 0)
+        .select(F.explode(keys_of(F.col("__word"), absent).cast(ArrayType(rows.schema[key].dataType))).alias(key), *carried)
+    )
+
+
 def delete_edits(stored: DataFrame, live_keys: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored keys that `live_keys` lacks, with `ACTION` and `LOCATION`."""
-    stored_keys = _located(stored).select(*columns(spec.key), LOCATION)
-    return without_keys(stored_keys, live_keys, spec).withColumn(ACTION, F.lit(DELETED))
+    """The stored keys that `live_keys` lacks, with `ACTION`."""
+    stored_keys = stored.select(*columns(spec.key), *_location(stored))
+    if is_integer_key(spec.schema, spec.key):
+        dropped = absent_integers(stored_keys, live_keys, spec.key[0])
+    else:
+        dropped = _without_keys(stored_keys, live_keys, spec)
+    return dropped.withColumn(ACTION, F.lit(DELETED))
+
 
+def differing_keys(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys of the `rows` that would insert or alter a stored row. Only keys and row hashes are shuffled."""
+    content = fingerprint(spec.stored_schema, updatable_columns(spec, rows.columns)).alias("__content")
+    before, after = (side.select(*columns(spec.key), content) for side in (stored, rows))
+    is_stored = _same_key(spec) & (old("__content") == new("__content"))
+    return after.alias(_NEW).join(before.alias(_OLD), is_stored, "left_anti").drop("__content")
 
-def apply_edits(stored: DataFrame, edits: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored rows after the edits."""
-    survivors = without_keys(stored, edits.where(F.col(ACTION) != INSERTED), spec)
+
+def apply_edits(stored: DataFrame, edits: DataFrame, spec: TableSpec, key_bytes: int | None = None) -> DataFrame:
+    """The stored rows after the edits.
+
+    If the updated and deleted keys are known to take few `key_bytes`, the stored rows are not shuffled and keep
+    their order.
+    """
+    replaced = edits.where(F.col(ACTION) != INSERTED).select(*columns(spec.key))
+    survivors = _without_keys(stored, broadcast_if_small(replaced, key_bytes), spec)
     written = edits.where(F.col(ACTION) != DELETED)
     return survivors.select(*columns(spec.columns)).union(written.select(*columns(spec.columns)))
 
@@ -129,6 +169,6 @@ def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_match: OnM
     return apply_edits(stored, upsert_edits(stored, changes, spec, on_match), spec)
 
 
-def propagate_deletes(stored: DataFrame, live_keys: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored rows whose key still exists at the source, for callers that do their own writing."""
-    return stored.alias(_OLD).join(live_keys.select(*columns(spec.key)).alias(_NEW), _same_key(spec), "left_semi")
+def with_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows whose key is among `keys`. Given a copy and its source, this propagates the source's deletes."""
+    return rows.alias(_OLD).join(keys.select(*columns(spec.key)).alias(_NEW), _same_key(spec), "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keepstep.functions.columns import column
 from keepstep.functions.text import from_text, to_text
-from keepstep.operators.skew import shuffle_width
+from keepstep.operators.joins import shuffle_width
 
 BUCKET = "__bucket"
 POSITION = "__position"
@@ -48,23 +48,19 @@ def quantile_borders(rows: DataFrame, name: str, parts: int) -> list:
     return sorted(set(borders or []))
 
 
-def bucket_of(value: Column, borders: Sequence) -> Column:
-    """The number of ascending borders that lie below the value, found by binary search."""
-    if not borders:
-        return F.lit(0)
-    ordered = F.array(*[F.lit(border) for border in borders])
-    steps = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, below + step - 1) < value, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def bucketed(rows: DataFrame, name: str, borders: Sequence) -> DataFrame:
+    """Add `BUCKET`: the number of ascending borders that lie below the column's value, found by binary search."""
+    ordered, below = F.array(*[F.lit(border) for border in borders]), column(BUCKET)
+    rows = rows.withColumn(BUCKET, F.lit(0))
+    for power in reversed(range(len(borders).bit_length())):
+        further = below + 2**power
+        rows = rows.withColumn(BUCKET, F.when(F.try_element_at(ordered, further) < column(name), further).otherwise(below))
+    return rows
 
 
 def with_buckets(rows: DataFrame, order: str) -> DataFrame:
-    """Add `BUCKET`, which rises with the numeric column `order` and splits the rows evenly over the tasks."""
-    borders = quantile_borders(rows, order, shuffle_width(rows.sparkSession))
-    return rows.withColumn(BUCKET, bucket_of(column(order), borders))
+    """Add a `BUCKET` that rises with the numeric column `order` and splits the rows evenly over the tasks."""
+    return bucketed(rows, order, quantile_borders(rows, order, shuffle_width(rows.sparkSession)))
 
 
 def with_position(rows: DataFrame, order: str, weight: Column | None = None) -> DataFrame:
@@ -76,9 +72,8 @@ def with_position(rows: DataFrame, order: str, weight: Column | None = None) ->
     ranges = counted_ranges(rows, order, weight)[:-1]
     offsets = F.lit([0, *accumulate(part.rows for part in ranges)])
     earlier = Window.partitionBy(BUCKET).orderBy(column(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn(BUCKET, bucket_of(column(order), [part.last for part in ranges])).withColumn(
-        POSITION, offsets[F.col(BUCKET)] + F.sum(weight).over(earlier) - weight
-    )
+    position = offsets[F.col(BUCKET)] + F.sum(weight).over(earlier) - weight
+    return bucketed(rows, order, [part.last for part in ranges]).withColumn(POSITION, position)
 
 
 def with_row_number(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
@@ -99,9 +94,9 @@ def with_previous(rows: DataFrame, group: str, order: str, carried: Sequence[str
     The `order` column must be numeric, filled and unique. A group that holds most of the rows is still
     spread over all tasks: only the first and last row of each of its buckets meet in one.
     """
-    value = F.struct(*carried)
+    value = F.col("__carried")
     in_bucket = Window.partitionBy(group, BUCKET).orderBy(order)
-    linked = with_buckets(rows, order).withColumns(
+    linked = with_buckets(rows.withColumn("__carried", F.struct(*carried)), order).withColumns(
         {"previous": F.lag(value).over(in_bucket), "__is_last": F.lead(order).over(in_bucket).isNull()}
     )
     is_first = F.col("previous").isNull()

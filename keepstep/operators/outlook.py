@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import PIECES, listed_table_id, name_piece, named_table_id
+from keepstep.functions.names import PIECES, filled_table_id, listed_table_id, piece_of, split_name
 from keepstep.operators.catalog import base_tables, is_generated, is_key_part, is_row_version, is_true
-from keepstep.operators.skew import join_groups, look_up
+from keepstep.operators.joins import join_groups, look_up
 
 # Tables that a database keeps for its own tools. They are never copied.
 SYSTEM_TABLES = ("sysdiagrams",)
@@ -27,7 +27,7 @@ def sync_status(control: DataFrame, default_database: str) -> DataFrame:
 
     def side(prefix: str) -> list[Column]:
         name = F.col(f"{prefix}_table")
-        pieces = {piece: name_piece(name, piece) for piece in PIECES}
+        pieces = {piece: piece_of(split_name(name), piece) for piece in PIECES}
         pieces["database"] = F.coalesce(pieces["database"], F.lit(default_database))
         return [name.alias(f"{prefix}_name"), *[value.alias(f"{prefix}_{piece}") for piece, value in pieces.items()]]
 
@@ -37,16 +37,17 @@ def sync_status(control: DataFrame, default_database: str) -> DataFrame:
 
 def control_links(control: DataFrame, default_database: str) -> DataFrame:
     """The control table with `target` and `source`: the ids of the tables it names, null where it names none."""
-    ids = [named_table_id(F.col(f"{side}_table"), default_database).alias(side) for side in ("target", "source")]
+    sides = ("target", "source")
+    split = F.struct(*[split_name(F.lower(f"{side}_table")).alias(side) for side in sides])
     # Behind a generator each name is parsed once; in a plain projection, again for every filter pushed through.
-    return control.select("*", F.inline(F.array(F.struct(*ids))))
+    parsed = control.select("*", F.inline(F.array(split)))
+    return parsed.withColumns({side: filled_table_id(F.col(side), default_database) for side in sides})
 
 
 def database_pairs(links: DataFrame) -> DataFrame:
-    """The distinct pairs of a target and a source database, each with its label `database_pair`."""
+    """The distinct pairs of a target and a source database, in the columns of `PAIR`."""
     names = [F.col(name.replace("_", ".")).alias(name) for name in PAIR]
-    pairs = links.where("target IS NOT NULL AND source IS NOT NULL").select(names).distinct()
-    return pairs.withColumn("database_pair", F.format_string("%s.%s <= %s.%s", *PAIR))
+    return links.where("target IS NOT NULL AND source IS NOT NULL").select(names).distinct()
 
 
 def tables_to_sync(links: DataFrame, live: DataFrame, skip: Sequence[str] = SYSTEM_TABLES) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from keepstep.functions.bitmaps import bit_of, is_integer_key, word_of
 from keepstep.functions.columns import column, columns
 from keepstep.functions.times import seconds_between
+from keepstep.operators.merge import absent_integers
 
 # Four keys to a 64-bit word, with five bits each, let about one dropped key in 200 pass for a live one.
 _KEYS_PER_WORD = 4
@@ -18,21 +19,16 @@ _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
-
-
-def _bitmap_slot(key: Column) -> tuple[Column, Column]:
-    value = key.cast("bigint")
-    return F.shiftright(value, 6), _bit(value)
-
-
-def _bloom_slot(key: Sequence[Column], words: int) -> tuple[Column, Column]:
+def _absent_from_bloom_filter(source_keys: DataFrame, target_keys: DataFrame, words: int) -> DataFrame:
+    key = columns(target_keys.columns)
+    word = F.pmod(F.xxhash64(F.lit("word"), *key), F.lit(words)).alias("__word")
     positions = F.xxhash64(F.lit("bits"), *key)
-    mask = _bit(positions)
+    mask = bit_of(positions)
     for number in range(1, _BITS_PER_KEY):
-        mask = mask.bitwiseOR(_bit(F.shiftright(positions, 6 * number)))
-    return F.pmod(F.xxhash64(F.lit("word"), *key), F.lit(words)), mask
+        mask = mask.bitwiseOR(bit_of(F.shiftright(positions, 6 * number)))
+    bloom_filter = source_keys.groupBy(word).agg(F.bit_or(mask).alias("__bits"))
+    probed = target_keys.select("*", word).join(bloom_filter, "__word", "left")
+    return probed.where(F.coalesce("__bits", F.lit(0)).bitwiseAND(mask) != mask).select(*key)
 
 
 def dropped_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,16 +38,15 @@ def dropped_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
     DataFrame like any other, so it need not fit into one machine. Integer keys that lie close together each get
     a bit of their own, which is smallest and misses nothing. Other keys go into a blocked Bloom filter.
     """
-    typed = [column(name).try_cast(target.schema[name].dataType) for name in key]
-    is_integer = len(key) == 1 and isinstance(target.schema[key[0]].dataType, IntegralType)
-    bitmap_words = F.approx_count_distinct(_bitmap_slot(typed[0])[0]) if is_integer else F.count("*")
-    rows, bitmap_size = source.agg(F.count("*"), bitmap_words).first()
+    target_keys = target.select(*columns(key))
+    source_keys = source.select(*[column(field.name).try_cast(field.dataType) for field in target_keys.schema])
+    is_integer = is_integer_key(target.schema, key)
+    bitmap_words = F.approx_count_distinct(word_of(column(key[0]))) if is_integer else F.lit(None)
+    rows, bitmap_size = source_keys.agg(F.count("*"), bitmap_words).first()
     bloom_size = rows // _KEYS_PER_WORD + 1
-    word, mask = _bitmap_slot(typed[0]) if is_integer and bitmap_size <= bloom_size else _bloom_slot(typed, bloom_size)
-    summary = source.groupBy(word.alias("__word")).agg(F.bit_or(mask).alias("__bits"))
-    probes = target.select(*columns(key), word.alias("__word"), mask.alias("__mask"))
-    found = F.coalesce("__bits", F.lit(0)).bitwiseAND(F.col("__mask"))
-    return probes.join(summary, "__word", "left").where(found != F.col("__mask")).select(*columns(key))
+    if is_integer and bitmap_size <= bloom_size:
+        return absent_integers(target_keys, source_keys, key[0])
+    return _absent_from_bloom_filter(source_keys, target_keys, bloom_size)
 
 
 def change_volume(feed: DataFrame, key: str, written_at: str, delivered_at: str) -> DataFrame:

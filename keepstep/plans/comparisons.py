@@ -39,3 +39,14 @@ def sampled_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delete_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the source has certainly dropped, found from a summary of its keys."""
     return dropped_keys(*_both_sides(spark, data_dir), ["id"])
+
+
+def column_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column, in how many of the mails that both sides hold it differs."""
+    return compare.column_reconcile(*_both_sides(spark, data_dir), ["id"], MAIL_CONTENT)
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed mails that a copy kept by the change feed alone is still missing."""
+    hub = Hub(spark, data_dir)
+    return compare.feed_gaps(hub.read("src_email_log"), hub.read("email_log_feed"), ["id"], "row_version", SAVED_MARK)

@@ -28,3 +28,21 @@ RANGE_RECONCILE_SQL = f"""
            count(*) FILTER (in_target) AS target_rows, bool_and(is_equal) AS is_equal
     FROM ({PAIRED_MAILS}) GROUP BY 1
 """
+
+COLUMN_RECONCILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS shared_rows,
+           count(*) FILTER (s.{name} IS DISTINCT FROM t.{name}) AS differing_rows,
+           count(t.{name}) FILTER (s.{name} IS NULL) AS null_in_source,
+           count(s.{name}) FILTER (t.{name} IS NULL) AS null_in_target
+    FROM src_email_log s JOIN tgt_email_log t USING (id)"""
+    for name in MAIL_CONTENT
+)
+
+FEED_GAPS_SQL = """
+    SELECT id, row_version, (SELECT max(row_version) FROM email_log_feed f WHERE f.id = s.id) AS delivered_version,
+           coalesce(row_version < (SELECT max(row_version) FROM email_log_feed), false) AS overtaken
+    FROM src_email_log s
+    WHERE row_version > 5000000000
+      AND NOT EXISTS (SELECT 1 FROM email_log_feed f WHERE f.id = s.id AND f.row_version >= s.row_version)
+"""

@@ -1,12 +1,13 @@
 """Copies of the CRM's tables. Unless it says otherwise, a plan returns its target as read back afterwards."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.frames import metadata_frame, run_concurrently, union_all
-from keepstep.functions.names import name_piece
+from keepstep.functions.names import table_of
 from keepstep.jobs import copy as jobs
 from keepstep.jobs.database import sync_database
 from keepstep.jobs.merge import delete_dropped, upsert_batch
@@ -18,9 +19,11 @@ from keepstep.operators.merge import ACTION
 from keepstep.operators.ordering import POSITION, with_position
 from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SCHEMAS, Hub
 from keepstep.plans.summaries import summary_row
-from keepstep.sources import Database
+from keepstep.sources import CatalogTable, Database
 from keepstep.spec import TableSpec
 
+SENT_MONTH = "coalesce(date_format(date(sent_at), 'yyyy-MM'), 'none')"
+
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the three CRM tables, each in the mode that the hub's control table allows. One row per table."""
@@ -126,7 +129,7 @@ def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = Hub(spark, data_dir)
     by_month = TableSpec(
         f"{SCHEMAS['tgt_email_log']}, sent_month string",
-        computed={"sent_month": "coalesce(date_format(date(sent_at), 'yyyy-MM'), 'none')"},
+        computed={"sent_month": SENT_MONTH},
         partition_by="sent_month",
         **MAIL_COPY_ROLES,
     )
@@ -137,6 +140,18 @@ def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def copy_into_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply changes and deletes to a copy of EmailLog that is a table in Spark's catalog, partitioned by month."""
+    hub = Hub(spark, data_dir)
+    table = f"email_log_copy_{uuid.uuid4().hex}"
+    stored = hub.read("tgt_email_log").withColumn("sent_month", F.expr(SENT_MONTH)).hint("rebalance", "sent_month")
+    stored.write.partitionBy("sent_month").saveAsTable(table, format="parquet", path=f"{hub.work_dir}/{table}")
+    target = CatalogTable(spark, table, computed={"sent_month": SENT_MONTH}, **MAIL_COPY_ROLES)
+    hub.save_mark(target, SAVED_MARK)
+    jobs.copy_table(hub.source("EmailLog"), target, hub.control, delete=True)
+    return target.read()
+
+
 def sync_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of four copies run in turn. The last, Archive, fails because the CRM has no such table."""
     hub = Hub(spark, data_dir)
@@ -149,7 +164,7 @@ def sync_log(spark: SparkSession, data_dir: str) -> DataFrame:
     sync_database(hub.crm(), Database(spark, "CrmCopy", tables), hub.control, delete=True, concurrency=1)
     return with_position(hub.control.log(), "log_id").select(
         (F.col(POSITION) + 1).alias("seq"),
-        name_piece(F.col("target_table"), "table").alias("target_table"),
+        table_of(F.col("target_table")).alias("target_table"),
         "operation_code",
         "rows_affected",
         "message",

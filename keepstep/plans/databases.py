@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keepstep import sources
 from keepstep.folders import Folder
 from keepstep.frames import labelled, union_all
-from keepstep.functions.names import name_piece
+from keepstep.functions.names import table_of
 from keepstep.jobs import database as jobs
 from keepstep.jobs.monitoring import reconcile_database
 from keepstep.plans.hub import MAIL_COPY_ROLES, Hub
@@ -72,7 +72,7 @@ def sync_database_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     report = jobs.sync_database(source, target, hub.control).report()
     reconcile_database(source, target, hub.control)
     counts = hub.control.table().select(
-        name_piece(F.col("target_table"), "table").alias("table_name"),
+        table_of(F.col("target_table")).alias("table_name"),
         F.col("count_src").alias("source_rows"),
         F.col("count_trg").alias("target_rows"),
     )

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.operators import history
-from keepstep.operators.forecasts import duration_model, failure_risk
+from keepstep.operators import forecasts, history
+from keepstep.operators.outlook import copy_modes
 from keepstep.plans.hub import Hub
 
 FIRST_PREDICTED_DAY = date(2024, 1, 28)
@@ -23,9 +23,16 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long loading takes from each source server."""
-    return duration_model(Hub(spark, data_dir).read("copy_log"))
+    return forecasts.duration_model(Hub(spark, data_dir).read("copy_log"))
 
 
 def copy_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of failure for each table on each of the last days, learnt from the days before them."""
-    return failure_risk(Hub(spark, data_dir).read("copy_log"), FIRST_PREDICTED_DAY)
+    return forecasts.failure_risk(Hub(spark, data_dir).read("copy_log"), FIRST_PREDICTED_DAY)
+
+
+def reload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source server, the full loads that the next synchronisation needs and the time to allow for them."""
+    hub = Hub(spark, data_dir)
+    modes = copy_modes(hub.links(), hub.read("live_columns"))
+    return forecasts.reload_forecast(hub.read("copy_control"), modes, forecasts.duration_model(hub.read("copy_log")))

@@ -1,6 +1,7 @@
 """The results of the plans in `history` that can be stated in DuckDB's SQL."""
 
 from keepstep.plans.hub_sql import name_pieces
+from keepstep.plans.monitoring_sql import COPY_MODE_PLAN_SQL
 
 LOG = f"""
     named AS (SELECT *, {name_pieces("source_table")} AS pieces FROM copy_log),
@@ -53,3 +54,16 @@ COPY_DURATION_MODEL_SQL = f"""
     FROM timed WHERE source_server IS NOT NULL AND rows_affected IS NOT NULL AND seconds >= 0
     GROUP BY 1
 """
+
+RELOAD_FORECAST_SQL = f"""
+    WITH reloaded AS (
+        SELECT *, {name_pieces("source_table")} AS pieces, coalesce(count_src, 0) AS size
+        FROM copy_control JOIN ({COPY_MODE_PLAN_SQL}) USING (target_table) WHERE mode IN ('BATCH', 'SIMPLE')),
+    due AS (
+        SELECT lower(coalesce(pieces[-4], '')) AS source_server, count(*) AS reloads,
+               count(*) - count(count_src) AS uncounted, sum(size)::BIGINT AS row_total,
+               sum(if(mode = 'BATCH', greatest((size + 199999) // 200000, 1), 1))::BIGINT AS batches
+        FROM reloaded GROUP BY 1)
+    SELECT due.*, batches * base_seconds + row_total * seconds_per_row AS expected_seconds
+    FROM due LEFT JOIN ({COPY_DURATION_MODEL_SQL}) USING (source_server)
+"""

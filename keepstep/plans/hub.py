@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepstep.checkpoints import fresh_path
 from keepstep.folders import escape_glob
 from keepstep.functions.names import full_name
-from keepstep.jobs.control import CONTROL_SCHEMA, Control
-from keepstep.operators.catalog import parse_snapshots
+from keepstep.jobs.control import CONTROL_SCHEMA, LOG_SCHEMA, Control
 from keepstep.operators.changes import Mark
 from keepstep.operators.outlook import control_links, database_pairs
 from keepstep.sources import Database, FileSource, FolderTable, Quarantine, Source
@@ -60,10 +59,7 @@ SCHEMAS = {
         scopes array<string>, detail_xml string
     """,
     "copy_control": CONTROL_SCHEMA,
-    "copy_log": """
-        log_id bigint, logged_at timestamp_ntz, source_table string, target_table string,
-        operation_code string, rows_affected bigint, message string
-    """,
+    "copy_log": LOG_SCHEMA,
     "schema_snapshots": """
         server_name string, database_name string, updated_at timestamp_ntz, ttl_hours smallint, columns_xml string
     """,
@@ -141,9 +137,6 @@ class Hub:
     def pairs(self) -> DataFrame:
         return database_pairs(self.links())
 
-    def stored_catalog(self) -> DataFrame:
-        return parse_snapshots(self.read("schema_snapshots"))
-
     @cached_property
     def work_dir(self) -> str:
         return fresh_path(self.spark, "run")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepstep.frames import labelled, union_all
 from keepstep.jobs import catalogs
 from keepstep.operators import integrity
+from keepstep.operators.catalog import missing_key_columns
 from keepstep.operators.dependencies import key_cycles, load_order
 from keepstep.plans.hub import CRM_FOREIGN_KEYS, Hub
 from keepstep.sources import FileSource
@@ -66,3 +67,9 @@ def foreign_key_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tables that refer to each other in a ring."""
     return key_cycles(Hub(spark, data_dir).read("foreign_keys"))
+
+
+def foreign_key_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that foreign keys name but that no longer exist, so that the keys could not be restored."""
+    hub = Hub(spark, data_dir)
+    return missing_key_columns(hub.read("foreign_keys"), hub.read("live_columns"))

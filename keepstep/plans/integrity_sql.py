@@ -1,5 +1,7 @@
 """The results of the plans in `integrity`, stated in DuckDB's SQL."""
 
+from keepstep.plans.hub_sql import LIVE
+
 
 def _key_check(table: str, *key: str) -> str:
     listed, filled = ", ".join(key), " AND ".join(f"{name} IS NOT NULL" for name in key)
@@ -110,3 +112,16 @@ FOREIGN_KEY_CYCLES_SQL = f"""
            min(parent[1] || '.' || parent[2]) AS group_name, count(*) AS group_size
     FROM mutual GROUP BY db, child
 """
+
+FOREIGN_KEY_MISSING_COLUMNS_SQL = f"""
+    WITH {LIVE},
+    pairs AS (SELECT *, lower(database_name) AS db, unnest(column_pairs) AS pair FROM foreign_keys),
+    named(fk_id, role, database_name, schema_name, table_name, column_name) AS (
+        SELECT fk_id, 'child', db, lower(child_schema), lower(child_table), lower(pair.child_column) FROM pairs
+        UNION
+        SELECT fk_id, 'parent', db, lower(parent_schema), lower(parent_table), lower(pair.parent_column) FROM pairs)
+    SELECT * FROM named n
+    WHERE column_name IS NOT NULL AND database_name IN (SELECT id.db FROM live WHERE id.srv = '') AND NOT EXISTS (
+        SELECT 1 FROM live
+        WHERE is_base AND id = ('', n.database_name, n.schema_name, n.table_name) AND col = n.column_name)
+"""

@@ -73,5 +73,6 @@ def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     control = hub.control.adopt(hub.path("copy_control"))
     outbox = hub.table("Alerts").create(TableSpec(jobs.FINDINGS_SCHEMA))
     jobs.reconcile_counts(control, hub.read("index_stats"), DEFAULT_DATABASE)
-    jobs.write_alert_report(control, outbox, schema_drift(hub.stored_catalog(), hub.pairs(), hub.read("drift_ignore")))
+    drift = schema_drift(hub.read("schema_snapshots"), hub.pairs(), hub.read("drift_ignore"))
+    jobs.write_alert_report(control, outbox, drift)
     return outbox.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keepstep.jobs import catalogs as jobs
 from keepstep.operators import catalog, drift
-from keepstep.operators.skew import join_groups
+from keepstep.operators.joins import join_groups
 from keepstep.plans.hub import AS_OF, Hub
 from keepstep.spec import TableSpec
 
@@ -17,35 +17,35 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored XML snapshots as one row per column."""
-    return catalog.described_columns(Hub(spark, data_dir).stored_catalog()).drop("ttl_hours")
+    return catalog.snapshot_columns(Hub(spark, data_dir).read("schema_snapshots")).drop("ttl_hours")
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renew the absent and expired snapshots, and return the stored catalog with `refreshed` marking them."""
     hub = Hub(spark, data_dir)
     stored = hub.table("Catalog").create(TableSpec(catalog.STORED_CATALOG_SCHEMA))
-    stored.replace(catalog.lower_cased(hub.stored_catalog()))
+    stored.replace(catalog.lower_cased(catalog.parse_snapshots(hub.read("schema_snapshots"))))
     renewed = jobs.refresh_catalog(stored, hub.read("live_columns"), AS_OF).withColumn("refreshed", F.lit(True))
-    columns = catalog.described_columns(stored.read())
-    return join_groups(columns, renewed, catalog.DATABASE, ["table_name", "column_name"], "left").fillna(False, "refreshed")
+    columns = catalog.snapshot_columns(stored.read())
+    return join_groups(columns, renewed, catalog.DATABASE, catalog.WITHIN_DATABASE, "left").fillna(False, "refreshed")
 
 
 def schema_changes_since_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each database has added, dropped or retyped since its snapshot was stored."""
     hub = Hub(spark, data_dir)
-    return catalog.schema_changes(hub.stored_catalog(), hub.read("live_columns"))
+    return catalog.schema_changes(hub.read("schema_snapshots"), hub.read("live_columns"))
 
 
 def table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that exist on only one side of a replicated database pair."""
     hub = Hub(spark, data_dir)
-    return drift.table_drift(hub.stored_catalog(), hub.pairs())
+    return drift.table_drift(hub.read("schema_snapshots"), hub.pairs())
 
 
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that exist on only one side of a table that both databases of a pair have."""
     hub = Hub(spark, data_dir)
-    return drift.column_drift(hub.stored_catalog(), hub.pairs())
+    return drift.column_drift(hub.read("schema_snapshots"), hub.pairs())
 
 
 def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,18 @@ def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided tables and columns that nobody has accepted yet."""
     hub = Hub(spark, data_dir)
-    return drift.schema_drift(hub.stored_catalog(), hub.pairs(), hub.read("drift_ignore"))
+    return drift.schema_drift(hub.read("schema_snapshots"), hub.pairs(), hub.read("drift_ignore"))
 
 
 def accept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept all current drift, and return the stored ignore list with `added` marking the new entries."""
     hub = Hub(spark, data_dir)
     ignore_list = hub.table("DriftIgnore").adopt(hub.path("drift_ignore"), jobs.IGNORE_LIST_SCHEMA)
-    jobs.accept_drift(ignore_list, hub.stored_catalog(), hub.pairs(), AS_OF)
+    jobs.accept_drift(ignore_list, hub.read("schema_snapshots"), hub.pairs(), AS_OF)
     return ignore_list.read().select(*drift.DRIFT_COLUMNS, F.col("accepted_at").isNotNull().alias("added"))
+
+
+def outdated_ignores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted differences that no longer exist, and can be taken off the ignore list."""
+    hub = Hub(spark, data_dir)
+    return drift.outdated_ignores(hub.read("schema_snapshots"), hub.pairs(), hub.read("drift_ignore"))

@@ -81,6 +81,10 @@ SCHEMA_DRIFT_SQL = f"WITH {DRIFT} SELECT * FROM drift"
 
 ACCEPT_DRIFT_SQL = f"WITH {DRIFT} SELECT *, false AS added FROM drift_ignore UNION ALL SELECT *, true FROM drift"
 
+OUTDATED_IGNORES_SQL = f"""
+    WITH {DRIFT} SELECT lower(COLUMNS(*)) FROM drift_ignore EXCEPT (FROM table_drift UNION FROM column_drift)
+"""
+
 TYPE_DRIFT_SQL = f"""
     WITH {LINKS}, {LIVE}
     SELECT DISTINCT database_pair, s.id.sch || '.' || s.id.tab AS table_name, s.col AS column_name,

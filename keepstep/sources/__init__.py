@@ -1,7 +1,7 @@
 """The tables that a copy reads and writes: files, Parquet folders, catalog tables and databases."""
 
 from keepstep.sources.base import Edits, Source, Target, read_table
-from keepstep.sources.catalog import CatalogTable
+from keepstep.sources.catalog import CatalogTable, MergeableTable
 from keepstep.sources.database import Database, catalog_database, folder_database
 from keepstep.sources.files import FileSource, FrameSource, TextExport, write_export
 from keepstep.sources.folder import FolderTable
@@ -18,6 +18,7 @@ __all__ = [
     "JdbcConnection",
     "JdbcDatabase",
     "JdbcTable",
+    "MergeableTable",
     "Quarantine",
     "Source",
     "Target",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepstep.functions.columns import column, quoted, resolve_names
 from keepstep.operators.changes import Mark, high_water_mark
+from keepstep.operators.merge import LOCATION, apply_edits
 from keepstep.spec import TableSpec
 
 # A source that parses text adds this column: the raw record if it could not be read, else null.
@@ -27,13 +28,18 @@ class Edits:
         spec: The target's, with the key by which the rows were matched.
         supplied: The columns that the changes carried.
         locations: The files or partitions that hold the updated and deleted rows.
+        key_bytes: The size of those rows' keys.
     """
 
     rows: DataFrame
     spec: TableSpec
     supplied: Sequence[str]
-    locations: Sequence[str]
+    locations: Sequence
     count: int
+    key_bytes: int
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        return apply_edits(stored, self.rows, self.spec, self.key_bytes)
 
 
 class Source(ABC):
@@ -84,8 +90,8 @@ class Target(Source):
         """Insert, update and delete rows."""
 
     def read_located(self) -> DataFrame:
-        """The rows, with a `LOCATION` column if `apply` can use one to leave the rest of the table alone."""
-        return self.read()
+        """The rows with a `LOCATION` column, by which `apply` can leave the rest of the table alone."""
+        return self.read().withColumn(LOCATION, F.lit(0))
 
 
 def arranged_for_write(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:

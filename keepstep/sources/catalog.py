@@ -11,8 +11,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from keepstep.checkpoints import Checkpoint
 from keepstep.errors import TableNotFound
 from keepstep.functions.columns import column, columns, quoted
+from keepstep.functions.keys import same_values
 from keepstep.operators.mapping import complete_rows
-from keepstep.operators.merge import LOCATION, apply_edits
+from keepstep.operators.merge import ACTION, DELETED, LOCATION
 from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
 from keepstep.spec import TableSpec
 
@@ -70,7 +71,7 @@ class CatalogTable(Target):
 
     def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
         touched = self.read().where(self._partition().isin(list(edits.locations)))
-        rewritten = arranged_for_write(apply_edits(touched, edits.rows, edits.spec), self._partition_columns)
+        rewritten = arranged_for_write(edits.applied_to(touched), self._partition_columns)
         with Checkpoint(rewritten) as ready:
             before_publish()
             self._empty(edits.locations)
@@ -92,3 +93,36 @@ class CatalogTable(Target):
             values = json.loads(partition)
             clause = f"PARTITION ({', '.join(f'{quoted(name)} = ?' for name in values)})" if values else ""
             self.spark.sql(f"INSERT OVERWRITE {self._table} {clause} {no_rows}", args=list(values.values()))
+
+
+class MergeableTable(CatalogTable):
+    """A catalog table in a transactional format that supports MERGE INTO, such as Delta Lake or Iceberg."""
+
+    atomic = True
+
+    def read_located(self) -> DataFrame:
+        return Target.read_located(self)
+
+    def replace(
+        self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
+    ) -> int:
+        before_publish()
+        arranged_for_write(complete_rows(rows, self.spec()), (), order_by).writeTo(self._table).overwrite(F.lit(True))
+        return self.read().count()
+
+    def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
+        same_key = same_values(columns(edits.spec.key, self._table), columns(edits.spec.key, "edits"))
+        is_delete = column(ACTION, "edits") == DELETED
+        values = {quoted(name): column(name, "edits") for name in edits.spec.columns}
+        before_publish()
+        (
+            edits.rows.alias("edits")
+            .mergeInto(self._table, same_key)
+            .whenMatched(is_delete)
+            .delete()
+            .whenMatched()
+            .update(values)
+            .whenNotMatched(~is_delete)
+            .insert(values)
+            .merge()
+        )

@@ -1,6 +1,7 @@
 """A database: named tables of any kind, and the foreign keys between them."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
@@ -104,7 +105,7 @@ def folder_database(
     `roles` declares, by table name, the keys and versions of plain Parquet tables, which carry none.
     """
     tables = {}
-    for entry in Folder(spark, path).glob("[!_.]*"):
+    for entry in map(unquote, Folder(spark, path).glob("[!_.]*")):
         name = entry.rsplit("/", 1)[1].removesuffix(".parquet")
         stored = FolderTable(spark, entry)
         tables[name] = stored if stored.exists() else FileSource(spark, entry, **(roles or {}).get(name, {}))

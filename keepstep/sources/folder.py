@@ -13,6 +13,7 @@ changes. Superseded files are left for a retention job; see `superseded_files`.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepstep.errors import ConcurrentWrite, SyncError, TableNotFound
-from keepstep.folders import Folder, Journal, escape_glob
+from keepstep.folders import Folder, Journal, escape_glob, normal_uri
 from keepstep.frames import empty_frame
 from keepstep.functions.columns import quoted
 from keepstep.operators.mapping import complete_rows
-from keepstep.operators.merge import LOCATION, apply_edits
+from keepstep.operators.merge import LOCATION
 from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
 from keepstep.sources.files import FileSource
 from keepstep.spec import TableSpec
@@ -34,9 +35,12 @@ from keepstep.spec import TableSpec
 _WRITE = "__write"
 
 
-def _plain_path(uri: str) -> str:
-    """Spark reports files as encoded URIs; Hadoop lists them, and Spark reads them, as plain paths."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _location(file: str) -> int:
+    """A file's `LOCATION`. It travels with every key, so it is a checksum of the file's URI and not the URI itself.
+
+    Should two files share one, an edit in either merely rewrites both.
+    """
+    return zlib.crc32(file.encode())
 
 
 @dataclass(frozen=True)
@@ -71,8 +75,8 @@ class FolderTable(Target):
         """
         rows = FileSource(self.spark, parquet_path, schema=schema).read()
         spec = TableSpec(schema or rows.schema, **roles)
-        root = Folder(self.spark, parquet_path).path
-        files = sorted(_plain_path(uri) for uri in rows.inputFiles())
+        root = Folder(self.spark, parquet_path).uri
+        files = sorted(map(normal_uri, rows.inputFiles()))
         if spec.partition_by or any(file.removeprefix(root).count("/") > 1 for file in files):
             raise SyncError("Partitioned files cannot be adopted; create the table and copy them into it")
         self._publish(_Version(0, spec, []), files)
@@ -85,7 +89,7 @@ class FolderTable(Target):
         return self._current().files
 
     def superseded_files(self) -> list[str]:
-        """Files of earlier versions and stopped writes, which can go once no reader or writer is active."""
+        """URIs of the files of earlier versions and stopped writes, which can go once no reader or writer is active."""
         version = self._current()
         return sorted(set(self._written_files(version.spec, "*")) - set(version.files))
 
@@ -116,10 +120,11 @@ class FolderTable(Target):
 
     def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
         version = self._current()
-        touched = {_plain_path(uri) for uri in edits.locations}
-        if not touched <= set(version.files):
+        locations = set(edits.locations)
+        touched = {file for file in version.files if _location(file) in locations}
+        if locations != set(map(_location, touched)):
             raise ConcurrentWrite(f"{self.name} was written to while a merge was being prepared")
-        rewritten = apply_edits(self._read(version.spec, sorted(touched)), edits.rows, edits.spec)
+        rewritten = edits.applied_to(self._read(version.spec, sorted(touched)))
         files, _ = self._write(rewritten, version.spec)
         before_publish()
         self._publish(version, [file for file in version.files if file not in touched] + files)
@@ -132,11 +137,11 @@ class FolderTable(Target):
         number, record = self._versions.latest()
         if record is None:
             raise TableNotFound(f"Table {self.name} does not exist")
-        files = [f"{self._data.path}/{name}" for name in record["files"]] + record["adopted_files"]
+        files = [f"{self._data.uri}/{name}" for name in record["files"]] + record["adopted_files"]
         return _Version(number, TableSpec.from_dict(record["spec"]), files)
 
     def _publish(self, base: _Version, files: list[str]) -> None:
-        prefix = f"{self._data.path}/"
+        prefix = f"{self._data.uri}/"
         record = {
             "spec": base.spec.to_dict(),
             "files": [file.removeprefix(prefix) for file in files if file.startswith(prefix)],
@@ -150,8 +155,8 @@ class FolderTable(Target):
         reader = self.spark.read.schema(spec.stored_schema)
         if spec.partition_by:
             reader = reader.option("basePath", self._data.path)
-        rows = reader.parquet(*[escape_glob(file) for file in files])
-        return rows.selectExpr(*map(quoted, spec.columns), f"_metadata.file_path AS {LOCATION}")
+        rows = reader.parquet(*[escape_glob(unquote(file)) for file in files])
+        return rows.selectExpr(*map(quoted, spec.columns), f"crc32(_metadata.file_path) AS {LOCATION}")
 
     def _write(self, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> tuple[list[str], int]:
         # Counted in the writing stage, where a task that is run twice still counts once.

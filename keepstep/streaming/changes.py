@@ -16,7 +16,7 @@ from keepstep.jobs.screening import screen
 from keepstep.operators.changes import latest_per_key
 from keepstep.operators.integrity import flag_orphans
 from keepstep.operators.mapping import ColumnMapping, complete_rows
-from keepstep.operators.merge import OnMatch, if_newer
+from keepstep.operators.merge import if_newer, insert_only
 from keepstep.sources.base import Source, Target
 from keepstep.sources.quarantine import Quarantine
 from keepstep.spec import ForeignKey
@@ -92,9 +92,8 @@ def land_changes(
         if partition is not None:
             mentioned = complete_rows(versions, spec).select(partition).distinct().collect()
             within = partition.isin([row[0] for row in mentioned])
-        keep_stored = OnMatch(F.lit(False))
         unique = versions.dropDuplicates(identity)
-        merge_into(history, unique, key=identity, on_match=keep_stored, change_count=fit.count, within=within)
+        merge_into(history, unique, key=identity, on_match=insert_only(), change_count=fit.count, within=within)
 
     return for_each_batch(changes, checkpoint, land_batch, every)
 
