@@ -8,7 +8,7 @@ from keepstep.plans.hub import Hub
 from keepstep.spec import TableSpec
 
 
-def staff_spec() -> TableSpec:
+def _staff_spec() -> TableSpec:
     """A staff list with narrower types than AdminUser, a required name, and columns of its own."""
     schema = """
         id bigint, first_name string, last_name varchar(40) NOT NULL, full_name string, employee_no int,
@@ -22,7 +22,7 @@ def staff_spec() -> TableSpec:
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy AdminUser into the staff list and return it. Users that do not fit are quarantined."""
     hub = Hub(spark, data_dir)
-    target = hub.table("Staff").create(staff_spec())
+    target = hub.table("Staff").create(_staff_spec())
     copy_table(hub.source("AdminUser"), target, hub.control, quarantine=hub.quarantine())
     return target.read()
 
@@ -30,7 +30,7 @@ def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of AdminUser that the staff list cannot take, with the reason."""
     users = Hub(spark, data_dir).read("src_admin_user")
-    return mapping.ColumnMapping(users.schema, staff_spec()).rejects(users, keep=["id"])
+    return mapping.ColumnMapping(users.schema, _staff_spec()).rejects(users, keep=["id"])
 
 
 def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,18 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from keepstep import Control
 from keepstep.frames import metadata_frame
+from keepstep.sources import FrameSource
 
 
 def data_root() -> Path:
@@ -64,3 +69,36 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     found_shape, wanted_shape = (_shape(pa.struct(table.schema)) for table in (found, wanted))
     assert found_shape == wanted_shape, f"columns {found_shape} are not {wanted_shape}"
     assert_rows(found, wanted)
+
+
+def source(spark: SparkSession, schema: str, *rows: Sequence, name: str = "origin", **roles) -> FrameSource:
+    return FrameSource(frame(spark, schema, *rows), name, **roles)
+
+
+def logged(control: Control) -> list[tuple]:
+    """The log's codes and counts in the order of writing."""
+    return [tuple(row) for row in control.log().orderBy("log_id").select("operation_code", "rows_affected").collect()]
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+def crash_on_call(monkeypatch, owner: object, method: str, number: int, after: bool = False) -> None:
+    """Make one call of a method raise `Crash`: before it takes effect, or `after` it has."""
+    original, calls = getattr(owner, method), count(1)
+
+    def crashing(*arguments, **named):
+        if next(calls) != number:
+            return original(*arguments, **named)
+        if after:
+            original(*arguments, **named)
+        raise Crash("link lost")
+
+    monkeypatch.setattr(owner, method, crashing)
