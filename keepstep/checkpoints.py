@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keepstep.errors import SyncError
 from keepstep.folders import OwnFolder, escape_glob
+from keepstep.functions.sizes import bytes_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,23 +36,29 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 class Checkpoint:
     """Rows written once as Parquet, to cut their lineage or to read them several times.
 
-    Unlike `DataFrame.checkpoint`, later plans see the true size of the rows and can prune their
-    columns. `measures` are aggregates that are taken during the write, at no further cost. Used as a
-    context manager, the checkpoint removes its files on leaving.
+    Unlike with `DataFrame.checkpoint`, later plans can prune the columns. Used as a context manager, the
+    checkpoint removes its files on leaving.
+
+    Attributes:
+        count: The number of rows.
+        size: Their uncompressed bytes, which tell whether they may be broadcast.
+        measures: The values of the aggregates that were passed by name. All are taken during the write.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column) -> None:
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), "keepstep-rows")
         observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
+        wanted = {"count": F.count("*"), "size": F.sum(bytes_of(rows.schema)), **measures}
+        observed = rows.observe(observation, *[measure.alias(name) for name, measure in wanted.items()])
         try:
-            rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder.path)
+            observed.write.parquet(self._folder.path)
         except Exception:
             self.discard()
             raise
         self.measures: dict = observation.get
         self.count: int = self.measures["count"]
+        self.size: int = self.measures["size"] or 0
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(escape_glob(self._folder.path))
 
     def discard(self) -> None:

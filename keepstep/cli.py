@@ -3,22 +3,34 @@
 import argparse
 import importlib
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.config import Config, ConfigError
 from keepstep.errors import SyncError
+from keepstep.jobs.catalogs import add_to_ignore_list
 from keepstep.jobs.copy import Mode, copy_table
 from keepstep.jobs.database import create_targets, sync_database
-from keepstep.jobs.monitoring import database_drift, reconcile_database
+from keepstep.jobs.monitoring import compare_tables, database_drift, reconcile_database
 from keepstep.operators.alerts import alert_findings
+from keepstep.operators.history import copy_runs, failure_streaks
 from keepstep.session import build_session
 from keepstep.sources import FolderTable
+from keepstep.streaming.batches import arriving_files
+from keepstep.streaming.changes import catch_up_with_deletes, sync_stream
+
+Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _ROWS_SHOWN = 100
 
+_LOG_VIEWS = {
+    "steps": lambda log: log.orderBy("log_id", ascending=False),
+    "runs": lambda log: copy_runs(log).orderBy("first_log_id", ascending=False),
+    "failing": lambda log: failure_streaks(log).orderBy("failing_since"),
+}
+
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
@@ -27,6 +39,13 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _deliver_findings(findings: DataFrame, arguments: argparse.Namespace) -> bool:
+    """Deliver the findings, and return whether there are none."""
+    with Checkpoint(findings) as saved:
+        _deliver(saved.rows, arguments)
+    return not saved.count
+
+
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Create an empty target for each source table that has none."""
     config = Config(spark, arguments.config)
@@ -39,11 +58,13 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _copy(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Copy one table."""
     config = Config(spark, arguments.config)
-    given = {name: getattr(arguments, name) for name in ("delete", "exclude", "mode") if getattr(arguments, name)}
-    options = {**config.copy_options(arguments.target).get(arguments.table.lower(), {}), **given}
-    source, target = (config.database(name).table(arguments.table) for name in (arguments.source, arguments.target))
-    done = copy_table(source, target, config.control(), **options)
-    print(f"{done.mode}: {done.inserted} inserted, {done.updated} updated, {done.deleted} deleted, {done.set_aside} set aside")
+    options = config.table_options(arguments.target, arguments.table)
+    options |= {name: getattr(arguments, name) for name in ("delete", "mode") if getattr(arguments, name)}
+    options["exclude"] = [*options.get("exclude", ()), *arguments.exclude]
+    source = config.database(arguments.source).table(arguments.table)
+    done = copy_table(source, config.target(arguments.target, arguments.table), config.control(), **options)
+    counts = f"{done.inserted} inserted, {done.updated} updated, {done.deleted} deleted, {done.set_aside} set aside"
+    print(f"{done.mode}: {counts}")
     return True
 
 
@@ -56,20 +77,54 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
         config.control(),
         only_failed=arguments.retry,
         delete=arguments.delete,
+        suspend_keys=arguments.suspend_keys,
         table_options=config.copy_options(arguments.target),
     )
     _deliver(done.report(), arguments)
+    for problem in done.key_problems():
+        print(f"keepstep: {problem}", file=sys.stderr)
     return done.is_ok
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Merge the Parquet files of changed rows that arrive in a folder into one table."""
+    config = Config(spark, arguments.config)
+    source = config.database(arguments.source).table(arguments.table)
+    target, control = config.target(arguments.target, arguments.table), config.control()
+    configured = config.table_options(arguments.target, arguments.table)
+    changes = arriving_files(spark, arguments.inbox, source.spec().stored_schema).drop(*configured.get("exclude", ()))
+    options = {"quarantine": configured.get("quarantine"), "every": arguments.every}
+    if arguments.delete or configured.get("delete"):
+        catch_up_with_deletes(changes, source, target, control, arguments.progress, **options)
+    else:
+        sync_stream(changes, source.name, target, control, arguments.progress, **options).awaitTermination()
+    return True
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Count both databases, then report count differences, stale copies and schema drift."""
     config = Config(spark, arguments.config)
     source, target, control = config.database(arguments.source), config.database(arguments.target), config.control()
     reconcile_database(source, target, control)
-    with Checkpoint(alert_findings(control.table(), database_drift(source, target), control.clock())) as findings:
-        _deliver(findings.rows, arguments)
-    return not findings.count
+    drift = database_drift(source, target, config.ignore_list().read())
+    return _deliver_findings(alert_findings(control.table(), drift, control.clock()), arguments)
+
+
+def _accept_drift(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Accept the present schema differences, so that only new ones are reported."""
+    config = Config(spark, arguments.config)
+    ignore_list = config.ignore_list()
+    drift = database_drift(config.database(arguments.source), config.database(arguments.target), ignore_list.read())
+    print(f"{add_to_ignore_list(ignore_list, drift, config.control().clock())} differences accepted")
+    return True
+
+
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """List the rows in which one table differs from its source."""
+    config = Config(spark, arguments.config)
+    source, target = (config.database(name).table(arguments.table) for name in (arguments.source, arguments.target))
+    exclude = config.table_options(arguments.target, arguments.table).get("exclude", ())
+    return _deliver_findings(compare_tables(source, target, config.control(), exclude), arguments)
 
 
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -80,8 +135,8 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 
 def _log(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Show the audit log, newest rows first."""
-    _deliver(Config(spark, arguments.config).control().log().orderBy("log_id", ascending=False), arguments)
+    """Show the audit log: its steps, whole runs, or the tables that keep failing."""
+    _deliver(_LOG_VIEWS[arguments.view](Config(spark, arguments.config).control().log()), arguments)
     return True
 
 
@@ -99,23 +154,39 @@ def _plan(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keepstep", description="Keep copies of tables in step with their sources.")
     parser.add_argument("--config", default="keepstep.toml", help="the configuration file (default: %(default)s)")
-    parser.add_argument("--output", help=f"write the whole result to this new Parquet folder instead of showing {_ROWS_SHOWN} rows")
+    parser.add_argument("--output", help=f"write all rows to this new Parquet folder instead of showing {_ROWS_SHOWN}")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for command in (_init, _copy, _sync, _check, _status, _log, _plan):
-        commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
-        commands[command].set_defaults(command=command)
-    for command in (_init, _copy, _sync, _check):
-        commands[command].add_argument("source", help="the source database's name in the configuration")
-        commands[command].add_argument("target", help="the target database's name in the configuration")
-    for command in (_copy, _sync):
-        commands[command].add_argument("--delete", action="store_true", help="remove rows that the source has dropped")
-    commands[_copy].add_argument("table")
-    commands[_copy].add_argument("--exclude", nargs="+", metavar="COLUMN", help="columns to leave out")
-    commands[_copy].add_argument("--mode", type=Mode, choices=list(Mode), help="use this mode instead of choosing one")
-    commands[_sync].add_argument("--retry", action="store_true", help="copy only the tables that failed last time")
-    commands[_plan].add_argument("name", help="module and function, such as schemas.schema_drift")
-    commands[_plan].add_argument("data_dir", help="the folder that holds the hub's Parquet tables")
+
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    databases, table, deletes = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    databases.add_argument("source", help="the source database's name in the configuration")
+    databases.add_argument("target", help="the target database's name in the configuration")
+    table.add_argument("table", help="the table's name in both databases")
+    deletes.add_argument("--delete", action="store_true", help="also remove the rows that the source has dropped")
+
+    add("init", _init, databases)
+    copy = add("copy", _copy, databases, table, deletes)
+    copy.add_argument("--exclude", nargs="+", default=[], metavar="COLUMN", help="further columns to leave out")
+    copy.add_argument("--mode", type=Mode, choices=list(Mode), help="use this mode instead of choosing one")
+    sync = add("sync", _sync, databases, deletes)
+    sync.add_argument("--retry", action="store_true", help="copy only the tables that failed last time")
+    sync.add_argument("--suspend-keys", action="store_true", help="drop the target's foreign keys during the load")
+    stream = add("stream", _stream, databases, table, deletes)
+    stream.add_argument("inbox", help="the folder in which the files arrive, with the source table's columns")
+    stream.add_argument("progress", help="the folder in which the stream saves its progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
+    add("check", _check, databases)
+    add("accept-drift", _accept_drift, databases)
+    add("diff", _diff, databases, table)
+    add("status", _status)
+    add("log", _log).add_argument("view", nargs="?", default="steps", choices=list(_LOG_VIEWS))
+    plan = add("plan", _plan)
+    plan.add_argument("name", help="module and function, such as schemas.schema_drift")
+    plan.add_argument("data_dir", help="the folder that holds the hub's Parquet tables")
     return parser
 
 

@@ -3,15 +3,27 @@
 import os
 import tomllib
 from collections.abc import Mapping
+from dataclasses import fields
 from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from keepstep.errors import SyncError
+from keepstep.errors import SyncError, TableNotFound
+from keepstep.jobs.catalogs import IGNORE_LIST_SCHEMA
 from keepstep.jobs.control import Control
-from keepstep.sources import Database, JdbcConnection, JdbcDatabase, Quarantine, catalog_database, folder_database
-from keepstep.spec import ForeignKey
+from keepstep.jobs.copy import CopyOptions
+from keepstep.sources import (
+    Database,
+    FolderTable,
+    JdbcConnection,
+    JdbcDatabase,
+    Quarantine,
+    Target,
+    catalog_database,
+    folder_database,
+)
+from keepstep.spec import ForeignKey, TableSpec
 
 
 class ConfigError(SyncError):
@@ -38,6 +50,10 @@ class Config:
     def control(self) -> Control:
         return Control(self._spark, _required(self._settings, "control", self._path))
 
+    def ignore_list(self) -> FolderTable:
+        """The accepted schema differences, which are kept beside the control table."""
+        return FolderTable(self._spark, f"{self.control().path}/accepted_drift").create(TableSpec(IGNORE_LIST_SCHEMA))
+
     def database(self, name: str) -> Database:
         """The tables that a configured database has now."""
         settings = self._section(name)
@@ -54,6 +70,12 @@ class Config:
         connection = JdbcConnection(self._spark, name, settings["url"], properties, **limits)
         return JdbcDatabase(connection, _required(settings, "schema", f"database {name}"), roles, foreign_keys)
 
+    def target(self, database: str, table: str) -> Target:
+        found = self.database(database).table(table)
+        if not isinstance(found, Target):
+            raise TableNotFound(f"Database {database} has no table {table} that can be written to")
+        return found
+
     def folder_of(self, name: str) -> str:
         return _required(self._section(name), "folder", f"database {name}")
 
@@ -62,11 +84,17 @@ class Config:
         tables = self._section(target_database).get("copy", {})
         return {table.lower(): self._parsed_options(dict(options)) for table, options in tables.items()}
 
+    def table_options(self, target_database: str, table: str) -> dict:
+        return self.copy_options(target_database).get(table.lower(), {})
+
     def _parsed_options(self, options: dict) -> dict:
         if "quarantine" in options:
             options["quarantine"] = Quarantine(self._spark, options["quarantine"])
         if "lookback_hours" in options:
             options["lookback"] = timedelta(hours=options.pop("lookback_hours"))
+        unknown = options.keys() - {option.name for option in fields(CopyOptions)}
+        if unknown:
+            raise ConfigError(f"Unknown copy options in {self._path}: {', '.join(sorted(unknown))}")
         return options
 
     def _section(self, name: str) -> Mapping:

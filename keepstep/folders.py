@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def folder_name(name: str) -> str:
+    """A name for the folder of a table or database that any file system accepts, whatever the name holds."""
+    return hashlib.sha256(name.encode()).hexdigest()[:32]
+
+
 def normal_uri(uri: str) -> str:
     """One spelling for `file:///a` and `file:/a`."""
     return uri.replace(":///", ":/", 1)
@@ -86,13 +93,15 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        # A record never changes, so the one read last need not be read again.
+        self._record = lru_cache(maxsize=1)(lambda name: json.loads(self._folder.read_text(name)))
 
     def latest(self) -> tuple[int, dict | None]:
         """The current record and its number, or `(0, None)` for an empty journal."""
         name = self._folder.last_name("[0-9]*.json")
         if name is None:
             return 0, None
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        return int(name.removesuffix(".json")), self._record(name)
 
     def add(self, record: dict, after: int) -> None:
         """Add the successor of record number `after`. Raises `ConcurrentWrite` if it already has one."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from keepstep.functions.columns import all_of, any_of, column
+from keepstep.functions.columns import all_of, any_of, column, quoted
 from keepstep.functions.text import is_nested, to_text
 
 
@@ -17,10 +17,8 @@ def loose_text(text: Column) -> Column:
 
 def key_parts(schema: StructType, key: Sequence[str], loose: bool = False, side: str | None = None) -> list[Column]:
     """The values by which a key is matched. With `loose`, text ignores case and trailing spaces."""
-    return [
-        loose_text(column(name, side)) if loose and isinstance(schema[name].dataType, StringType) else column(name, side)
-        for name in key
-    ]
+    loose_names = [name for name in key if loose and isinstance(schema[name].dataType, StringType)]
+    return [loose_text(column(name, side)) if name in loose_names else column(name, side) for name in key]
 
 
 def lacks_key(key: Sequence[str]) -> Column:
@@ -56,11 +54,13 @@ def comparable(value: Column, data_type: DataType) -> Column:
 def fingerprint(schema: StructType, names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the named columns. Each seed gives an independent hash.
 
-    Spark's hash functions skip nulls, which would make `(null, 'a')` equal `('a', null)`. So each value
-    is followed by whether it is null, and nested values are hashed as JSON.
+    Spark's hash functions skip nulls, which would make `(null, 'a')` equal `('a', null)`. So the values are
+    followed by which of them are null, and nested values are hashed as JSON.
     """
-    parts = []
-    for name in names:
+
+    def hashed(name: str) -> Column:
         value, data_type = column(name), schema[name].dataType
-        parts += [to_text(comparable(value, data_type), data_type) if is_nested(data_type) else value, value.isNull()]
-    return F.xxhash64(F.lit(seed), *parts)
+        return to_text(comparable(value, data_type), data_type) if is_nested(data_type) else value
+
+    nulls = F.expr(f"struct({', '.join(f'{quoted(name)} IS NULL' for name in names)})")
+    return F.xxhash64(F.lit(seed), *map(hashed, names), nulls)

@@ -13,6 +13,8 @@ DEFAULT_SCHEMA = "dbo"
 
 _PIECE = r"\[((?:[^\]]++|\]\])++)\]"
 _FULL_NAME = rf"\A{_PIECE}(?:\.{_PIECE}){{0,3}}+\z"
+# The same names, with the first group set only where there are four pieces.
+_FULL_NAME_BY_SERVER = rf"\A(?:{_PIECE}(?:\.{_PIECE}){{3}}|{_PIECE}(?:\.{_PIECE}){{0,2}}+)\z"
 
 
 def full_name(*pieces: str) -> str:
@@ -24,10 +26,13 @@ def split_name(name: Column) -> Column:
     return F.when(name.rlike(_FULL_NAME), F.regexp_extract_all(name, F.lit(_PIECE), 1))
 
 
+def _unescaped(piece: Column) -> Column:
+    return F.replace(piece, F.lit("]]"), F.lit("]"))
+
+
 def piece_of(pieces: Column, piece: str) -> Column:
     """One of `PIECES` as it is written, or null if the name lacks it."""
-    text = F.try_element_at(pieces, F.lit(PIECES.index(piece) - len(PIECES)))
-    return F.replace(text, F.lit("]]"), F.lit("]"))
+    return _unescaped(F.try_element_at(pieces, F.lit(PIECES.index(piece) - len(PIECES))))
 
 
 def table_of(name: Column) -> Column:
@@ -36,7 +41,7 @@ def table_of(name: Column) -> Column:
 
 def server_of(name: Column) -> Column:
     """The lower-cased server: empty if it is local, null if the text names no table."""
-    return F.coalesce(F.lower(piece_of(split_name(name), "server")), F.when(name.rlike(_FULL_NAME), LOCAL_SERVER))
+    return F.lower(_unescaped(F.get(F.regexp_extract_all(name, F.lit(_FULL_NAME_BY_SERVER), 1), 0)))
 
 
 def filled_table_id(pieces: Column, default_database: str) -> Column:

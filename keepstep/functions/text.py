@@ -1,5 +1,9 @@
 """Carrying values of any type as text, and restoring them without loss."""
 
+import json
+from base64 import b64encode
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType, TimestampType
@@ -38,3 +42,11 @@ def from_text(text: Column, data_type: DataType) -> Column:
     if is_nested(data_type):
         return F.from_json(text, data_type, {"mode": "FAILFAST", **TIME_FORMATS})
     return text.cast(data_type)
+
+
+def array_literal(texts: Iterable[str], element_type: DataType) -> Column:
+    """One constant array of the unnested values that `to_text` gave, as cheap to plan for thousands as for one."""
+    if isinstance(element_type, BinaryType):
+        encoded = [b64encode(bytes.fromhex(text)).decode() for text in texts]
+        return F.from_json(F.lit(json.dumps(encoded)), "array<binary>")
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>").cast(ArrayType(element_type))

@@ -40,7 +40,11 @@ def refresh_catalog(stored: Target, live: DataFrame, as_of: datetime, force: boo
 
 def accept_drift(ignore_list: FolderTable, snapshots: DataFrame, pairs: DataFrame, as_of: datetime) -> int:
     """Add all current drift to the ignore list, so that only new drift is reported. Returns the rows added."""
-    drift = schema_drift(snapshots, pairs, ignore_list.read())
+    return add_to_ignore_list(ignore_list, schema_drift(snapshots, pairs, ignore_list.read()), as_of)
+
+
+def add_to_ignore_list(ignore_list: FolderTable, drift: DataFrame, as_of: datetime) -> int:
+    """Accept chosen rows of a drift report, and return their number."""
     return ignore_list.append(drift.withColumn("accepted_at", time_literal(as_of)))
 
 
@@ -58,6 +62,7 @@ def save_foreign_keys(saved: Target, reported: DataFrame) -> int:
 
 def saved_foreign_keys(saved: Source, database_name: str) -> list[ForeignKey]:
     """One database's saved keys, for checking a `Database` whose tables are named 'schema.table'."""
-    keys = saved.read().where((F.lower("database_name") == F.lower(F.lit(database_name))) & (F.size("child_columns") > 0))
+    in_database = F.lower("database_name") == F.lower(F.lit(database_name))
+    keys = saved.read().where(in_database & (F.size("child_columns") > 0))
     definitions = keys.select("fk_name", "child", "child_columns", "parent", "parent_columns", "trusted")
     return [ForeignKey(*definition) for definition in definitions.toLocalIterator()]

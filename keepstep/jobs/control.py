@@ -9,7 +9,6 @@ state and its log entries are saved together or not at all, and a recount cannot
 
 from __future__ import annotations
 
-import hashlib
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepstep.folders import Folder, Journal, escape_glob
+from keepstep.folders import Folder, Journal, escape_glob, folder_name
 from keepstep.frames import empty_frame
 from keepstep.functions.log_codes import ERROR
 from keepstep.operators.changes import Mark
@@ -80,6 +79,10 @@ class CopyState:
     message: str | None = None
     stream_batch: str | None = None
 
+    def mark_for(self, source: str) -> Mark | None:
+        """The mark, if it was saved for this source. Another source's versions mean nothing here."""
+        return self.mark if (self.source_table or "").lower() == source.lower() else None
+
     def to_dict(self) -> dict:
         return {**asdict(self), "last_copy_at": self.last_copy_at and self.last_copy_at.isoformat()}
 
@@ -200,7 +203,7 @@ class Control:
         )
 
     def _journal(self, target: str) -> Journal:
-        return Journal(self.spark, f"{self._journals.path}/{hashlib.sha256(target.encode()).hexdigest()[:32]}")
+        return Journal(self.spark, f"{self._journals.path}/{folder_name(target)}")
 
     def _take_log_ids(self, count: int) -> int:
         with self._log_id_lock:
@@ -221,7 +224,9 @@ class Control:
         schema = StructType.fromDDL(_RECORD_SCHEMA)
         if not self._journals.exists():
             return empty_frame(self.spark, schema)
-        return self.spark.read.json(escape_glob(self._journals.path), schema, mode="FAILFAST", recursiveFileLookup=True)
+        # Read as text, because Spark's JSON reader fails on an empty array when filters on it are pushed down.
+        lines = self.spark.read.text(escape_glob(self._journals.path), recursiveFileLookup=True)
+        return lines.select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
 
     def _latest_states(self) -> DataFrame:
         latest = self._records().groupBy("state.target_table").agg(F.max_by("state", "number").alias("state"))
@@ -238,8 +243,7 @@ class Run:
 
     @property
     def mark(self) -> Mark | None:
-        """The saved mark, if it was saved for this source. Another source's versions mean nothing here."""
-        return self.state.mark if (self.state.source_table or "").lower() == self._source.lower() else None
+        return self.state.mark_for(self._source)
 
     def save(self, *entries: LogEntry, **changes) -> None:
         """Change the state and log entries in one step."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
-from keepstep.errors import ColumnMismatch
+from keepstep.errors import ColumnMismatch, TableNotFound
 from keepstep.frames import union_all
 from keepstep.functions import log_codes
 from keepstep.functions.columns import column, columns
@@ -21,7 +21,7 @@ from keepstep.jobs.merge import MergeResult, merge_into, source_keys
 from keepstep.jobs.screening import Screened, screen
 from keepstep.operators.batches import range_borders
 from keepstep.operators.changes import Bound, Mark, changes_since, high_water_mark, in_range
-from keepstep.operators.joins import broadcast_if_small, bytes_of
+from keepstep.operators.joins import broadcast_if_small
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import OnMatch, differing_keys, if_different, with_keys
 from keepstep.sources.base import RAW_RECORD, Source, Target
@@ -133,6 +133,8 @@ class _TableCopy:
     def __init__(self, source: Source, target: Target, run: Run, options: CopyOptions) -> None:
         self._source, self._target, self._run, self._options = source, target, run, options
         target_spec, source_spec = target.spec(), source.spec()
+        if not isinstance(target, Target):
+            raise TableNotFound(f"{target.name} is not a table that can be written to")
         excluded = {name.lower() for name in options.exclude}
         lost_keys = sorted({name.lower() for name in (*source_spec.key, *target_spec.key)} & excluded)
         if lost_keys:
@@ -190,17 +192,19 @@ class _TableCopy:
                 rows = changes_since(fit.rows, version, after, up_to)
                 reached = mark if up_to is None else high_water_mark(rows, version, floor=self._run.mark)
                 changes = rows.select(*self._mapping.values())
-                merges.append(self._merge(changes, fit.count, delete=options.delete and not merges, reached=reached))
+                delete = options.delete and not merges
+                merges.append(self._merge(changes, delete, reached, change_count=fit.count, key_span=fit.key_span))
         return self._finish(Mode.INCREMENTAL, merges, fit)
 
     def _repair(self) -> CopyResult:
         mark = self._take_mark()
         with self._screened(self._source.read()) as fit:
             rows = fit.rows.select(*self._mapping.values())
-            size = F.sum(bytes_of(columns(self._spec.key)))
-            with Checkpoint(differing_keys(self._target.read(), rows, self._spec), size=size) as faulty:
-                mended = with_keys(rows, broadcast_if_small(faulty.rows, faulty.measures["size"]), self._spec)
-                merged = self._merge(mended, faulty.count, delete=True, reached=mark)
+            with Checkpoint(differing_keys(self._target.read(), rows, self._spec)) as faulty:
+                mended = with_keys(rows, broadcast_if_small(faulty.rows, faulty.size), self._spec)
+                merged = self._merge(
+                    mended, delete=True, reached=mark, change_count=faulty.count, keys_from=faulty.rows
+                )
         return self._finish(Mode.REPAIR, [merged], fit)
 
     @contextmanager
@@ -225,8 +229,11 @@ class _TableCopy:
             return range_borders(fit.rows, self._version, size)
         return self._options.savepoints
 
-    def _merge(self, changes: DataFrame, count: int, delete: bool, reached: Mark | None) -> MergeResult:
-        """Write one range, and only then save its mark. After a crash in between, the range is merged again."""
+    def _merge(self, changes: DataFrame, delete: bool, reached: Mark | None, **known) -> MergeResult:
+        """Write one range, and only then save its mark. After a crash in between, the range is merged again.
+
+        `known` are the arguments of `merge_into` that tell how many changes there are and where they lie.
+        """
         with self._run.guarding_mark(self._target) as before_publish:
             merged = merge_into(
                 self._target,
@@ -234,9 +241,9 @@ class _TableCopy:
                 key=self._spec.key,
                 live_keys=source_keys(self._source, self._spec) if delete else None,
                 on_match=if_different(self._spec, changes.columns) if self._options.skip_unchanged else OnMatch(),
-                change_count=count,
                 keep_edits=self._options.keep_edits,
                 before_publish=before_publish,
+                **known,
             )
         entries = [LogEntry(log_codes.DELETE_DROPPED, merged.deleted)] if delete else []
         if merged.merged:

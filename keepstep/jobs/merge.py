@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
@@ -11,10 +11,11 @@ from keepstep.errors import ColumnMismatch
 from keepstep.functions.columns import column, columns
 from keepstep.functions.keys import key_parts
 from keepstep.functions.log_codes import DELETE_DROPPED
+from keepstep.functions.sizes import bytes_of
 from keepstep.jobs.control import Control, LogEntry
 from keepstep.jobs.screening import screen
 from keepstep.operators.changes import latest_per_key
-from keepstep.operators.joins import BROADCAST_LIMIT_BYTES, bytes_of
+from keepstep.operators.joins import BROADCAST_LIMIT_BYTES
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import (
     ACTION,
@@ -49,8 +50,19 @@ class MergeResult:
         return self.inserted + self.updated
 
 
-def _candidates(stored: DataFrame, changes: DataFrame, spec: TableSpec, change_count: int | None) -> DataFrame:
-    """The stored rows that a change may match. With few changes, the others never enter a shuffle."""
+def candidates(
+    stored: DataFrame,
+    changes: DataFrame,
+    spec: TableSpec,
+    change_count: int | None = None,
+    key_span: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The stored rows that a change may match.
+
+    Files outside the span of the changed keys are not read, and with few changes no other row enters a shuffle.
+    """
+    if key_span:
+        stored = stored.where(column(spec.key[0]).between(*key_span))
     if change_count is None or change_count > BROADCAST_KEY_LIMIT:
         return stored
     key_hash = F.xxhash64(*key_parts(spec.stored_schema, spec.key, spec.loose_key))
@@ -66,7 +78,8 @@ def merge_into(
     live_keys: DataFrame | None = None,
     on_match: OnMatch = OnMatch(),
     change_count: int | None = None,
-    within: Column | None = None,
+    key_span: tuple[int, int] | None = None,
+    keys_from: DataFrame | None = None,
     keep_edits: bool = False,
     before_publish: Callable[[], None] = no_action,
 ) -> MergeResult:
@@ -78,18 +91,22 @@ def merge_into(
         live_keys: All keys that the source has. Stored rows with other keys are deleted.
         on_match: What a change does to the stored row with its key.
         change_count: A known upper limit on the number of changes, which allows a cheaper plan if it is small.
-        within: A condition that all stored rows concerned are known to meet. The others are not read.
+        key_span: Known limits of the changes' first key column.
+        keys_from: A cheaper frame of at most `change_count` rows that has every key of the changes.
         keep_edits: Leave the edits in the shared folder and return them, for auditing or downstream jobs.
     """
     spec = target.spec() if key is None else replace(target.spec(), key=key)
-    stored = target.read_located() if within is None else target.read_located().where(within)
-    planned = stored.limit(0).withColumn(ACTION, F.lit(UPDATED))
-    if changes is not None and change_count != 0:
-        planned = upsert_edits(_candidates(stored, changes, spec, change_count), changes, spec, on_match)
-    elif live_keys is None:
-        return MergeResult(edits=planned.drop(LOCATION) if keep_edits else None)
+    stored = target.read_located()
+    has_changes = changes is not None and change_count != 0
+    if has_changes:
+        matching = candidates(stored, changes if keys_from is None else keys_from, spec, change_count, key_span)
+        planned = upsert_edits(matching, changes, spec, on_match)
+    else:
+        planned = stored.limit(0).withColumn(ACTION, F.lit(UPDATED))
     if live_keys is not None:
         planned = planned.unionByName(delete_edits(stored, live_keys, spec), allowMissingColumns=True)
+    elif not has_changes:
+        return MergeResult(edits=planned.drop(LOCATION) if keep_edits else None)
     return _write_edits(target, planned, spec, [] if changes is None else changes.columns, keep_edits, before_publish)
 
 
@@ -106,7 +123,7 @@ def _write_edits(
         planned,
         # There are no more locations than the target has files, and Spark lists those for every scan anyway.
         locations=F.collect_set(LOCATION),
-        key_bytes=F.sum(F.when(action != INSERTED, bytes_of(columns(spec.key))).otherwise(0)),
+        key_bytes=F.sum(F.when(action != INSERTED, bytes_of(planned.schema[name] for name in spec.key)).otherwise(0)),
         **{name: F.count_if(action == name) for name in (INSERTED, UPDATED, DELETED)},
     )
     measured = saved.measures
@@ -150,9 +167,16 @@ def upsert_batch(
     spec = target.spec()
     mapping = ColumnMapping(batch.schema, spec)
     fit = screen(batch, mapping, versioned_key(mapping), allow_repeats=True, quarantine=quarantine, delivery=delivery)
-    changes = latest_per_key(fit.rows.select(*mapping.values()), spec.key, spec.version, spec.loose_key)
-    on_match = if_newer(spec.version) if only_newer else OnMatch()
-    return merge_into(target, changes, on_match=on_match, change_count=fit.count, before_publish=before_publish)
+    versions = fit.rows.select(*mapping.values())
+    return merge_into(
+        target,
+        latest_per_key(versions, spec.key, spec.version, spec.loose_key),
+        on_match=if_newer(spec.version) if only_newer else OnMatch(),
+        change_count=fit.count,
+        key_span=fit.key_span,
+        keys_from=versions,
+        before_publish=before_publish,
+    )
 
 
 def versioned_key(mapping: ColumnMapping) -> list[str]:

@@ -19,12 +19,16 @@ from keepstep.sources.quarantine import REASON, Quarantine
 class Screened:
     """The rows that may be written, still in the source's form.
 
-    `count` is at least their number of keys; it is None if there was nothing to check them for.
+    Attributes:
+        count: Their number, or None if there was nothing to check them for.
+        set_aside: The number of rows that went to the quarantine instead.
+        key_span: Their smallest and largest key, if its first column is an integer.
     """
 
     rows: DataFrame
     count: int | None
-    set_aside: int
+    set_aside: int = 0
+    key_span: tuple[int, int] | None = None
 
 
 def _reason(rows: DataFrame, mapping: ColumnMapping, required: Sequence[str]) -> Column | None:
@@ -71,16 +75,16 @@ def screen(
     """
     reason = _reason(rows, mapping, [*(mapping.sources[name] for name in unique), *required])
     if reason is None:
-        return Screened(rows, None, 0)
+        return Screened(rows, None)
     converted = rows.select(*mapping.values(), reason.alias(REASON))
     group, clash = _clash_test(mapping, unique, allow_repeats)
-    tally = (
-        converted.groupBy(REASON, *group)
-        .agg(F.count("*").alias("__rows"), clash.alias("__clash"))
-        .groupBy(REASON)
-        .agg(F.sum("__rows").alias("total"), F.max("__clash").alias("clashes"))
-        .collect()
+    key = column(unique[0]) if is_integer_key(mapping.target.schema, unique[:1]) else F.lit(None).cast("bigint")
+    groups = converted.groupBy(REASON, *group).agg(
+        F.count("*").alias("__rows"), clash.alias("__clash"), F.min(key).alias("__low"), F.max(key).alias("__high")
     )
+    totals = ["sum(__rows) AS total", "max(__clash) AS clashes", "min(__low) AS low", "max(__high) AS high"]
+    # One row for each reason, of which every column has only a few.
+    tally = groups.groupBy(REASON).agg(*map(F.expr, totals)).collect()
     fit = next((row for row in tally if row[REASON] is None), None)
     unfit = {row[REASON]: row.total for row in tally if row[REASON] is not None}
     if fit and fit.clashes:
@@ -90,4 +94,5 @@ def screen(
     if unfit:
         quarantine.add(rows.where(reason.isNotNull()).withColumn(REASON, reason), delivery)
         rows = rows.where(reason.isNull())
-    return Screened(rows, fit.total if fit else 0, sum(unfit.values()))
+    key_span = (fit.low, fit.high) if fit and fit.low is not None else None
+    return Screened(rows, fit.total if fit else 0, sum(unfit.values()), key_span)

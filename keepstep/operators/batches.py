@@ -89,7 +89,8 @@ def keyset_page(rows: DataFrame, key: str, after: Bound | None = None, size: int
     pending = changes_since(rows, key, after)
     ranges = counted_ranges(pending, key, F.lit(1))
     totals = accumulate(part.rows for part in ranges)
-    border = next((part.last for part, total in zip(ranges, totals) if total >= size), None)
+    key_type = rows.schema[key].dataType.simpleString()
+    border = next((Mark(part.last, key_type) for part, total in zip(ranges, totals) if total >= size), None)
     return changes_since(pending, key, None, border).orderBy(column(key)).limit(size)
 
 
@@ -101,7 +102,8 @@ def even_key_ranges(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """
     _require_positive(parts)
     keys = changes_since(rows, key, None).select(column(key).alias("key"))
-    borders = quantile_borders(keys, "key", parts) if isinstance(keys.schema["key"].dataType, IntegralType) else None
+    is_integer = isinstance(keys.schema["key"].dataType, IntegralType)
+    borders = keys.agg(quantile_borders("key", parts)).first()[0] if is_integer else None
     if borders is not None and all(abs(border) < _LARGEST_SKETCHED_KEY for border in borders):
         assigned = bucketed(keys, "key", borders)
     else:

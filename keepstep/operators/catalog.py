@@ -15,7 +15,8 @@ from keepstep.functions.times import time_literal
 from keepstep.operators.joins import join_groups, look_up, shuffle_width
 
 DATABASE = ["server_name", "database_name"]
-COLUMN_NAMES = [*DATABASE, "schema_name", "table_name", "column_name"]
+TABLE_NAMES = [*DATABASE, "schema_name", "table_name"]
+COLUMN_NAMES = [*TABLE_NAMES, "column_name"]
 WITHIN_DATABASE = ["table_name", "column_name"]
 DEFAULT_TTL_HOURS = 4
 
@@ -212,6 +213,8 @@ def missing_key_columns(foreign_keys: DataFrame, live: DataFrame) -> DataFrame:
         .where(F.col("column_name").isNotNull())
     )
     local = live.where(F.col("server_name") == LOCAL_SERVER)
-    absent = look_up(named, lower_cased(base_tables(local)).select(COLUMN_NAMES), COLUMN_NAMES, ["fk_id"], "left_anti")
+    # Catalogs compress so well that Spark would take a large one for small enough to broadcast.
+    present = lower_cased(base_tables(local)).select(COLUMN_NAMES).hint("merge")
+    absent = look_up(named, present, COLUMN_NAMES, ["fk_id"], "left_anti")
     reachable = join_groups(absent, databases_in(local), DATABASE, ["fk_id"], "left_semi")
     return reachable.select("fk_id", "role", *COLUMN_NAMES[1:]).distinct()

@@ -13,7 +13,9 @@ from keepstep.operators.changes import Bound, as_literal, high_water_mark, in_ra
 _SIDE = "__in_source"
 
 
-def _side_by_side(source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], **extra) -> DataFrame:
+def _side_by_side(
+    source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], **extra: Column
+) -> DataFrame:
     """One row per key, with each side's values as a struct that is null where the side lacks the key."""
 
     def values(rows: DataFrame) -> Column:
@@ -67,7 +69,7 @@ def row_diff(
 def sync_preview(
     source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], version: str, mark: Bound | None
 ) -> DataFrame:
-    """What an incremental copy with deletes would do: 'insert', 'update', 'same' or 'delete' for each key it touches."""
+    """What an incremental copy with deletes would do to each key it touches: insert, update, same or delete."""
     is_pending = in_range(version, mark)
     # Of a source row below the mark only the key matters, so its other values stay out of the shuffle.
     slim = source.withColumns({name: F.when(is_pending, column(name)) for name in compared if name != version})

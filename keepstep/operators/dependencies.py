@@ -38,12 +38,12 @@ def load_order(foreign_keys: DataFrame, most_keys_per_task: int = MOST_EDGES_PER
 
 def key_cycles(foreign_keys: DataFrame, most_keys_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
     """The tables that refer to each other in a ring, and so must all be loaded before any is checked."""
-    members = Checkpoint(_as_tables(ring_members(_edges(foreign_keys), most_keys_per_task))).rows
+    members = Checkpoint(_as_tables(ring_members(_edges(foreign_keys), most_keys_per_task)))
     ring, table = ["database_name", "ring"], ["schema_name", "table_name"]
-    groups = members.groupBy(ring).agg(
+    groups = members.rows.groupBy(ring).agg(
         F.min(qualified_table(*table)).alias("group_name"), F.count("*").alias("group_size")
     )
-    return look_up(members, groups, ring, table).drop("ring")
+    return look_up(members.rows, groups, ring, table, table_bytes=members.size).drop("ring")
 
 
 def replication_lineage(links: DataFrame) -> DataFrame:
@@ -51,18 +51,19 @@ def replication_lineage(links: DataFrame) -> DataFrame:
 
     `is_origin` marks the tables that are no copy themselves, and `is_failing` those whose own copy has failed.
     """
-    known = Checkpoint(links.where("target IS NOT NULL").select("target_table", "target", "source", "is_ok")).rows
-    copies = known.where("source IS NOT NULL")
+    known = Checkpoint(links.where("target IS NOT NULL").select("target_table", "target", "source", "is_ok"))
+    copies = known.rows.where("source IS NOT NULL")
     paths = upstream_nodes(copies.select(F.col("target").alias("node"), F.col("source").alias("upstream")))
     direct = copies.select("target_table", F.col("source").alias("node"))
     indirect = look_up(direct, paths.where("node <> upstream"), ["node"], ["target_table"])
     reached = direct.select("target_table", F.col("node").alias("upstream"), F.lit(1).alias("hops")).union(
         indirect.select("target_table", "upstream", F.col("hops") + 1)
     )
-    facts = known.groupBy(F.col("target").alias("upstream")).agg(
+    facts = known.rows.groupBy(F.col("target").alias("upstream")).agg(
         (F.count("source") == 0).alias("is_origin"), F.max(F.col("is_ok").eqNullSafe(False)).alias("is_failing")
     )
-    return look_up(reached, facts, ["upstream"], ["target_table"], "left", keys_from=paths).select(
+    described = look_up(reached, facts, ["upstream"], ["target_table"], "left", table_bytes=known.size, keys_from=paths)
+    return described.select(
         "target_table",
         *[F.col("upstream")[piece].alias(f"{piece}_name") for piece in PIECES],
         "hops",

@@ -32,7 +32,8 @@ def duration_model(log: DataFrame) -> DataFrame:
     )
     examples = (
         with_previous(steps, "target_table", "log_id", ["logged_at", "is_loading"])
-        .where("rows IS NOT NULL AND source_server IS NOT NULL AND previous.is_loading AND previous.logged_at <= logged_at")
+        .where("rows IS NOT NULL AND source_server IS NOT NULL")
+        .where("previous.is_loading AND previous.logged_at <= logged_at")
         .withColumn("seconds", seconds_between(F.col("previous.logged_at"), F.col("logged_at")).cast("double"))
     )
     can_fit = F.min("rows") != F.max("rows")

@@ -83,15 +83,16 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
 
 
 def _by_size(edges: DataFrame, limit: int, names: list[str], by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    large = Checkpoint(edges.groupBy("graph").count().where(F.col("count") > limit).select("graph"))
-    if not large.count:
-        large.discard()
-        return _solve_in_tasks(edges).select(names)
+    """Solve the graphs with at most `limit` distinct edges in tasks, and the others `by_joins`."""
+    distinct = Checkpoint(edges.distinct())
+    large = distinct.rows.groupBy("graph").count().where(F.col("count") > limit).select("graph")
+    if distinct.count <= limit or large.isEmpty():
+        return _solve_in_tasks(distinct.rows).select(names)
     small_edges, large_edges = (
-        join_groups(edges, large.rows, ["graph"], ["child", "parent"], how) for how in ("left_anti", "left_semi")
+        join_groups(distinct.rows, large, ["graph"], ["child", "parent"], how) for how in ("left_anti", "left_semi")
     )
-    with Checkpoint(large_edges.distinct()) as distinct:
-        return _solve_in_tasks(small_edges).select(names).union(by_joins(distinct.rows).select(names))
+    with Checkpoint(large_edges) as chosen:
+        return _solve_in_tasks(small_edges).select(names).union(by_joins(chosen.rows).select(names))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -108,10 +109,10 @@ def _waves_by_joins(edges: DataFrame) -> DataFrame:
     state = Checkpoint(nodes.withColumn("wave", F.when(F.col("waiting") == 0, wave)), released=F.count("wave"))
     while state.measures["released"]:
         released = state.rows.where(F.col("wave") == wave).select("graph", F.col("node").alias("parent"))
-        met = look_up(links, released, ["graph", "parent"], ["node"], "left_semi").groupBy("graph", "node").count()
+        freed = look_up(links, released, ["graph", "parent"], ["node"], "left_semi", table_bytes=state.size)
         wave += 1
         advanced = (
-            state.rows.join(met, ["graph", "node"], "left")
+            state.rows.join(freed.groupBy("graph", "node").count(), ["graph", "node"], "left")
             .withColumn("waiting", F.col("waiting") - F.coalesce("count", F.lit(0)))
             .withColumn("wave", F.coalesce("wave", F.when(F.col("waiting") == 0, wave)))
         )
@@ -129,7 +130,7 @@ def _smallest_reachable(edges: DataFrame) -> Checkpoint:
     labels = _nodes(edges).select("graph", F.explode(F.lit([True, False])).alias("upward"), "node")
     state = Checkpoint(labels.withColumn("label", F.col("node")).withColumn("is_new", F.lit(True)), new=F.count("*"))
     while state.measures["new"]:
-        offers = look_up(steps, state.rows.where("is_new"), place, ["origin"])
+        offers = look_up(steps, state.rows.where("is_new"), place, ["origin"], table_bytes=state.size)
         best = offers.groupBy("graph", "upward", F.col("origin").alias("node")).agg(F.min("label").alias("offer"))
         improved = state.rows.join(best, place, "left").select(
             *place, F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("is_new")
@@ -153,12 +154,12 @@ def _rings_by_joins(edges: DataFrame) -> DataFrame:
                 F.max(F.when(F.col("upward"), F.col("label"))).alias("above"),
                 F.max(F.when(~F.col("upward"), F.col("label"))).alias("below"),
             )
-            labelled = look_up(remaining.rows, labels.withColumnRenamed("node", "child"), ["graph", "child"], ["parent"])
+            of_child, of_parent = (labels.withColumnRenamed("node", role) for role in ("child", "parent"))
             alike = look_up(
-                labelled,
-                labels.withColumnRenamed("node", "parent"),
-                ["graph", "parent"],
-                ["child"],
+                look_up(remaining.rows, of_child, ["graph", "child"], ["parent"]),
+                of_parent,
+                on=["graph", "parent"],
+                spread_by=["child"],
                 keys_from=remaining.rows,
                 also_on=["above", "below"],
             )
@@ -190,7 +191,8 @@ def upstream_nodes(links: DataFrame) -> DataFrame:
     paths = Checkpoint(links.distinct().withColumn("hops", F.lit(reach)), longest=F.max("hops"))
     while paths.measures["longest"] == reach:
         heads = paths.rows.where(F.col("hops") == reach).select("node", F.col("upstream").alias("via"))
-        extended = look_up(heads, paths.rows.withColumnRenamed("node", "via"), ["via"], ["node"])
+        tails = paths.rows.withColumnRenamed("node", "via")
+        extended = look_up(heads, tails, ["via"], ["node"], table_bytes=paths.size)
         longer = extended.select("node", "upstream", (F.col("hops") + reach).alias("hops"))
         shortest = paths.rows.unionByName(longer).groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
         reach *= 2

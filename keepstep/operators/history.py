@@ -17,8 +17,8 @@ from keepstep.functions.log_codes import (
     rows_affected_by,
 )
 from keepstep.functions.names import server_of
-from keepstep.operators.ordering import BUCKET, with_buckets
 from keepstep.operators.joins import look_up
+from keepstep.operators.ordering import BUCKET, split_hot_groups
 
 
 def by_target(log: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def copy_runs(log: DataFrame) -> DataFrame:
     first put together within buckets of the log, and only those at a bucket's edge are then joined across
     buckets, so a target that fills much of the log is not left to one task.
     """
-    statements = with_buckets(by_target(log), "log_id").select(
+    statements = split_hot_groups(by_target(log), "target_table", "log_id").select(
         "target_table",
         BUCKET,
         F.col("log_id").alias("first_log_id"),
@@ -70,13 +70,8 @@ def copy_runs(log: DataFrame) -> DataFrame:
     fragments = _join_fragments(statements, ["target_table", BUCKET]).drop(BUCKET)
     stitched = _join_fragments(fragments.where("at_edge"), ["target_table"])
     outcome = F.when(F.col("failed"), "failed").when(F.col("closes"), "complete").otherwise("unfinished")
-    return (
-        fragments.where("NOT at_edge")
-        .unionByName(stitched)
-        .select(
-            "first_log_id", "target_table", "started_at", "ended_at", "statements", "rows_copied", outcome.alias("outcome")
-        )
-    )
+    runs = fragments.where("NOT at_edge").unionByName(stitched).withColumn("outcome", outcome)
+    return runs.select("first_log_id", "target_table", "started_at", "ended_at", "statements", "rows_copied", "outcome")
 
 
 def failure_streaks(log: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-_SALT, _MATCH = "__salt", "__match"
-_HOT_SHARE = 0.02
-_MOST_SALTS = 512
-_GROUP_SALTS = 32
+# A key with a smaller share of the rows is left to Spark's adaptive handling of skewed joins.
+_HOT_SHARE = 0.01
+_MOST_HOT_KEYS = round(1 / _HOT_SHARE)
+_MOST_PARTS_PER_KEY = 512
+_PARTS_PER_GROUP = 32
+
+_SALT = "__salt"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -18,14 +21,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bytes_of(values: Sequence[Column]) -> Column:
-    """An upper estimate of the memory that one row of these values takes in a broadcast."""
-    return F.octet_length(F.concat_ws("", *[value.cast("string") for value in values])) + 8 * len(values)
+def parts_per_hot_key(spark: SparkSession) -> int:
+    return min(_MOST_PARTS_PER_KEY, 4 * shuffle_width(spark))
+
+
+def hot_values(value: Column) -> Column:
+    """An aggregate for the array of the values that each hold a large share of the rows, from a small sketch."""
+    commonest = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(3 * _MOST_HOT_KEYS))
+    return F.filter(commonest, lambda found: found["count"] > F.count("*") * _HOT_SHARE)["item"]
+
+
+def is_small(measured_bytes: int | None) -> bool:
+    return measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark rows for a broadcast if they were measured and are small. Other rows are joined by a shuffle."""
-    return F.broadcast(rows) if measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if is_small(measured_bytes) else rows
+
+
+def _join_onto(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    # Spark judges `rows` by their compressed files, and so underrates them once they were parsed or exploded.
+    # An inner join is the only kind here in which it could go on to broadcast them.
+    return (rows.hint("merge") if how == "inner" else rows).join(table, list(on), how)
 
 
 def _salted_join(
@@ -34,12 +52,7 @@ def _salted_join(
     # The salt depends on the row's values alone, so a task that is run again sends each row the same way.
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    if how != "inner":
-        return spread.join(repeated, [*on, _SALT], how).drop(_SALT)
-    # In an inner join Spark may broadcast `rows`, whose size it underrates once they were parsed or exploded.
-    # An outer join rules that out, and a filter on both sides at once is not folded back into an inner one.
-    joined = spread.join(repeated.withColumn(_MATCH, F.col(_SALT)), [*on, _SALT], "left")
-    return joined.where(F.col(_MATCH).eqNullSafe(F.col(_SALT))).drop(_SALT, _MATCH)
+    return _join_onto(spread, repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def join_groups(
@@ -50,7 +63,7 @@ def join_groups(
     Every group is split by a hash of `spread_by` and its facts are repeated for each part. That needs no
     look at the data, and is cheap where there are far fewer groups than rows.
     """
-    salts = min(_GROUP_SALTS, shuffle_width(rows.sparkSession))
+    salts = min(_PARTS_PER_GROUP, shuffle_width(rows.sparkSession))
     return _salted_join(rows, groups, on, spread_by, how, F.lit(salts))
 
 
@@ -61,19 +74,24 @@ def look_up(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     *,
+    table_bytes: int | None = None,
     keys_from: DataFrame | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join rows to a table that is too large to repeat, splitting only the keys that are hot in `rows`.
+    """Join rows to a table that may be large, without leaving a key that is hot in `rows` to one task.
 
-    One pass over the `on` columns finds them, with a sketch that holds at most fifty keys.
+    One pass over the `on` columns finds the hot keys, and only these are split by a hash of `spread_by`.
 
     Args:
+        table_bytes: The table's measured size. If that is small the table is broadcast, and no key can be hot.
         keys_from: A frame with about the same keys as `rows` that is cheaper to pass over.
         also_on: Further join columns, which play no part in what counts as hot.
     """
+    if is_small(table_bytes):
+        return rows.join(F.broadcast(table), [*on, *also_on], how)
     key = F.xxhash64(*on)
-    keys = (rows if keys_from is None else keys_from).select(key.alias("key"))
-    hot_keys = keys.freqItems(["key"], _HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), min(_MOST_SALTS, shuffle_width(rows.sparkSession))).otherwise(1)
+    hot_keys = (rows if keys_from is None else keys_from).agg(hot_values(key)).first()[0]
+    if not hot_keys:
+        return _join_onto(rows, table, [*on, *also_on], how)
+    salts = F.when(key.isin(hot_keys), parts_per_hot_key(rows.sparkSession)).otherwise(1)
     return _salted_join(rows, table, [*on, *also_on], spread_by, how, salts)

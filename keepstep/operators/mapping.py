@@ -38,11 +38,14 @@ class ColumnMapping:
     def __init__(self, source: StructType, target: TableSpec, exclude: Iterable[str] = ()) -> None:
         self.target = target
         self.sources = shared_columns(source.names, target, exclude)
-        self._conversions = {
+        conversions = {
             name: convert(column(origin), source[origin].dataType, target.schema[name])
             for name, origin in self.sources.items()
         }
-        self._problems = {name: done.problem for name, done in self._conversions.items() if done.problem is not None}
+        self._values = [
+            done.value if done.value is column(name) else done.value.alias(name) for name, done in conversions.items()
+        ]
+        self._problems = {name: done.problem for name, done in conversions.items() if done.problem is not None}
 
     def target_names(self, source_names: Sequence[str]) -> list[str] | None:
         """The target columns that take these source columns, or None unless all of them are copied."""
@@ -52,7 +55,7 @@ class ColumnMapping:
 
     def values(self) -> list[Column]:
         """The shared columns in the target's types and spelling."""
-        return [conversion.value.alias(name) for name, conversion in self._conversions.items()]
+        return self._values
 
     def problems(self) -> list[Column]:
         """For each column that can fail, a text such as 'last_name: too_long' that is null where it fits."""
@@ -85,13 +88,11 @@ def complete_rows(rows: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -
 
 def stringify_columns(rows: DataFrame) -> DataFrame:
     """Carry binary and nested columns as text, for a target that takes only flat values."""
-    return rows.withColumns(
-        {field.name: to_text(column(field.name), field.dataType) for field in rows.schema if not is_flat(field.dataType)}
-    )
+    fields = [field for field in rows.schema if not is_flat(field.dataType)]
+    return rows.withColumns({field.name: to_text(column(field.name), field.dataType) for field in fields})
 
 
 def restore_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Undo `stringify_columns`, given the schema that the rows had before."""
-    return rows.withColumns(
-        {field.name: from_text(column(field.name), field.dataType) for field in schema if not is_flat(field.dataType)}
-    )
+    fields = [field for field in schema if not is_flat(field.dataType)]
+    return rows.withColumns({field.name: from_text(column(field.name), field.dataType) for field in fields})

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from keepstep.functions.bitmaps import bit_of, is_integer_key, keys_of, word_of
-from keepstep.functions.columns import column, columns
-from keepstep.functions.keys import comparable, fingerprint, key_parts, same_values
+from keepstep.functions.columns import all_of, column, columns
+from keepstep.functions.keys import comparable, fingerprint, key_parts, lacks_key, same_values
 from keepstep.operators.joins import broadcast_if_small
 from keepstep.operators.mapping import complete_rows, default_value
 from keepstep.spec import TableSpec
@@ -78,7 +78,10 @@ def if_different(spec: TableSpec, supplied: Sequence[str]) -> OnMatch:
 def _same_key(spec: TableSpec) -> Column:
     if not spec.key:
         raise ValueError("Rows can only be matched in a table that has a key")
-    return same_values(*(key_parts(spec.stored_schema, spec.key, spec.loose_key, side) for side in (_OLD, _NEW)))
+    stored, changed = (key_parts(spec.stored_schema, spec.key, spec.loose_key, side) for side in (_OLD, _NEW))
+    if spec.nullable_key:
+        return same_values(stored, changed)
+    return all_of(one == other for one, other in zip(stored, changed))
 
 
 def _location(stored: DataFrame) -> list[str]:
@@ -112,7 +115,7 @@ def upsert_edits(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_matc
     return complete_rows(edited, spec, carry=[ACTION, *_location(stored)])
 
 
-def _without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows whose key is not among `keys`. No other column of `keys` is read."""
     return rows.alias(_OLD).join(keys.select(*columns(spec.key)).alias(_NEW), _same_key(spec), "left_anti")
 
@@ -127,20 +130,23 @@ def absent_integers(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     held = rows.groupBy(word.alias("__word"), *carried).agg(bits.alias("__bits"))
     live = others.groupBy(word.alias("__live_word")).agg(bits.alias("__live_bits"))
     absent = F.col("__bits").bitwiseAND(F.bitwise_not(F.coalesce("__live_bits", F.lit(0))))
+    absent_keys = keys_of(F.col("__word"), absent).cast(ArrayType(rows.schema[key].dataType))
     return (
         held.join(live, F.col("__word").eqNullSafe(F.col("__live_word")), "left")
         .where(absent != 0)
-        .select(F.explode(keys_of(F.col("__word"), absent).cast(ArrayType(rows.schema[key].dataType))).alias(key), *carried)
+        .select(F.explode(absent_keys).alias(key), *carried)
     )
 
 
 def delete_edits(stored: DataFrame, live_keys: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored keys that `live_keys` lacks, with `ACTION`."""
     stored_keys = stored.select(*columns(spec.key), *_location(stored))
+    if not spec.nullable_key:
+        stored_keys = stored_keys.where(~lacks_key(spec.key))
     if is_integer_key(spec.schema, spec.key):
         dropped = absent_integers(stored_keys, live_keys, spec.key[0])
     else:
-        dropped = _without_keys(stored_keys, live_keys, spec)
+        dropped = without_keys(stored_keys, live_keys, spec)
     return dropped.withColumn(ACTION, F.lit(DELETED))
 
 
@@ -149,19 +155,27 @@ def differing_keys(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataF
     content = fingerprint(spec.stored_schema, updatable_columns(spec, rows.columns)).alias("__content")
     before, after = (side.select(*columns(spec.key), content) for side in (stored, rows))
     is_stored = _same_key(spec) & (old("__content") == new("__content"))
-    return after.alias(_NEW).join(before.alias(_OLD), is_stored, "left_anti").drop("__content")
+    # Judging by the compressed files, Spark would take the hashes of a whole table for small enough to broadcast.
+    return after.alias(_NEW).join(before.hint("merge").alias(_OLD), is_stored, "left_anti").drop("__content")
 
 
-def apply_edits(stored: DataFrame, edits: DataFrame, spec: TableSpec, key_bytes: int | None = None) -> DataFrame:
-    """The stored rows after the edits.
+def surviving_rows(stored: DataFrame, edits: DataFrame, spec: TableSpec, key_bytes: int | None = None) -> DataFrame:
+    """The stored rows that the edits neither update nor delete.
 
-    If the updated and deleted keys are known to take few `key_bytes`, the stored rows are not shuffled and keep
-    their order.
+    If the updated and deleted keys are known to take few `key_bytes`, the rows are not shuffled and keep their order.
     """
-    replaced = edits.where(F.col(ACTION) != INSERTED).select(*columns(spec.key))
-    survivors = _without_keys(stored, broadcast_if_small(replaced, key_bytes), spec)
-    written = edits.where(F.col(ACTION) != DELETED)
-    return survivors.select(*columns(spec.columns)).union(written.select(*columns(spec.columns)))
+    replaced = edits.where(column(ACTION) != INSERTED).select(*columns(spec.key))
+    return without_keys(stored, broadcast_if_small(replaced, key_bytes), spec).select(*columns(spec.columns))
+
+
+def written_rows(edits: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that the edits insert or update, as they are to be stored."""
+    return edits.where(column(ACTION) != DELETED).select(*columns(spec.columns))
+
+
+def apply_edits(stored: DataFrame, edits: DataFrame, spec: TableSpec, key_bytes: int | None = None) -> DataFrame:
+    """The stored rows after the edits."""
+    return surviving_rows(stored, edits, spec, key_bytes).union(written_rows(edits, spec))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec, on_match: OnMatch = OnMatch()) -> DataFrame:

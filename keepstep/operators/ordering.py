@@ -4,16 +4,17 @@ The ordered column is cut into buckets of similar size. Windows run inside each
 much smaller step carries what they need across the borders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from keepstep.functions.columns import column
-from keepstep.functions.text import from_text, to_text
-from keepstep.operators.joins import shuffle_width
+from keepstep.functions.columns import column, columns
+from keepstep.functions.text import array_literal, to_text
+from keepstep.operators.joins import hot_values, parts_per_hot_key, shuffle_width
 
 BUCKET = "__bucket"
 POSITION = "__position"
@@ -21,48 +22,41 @@ POSITION = "__position"
 
 @dataclass(frozen=True)
 class ValueRange:
-    """A run of consecutive values: a literal of the last one, and how many rows the run holds."""
+    """A run of consecutive values: the last one as text, and how many rows the run holds."""
 
-    last: Column
+    last: str
     rows: int
 
 
 def counted_ranges(rows: DataFrame, name: str, weight: Column) -> list[ValueRange]:
     """Cut a column without nulls into one ascending range per shuffle task, each with its exact weight."""
-    summary = (
+    ranges = (
         rows.select(column(name).alias("value"), weight.alias("weight"))
         .repartitionByRange(shuffle_width(rows.sparkSession), "value")
         .groupBy(F.spark_partition_id().alias("range_no"))
+        .agg(to_text(F.max("value"), rows.schema[name].dataType), F.sum("weight"))
     )
-    data_type = rows.schema[name].dataType
-    ranges = summary.agg(to_text(F.max("value"), data_type), F.sum("weight")).collect()
-    return [ValueRange(from_text(F.lit(last), data_type), total) for _, last, total in sorted(ranges)]
+    return [ValueRange(last, total) for _, last, total in sorted(ranges.collect())]
 
 
-def quantile_borders(rows: DataFrame, name: str, parts: int) -> list:
-    """Values that cut a numeric column into about equal parts, from a sketch built in one pass."""
-    if parts < 2:
-        return []
-    shares = [number / parts for number in range(1, parts)]
-    borders = rows.agg(F.percentile_approx(column(name), shares, max(1000, 20 * parts))).first()[0]
-    return sorted(set(borders or []))
+def quantile_borders(name: str, parts: int) -> Column:
+    """An aggregate for the array of distinct values that cut a numeric column into about equal parts."""
+    shares = ", ".join(f"{number / parts}D" for number in range(1, parts))
+    borders = F.percentile_approx(column(name), F.expr(f"array({shares or '1D'})"), max(1000, 20 * parts))
+    return F.coalesce(F.array_distinct(borders), F.array())
 
 
-def bucketed(rows: DataFrame, name: str, borders: Sequence) -> DataFrame:
+def bucketed(rows: DataFrame, name: str, borders: Iterable[str | int]) -> DataFrame:
     """Add `BUCKET`: the number of ascending borders that lie below the column's value, found by binary search."""
-    ordered, below = F.array(*[F.lit(border) for border in borders]), column(BUCKET)
+    texts = [str(border) for border in borders]
+    ordered, below = array_literal(texts, rows.schema[name].dataType), column(BUCKET)
     rows = rows.withColumn(BUCKET, F.lit(0))
-    for power in reversed(range(len(borders).bit_length())):
-        further = below + 2**power
-        rows = rows.withColumn(BUCKET, F.when(F.try_element_at(ordered, further) < column(name), further).otherwise(below))
+    for power in reversed(range(len(texts).bit_length())):
+        is_beyond = F.try_element_at(ordered, below + 2**power) < column(name)
+        rows = rows.withColumn(BUCKET, below + F.when(is_beyond, 2**power).otherwise(0))
     return rows
 
 
-def with_buckets(rows: DataFrame, order: str) -> DataFrame:
-    """Add a `BUCKET` that rises with the numeric column `order` and splits the rows evenly over the tasks."""
-    return bucketed(rows, order, quantile_borders(rows, order, shuffle_width(rows.sparkSession)))
-
-
 def with_position(rows: DataFrame, order: str, weight: Column | None = None) -> DataFrame:
     """Add `POSITION`, the number (or weight) of rows before each row, and its `BUCKET`.
 
@@ -70,10 +64,12 @@ def with_position(rows: DataFrame, order: str, weight: Column | None = None) ->
     """
     weight = F.lit(1) if weight is None else weight
     ranges = counted_ranges(rows, order, weight)[:-1]
-    offsets = F.lit([0, *accumulate(part.rows for part in ranges)])
+    offsets = array_literal(map(str, accumulate((part.rows for part in ranges), initial=0)), LongType())
     earlier = Window.partitionBy(BUCKET).orderBy(column(order)).rowsBetween(Window.unboundedPreceding, 0)
     position = offsets[F.col(BUCKET)] + F.sum(weight).over(earlier) - weight
-    return bucketed(rows, order, [part.last for part in ranges]).withColumn(POSITION, position)
+    # Hashing so few buckets would give some tasks several of them and others none.
+    placed = bucketed(rows, order, [part.last for part in ranges]).repartitionById(len(ranges) + 1, BUCKET)
+    return placed.withColumn(POSITION, position)
 
 
 def with_row_number(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
@@ -88,15 +84,25 @@ def with_row_number(rows: DataFrame, group: str, order: str, name: str) -> DataF
     return rows.join(offsets, [group, BUCKET]).withColumn(name, F.col("__offset") + within_bucket).drop("__offset")
 
 
+def split_hot_groups(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """Add a `BUCKET` that cuts each group with a large share of the rows into ranges of the numeric column `order`.
+
+    All other groups stay whole, so that they need no work across borders.
+    """
+    key, parts = F.xxhash64(column(group)), parts_per_hot_key(rows.sparkSession)
+    hot_groups, borders = rows.agg(hot_values(key), quantile_borders(order, parts)).first()
+    return bucketed(rows, order, borders).withColumn(BUCKET, F.when(key.isin(hot_groups), F.col(BUCKET)).otherwise(0))
+
+
 def with_previous(rows: DataFrame, group: str, order: str, carried: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of the `carried` columns of the group's preceding row, null for its first.
 
     The `order` column must be numeric, filled and unique. A group that holds most of the rows is still
     spread over all tasks: only the first and last row of each of its buckets meet in one.
     """
-    value = F.col("__carried")
+    value, kept = F.col("__carried"), columns(rows.columns)
     in_bucket = Window.partitionBy(group, BUCKET).orderBy(order)
-    linked = with_buckets(rows.withColumn("__carried", F.struct(*carried)), order).withColumns(
+    linked = split_hot_groups(rows.withColumn("__carried", F.struct(*carried)), group, order).withColumns(
         {"previous": F.lag(value).over(in_bucket), "__is_last": F.lead(order).over(in_bucket).isNull()}
     )
     is_first = F.col("previous").isNull()
@@ -104,6 +110,6 @@ def with_previous(rows: DataFrame, group: str, order: str, carried: Sequence[str
         linked.where(is_first | F.col("__is_last"))
         .withColumn("__across", F.lag(value).over(Window.partitionBy(group).orderBy(order)))
         .where(is_first)
-        .select(*rows.columns, F.col("__across").alias("previous"))
+        .select(*kept, F.col("__across").alias("previous"))
     )
-    return linked.where(~is_first).select(*rows.columns, "previous").unionByName(first_rows)
+    return linked.where(~is_first).select(*kept, "previous").unionByName(first_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import PIECES, filled_table_id, listed_table_id, piece_of, split_name
-from keepstep.operators.catalog import base_tables, is_generated, is_key_part, is_row_version, is_true
+from keepstep.operators.catalog import TABLE_NAMES, base_tables, is_generated, is_key_part, is_row_version, is_true
 from keepstep.operators.joins import join_groups, look_up
 
 # Tables that a database keeps for its own tools. They are never copied.
@@ -73,22 +73,31 @@ def tables_to_sync(links: DataFrame, live: DataFrame, skip: Sequence[str] = SYST
     return paired.select(*PAIR, "schema_name", "table_name", "retry")
 
 
+def _keys_and_versions(live: DataFrame) -> DataFrame:
+    """Each live `table` with its `key_column`, if it has just one that is usable, and its first `version_column`."""
+    # Most columns are neither. Folding those together leaves a few rows per table for the costlier step below.
+    role = F.when(is_key_part() | is_row_version(), F.struct("column_name", "data_type", "ordinal", "constraint_types"))
+    roles = live.select(*TABLE_NAMES, role.alias("role")).distinct().select(*TABLE_NAMES, "role.*")
+    name = F.lower("column_name")
+    usable_key = F.when(F.count_if(is_key_part()) == 1, F.max(F.when(is_key_part() & ~_is_sent_as_text(), name)))
+    first_version = F.min(F.when(is_row_version(), F.struct("ordinal", name.alias("name"))))["name"]
+    return roles.groupBy(listed_table_id().alias("table")).agg(
+        usable_key.alias("key_column"), first_version.alias("version_column")
+    )
+
+
 def copy_modes(links: DataFrame, live: DataFrame) -> DataFrame:
     """The `mode` in which each target will next be copied, with its source's `key_column` and `version_column`.
 
     The mode is MISSING where either table is unknown. This finds the costly full loads before they run.
     """
-    name = F.lower("column_name")
-    usable_key = F.when(F.count_if(is_key_part()) == 1, F.max(F.when(is_key_part() & ~_is_sent_as_text(), name)))
-    first_version = F.min(F.when(is_row_version(), F.struct("ordinal", name.alias("name"))))["name"]
-    tables = live.groupBy(listed_table_id().alias("source")).agg(
-        usable_key.alias("key_column"), first_version.alias("version_column"), F.lit(True).alias("has_source")
-    )
-    targets = tables.select(F.col("source").alias("target"), F.col("has_source").alias("has_target"))
-    described = look_up(links, tables, ["source"], ["target_table"], "left")
-    described = look_up(described, targets, ["target"], ["target_table"], "left", keys_from=links)
+    tables = _keys_and_versions(live)
+    sources = tables.withColumnRenamed("table", "source").withColumn("has_source", F.lit(True))
+    targets = tables.select(F.col("table").alias("target"), F.lit(True).alias("has_target"))
+    # One source can feed a large share of all targets.
+    described = look_up(links, sources, ["source"], ["target_table"], "left").join(targets, "target", "left")
     has_key = F.col("key_column").isNotNull()
-    can_continue = F.col("version_column").isNotNull() & F.col("use_incremental") & F.col("last_row_version").isNotNull()
+    can_continue = F.expr("version_column IS NOT NULL AND use_incremental AND last_row_version IS NOT NULL")
     mode = (
         F.when(F.col("has_source").isNull() | F.col("has_target").isNull(), "MISSING")
         .when(has_key & can_continue, "INCREMENTAL")
@@ -107,7 +116,8 @@ def copied_columns(links: DataFrame, live: DataFrame) -> DataFrame:
     offered = live.select(
         listed_table_id().alias("source"), name, is_key_part().alias("is_key"), _is_sent_as_text().alias("as_text")
     )
-    wanted = writable.join(links.select("target_table", "target", "source"), "target")
+    # Catalogs compress so well that Spark would take a large one for small enough to broadcast.
+    wanted = writable.hint("merge").join(links.select("target_table", "target", "source"), "target")
     # One source can feed a large share of all targets.
     matched = look_up(wanted, offered, ["source"], ["target_table"], keys_from=links, also_on=["name"])
     updated = ~F.col("is_key") & ~F.col("is_identity")

@@ -30,15 +30,16 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = Hub(spark, data_dir)
     control = hub.control.adopt(hub.path("copy_control"))
     targets = {
-        "EmailLog": hub.table("EmailLog").adopt(hub.path("tgt_email_log"), **MAIL_COPY_ROLES),
+        "EmailLog": hub.unregistered_mail_copy(),
         "AdminUser": hub.empty_copy("AdminUser"),
         "AccessLog": hub.empty_copy("AccessLog"),
     }
     schema = "table_name string, mode string, rows_copied bigint, target_rows bigint, mark bigint"
 
     def copy(name: str) -> DataFrame:
-        done = jobs.copy_table(hub.source(name), targets[name], control)
-        return summary_row(targets[name], schema, table_name=name, mode=done.mode, rows_copied=done.copied, mark=done.mark)
+        target = targets[name]
+        done = jobs.copy_table(hub.source(name), target, control)
+        return summary_row(target, schema, table_name=name, mode=done.mode, rows_copied=done.copied, mark=done.mark)
 
     return union_all(run_concurrently(spark, copy, targets))
 

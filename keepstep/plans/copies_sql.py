@@ -72,7 +72,8 @@ SYNC_RECONCILE_ALERT_SQL = f"""
         SELECT deletes, {row_total(PENDING_MAILS)} AS rows_merged,
                if(deletes, {row_total(DROPPED_MAILS)}, 0) AS rows_deleted,
                {row_total("FROM src_email_log")} AS count_src,
-               if(deletes, {row_total(COPY_INCREMENTAL_WITH_DELETES_SQL)}, {row_total(COPY_INCREMENTAL_SQL)}) AS count_trg
+               if(deletes, {row_total(COPY_INCREMENTAL_WITH_DELETES_SQL)},
+                  {row_total(COPY_INCREMENTAL_SQL)}) AS count_trg
         FROM (VALUES (false), (true)) choices(deletes))
     SELECT *, count_src - count_trg AS difference,
            abs(count_src - count_trg) / (count_src + 0.1::DOUBLE) > 0.002 AS alert

@@ -57,10 +57,11 @@ def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The copy also has an Archive table, which fails for want of a source, and a system table, which is skipped.
     """
     hub = Hub(spark, data_dir)
-    target = hub.crm_copy(**{name: hub.table(name).create(TableSpec("id bigint")) for name in ("Archive", "sysdiagrams")})
+    sourceless = {name: hub.table(name).create(TableSpec("id bigint")) for name in ("Archive", "sysdiagrams")}
+    target = hub.crm_copy(**sourceless)
     report = jobs.sync_database(hub.crm(), target, hub.control, delete=True).report()
-    return report.join(target.table_counts(), "table_name").select(
-        "table_name", "mode", "is_ok", "rows_copied", "rows_deleted", F.col("row_total").alias("target_rows"), "orphan_rows"
+    return report.join(target.table_counts().withColumnRenamed("row_total", "target_rows"), "table_name").select(
+        "table_name", "mode", "is_ok", "rows_copied", "rows_deleted", "target_rows", "orphan_rows"
     )
 
 

@@ -37,9 +37,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     run_concurrently(spark, lambda name: control.update(name, mark=changes.high_water_mark(*measured[name])), measured)
     saved = control.marks().groupBy().pivot("target_table", list(measured)).agg(F.max("text"))
-    return saved.select(
-        *[from_text(F.col(name), rows.schema[column].dataType).alias(name) for name, (rows, column, _) in measured.items()]
-    )
+    types = {name: rows.schema[column].dataType for name, (rows, column, _) in measured.items()}
+    return saved.select(*[from_text(F.col(name), data_type).alias(name) for name, data_type in types.items()])
 
 
 def batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

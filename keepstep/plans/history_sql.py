@@ -18,14 +18,16 @@ LOG = f"""
 COPY_RUNS_SQL = f"""
     WITH {LOG},
     marked AS (
-        SELECT *, opens OR lag(is_error OR completes, 1, true) OVER (PARTITION BY target_table ORDER BY log_id) AS starts
+        SELECT *,
+               opens OR lag(is_error OR completes, 1, true) OVER (PARTITION BY target_table ORDER BY log_id) AS starts
         FROM log),
     runs AS (
         SELECT *, max(if(starts, log_id, NULL)) OVER (PARTITION BY target_table ORDER BY log_id) AS first_log_id
         FROM marked)
     SELECT first_log_id, target_table, min(logged_at) AS started_at, max(logged_at) AS ended_at,
            count(*) AS statements, sum(copied)::BIGINT AS rows_copied,
-           arg_max(CASE WHEN is_error THEN 'failed' WHEN completes THEN 'complete' ELSE 'unfinished' END, log_id) AS outcome
+           arg_max(CASE WHEN is_error THEN 'failed' WHEN completes THEN 'complete' ELSE 'unfinished' END,
+                   log_id) AS outcome
     FROM runs GROUP BY 1, 2
 """
 
@@ -44,7 +46,8 @@ FAILURE_STREAKS_SQL = f"""
 COPY_DURATION_MODEL_SQL = f"""
     WITH {LOG},
     timed AS (
-        SELECT source_server, rows_affected, date_diff('microsecond', lag(logged_at) OVER steps, logged_at) / 1e6 AS seconds
+        SELECT source_server, rows_affected,
+               date_diff('microsecond', lag(logged_at) OVER steps, logged_at) / 1e6 AS seconds
         FROM log WINDOW steps AS (PARTITION BY target_table ORDER BY log_id)
         QUALIFY operation_code = 'Insert' AND lag(operation_code) OVER steps IN ('Truncate', 'Delete', 'Insert'))
     SELECT source_server, count(*) AS examples,

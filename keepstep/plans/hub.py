@@ -83,13 +83,15 @@ SCHEMAS = {
     """,
 }
 
+_MAIL_ROLES = {"key": "id", "version": "row_version", "identity": "mail_seq"}
+MAIL_COPY_ROLES = {**_MAIL_ROLES, "defaults": {"note": "'new'"}}
+
 # The CRM's tables: the file that holds each, and the roles of its columns.
 _CRM_TABLES = {
-    "EmailLog": ("src_email_log", {"key": "id", "version": "row_version", "identity": "mail_seq", "generated": "row_version"}),
+    "EmailLog": ("src_email_log", {**_MAIL_ROLES, "generated": "row_version"}),
     "AdminUser": ("src_admin_user", {"key": "id"}),
     "AccessLog": ("src_access_log", {}),
 }
-MAIL_COPY_ROLES = {"key": "id", "version": "row_version", "identity": "mail_seq", "defaults": {"note": "'new'"}}
 
 CRM_FOREIGN_KEYS = {
     key.name: key
@@ -166,9 +168,14 @@ class Hub:
         file_name, roles = ("tgt_email_log", MAIL_COPY_ROLES) if table == "EmailLog" else _CRM_TABLES[table]
         return self.table(table).create(TableSpec(SCHEMAS[file_name], **roles))
 
+    def unregistered_mail_copy(self, name: str = "EmailLog", **roles) -> FolderTable:
+        """The existing copy of EmailLog as a target. Its given files are only read; changes go to the work folder."""
+        declared = {"schema": SCHEMAS["tgt_email_log"], **MAIL_COPY_ROLES, **roles}
+        return self.table(name).adopt(self.path("tgt_email_log"), **declared)
+
     def mail_copy(self, name: str = "EmailLog", mark: Mark | None = SAVED_MARK, **roles) -> FolderTable:
         """The existing copy of EmailLog as a target, with its mark saved in the control table."""
-        target = self.table(name).adopt(self.path("tgt_email_log"), **{"schema": SCHEMAS["tgt_email_log"], **MAIL_COPY_ROLES, **roles})
+        target = self.unregistered_mail_copy(name, **roles)
         self.save_mark(target, mark)
         return target
 

@@ -17,7 +17,8 @@ def _table_id(pieces: str) -> str:
             'sch': lower(coalesce({pieces}[-2], 'dbo')), 'tab': lower({pieces}[-1])}} END"""
 
 
-LISTED_ID = "{'srv': lower(server_name), 'db': lower(database_name), 'sch': lower(schema_name), 'tab': lower(table_name)}"
+LISTED_ID = """
+    {'srv': lower(server_name), 'db': lower(database_name), 'sch': lower(schema_name), 'tab': lower(table_name)}"""
 
 LINKS = f"""
     split AS (

@@ -45,9 +45,9 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and mails that a copy must hold back for its foreign keys to hold, at every level."""
     hub = Hub(spark, data_dir)
-    users = hub.read("src_admin_user")
+    users, mails = hub.read("src_admin_user"), hub.read("src_email_log")
     held_users = integrity.orphan_chains(users, "id", "manager_id")
-    held_mails = integrity.held_back_children(hub.read("src_email_log"), "id", "admin_user_id", users.select("id"), held_users)
+    held_mails = integrity.held_back_children(mails, "id", "admin_user_id", users.select("id"), held_users)
     return labelled(held_users, table_name="AdminUser").union(labelled(held_mails, table_name="EmailLog"))
 
 

@@ -60,7 +60,9 @@ REPLICATION_LINEAGE_SQL = f"""
 
 def _recounted(condition: str) -> str:
     return f"""
-        totals AS (SELECT {LISTED_ID} AS id, sum(row_total)::BIGINT AS total FROM index_stats WHERE index_no IN (0, 1) GROUP BY 1),
+        totals AS (
+            SELECT {LISTED_ID} AS id, sum(row_total)::BIGINT AS total
+            FROM index_stats WHERE index_no IN (0, 1) GROUP BY 1),
         matched AS (
             SELECT links.*, s.total AS s_total, t.total AS t_total,
                    s.total IS NOT NULL AND t.total IS NOT NULL AND {condition} AS recounted
@@ -82,7 +84,8 @@ RECONCILE_COUNTS_FILTERED_SQL = f"""
 def _count_alerts(control: str) -> str:
     return f"""
         SELECT *, count_src - count_trg AS difference
-        FROM (SELECT target_table, coalesce(count_src, 0) AS count_src, coalesce(count_trg, 0) AS count_trg FROM {control})
+        FROM (SELECT target_table, coalesce(count_src, 0) AS count_src, coalesce(count_trg, 0) AS count_trg
+              FROM {control})
         WHERE abs(difference) / (count_src + 0.1::DOUBLE) > 0.002"""
 
 

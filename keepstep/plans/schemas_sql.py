@@ -36,12 +36,15 @@ REFRESH_CATALOG_SQL = f"""
 SCHEMA_CHANGES_SINCE_SNAPSHOT_SQL = f"""
     WITH {LIVE}, {SNAPSHOT_COLUMNS}, {_SNAPSHOTS},
     known AS (SELECT srv, db FROM snapshots INTERSECT SELECT id.srv, id.db FROM live),
-    earlier AS (SELECT {LISTED_ID} AS id, lower(column_name) AS col, min(lower(data_type)) AS old_type FROM stored GROUP BY 1, 2),
+    earlier AS (
+        SELECT {LISTED_ID} AS id, lower(column_name) AS col, min(lower(data_type)) AS old_type
+        FROM stored GROUP BY 1, 2),
     later AS (SELECT id, col, min(typ) AS new_type FROM live WHERE is_base GROUP BY 1, 2),
     changed AS (SELECT * FROM earlier FULL JOIN later USING (id, col) WHERE old_type IS DISTINCT FROM new_type)
     SELECT id.srv AS server_name, id.db AS database_name, id.sch AS schema_name, id.tab AS table_name,
            col AS column_name,
-           CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'dropped' ELSE 'retyped' END AS change_kind,
+           CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'dropped'
+                ELSE 'retyped' END AS change_kind,
            old_type, new_type
     FROM changed JOIN known ON id.srv = known.srv AND id.db = known.db
 """
@@ -50,7 +53,8 @@ DRIFT = f"""
     {LINKS}, {SNAPSHOT_COLUMNS}, {_SNAPSHOTS},
     known AS (
         SELECT * FROM pairs
-        WHERE (t_srv, t_db) IN (SELECT (srv, db) FROM snapshots) AND (s_srv, s_db) IN (SELECT (srv, db) FROM snapshots)),
+        WHERE (t_srv, t_db) IN (SELECT (srv, db) FROM snapshots)
+          AND (s_srv, s_db) IN (SELECT (srv, db) FROM snapshots)),
     listed AS (
         SELECT lower(server_name) AS srv, lower(database_name) AS db,
                lower(schema_name) || '.' || lower(table_name) AS tab, lower(column_name) AS col

@@ -8,6 +8,7 @@ from keepstep.streaming import activity, changes
 from keepstep.streaming.batches import replay
 
 BACKFILL_BATCHES = 3
+MAIL_SUMMARY = ("id", "admin_user_id", "recipient_address", "sent_at", "attempts", "row_version", "note")
 
 
 def _stream(hub: Hub, table: str) -> DataFrame:
@@ -35,7 +36,7 @@ def sync_stream_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes.catch_up_with_deletes(
         feed, hub.source("EmailLog"), target, hub.control, _progress(hub), quarantine=hub.quarantine()
     )
-    return target.read().select("id", "admin_user_id", "recipient_address", "sent_at", "attempts", "row_version", "note")
+    return target.read().select(*MAIL_SUMMARY)
 
 
 def stream_land_changes(spark: SparkSession, data_dir: str) -> DataFrame:

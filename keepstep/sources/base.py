@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from keepstep.functions.columns import column, quoted, resolve_names
 from keepstep.operators.changes import Mark, high_water_mark
-from keepstep.operators.merge import LOCATION, apply_edits
+from keepstep.operators.joins import is_small
+from keepstep.operators.merge import LOCATION, surviving_rows, written_rows
 from keepstep.spec import TableSpec
 
 # A source that parses text adds this column: the raw record if it could not be read, else null.
@@ -38,8 +39,16 @@ class Edits:
     count: int
     key_bytes: int
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        return apply_edits(stored, self.rows, self.spec, self.key_bytes)
+    def applied_to(self, stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """The rows that replace `stored`, which are those at the `locations`, arranged for a write."""
+        written = written_rows(self.rows, self.spec)
+        if not self.locations:
+            return arranged_for_write(written, partition_by)
+        survivors = surviving_rows(stored, self.rows, self.spec, self.key_bytes)
+        if is_small(self.key_bytes):
+            # The survivors go from file to file without a shuffle, so they are still laid out by partition.
+            return survivors.union(arranged_for_write(written, partition_by))
+        return arranged_for_write(survivors.union(written), partition_by)
 
 
 class Source(ABC):

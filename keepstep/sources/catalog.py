@@ -44,7 +44,7 @@ class CatalogTable(Target):
 
     def spec(self) -> TableSpec:
         schema = self.read().schema
-        defaults = {field.name: field.metadata[_DECLARED_DEFAULT] for field in schema if _DECLARED_DEFAULT in field.metadata}
+        defaults = {field.name: default for field in schema if (default := field.metadata.get(_DECLARED_DEFAULT))}
         return TableSpec(StructType([_as_declared(field) for field in schema]), **{"defaults": defaults, **self._roles})
 
     def read(self) -> DataFrame:
@@ -71,8 +71,7 @@ class CatalogTable(Target):
 
     def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
         touched = self.read().where(self._partition().isin(list(edits.locations)))
-        rewritten = arranged_for_write(edits.applied_to(touched), self._partition_columns)
-        with Checkpoint(rewritten) as ready:
+        with Checkpoint(edits.applied_to(touched, self._partition_columns)) as ready:
             before_publish()
             self._empty(edits.locations)
             ready.rows.write.insertInto(self._table)

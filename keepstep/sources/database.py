@@ -51,6 +51,16 @@ class Database:
     def table(self, name: str) -> Source:
         return self._tables.get(name.lower()) or _AbsentTable(self.spark, f"{self.name}.{name}")
 
+    def enforced_keys(self) -> list[ForeignKey]:
+        """The foreign keys that would refuse a write now. Files and Spark's catalog enforce none."""
+        return []
+
+    def drop_keys(self, keys: Sequence[ForeignKey]) -> None:
+        """Stop enforcing some of the `enforced_keys`."""
+
+    def add_key(self, key: ForeignKey) -> None:
+        """Enforce a dropped key again. The database raises an error if its rows break the key."""
+
     def query(self, sql: str) -> DataFrame:
         """Run a query that names this database's tables.
 
@@ -104,11 +114,12 @@ def folder_database(
 
     `roles` declares, by table name, the keys and versions of plain Parquet tables, which carry none.
     """
+    declared = {name.lower(): table_roles for name, table_roles in (roles or {}).items()}
     tables = {}
     for entry in map(unquote, Folder(spark, path).glob("[!_.]*")):
         name = entry.rsplit("/", 1)[1].removesuffix(".parquet")
         stored = FolderTable(spark, entry)
-        tables[name] = stored if stored.exists() else FileSource(spark, entry, **(roles or {}).get(name, {}))
+        tables[name] = stored if stored.exists() else FileSource(spark, entry, **declared.get(name.lower(), {}))
     return Database(spark, path, tables, foreign_keys)
 
 

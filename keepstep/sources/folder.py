@@ -15,17 +15,17 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from keepstep.errors import ConcurrentWrite, SyncError, TableNotFound
+from keepstep.errors import ColumnMismatch, ConcurrentWrite, SyncError, TableNotFound
 from keepstep.folders import Folder, Journal, escape_glob, normal_uri
 from keepstep.frames import empty_frame
-from keepstep.functions.columns import quoted
+from keepstep.functions.columns import column, quoted
 from keepstep.operators.mapping import complete_rows
 from keepstep.operators.merge import LOCATION
 from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
@@ -34,6 +34,24 @@ from keepstep.spec import TableSpec
 
 _WRITE = "__write"
 
+# Spark reads these two texts back from a folder's name as null, so they are stored behind an escape character.
+_READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
+_ESCAPE = "~"
+
+
+def _escaped(text: Column) -> Column:
+    is_ambiguous = text.isin(*_READ_AS_NULL) | text.startswith(_ESCAPE)
+    return F.when(is_ambiguous, F.concat(F.lit(_ESCAPE), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.startswith(_ESCAPE), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _with_text_partitions(rows: DataFrame, spec: TableSpec, change: Callable[[Column], Column]) -> DataFrame:
+    names = [name for name in spec.partition_by if isinstance(spec.stored_schema[name].dataType, StringType)]
+    return rows.withColumns({name: change(column(name)) for name in names}) if names else rows
+
 
 def _location(file: str) -> int:
     """A file's `LOCATION`. It travels with every key, so it is a checksum of the file's URI and not the URI itself.
@@ -105,7 +123,7 @@ class FolderTable(Target):
         self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
     ) -> int:
         version = self._current()
-        files, count = self._write(complete_rows(rows, version.spec), version.spec, order_by)
+        files, count = self._write_new(rows, version.spec, order_by)
         before_publish()
         self._publish(version, files)
         return count
@@ -113,7 +131,7 @@ class FolderTable(Target):
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at those that are there, and return their number."""
         version = self._current()
-        files, count = self._write(complete_rows(rows, version.spec), version.spec)
+        files, count = self._write_new(rows, version.spec)
         if files:
             self._publish(version, version.files + files)
         return count
@@ -124,11 +142,23 @@ class FolderTable(Target):
         touched = {file for file in version.files if _location(file) in locations}
         if locations != set(map(_location, touched)):
             raise ConcurrentWrite(f"{self.name} was written to while a merge was being prepared")
-        rewritten = edits.applied_to(self._read(version.spec, sorted(touched)))
+        rewritten = edits.applied_to(self._read(version.spec, sorted(touched)), version.spec.partition_by)
         files, _ = self._write(rewritten, version.spec)
         before_publish()
         self._publish(version, [file for file in version.files if file not in touched] + files)
 
+    def add_columns(self, schema: str) -> None:
+        """Add columns, given as DDL, without rewriting any file.
+
+        They are null in the stored rows until a repair or a full load fills them from the source.
+        """
+        version, added = self._current(), StructType.fromDDL(schema)
+        taken = {name.lower() for name in version.spec.columns}
+        if any(field.name.lower() in taken or not field.nullable for field in added):
+            raise ColumnMismatch(f"Columns that are added to {self.name} need new names and must allow null")
+        widened = replace(version.spec, schema=StructType([*version.spec.schema, *added]))
+        self._publish(replace(version, spec=widened), version.files)
+
     def compact(self) -> int:
         """Rewrite the table in key order, gathering the small files that many merges leave."""
         return self.replace(self.read(), order_by=self.spec().key)
@@ -151,17 +181,21 @@ class FolderTable(Target):
 
     def _read(self, spec: TableSpec, files: Sequence[str]) -> DataFrame:
         if not files:
-            return empty_frame(self.spark, spec.stored_schema.add(LOCATION, "string"))
+            return empty_frame(self.spark, spec.stored_schema.add(LOCATION, "long"))
         reader = self.spark.read.schema(spec.stored_schema)
         if spec.partition_by:
             reader = reader.option("basePath", self._data.path)
         rows = reader.parquet(*[escape_glob(unquote(file)) for file in files])
-        return rows.selectExpr(*map(quoted, spec.columns), f"crc32(_metadata.file_path) AS {LOCATION}")
+        located = rows.selectExpr(*map(quoted, spec.columns), f"crc32(_metadata.file_path) AS {LOCATION}")
+        return _with_text_partitions(located, spec, _unescaped)
+
+    def _write_new(self, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> tuple[list[str], int]:
+        return self._write(arranged_for_write(complete_rows(rows, spec), spec.partition_by, order_by), spec)
 
-    def _write(self, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
         # Counted in the writing stage, where a task that is run twice still counts once.
         written = Observation()
-        rows = arranged_for_write(rows, spec.partition_by, order_by).observe(written, F.count("*").alias("count"))
+        rows = _with_text_partitions(rows, spec, _escaped).observe(written, F.count("*").alias("count"))
         write_id = str(uuid.uuid4())
         if spec.partition_by:
             writer = rows.withColumn(_WRITE, F.lit(write_id)).write.partitionBy(*spec.partition_by, _WRITE)

@@ -29,6 +29,7 @@ class TableSpec:
         generated: Columns that the table's own system fills. They are never copied either.
         partition_by: The columns by which the table's files are laid out.
         loose_key: Whether text keys match regardless of case and trailing spaces.
+        nullable_key: Whether null is a key value like any other. Otherwise it matches nothing, as in SQL.
     """
 
     schema: StructType | str
@@ -40,6 +41,7 @@ class TableSpec:
     generated: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     loose_key: bool = False
+    nullable_key: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -84,6 +86,7 @@ class ForeignKey:
     Attributes:
         trusted: Whether the key is checked after a load.
         loose: Whether text matches regardless of case and trailing spaces.
+        rules: Clauses such as 'ON DELETE CASCADE', kept so that a database gets the key back as it was.
     """
 
     name: str
@@ -93,6 +96,7 @@ class ForeignKey:
     parent_columns: Sequence[str]
     trusted: bool = True
     loose: bool = False
+    rules: str = ""
 
     def __post_init__(self) -> None:
         self.child_columns = _as_tuple(self.child_columns)

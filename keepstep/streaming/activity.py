@@ -34,7 +34,7 @@ def activity_spec() -> TableSpec:
         source_server string, hour_start timestamp_ntz, statements bigint, errors bigint,
         rows_copied bigint, rows_deleted bigint, {LAST_BATCH} string
     """
-    return TableSpec(schema, key=["source_server", "hour_start"])
+    return TableSpec(schema, key=["source_server", "hour_start"], nullable_key=True)
 
 
 def _sums(*names: str) -> dict[str, Column]:

@@ -1,23 +1,24 @@
 """Jobs on a stream of changed rows, in which rows may repeat and arrive late or out of order."""
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keepstep.checkpoints import Checkpoint
 from keepstep.functions.columns import column, columns
 from keepstep.functions.keys import lacks_key
 from keepstep.functions.log_codes import MERGE
 from keepstep.jobs.control import Control, LogEntry
-from keepstep.jobs.merge import delete_dropped, merge_into, upsert_batch, versioned_key
+from keepstep.jobs.merge import candidates, delete_dropped, merge_into, upsert_batch, versioned_key
 from keepstep.jobs.screening import screen
 from keepstep.operators.changes import latest_per_key
-from keepstep.operators.integrity import flag_orphans
+from keepstep.operators.integrity import flag_orphans, missing_parents
 from keepstep.operators.mapping import ColumnMapping, complete_rows
-from keepstep.operators.merge import if_newer, insert_only
+from keepstep.operators.merge import if_newer, without_keys
 from keepstep.sources.base import Source, Target
+from keepstep.sources.folder import FolderTable
 from keepstep.sources.quarantine import Quarantine
 from keepstep.spec import ForeignKey
 from keepstep.streaming.batches import for_each_batch
@@ -48,11 +49,14 @@ def sync_stream(
     def merge_batch(rows: DataFrame, batch: str) -> None:
         with control.run(source_name, target.name) as run:
             if run.state.stream_batch != batch:
-                with run.guarding_mark(target) as before_publish:
+                with run.guarding_mark(target) as guard:
                     merged = upsert_batch(
-                        target, rows, only_newer=True, quarantine=quarantine, delivery=batch, before_publish=before_publish
+                        target, rows, only_newer=True, quarantine=quarantine, delivery=batch, before_publish=guard
                     )
                 run.succeed(LogEntry(MERGE, merged.merged), stream_batch=batch)
+            elif not run.state.is_ok:
+                # The batch was stored and logged before the stream failed, so only the failure is left to clear.
+                run.succeed()
         if sweep_against is not None and next(batch_numbers) % batches_per_sweep == 0:
             delete_dropped(sweep_against, target, control)
 
@@ -69,7 +73,7 @@ def catch_up_with_deletes(
 
 def land_changes(
     changes: DataFrame,
-    history: Target,
+    history: FolderTable,
     checkpoint: str,
     *,
     quarantine: Quarantine | None = None,
@@ -82,24 +86,29 @@ def land_changes(
     """
     spec = history.spec()
     mapping = ColumnMapping(changes.schema, spec)
-    identity = versioned_key(mapping)
-    partition = F.xxhash64(*columns(spec.partition_by)) if spec.partition_by else None
+    by_version = replace(spec, key=versioned_key(mapping))
 
     def land_batch(rows: DataFrame, batch: str) -> None:
-        fit = screen(rows, mapping, identity, allow_repeats=True, quarantine=quarantine, delivery=batch)
-        versions = fit.rows.select(*mapping.values())
-        within = None
-        if partition is not None:
-            mentioned = complete_rows(versions, spec).select(partition).distinct().collect()
-            within = partition.isin([row[0] for row in mentioned])
-        unique = versions.dropDuplicates(identity)
-        merge_into(history, unique, key=identity, on_match=insert_only(), change_count=fit.count, within=within)
+        fit = screen(rows, mapping, by_version.key, allow_repeats=True, quarantine=quarantine, delivery=batch)
+        versions, landed = complete_rows(fit.rows.select(*mapping.values()), spec), history.read()
+        if spec.partition_by and history.files():
+            partition = F.xxhash64(*columns(spec.partition_by))
+            # One number for each folder that the batch writes to.
+            mentioned = [row[0] for row in versions.select(partition).distinct().collect()]
+            landed = landed.where(partition.isin(mentioned))
+        unique = latest_per_key(versions, by_version.key, spec.version, spec.loose_key)
+        history.append(without_keys(unique, candidates(landed, versions, by_version, fit.count), by_version))
 
     return for_each_batch(changes, checkpoint, land_batch, every)
 
 
 def watch_orphans(
-    changes: DataFrame, parent: Source, foreign_key: ForeignKey, watch_list: Target, checkpoint: str, every: str | None = None
+    changes: DataFrame,
+    parent: Source,
+    foreign_key: ForeignKey,
+    watch_list: Target,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start tracking the keys whose newest change refers to a parent that does not exist.
 
@@ -114,8 +123,9 @@ def watch_orphans(
     def check_batch(rows: DataFrame, _: str) -> None:
         keyed = rows.select(*mapping.values()).where(~lacks_key(identity))
         newest = latest_per_key(keyed, spec.key, spec.version, spec.loose_key)
-        with Checkpoint(flag_orphans(newest, parent.read(), foreign_key, IS_ORPHAN, keys_from=keyed)) as checked:
-            merge_into(watch_list, checked.rows, on_match=if_newer(spec.version), change_count=checked.count)
+        with missing_parents(keyed, parent.read(), foreign_key) as missing:
+            checked = flag_orphans(newest, foreign_key, missing, IS_ORPHAN, keys_from=keyed)
+            merge_into(watch_list, checked, on_match=if_newer(spec.version), change_count=rows.count(), keys_from=keyed)
 
     return for_each_batch(changes, checkpoint, check_batch, every)
 

@@ -55,7 +55,7 @@ TIMES = [
 LOGINS = [None, "", " ", "ann", "ANN", "ann  ", " ann", "ann\t", "änn", "ÄNN ", "bob", "cy"]
 EMPLOYEE_NUMBERS = [None, "", " ", "7", " +007 ", "-0", "2147483647", "2147483648", "-2147483648", "-2147483649"]
 EMPLOYEE_NUMBERS += ["9" * 50, "0" * 50 + "1", "1.0", "1e3", "\t1", "1\n", "+", "١٢", "1 2"]
-LIMITS = [None, *map(Decimal, ["0.0050", "-0.0050", "1.2349", "9999999999.9949", "9999999999.9950", "-9999999999.9950"])]
+LIMITS = [None, *map(Decimal, "0.0050 -0.0050 1.2349 9999999999.9949 9999999999.9950 -9999999999.9950".split())]
 MAIL_IDS = [-(2**62), -10_001, -10_000, *range(-3, 70), 9_999, 10_000, 2**53 + 1, 2**63 - 1]
 
 SERVERS = ["", "", "CRM01", "crm01"]
@@ -90,7 +90,9 @@ class _Maker(random.Random):
 
     def name(self) -> str:
         pieces = [piece for piece in self.row(SERVERS, DATABASES, SCHEMA_NAMES, TABLES) if piece]
-        return self.choice(MALFORMED_NAMES) if self.random() < 0.1 else full_name(*pieces[self.choice([0, 0, 0, 1, 2]) :])
+        if self.random() < 0.1:
+            return self.choice(MALFORMED_NAMES)
+        return full_name(*pieces[self.choice([0, 0, 0, 1, 2]) :])
 
     def mail(self, mail_id: int | None, version: int) -> tuple:
         small = [None, 1, 2, 3]
@@ -103,11 +105,14 @@ class _Maker(random.Random):
         held = [self.mail(mail_id, self.choice([None, *versions])) for mail_id in self.sample(MAIL_IDS[:-9], 40)]
         copies = _first_per([row for row in source[:25] if row[0] < 60] + held, lambda row: row[0])
         delivered = [AS_OF - timedelta(hours=hours) for hours in range(0, 170, 24)]
-        changes = [(*self.mail(*self.row([None, 5, 5, 5, *MAIL_IDS[::3]], versions)), self.choice(delivered)) for _ in range(90)]
+        changed_ids = [None, 5, 5, 5, *MAIL_IDS[::3]]
+        changes = [(*self.mail(*self.row(changed_ids, versions)), self.choice(delivered)) for _ in range(90)]
         feed = _first_per(changes, lambda row: (row[0], row[11]))
         return {
             "src_email_log": source,
-            "tgt_email_log": [(*row[:8], self.choice([row[8], 0]), row[9], row[11], self.choice(TEXTS)) for row in copies],
+            "tgt_email_log": [
+                (*row[:8], self.choice([row[8], 0]), row[9], row[11], self.choice(TEXTS)) for row in copies
+            ],
             "email_log_feed": self.choices(feed, k=140),
         }
 
@@ -116,24 +121,25 @@ class _Maker(random.Random):
         users = [
             (
                 user,
-                *self.row(TEXTS, last_names, TEXTS, TEXTS, TEXTS, domains, LOGINS[:-3], EMPLOYEE_NUMBERS[:9] * 2 + EMPLOYEE_NUMBERS),
+                *self.row(TEXTS, last_names, TEXTS, TEXTS, TEXTS, domains, LOGINS[:-3]),
+                self.choice(EMPLOYEE_NUMBERS[:9] * 2 + EMPLOYEE_NUMBERS),
                 user - 1 if user < 21 else self.choice([None, 99, user, *range(15, 60)]),
                 *self.row([None, True, False], TIMES, LIMITS),
             )
             for user in range(60)
         ]
-        places = [None, {"lat_e6": None, "lon_e6": None}, {"lat_e6": -1, "lon_e6": None}, {"lat_e6": None, "lon_e6": -1}]
+        places = [None, *[{"lat_e6": lat, "lon_e6": lon} for lat, lon in ((None, None), (-1, None), (None, -1))]]
         scopes = [None, [], [None], [None, "a"], ["a", None], TEXTS[:-1]]
-        visits = self.rows(
-            50, [None, 1, 1, 99], domains, LOGINS, TIMES, TEXTS, [None, 200, 500], [None, b"", b"\x00\xff"], places, scopes, TEXTS
-        )
+        visitors, statuses, addresses = [None, 1, 1, 99], [None, 200, 500], [None, b"", b"\x00\xff"]
+        visits = self.rows(50, visitors, domains, LOGINS, TIMES, TEXTS, statuses, addresses, places, scopes, TEXTS)
         return {"src_admin_user": users, "src_access_log": self.choices([*visits, (None,) * 10], k=120)}
 
     def snapshot_xml(self) -> str:
         def element() -> str:
             schema, table, name, data_type = map(escape, self.row(SCHEMA_NAMES, TABLES, COLUMNS, TYPES))
             flags = "".join(self.choice(["", f"<{tag}>0</{tag}>", f"<{tag}>1</{tag}>"]) for tag in ("COM", "PK", "IDN"))
-            whole = f"<C><SCH>{schema}</SCH><TAB>{table}</TAB><COL>{name}</COL><TYP>{data_type}</TYP><ORD>3</ORD>{flags}</C>"
+            names = f"<SCH>{schema}</SCH><TAB>{table}</TAB><COL>{name}</COL>"
+            whole = f"<C>{names}<TYP>{data_type}</TYP><ORD>3</ORD>{flags}</C>"
             return self.choice([whole] * 8 + [whole[:30], whole[3:], "stray text\n"])
 
         return "".join(element() for _ in range(self.choice([0, 12, 30, 30])))
@@ -151,18 +157,24 @@ class _Maker(random.Random):
         ]
         control += [(full_name(f"c{n}"), True, full_name(f"c{(n + 1) % 11}"), *[None] * 7) for n in range(11)]
         ages = [AS_OF - timedelta(hours=4, microseconds=late) for late in (-1, 0, 1)]
-        snapshots = [(*row, self.snapshot_xml()) for row in self.rows(14, SERVERS, [*DATABASES, "Gone"], ages, [0, 4, 4, 8])]
+        taken = self.rows(14, SERVERS, [*DATABASES, "Gone"], ages, [0, 4, 4, 8])
+        snapshots = [(*row, self.snapshot_xml()) for row in taken]
         constraints = [None, [], [None], ["PRIMARY KEY"], [None, "UNIQUE", "PRIMARY KEY"], ["primary key"]]
         kinds, rare = ["BASE TABLE"] * 4 + ["VIEW", "base table"], [None, False, False, False, True]
-        live = self.rows(300, SERVERS, DATABASES, SCHEMA_NAMES, TABLES, kinds, COLUMNS, TYPES, [1, 2], rare, rare, flags, constraints)
+        live = self.rows(
+            300, SERVERS, DATABASES, SCHEMA_NAMES, TABLES, kinds, COLUMNS, TYPES, [1, 2], rare, rare, flags, constraints
+        )
         live.append(("", "ViewsOnly", "dbo", "V", "VIEW", "Id", "int", 1, None, None, None, None))
         tables, names = [None, "DBO.T", "dbo.x.t"], [None, None, "id"]
+        pairs = [None, ".Ops <= CRM01.Ops", ".ops <= .shop.v2"]
         return {
             "copy_control": _first_per(control, lambda row: row[0]),
             "schema_snapshots": _first_per(snapshots, lambda row: row[:2]),
             "live_columns": _first_per(live, lambda row: (*row[:4], row[5])),
-            "index_stats": self.rows(300, SERVERS, DATABASES, [None, *SCHEMA_NAMES], [None, *TABLES], [0, 1, 2], counts[1:]),
-            "drift_ignore": self.rows(150, [None, ".Ops <= CRM01.Ops", ".ops <= .shop.v2"], tables, names, tables, names),
+            "index_stats": self.rows(
+                300, SERVERS, DATABASES, [None, *SCHEMA_NAMES], [None, *TABLES], [0, 1, 2], counts[1:]
+            ),
+            "drift_ignore": self.rows(150, pairs, tables, names, tables, names),
         }
 
     def log(self) -> list[tuple]:
@@ -188,8 +200,8 @@ class _Maker(random.Random):
             for ordinal, child, parent in self.rows(12, [None, 1, 2], [None, *COLUMNS], COLUMNS)
         ]
         return [
-            (number, database, f"FK_{number}", *link, self.choices(pairs, k=number % 5), number % 2 == 0, number % 3 == 0)
-            for number, (database, *link) in enumerate(links)
+            (fk_id, database, f"FK_{fk_id}", *link, self.choices(pairs, k=fk_id % 5), fk_id % 2 == 0, fk_id % 3 == 0)
+            for fk_id, (database, *link) in enumerate(links)
         ]
 
     def trade_tables(self) -> dict[str, list[tuple]]:

@@ -4,10 +4,11 @@ from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from keepstep import Control, TableSpec, build_session
 from keepstep.sources import FolderTable, Quarantine
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import data_root, frame
 
 NOW = datetime(2024, 2, 1)
@@ -25,12 +26,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "awkward"])
-def data_dir(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest given tables, and tables that the tests fill with edge cases."""
-    if request.param == "awkward":
-        return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    return str(data_root() / request.param)
+@pytest.fixture(scope="session")
+def hub_folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The smallest given tables, tables that the tests fill with edge cases, and tables without rows."""
+    return {
+        "sf0.001": str(data_root() / "sf0.001"),
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sf0.001", "awkward"])
+def data_dir(request: pytest.FixtureRequest, hub_folders: dict[str, str]) -> str:
+    return hub_folders[request.param]
+
+
+@pytest.fixture(params=["sf0.001", "awkward", "empty"])
+def any_data_dir(request: pytest.FixtureRequest, hub_folders: dict[str, str]) -> str:
+    return hub_folders[request.param]
 
 
 @pytest.fixture
@@ -52,8 +65,8 @@ def table(spark: SparkSession, tmp_path) -> Callable[..., FolderTable]:
         spec = TableSpec(schema, **roles)
         made = FolderTable(spark, str(tmp_path / f"table{next(numbers)}"), name).create(spec)
         if rows:
-            stored = spec.stored_schema
-            made.replace(frame(spark, ", ".join(f"`{n}` {stored[n].dataType.simpleString()}" for n in spec.writable), *rows))
+            supplied = StructType([spec.stored_schema[column] for column in spec.writable])
+            made.replace(frame(spark, supplied.toDDL(), *rows))
         return made
 
     return make
@@ -71,3 +84,12 @@ def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def any_join_strategy(request: pytest.FixtureRequest, settings, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test as it is, and again as if every table were too large to broadcast."""
+    if request.param == "shuffle":
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr("keepstep.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+        monkeypatch.setattr("keepstep.jobs.merge.BROADCAST_KEY_LIMIT", -1)

@@ -43,6 +43,35 @@ def test_a_replica_is_created_kept_up_to_date_and_checked(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/findings").drop("subject"), [("counts", "3,2,1")])
     assert run("status")[0] == 0
     assert "Merge" in run("log")[1]
+    assert "complete" in run("log", "runs")[1]
+
+
+def test_schema_drift_is_reported_until_it_is_accepted(spark, run, tmp_path):
+    frame(spark, MAILS).write.parquet(f"{tmp_path}/crm/Mails")
+    run("init", "crm", "copy")
+    frame(spark, "id int").write.parquet(f"{tmp_path}/crm/Drafts")
+    code, printed = run("check", "crm", "copy")
+    assert code == 1 and "dbo.drafts|exists on source but not on target" in printed
+    assert run("accept-drift", "crm", "copy") == (0, "1 differences accepted\n")
+    assert run("check", "crm", "copy")[0] == 0
+
+
+def test_a_stream_closes_the_gap_that_a_diff_shows(spark, run, tmp_path):
+    frame(spark, MAILS, (1, 7, "a", 2)).write.parquet(f"{tmp_path}/crm/Mails")
+    frame(spark, MAILS, (1, 6, "a", 1), (1, 7, "a", 2), (9, 7, "dropped", 3)).write.parquet(f"{tmp_path}/inbox")
+    run("init", "crm", "copy")
+    code, printed = run("diff", "crm", "copy", "mails")
+    assert code == 1 and "source_only" in printed
+    assert run("stream", "crm", "copy", "mails", f"{tmp_path}/inbox", f"{tmp_path}/progress", "--delete")[0] == 0
+    assert_rows(FolderTable(spark, f"{tmp_path}/copy/Mails").read(), [(1, 7, None, 2)])
+    assert run("diff", "crm", "copy", "mails")[0] == 0
+
+
+def test_columns_excluded_on_the_command_line_add_to_the_configured_ones(spark, run, tmp_path):
+    frame(spark, MAILS, (1, 7, "a", 1)).write.parquet(f"{tmp_path}/crm/Mails")
+    run("init", "crm", "copy")
+    run("copy", "crm", "copy", "mails", "--exclude", "user")
+    assert_rows(FolderTable(spark, f"{tmp_path}/copy/Mails").read(), [(1, None, None, 1)])
 
 
 def test_a_plan_runs_by_name(run):
@@ -54,3 +83,5 @@ def test_mistakes_are_explained(run):
     assert run("plan", "no.such", "anywhere") == (1, "keepstep: There is no plan no.such\n")
     code, printed = run("sync", "erp", "copy")
     assert code == 1 and "'erp' is missing" in printed
+    code, printed = run("copy", "crm", "copy", "mails")
+    assert code == 1 and "has no table mails" in printed

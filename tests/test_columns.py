@@ -61,7 +61,12 @@ def test_values_convert_or_say_why_not(spark, settings, ansi, source_type, targe
 
 @pytest.mark.parametrize(
     ("source_type", "target_type"),
-    [("array<int>", "int"), ("date", "int"), ("array<bigint>", "array<int>"), ("struct<a:int,b:int>", "struct<b:int,a:int>")],
+    [
+        ("array<int>", "int"),
+        ("date", "int"),
+        ("array<bigint>", "array<int>"),
+        ("struct<a:int,b:int>", "struct<b:int,a:int>"),
+    ],
 )
 def test_incompatible_types_are_refused_before_any_row_is_read(spark, source_type, target_type):
     with pytest.raises(ColumnMismatch, match="cannot be converted"):

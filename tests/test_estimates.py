@@ -110,7 +110,8 @@ def test_failure_risk_holds_up_against_a_baseline_on_held_out_days(spark, scale)
     examples = run_sql(
         folder,
         """SELECT *, lag(failed) OVER (PARTITION BY target ORDER BY day) AS before
-           FROM (SELECT lower(target_table) AS target, logged_at::DATE AS day, bool_or(operation_code = 'Error') AS failed
+           FROM (SELECT lower(target_table) AS target, logged_at::DATE AS day,
+                        bool_or(operation_code = 'Error') AS failed
                  FROM copy_log GROUP BY 1, 2)""",
     ).to_pylist()
     held_out = [row for row in examples if row["day"] >= history.FIRST_PREDICTED_DAY]

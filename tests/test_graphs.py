@@ -5,6 +5,7 @@ from functools import cache
 
 import pytest
 
+from keepstep import BadRows
 from keepstep.operators.graphs import MOST_EDGES_PER_TASK, load_waves, ring_members, upstream_nodes
 from keepstep.operators.integrity import held_back_children, orphan_chains
 from tests.support import assert_rows, frame
@@ -62,17 +63,24 @@ def test_a_very_long_chain_and_ring(spark):
     assert_rows(ring_members(edges).groupBy("graph", "ring").count(), [("ring", "0", 5001)])
 
 
-def test_upstream_nodes_take_the_fewest_hops(spark):
+def test_upstream_nodes_take_the_fewest_hops(spark, any_join_strategy):
     links = [(n, (n + 1) % 20) for n in range(20)] + [(3, 11), (3, 11), (30, 30), (40, 0), (41, 42)]
     expected = [(node, *found) for node in dict(links) for found in distances(links, node).items()]
     assert_rows(upstream_nodes(frame(spark, "node int, upstream int", *links)), expected)
 
 
-def test_orphans_are_followed_through_long_chains_while_rings_pass(spark):
+def test_orphans_are_followed_through_long_chains_while_rings_pass(spark, any_join_strategy):
     broken = [(n, n - 1) for n in range(1, 38)]
-    intact = [(100, None), *[(n, n - 1) for n in range(101, 140)], (200, 201), (201, 202), (202, 200), (203, 200), (204, 204)]
-    users = frame(spark, "id int, boss int", *broken, *intact)
+    intact = [(100, None), *[(n, n - 1) for n in range(101, 140)]]
+    rings = [(200, 201), (201, 202), (202, 200), (203, 200), (204, 204)]
+    users = frame(spark, "id int, boss int", *broken, *intact, *rings)
     held = orphan_chains(users, "id", "boss")
     assert_rows(held, [(n, n, 0) for n, _ in broken])
     mails = frame(spark, "mail string, user int", ("a", 37), ("b", 999), ("c", 139), ("d", None), ("e", 203))
     assert_rows(held_back_children(mails, "mail", "user", users.select("id"), held), [("a", 38, 0), ("b", 1, 999)])
+
+
+def test_chains_through_a_repeated_key_are_refused(spark):
+    users = frame(spark, "id int, boss int", (1, 2), (1, 3), (2, 1), (3, 1), (4, 99))
+    with pytest.raises(BadRows, match="same id"):
+        orphan_chains(users, "id", "boss")

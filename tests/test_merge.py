@@ -5,21 +5,14 @@ import random
 import pytest
 
 from keepstep import BadRows, ColumnMismatch, TableSpec, copy_table
-from keepstep.jobs import merge as merge_jobs
 from keepstep.jobs.merge import delete_dropped, merge_into, upsert_batch
-from keepstep.operators import joins
 from keepstep.operators.merge import absent_integers, upsert, with_keys
 from tests.support import assert_rows, frame, logged, source
 
 CHANGES = "id int, name string, rv int"
 
 
-@pytest.mark.parametrize("may_broadcast", [True, False])
-def test_a_history_of_random_writes_is_followed_exactly(spark, table, control, settings, monkeypatch, may_broadcast):
-    if not may_broadcast:
-        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-        monkeypatch.setattr(merge_jobs, "BROADCAST_KEY_LIMIT", -1)
+def test_a_history_of_random_writes_is_followed_exactly(spark, table, control, any_join_strategy):
     chance, live, version = random.Random(7), {}, 0
     target = table(f"{CHANGES}, initial string", computed={"initial": "left(name, 1)"}, partition_by="initial")
     for _ in range(4):
@@ -72,7 +65,7 @@ def test_bitmaps_find_exactly_the_absent_integers(spark):
         assert_rows(absent_integers(rows, others, "k"), [(key,) for key in keys if key not in live])
 
 
-def test_a_raw_batch_applies_each_keys_highest_version(spark, table, quarantine):
+def test_a_raw_batch_applies_each_keys_highest_version(spark, table, quarantine, any_join_strategy):
     target = table(CHANGES, (1, "stored", 9), key="id", version="rv")
     batch = frame(spark, CHANGES, (1, "b", 2), (1, "a", 1), (1, "b", 2), (2, None, 3), (None, "lost", 4))
     upsert_batch(target, batch, only_newer=True, quarantine=quarantine, delivery="first")
@@ -96,3 +89,14 @@ def test_an_empty_source_drops_every_row(spark, table, control):
     assert delete_dropped(source(spark, "ID bigint"), target, control) == 2
     assert_rows(target.read(), [])
     assert logged(control) == [("Del Incr", 2)]
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+@pytest.mark.parametrize(("nullable_key", "merged"), [(True, [(None, 2)]), (False, [(None, 1), (None, 2)])])
+def test_null_is_a_key_only_where_it_is_declared_one(spark, table, key_type, nullable_key, merged):
+    schema = f"k {key_type}, v int"
+    target = table(schema, (None, 1), key="k", nullable_key=nullable_key)
+    merge_into(target, frame(spark, schema, (None, 2)), change_count=1)
+    assert_rows(target.read(), merged)
+    deleted = merge_into(target, live_keys=frame(spark, schema)).deleted
+    assert (deleted, target.read().count()) == ((1, 0) if nullable_key else (0, 2))

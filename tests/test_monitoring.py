@@ -1,6 +1,7 @@
 """Row counts, alerts, schema drift and the upkeep of stored metadata."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -20,14 +21,18 @@ from tests.support import assert_rows, frame, source
 
 
 def live_columns(spark, *columns: tuple[str, str, str]):
-    rows = [("", database, "dbo", table, "BASE TABLE", name, "int", 1, None, None, None, None) for database, table, name in columns]
+    rows = [
+        ("", database, "dbo", table, "BASE TABLE", name, "int", 1, None, None, None, None)
+        for database, table, name in columns
+    ]
     return frame(spark, SCHEMAS["live_columns"], *rows)
 
 
 def test_counts_alert_only_beyond_the_tolerance(spark):
     quiet = [(1000, 998), (500, 499), (None, 0), (None, None)]
     loud = [(1000, 997), (1000, 1003), (499, 498), (0, 1), (5, None)]
-    control = frame(spark, "target_table string, count_src bigint, count_trg bigint", *[("t", *row) for row in quiet + loud])
+    counts = [("t", *row) for row in quiet + loud]
+    control = frame(spark, "target_table string, count_src bigint, count_trg bigint", *counts)
     assert_rows(count_alerts(control), [("t", src, trg or 0, src - (trg or 0)) for src, trg in loud])
 
 
@@ -41,7 +46,8 @@ def test_counts_alert_only_beyond_the_tolerance(spark):
     ],
 )
 def test_one_stale_time_reports_both(spark, copied, counted, count, is_stale):
-    control = frame(spark, "last_copy_at timestamp_ntz, last_count_at timestamp_ntz, count_src bigint", (copied, counted, count))
+    schema = "last_copy_at timestamp_ntz, last_count_at timestamp_ntz, count_src bigint"
+    control = frame(spark, schema, (copied, counted, count))
     both = [("Oldest Copy Date", copied), ("Oldest Count Date", counted)]
     assert_rows(stale_alerts(control, NOW), both if is_stale else [])
 
@@ -50,12 +56,14 @@ def test_a_recount_changes_only_counts_and_keeps_same_named_tables_apart(spark,
     imported = [(f"[{db}].[dbo].[t]", False, f"[s].[{db}].[dbo].[t]", NOW, 7, False, "why", 1, 1, None) for db in "abc"]
     frame(spark, CONTROL_SCHEMA, *imported).write.parquet(str(tmp_path / "imported"))
     control.adopt(str(tmp_path / "imported")).update("[b].[dbo].[t]", mark=Mark("8"))
-    totals = [("S", "a", 1, 10), ("s", "A", 0, 5), ("s", "a", 2, 99), ("", "a", 1, 14), ("s", "b", 1, 20), ("", "b", 1, 21)]
-    statistics = frame(spark, SCHEMAS["index_stats"], *[(server, db, "dbo", "t", *rest) for server, db, *rest in totals])
-
-    assert monitoring.reconcile_counts(control, statistics, "ops", source_database="A", target_database="a").updated == 1
-    assert monitoring.reconcile_counts(control, statistics, "ops", source_server="other").updated == 0
-    assert monitoring.reconcile_counts(control, statistics, "ops").updated == 2
+    totals = [("S", "a", 1, 10), ("s", "A", 0, 5), ("s", "a", 2, 99), ("", "a", 1, 14)]
+    totals += [("s", "b", 1, 20), ("", "b", 1, 21)]
+    statistics = [(server, db, "dbo", "t", *rest) for server, db, *rest in totals]
+    recount = partial(monitoring.reconcile_counts, control, frame(spark, SCHEMAS["index_stats"], *statistics), "ops")
+
+    assert recount(source_database="A", target_database="a").updated == 1
+    assert recount(source_server="other").updated == 0
+    assert recount().updated == 2
     first, second, third = imported
     assert_rows(control.table(), [(*first[:7], 15, 14, NOW), (*second[:4], 8, False, "why", 20, 21, NOW), third])
 
@@ -86,7 +94,12 @@ def test_drift_is_reported_until_it_is_accepted(spark, table):
     catalogs.refresh_catalog(stored, live_columns(spark, *on_source, *on_target), NOW)
     names = frame(spark, "target_table string, source_table string", ("[dbo].[a]", "[SRC].[dbo].[a]"))
     pairs = database_pairs(control_links(names, "Tgt"))
-    expected = [("dbo.a", "extra", None, None), (None, None, "dbo.a", "note"), ("dbo.b", None, None, None), (None, None, "dbo.c", None)]
+    expected = [
+        ("dbo.a", "extra", None, None),
+        (None, None, "dbo.a", "note"),
+        ("dbo.b", None, None, None),
+        (None, None, "dbo.c", None),
+    ]
 
     assert_rows(schema_drift(stored.read(), pairs, ignore_list.read()), [(".tgt <= .src", *row) for row in expected])
     assert catalogs.accept_drift(ignore_list, stored.read(), pairs, NOW) == 4
@@ -98,7 +111,8 @@ def test_two_open_databases_are_compared_as_they_are_now(spark):
     origin = Database(spark, "Shop", {"t": source(spark, "id int, extra int")})
     copy = Database(spark, "Copy", {"T": source(spark, "ID bigint")})
     assert_rows(monitoring.database_drift(origin, copy), [(".copy <= .shop", "dbo.t", "extra", None, None)])
-    assert_rows(monitoring.database_drift(origin, Database(spark, "New", {})), [(".new <= .shop", "dbo.t", None, None, None)])
+    without_tables = Database(spark, "New", {})
+    assert_rows(monitoring.database_drift(origin, without_tables), [(".new <= .shop", "dbo.t", None, None, None)])
 
 
 def test_a_snapshot_is_renewed_when_it_expires_or_is_forced_and_kept_when_unreachable(spark, table):
@@ -117,7 +131,8 @@ def test_a_snapshot_is_renewed_when_it_expires_or_is_forced_and_kept_when_unreac
 def test_saved_foreign_keys_survive_a_report_without_their_database(spark, table):
     def reported(*keys: tuple[str, str]):
         pairs = [{"ordinal": n, "child_column": f"c{n}", "parent_column": f"p{n}"} for n in (2, 1)]
-        return frame(spark, SCHEMAS["foreign_keys"], *[(1, *key, "s", "c", "s", "p", pairs, False, False) for key in keys])
+        rows = [(1, *key, "s", "c", "s", "p", pairs, False, False) for key in keys]
+        return frame(spark, SCHEMAS["foreign_keys"], *rows)
 
     saved = table(catalogs.SAVED_KEYS_SCHEMA)
     catalogs.save_foreign_keys(saved, reported(("a", "old"), ("b", "kept")))
@@ -129,6 +144,23 @@ def test_saved_foreign_keys_survive_a_report_without_their_database(spark, table
 def test_range_checksums_notice_swaps_and_nulls_but_not_the_width_of_a_type(spark):
     origin = [(-1, 1, "a", "b"), (10, 1, "a", None), (20, 1, "a", "a"), (21, 1, "b", "b"), (30, 1, "", "")]
     copy = [(-1, 1, "a", "b"), (10, 1, None, "a"), (20, 1, "b", "b"), (21, 1, "a", "a"), (30, 1, "", None)]
-    sides = frame(spark, "id int, n smallint, x string, y string", *origin), frame(spark, "id bigint, n bigint, x string, y string", *copy)
+    sides = (
+        frame(spark, "id int, n smallint, x string, y string", *origin),
+        frame(spark, "id bigint, n bigint, x string, y string", *copy),
+    )
     expected = [(-10, 1, 1, True), (10, 1, 1, False), (20, 2, 2, False), (30, 1, 1, False)]
     assert_rows(range_reconcile(*sides, "id", ["n", "x", "y"], 10), expected)
+
+
+def test_a_comparison_tells_pending_changes_from_those_that_only_a_repair_mends(spark, table, control):
+    rows = [(1, "1", "x", 1), (2, "2", "x", 2), (3, "3", "x", 11), (4, "4", "x", 12)]
+    origin = source(spark, "ID int, amount string, skipped string, rv int", *rows, key="id", version="rv")
+    target = table("id bigint, amount int, skipped string", (1, 1, None), (2, 9, None), (3, 9, None), (5, 5, None))
+    control.update("copy", source_table="origin", mark=Mark("10", "int"))
+    expected = [
+        (2, "different", ["amount"], False),
+        (3, "different", ["amount"], True),
+        (4, "source_only", [], True),
+        (5, "target_only", [], False),
+    ]
+    assert_rows(monitoring.compare_tables(origin, target, control, exclude=["skipped"]), expected)

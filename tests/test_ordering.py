@@ -2,13 +2,14 @@
 
 import random
 from bisect import bisect_left
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
 
 from keepstep import Mark
 from keepstep.operators.batches import batch_ranges, keyset_page, number_batches, range_borders
-from keepstep.operators.ordering import BUCKET, bucketed, with_previous
+from keepstep.operators.ordering import BUCKET, bucketed, split_hot_groups, with_previous
 from tests.support import assert_rows, frame
 
 
@@ -35,7 +36,14 @@ def test_ties_stay_together_and_leave_no_gap_in_the_numbering(spark):
 
 
 @pytest.mark.parametrize(
-    ("schema", "keys"), [("k bigint", [n**5 for n in range(-40, 60)]), ("k string", [f"é{n} " for n in range(100)])]
+    ("schema", "keys"),
+    [
+        ("k bigint", [n**5 for n in range(-40, 60)]),
+        ("k string", [f"é{n} " for n in range(100)]),
+        ("k string", [f'"\\{n}\n' for n in range(100)]),
+        ("k binary", [bytes([n * 5 % 256, n]) for n in range(100)]),
+        ("k decimal(38,10)", [Decimal(10**17) + Decimal(n).scaleb(-10) for n in range(100)]),
+    ],
 )
 def test_batches_and_pages_follow_the_key_order(spark, schema, keys):
     rows, keys = column_of(spark, schema, random.Random(2).sample(keys, len(keys))), sorted(keys)
@@ -60,3 +68,9 @@ def test_the_previous_row_is_found_across_buckets(spark):
         last[group] = (place,)
     rows = frame(spark, "g string, place int", *[row[:2] for row in expected])
     assert_rows(with_previous(rows, "g", "place", ["place"]), expected)
+
+
+def test_only_hot_groups_are_split(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS g")
+    buckets = split_hot_groups(rows, "g", "id").select("g", BUCKET).distinct().groupBy("g").count()
+    assert_rows(buckets.where("count > 1").select("g"), [(-1,)])

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from keepstep import Mark, TableSpec
 from keepstep.checkpoints import Checkpoint
+from keepstep.jobs.merge import candidates
+from keepstep.jobs.screening import screen
 from keepstep.operators.changes import changes_since, latest_per_key
 from keepstep.operators.joins import BROADCAST_LIMIT_BYTES, join_groups, look_up
+from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import apply_edits, delete_edits, upsert_edits
+from keepstep.operators.ordering import with_previous
 from keepstep.plans import comparisons, copies, databases, extracts, history, schemas
 from keepstep.plans.hub import MAIL_COPY_ROLES, SCHEMAS, Hub
-from tests.support import assert_rows, data_root, plan_of
+from keepstep.sources import Edits
+from tests.support import assert_rows, data_root, frame, plan_of
 
 
 @pytest.fixture
@@ -59,6 +64,28 @@ def test_few_edits_are_applied_without_a_shuffle_and_many_without_a_broadcast(hu
         assert "Broadcast" not in plan_of(apply_edits(stored, edits.rows, spec, BROADCAST_LIMIT_BYTES + 1))
 
 
+def test_the_surviving_rows_of_a_partitioned_table_are_not_shuffled(hub, spec):
+    stored = hub.read("tgt_email_log")
+    with Checkpoint(upsert_edits(stored, hub.read("src_email_log").drop("relay_reply"), spec)) as saved:
+        edits = Edits(saved.rows, spec, spec.columns, [0], saved.count, key_bytes=1)
+        survivors, written = plan_of(edits.applied_to(stored, ["template_id"]), "simple").split("\n   +- ")
+    assert "hashpartitioning" not in survivors and "hashpartitioning(template_id" in written
+
+
+def test_the_span_of_the_changed_keys_reaches_the_targets_scan(spark, hub, spec):
+    changes = frame(spark, "id bigint", (70,), (-3,), (5,))
+    fit = screen(changes, ColumnMapping(changes.schema, spec), ["id"])
+    matching = candidates(hub.read("tgt_email_log"), changes, spec, fit.count, fit.key_span)
+    assert "GreaterThanOrEqual(id,-3), LessThanOrEqual(id,70)" in plan_of(matching)
+
+
+def test_a_checkpoint_is_measured_uncompressed(spark):
+    text = F.repeat(F.lit("é"), 5000)
+    rows = spark.range(100).select(text.alias("a"), F.struct(text).alias("b"), F.array(text).alias("c"))
+    with Checkpoint(rows) as saved:
+        assert saved.size > 100 * 3 * 10_000
+
+
 def test_old_versions_are_dropped_before_the_shuffle(hub):
     plan = plan_of(latest_per_key(hub.read("email_log_feed"), ["id"], "row_version"), "simple")
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
@@ -97,6 +124,14 @@ def test_a_hot_key_is_spread_over_the_tasks_and_no_row_is_lost(spark, hub, setti
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_the_window_over_a_hot_group_is_spread_over_the_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(6000).withColumn("g", F.expr("if(id % 3 = 0, id, -1)"))
+    linked = with_previous(rows, "g", "id", ["id"])
+    sizes = [row[1] for row in linked.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()]
+    assert sum(sizes) == 3999 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_the_large_side_of_a_salted_join_is_never_broadcast(spark):
     looks_small = spark.range(3).select(F.explode(F.sequence(F.col("id"), F.lit(100))).alias("k"))
     assert "Broadcast" not in plan_of(join_groups(looks_small, spark.range(10**9).toDF("k"), ["k"], ["k"]))

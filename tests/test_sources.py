@@ -1,5 +1,6 @@
 """Folders, catalog tables, text exports and databases of them."""
 
+import re
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -24,7 +25,7 @@ from keepstep.sources import (
     write_export,
 )
 from tests.awkward_tables import TEXTS
-from tests.support import Crash, assert_rows, crash_on_call, frame, source
+from tests.support import Crash, assert_rows, crash_on_call, frame, plan_of, source
 
 ROWS = "id int, month string, rv int"
 VERSIONED = {"key": "id", "version": "rv"}
@@ -73,8 +74,27 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
 
 
 def test_partitions_keep_empty_text_apart_from_null(table):
-    rows = [(1, ""), (2, None), (3, "__HIVE_DEFAULT_PARTITION__"), (4, "007"), (5, "a=b/c")]
-    assert_rows(table("id int, p string", *rows, partition_by="p").read(), rows)
+    rows = [(1, ""), (2, None), (3, "__HIVE_DEFAULT_PARTITION__"), (4, "007"), (5, "a=b/c"), (6, "~"), (7, "~~ a ")]
+    stored = table("id int, p string", *rows, partition_by="p").read()
+    assert_rows(stored, rows)
+    assert re.search(r"PartitionFilters: .*007", plan_of(stored.where("p = '007'")))
+
+
+def test_an_added_column_is_null_until_a_repair_fills_it(spark, table, control):
+    origin, target = source(spark, ROWS, (1, "jan", 1), **VERSIONED), table("id int, rv int")
+    copy_table(origin, target, control)
+    target.add_columns("month string")
+    assert_rows(target.read(), [(1, 1, None)])
+    copy_table(origin, target, control, mode=Mode.REPAIR)
+    assert_rows(target.read(), [(1, 1, "jan")])
+    with pytest.raises(ColumnMismatch):
+        target.add_columns("MONTH int")
+
+
+def test_plain_files_are_no_target(spark, control, tmp_path):
+    frame(spark, "id int", (1,)).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(TableNotFound, match="can be written to"):
+        copy_table(source(spark, "id int"), FileSource(spark, str(tmp_path / "plain")), control)
 
 
 def test_a_checkpoint_lives_in_the_shared_folder_until_it_is_discarded(spark):
@@ -86,11 +106,13 @@ def test_a_checkpoint_lives_in_the_shared_folder_until_it_is_discarded(spark):
 
 
 @pytest.mark.parametrize(
-    ("layout", "overwrite_mode"), [("", "static"), ("PARTITIONED BY (month)", "static"), ("PARTITIONED BY (month)", "dynamic")]
+    ("layout", "overwrite_mode"),
+    [("", "static"), ("PARTITIONED BY (month)", "static"), ("PARTITIONED BY (month)", "dynamic")],
 )
 def test_a_named_table_is_loaded_and_merged(spark, database, control, quarantine, settings, layout, overwrite_mode):
     settings("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
-    spark.sql(f"CREATE TABLE {database}.t (id bigint, note string DEFAULT 'new', month varchar(3)) USING parquet {layout}")
+    columns = "id bigint, note string DEFAULT 'new', month varchar(3)"
+    spark.sql(f"CREATE TABLE {database}.t ({columns}) USING parquet {layout}")
     spark.sql(f"INSERT INTO {database}.t VALUES (9, 'stale', 'dec')")
     target = CatalogTable(spark, f"{database}.t")
     copy_table(source(spark, ROWS, (1, "jan", 1), (2, "feb", 2), (3, None, 3), **VERSIONED), target, control)
@@ -132,7 +154,8 @@ def test_a_text_export_round_trips_and_damage_is_set_aside(spark, table, control
     folder, target = tmp_path / "export", table(schema, key="id")
     write_export(rows, str(folder), file_format)
     # This damaged record is made up for the test.
-    header, record = {"csv": ("id,text,at,amount,raw,tags\n", "broken,x,,,,"), "json": ("", '{"id":"broken"}')}[file_format]
+    damaged = {"csv": ("id,text,at,amount,raw,tags\n", "broken,x,,,,"), "json": ("", '{"id":"broken"}')}
+    header, record = damaged[file_format]
     (folder / f"damaged.{file_format}").write_text(f"{header}{record}\n")
     export = TextExport(spark, str(folder), file_format, TableSpec(schema, key="id"))
 
@@ -146,7 +169,8 @@ def test_a_text_export_round_trips_and_damage_is_set_aside(spark, table, control
 
 
 def test_unknown_tables_and_columns_fail_clearly(spark, tmp_path):
-    for missing in (FileSource(spark, str(tmp_path)), CatalogTable(spark, "nowhere"), Database(spark, "db", {}).table("t")):
+    unlisted = Database(spark, "db", {}).table("t")
+    for missing in (FileSource(spark, str(tmp_path)), CatalogTable(spark, "nowhere"), unlisted):
         with pytest.raises(TableNotFound):
             read_table(missing)
     with pytest.raises(ColumnMismatch, match="colour"):
@@ -170,4 +194,5 @@ def test_databases_list_and_count_their_base_tables(spark, database, tmp_path):
     roles = {"a": {"key": "ID"}}
     for listed in (catalog_database(spark, database, roles), folder_database(spark, str(tmp_path / "db"), roles)):
         assert_rows(listed.table_counts().drop("database_name"), [("a", 3), ("b", 0)])
-        assert_rows(listed.column_catalog().select("table_name", "data_type", "is_key"), [("a", "int", True), ("b", "int", False)])
+        described = listed.column_catalog().select("table_name", "data_type", "is_key")
+        assert_rows(described, [("a", "int", True), ("b", "int", False)])

@@ -37,13 +37,17 @@ def crash_then_finish(start) -> None:
 
 
 @pytest.mark.parametrize("after_logging", [False, True])
-def test_a_replayed_batch_does_no_harm_and_is_logged_once(spark, table, control, quarantine, tmp_path, monkeypatch, after_logging):
+def test_a_replayed_batch_does_no_harm_and_is_logged_once(
+    spark, table, control, quarantine, tmp_path, monkeypatch, after_logging
+):
     inbox, target = Inbox(spark, tmp_path), table(FEED, (1, 0, 5), (2, 0, None), **VERSIONED)
     inbox.deliver((1, 7, 7), (2, 1, 1), (None, 2, 2))
     inbox.deliver((1, 6, 6), (2, 1, 1), (3, None, 3))
     control.register(target.name)
     crash_on_call(monkeypatch, control, "save", 1, after_logging)
-    crash_then_finish(lambda: changes.sync_stream(inbox.stream(), "feed", target, control, inbox.progress, quarantine=quarantine))
+    crash_then_finish(
+        lambda: changes.sync_stream(inbox.stream(), "feed", target, control, inbox.progress, quarantine=quarantine)
+    )
     assert_rows(target.read(), [(1, 7, 7), (2, 1, 1), (3, None, 3)])
     assert_rows(quarantine.read(), [(None, 2, 2, "id: null")])
     assert [code for code, _ in logged(control)].count("Merge") == 2
@@ -85,7 +89,7 @@ def test_each_version_lands_once_however_late_it_repeats(spark, table, tmp_path,
     first, second, late = (1, 1, date(2020, 1, 1)), (1, 2, date(2024, 1, 1)), (2, 0, date(2019, 1, 1))
     inbox.deliver(first, first, second)
     inbox.deliver(first, late)
-    crash_on_call(monkeypatch, history, "apply", 1, after=True)
+    crash_on_call(monkeypatch, history, "append", 1, after=True)
     crash_then_finish(lambda: changes.land_changes(inbox.stream(), history, inbox.progress))
     assert_rows(history.read(), [first, second, late])
     assert history.superseded_files() == []
