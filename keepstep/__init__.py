@@ -1,6 +1,8 @@
 """Keep copies of large tables in step with their sources, and check that they are."""
 
-from keepstep.errors import BadRows, ColumnMismatch, ConcurrentWrite, SyncError, TableNotFound
+import logging
+
+from keepstep.errors import BadRows, ColumnMismatch, ConcurrentWrite, SyncError, TableNotFound, Unreachable
 from keepstep.jobs.control import Control
 from keepstep.jobs.copy import CopyResult, Mode, copy_batched, copy_full, copy_incremental, copy_table, repair_table
 from keepstep.jobs.database import sync_database
@@ -8,6 +10,8 @@ from keepstep.operators.changes import Mark
 from keepstep.session import build_session
 from keepstep.spec import ForeignKey, TableSpec
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 __all__ = [
     "BadRows",
     "ColumnMismatch",
@@ -20,6 +24,7 @@ __all__ = [
     "SyncError",
     "TableNotFound",
     "TableSpec",
+    "Unreachable",
     "build_session",
     "copy_batched",
     "copy_full",

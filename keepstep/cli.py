@@ -12,7 +12,7 @@ from keepstep.config import Config, ConfigError
 from keepstep.errors import SyncError
 from keepstep.jobs.catalogs import add_to_ignore_list
 from keepstep.jobs.copy import Mode, copy_table
-from keepstep.jobs.database import create_targets, sync_database
+from keepstep.jobs.database import create_targets, preview_sync, sync_database
 from keepstep.jobs.monitoring import compare_tables, database_drift, reconcile_database
 from keepstep.operators.alerts import alert_findings
 from keepstep.operators.history import copy_runs, failure_streaks
@@ -49,8 +49,8 @@ def _deliver_findings(findings: DataFrame, arguments: argparse.Namespace) -> boo
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Create an empty target for each source table that has none."""
     config = Config(spark, arguments.config)
-    folder = config.folder_of(arguments.target)
-    targets = create_targets(config.database(arguments.source), lambda name: FolderTable(spark, f"{folder}/{name}"))
+    source, folder = config.database(arguments.source), config.folder_of(arguments.target)
+    targets = create_targets(source, lambda name: FolderTable(spark, f"{folder}/{name}"), config.control())
     print(f"{len(targets)} targets are ready in {folder}")
     return True
 
@@ -61,10 +61,8 @@ def _copy(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     options = config.table_options(arguments.target, arguments.table)
     options |= {name: getattr(arguments, name) for name in ("delete", "mode") if getattr(arguments, name)}
     options["exclude"] = [*options.get("exclude", ()), *arguments.exclude]
-    source = config.database(arguments.source).table(arguments.table)
-    done = copy_table(source, config.target(arguments.target, arguments.table), config.control(), **options)
-    counts = f"{done.inserted} inserted, {done.updated} updated, {done.deleted} deleted, {done.set_aside} set aside"
-    print(f"{done.mode}: {counts}")
+    source = config.source_database(arguments.source).table(arguments.table)
+    print(copy_table(source, config.target(arguments.target, arguments.table), config.control(), **options))
     return True
 
 
@@ -72,7 +70,7 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Copy every table of the target database, then check its foreign keys."""
     config = Config(spark, arguments.config)
     done = sync_database(
-        config.database(arguments.source),
+        config.source_database(arguments.source),
         config.database(arguments.target),
         config.control(),
         only_failed=arguments.retry,
@@ -86,6 +84,15 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return done.is_ok
 
 
+def _preview(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Show the mode in which a sync would copy each table, or why it would refuse to."""
+    config = Config(spark, arguments.config)
+    source, target = config.database(arguments.source), config.database(arguments.target)
+    modes = preview_sync(source, target, config.control(), table_options=config.copy_options(arguments.target))
+    _deliver(modes, arguments)
+    return modes.where("mode IS NULL").isEmpty()
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Merge the Parquet files of changed rows that arrive in a folder into one table."""
     config = Config(spark, arguments.config)
@@ -127,6 +134,15 @@ def _diff(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver_findings(compare_tables(source, target, config.control(), exclude), arguments)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Rewrite a table in a folder in key order, gathering the small files that many merges leave."""
+    target = Config(spark, arguments.config).target(arguments.target, arguments.table)
+    if not isinstance(target, FolderTable):
+        raise ConfigError(f"{target.name} is not kept in a folder; compact it with its own system's tools")
+    print(f"{target.compact()} rows now lie in {len(target.files())} files")
+    return True
+
+
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Show the control table, failed copies first."""
     table = Config(spark, arguments.config).control().table()
@@ -162,26 +178,28 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    databases, table, deletes = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    databases.add_argument("source", help="the source database's name in the configuration")
-    databases.add_argument("target", help="the target database's name in the configuration")
-    table.add_argument("table", help="the table's name in both databases")
+    source, target, table, deletes = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source.add_argument("source", help="the source database's name in the configuration")
+    target.add_argument("target", help="the target database's name in the configuration")
+    table.add_argument("table", help="the table's name")
     deletes.add_argument("--delete", action="store_true", help="also remove the rows that the source has dropped")
 
-    add("init", _init, databases)
-    copy = add("copy", _copy, databases, table, deletes)
+    add("init", _init, source, target)
+    copy = add("copy", _copy, source, target, table, deletes)
     copy.add_argument("--exclude", nargs="+", default=[], metavar="COLUMN", help="further columns to leave out")
     copy.add_argument("--mode", type=Mode, choices=list(Mode), help="use this mode instead of choosing one")
-    sync = add("sync", _sync, databases, deletes)
+    sync = add("sync", _sync, source, target, deletes)
     sync.add_argument("--retry", action="store_true", help="copy only the tables that failed last time")
     sync.add_argument("--suspend-keys", action="store_true", help="drop the target's foreign keys during the load")
-    stream = add("stream", _stream, databases, table, deletes)
+    add("preview", _preview, source, target)
+    stream = add("stream", _stream, source, target, table, deletes)
     stream.add_argument("inbox", help="the folder in which the files arrive, with the source table's columns")
     stream.add_argument("progress", help="the folder in which the stream saves its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
-    add("check", _check, databases)
-    add("accept-drift", _accept_drift, databases)
-    add("diff", _diff, databases, table)
+    add("check", _check, source, target)
+    add("accept-drift", _accept_drift, source, target)
+    add("diff", _diff, source, target, table)
+    add("compact", _compact, target, table)
     add("status", _status)
     add("log", _log).add_argument("view", nargs="?", default="steps", choices=list(_LOG_VIEWS))
     plan = add("plan", _plan)

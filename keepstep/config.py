@@ -2,14 +2,15 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import fields
 from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from keepstep.errors import SyncError, TableNotFound
+from keepstep.errors import SyncError, TableNotFound, Unreachable
+from keepstep.folders import Folder
 from keepstep.jobs.catalogs import IGNORE_LIST_SCHEMA
 from keepstep.jobs.control import Control
 from keepstep.jobs.copy import CopyOptions
@@ -20,11 +21,14 @@ from keepstep.sources import (
     JdbcDatabase,
     Quarantine,
     Target,
+    UnreachableDatabase,
     catalog_database,
     folder_database,
 )
 from keepstep.spec import ForeignKey, TableSpec
 
+_JDBC_TABLE_SETTINGS = ("split_by", "before_write")
+
 
 class ConfigError(SyncError):
     """The configuration lacks something that a command needs."""
@@ -36,6 +40,14 @@ def _required(settings: Mapping, name: str, where: str):
     return settings[name]
 
 
+def _checked(settings: Mapping, record_type: type, where: str, also: Iterable[str] = ()) -> Mapping:
+    """The settings, unless one of them is no field of the dataclass. A typing error must not pass unnoticed."""
+    unknown = settings.keys() - {field.name for field in fields(record_type)} - set(also)
+    if unknown:
+        raise ConfigError(f"Unknown settings for {where}: {', '.join(sorted(unknown))}")
+    return settings
+
+
 class Config:
     """A configuration file, as the README describes it."""
 
@@ -58,7 +70,10 @@ class Config:
         """The tables that a configured database has now."""
         settings = self._section(name)
         roles = settings.get("tables", {})
-        foreign_keys = [ForeignKey(**definition) for definition in settings.get("foreign_keys", [])]
+        for table, declared in roles.items():
+            _checked(declared, TableSpec, f"table {table}", also=_JDBC_TABLE_SETTINGS if "url" in settings else ())
+        definitions = settings.get("foreign_keys", [])
+        foreign_keys = [ForeignKey(**_checked(definition, ForeignKey, "a foreign key")) for definition in definitions]
         if "folder" in settings:
             return folder_database(self._spark, settings["folder"], roles, foreign_keys)
         if "catalog" in settings:
@@ -70,6 +85,13 @@ class Config:
         connection = JdbcConnection(self._spark, name, settings["url"], properties, **limits)
         return JdbcDatabase(connection, _required(settings, "schema", f"database {name}"), roles, foreign_keys)
 
+    def source_database(self, name: str) -> Database:
+        """Like `database`, but one that is down fails only when it is copied from, so that the failure is recorded."""
+        try:
+            return self.database(name)
+        except Unreachable as reason:
+            return UnreachableDatabase(self._spark, name, reason)
+
     def target(self, database: str, table: str) -> Target:
         found = self.database(database).table(table)
         if not isinstance(found, Target):
@@ -77,7 +99,8 @@ class Config:
         return found
 
     def folder_of(self, name: str) -> str:
-        return _required(self._section(name), "folder", f"database {name}")
+        """A database's folder, spelt as in the names under which its tables appear in the control table."""
+        return Folder(self._spark, _required(self._section(name), "folder", f"database {name}")).path
 
     def copy_options(self, target_database: str) -> dict[str, dict]:
         """The fields of `CopyOptions` that are set for a target database's tables, by lower-cased table name."""
@@ -92,10 +115,7 @@ class Config:
             options["quarantine"] = Quarantine(self._spark, options["quarantine"])
         if "lookback_hours" in options:
             options["lookback"] = timedelta(hours=options.pop("lookback_hours"))
-        unknown = options.keys() - {option.name for option in fields(CopyOptions)}
-        if unknown:
-            raise ConfigError(f"Unknown copy options in {self._path}: {', '.join(sorted(unknown))}")
-        return options
+        return dict(_checked(options, CopyOptions, "a copy"))
 
     def _section(self, name: str) -> Mapping:
         return _required(self._settings.get("databases", {}), name, f"the databases in {self._path}")

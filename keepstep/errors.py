@@ -9,6 +9,10 @@ class TableNotFound(SyncError):
     """A source or target does not exist."""
 
 
+class Unreachable(SyncError):
+    """A database does not accept a connection."""
+
+
 class ColumnMismatch(SyncError):
     """The columns asked for are unknown, or the two sides' columns cannot be paired."""
 

@@ -9,7 +9,7 @@ import uuid
 from functools import lru_cache
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from keepstep.errors import ConcurrentWrite
 
@@ -19,6 +19,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def snapshot_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for a folder that gains files over time.
+
+    Within one query Spark takes two reads of a folder for the same rows, even if they listed it at different
+    moments. An option that is never the same keeps them apart.
+    """
+    return spark.read.option("keepstep.listing", uuid.uuid4().hex)
+
+
 def folder_name(name: str) -> str:
     """A name for the folder of a table or database that any file system accepts, whatever the name holds."""
     return hashlib.sha256(name.encode()).hexdigest()[:32]

@@ -9,6 +9,7 @@ state and its log entries are saved together or not at all, and a recount cannot
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepstep.folders import Folder, Journal, escape_glob, folder_name
+from keepstep.folders import Folder, Journal, escape_glob, folder_name, snapshot_reader
 from keepstep.frames import empty_frame
 from keepstep.functions.log_codes import ERROR
 from keepstep.operators.changes import Mark
@@ -28,6 +29,8 @@ from keepstep.sources.base import Target, no_action
 from keepstep.sources.folder import FolderTable
 from keepstep.spec import TableSpec
 
+logger = logging.getLogger(__name__)
+
 IN_PROGRESS = "In Progress"
 
 CONTROL_SCHEMA = """
@@ -161,6 +164,7 @@ class Control:
             yield run
         except Exception as error:
             reason = str(error).strip() or type(error).__name__
+            logger.warning("The copy from %s to %s failed: %s", source, target, reason)
             # A save can reach the storage and still raise, so only the stored state is known to be current.
             run.state = self.state(target)
             run.save(LogEntry(ERROR, message=reason), is_ok=False, message=reason)
@@ -225,7 +229,7 @@ class Control:
         if not self._journals.exists():
             return empty_frame(self.spark, schema)
         # Read as text, because Spark's JSON reader fails on an empty array when filters on it are pushed down.
-        lines = self.spark.read.text(escape_glob(self._journals.path), recursiveFileLookup=True)
+        lines = snapshot_reader(self.spark).text(escape_glob(self._journals.path), recursiveFileLookup=True)
         return lines.select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
 
     def _latest_states(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Copying one table, in the cheapest mode that its key, version column and saved state allow."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from keepstep.frames import union_all
 from keepstep.functions import log_codes
 from keepstep.functions.columns import column, columns
 from keepstep.functions.text import is_nested
-from keepstep.jobs.control import IN_PROGRESS, Control, LogEntry, Run
+from keepstep.jobs.control import IN_PROGRESS, Control, CopyState, LogEntry, Run
 from keepstep.jobs.merge import MergeResult, merge_into, source_keys
 from keepstep.jobs.screening import Screened, screen
 from keepstep.operators.batches import range_borders
@@ -27,6 +28,8 @@ from keepstep.operators.merge import OnMatch, differing_keys, if_different, with
 from keepstep.sources.base import RAW_RECORD, Source, Target
 from keepstep.sources.quarantine import Quarantine
 
+logger = logging.getLogger(__name__)
+
 
 class Mode(StrEnum):
     """How a table is copied."""
@@ -90,6 +93,10 @@ class CopyResult:
     def copied(self) -> int:
         return self.inserted + self.updated
 
+    def __str__(self) -> str:
+        counts = f"{self.inserted} inserted, {self.updated} updated, {self.deleted} deleted, {self.set_aside} set aside"
+        return f"{self.mode}: {counts}"
+
 
 def copy_table(source: Source, target: Target, control: Control, **options) -> CopyResult:
     """Bring `target` up to date with `source`, and record the outcome in `control`.
@@ -104,7 +111,15 @@ def copy_table(source: Source, target: Target, control: Control, **options) -> C
     """
     chosen = CopyOptions(**options)
     with control.run(source.name, target.name) as run:
-        return _TableCopy(source, target, run, chosen).execute()
+        result = _TableCopy(source, target, run, chosen).execute()
+    logger.info("Copied %s to %s in mode %s", source.name, target.name, result)
+    return result
+
+
+def next_mode(source: Source, target: Target, control: Control, **options) -> Mode:
+    """The mode in which `copy_table` would copy now. Only schemas and state are read, and nothing is written."""
+    run = Run(control, source.name, control.state(target.name) or CopyState(target.name))
+    return _TableCopy(source, target, run, CopyOptions(**options)).mode()
 
 
 def copy_full(source: Source, target: Target, control: Control, **options) -> CopyResult:
@@ -140,18 +155,24 @@ class _TableCopy:
         if lost_keys:
             raise ColumnMismatch(f"Key columns cannot be excluded: {', '.join(lost_keys)}")
         self._mapping = ColumnMapping(source_spec.stored_schema, target_spec, excluded)
+        if not target.has_own_defaults and (unfilled := self._mapping.unfilled()):
+            raise ColumnMismatch(f"Required columns would stay empty: {', '.join(unfilled)}")
         is_comparable = not any(is_nested(source_spec.schema[name].dataType) for name in source_spec.key)
         key = self._mapping.target_names(source_spec.key) if is_comparable else None
         self._spec = replace(target_spec, key=key or ())
         self._unique = key or self._mapping.target_names(target_spec.key) or []
         self._version = source_spec.version
 
-    def execute(self) -> CopyResult:
+    def mode(self) -> Mode:
         mode = Mode(self._options.mode or self._cheapest_mode())
         if mode != Mode.SIMPLE and not self._spec.key:
             raise ColumnMismatch(f"A copy in {mode} mode needs a source key that the target has too")
         if mode == Mode.INCREMENTAL and not self._version:
             raise ColumnMismatch(f"A copy in {mode} mode needs a version column in the source")
+        return mode
+
+    def execute(self) -> CopyResult:
+        mode = self.mode()
         if mode == Mode.INCREMENTAL:
             return self._merge_changes()
         return self._repair() if mode == Mode.REPAIR else self._reload(mode)
@@ -229,6 +250,11 @@ class _TableCopy:
             return range_borders(fit.rows, self._version, size)
         return self._options.savepoints
 
+    def _live_keys(self, changes: DataFrame) -> DataFrame:
+        keys = source_keys(self._source, self._spec)
+        # A row that is dropped after its change was read waits for the next copy, so that no key gets two edits.
+        return keys.unionByName(changes.select(*columns(keys.columns))) if self._source.read_once else keys
+
     def _merge(self, changes: DataFrame, delete: bool, reached: Mark | None, **known) -> MergeResult:
         """Write one range, and only then save its mark. After a crash in between, the range is merged again.
 
@@ -239,7 +265,7 @@ class _TableCopy:
                 self._target,
                 changes,
                 key=self._spec.key,
-                live_keys=source_keys(self._source, self._spec) if delete else None,
+                live_keys=self._live_keys(changes) if delete else None,
                 on_match=if_different(self._spec, changes.columns) if self._options.skip_unchanged else OnMatch(),
                 keep_edits=self._options.keep_edits,
                 before_publish=before_publish,

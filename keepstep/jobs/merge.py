@@ -16,7 +16,7 @@ from keepstep.jobs.control import Control, LogEntry
 from keepstep.jobs.screening import screen
 from keepstep.operators.changes import latest_per_key
 from keepstep.operators.joins import BROADCAST_LIMIT_BYTES
-from keepstep.operators.mapping import ColumnMapping
+from keepstep.operators.mapping import ColumnMapping, require_types
 from keepstep.operators.merge import (
     ACTION,
     DELETED,
@@ -99,6 +99,7 @@ def merge_into(
     stored = target.read_located()
     has_changes = changes is not None and change_count != 0
     if has_changes:
+        require_types(changes, spec)
         matching = candidates(stored, changes if keys_from is None else keys_from, spec, change_count, key_span)
         planned = upsert_edits(matching, changes, spec, on_match)
     else:

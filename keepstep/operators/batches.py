@@ -91,7 +91,7 @@ def keyset_page(rows: DataFrame, key: str, after: Bound | None = None, size: int
     totals = accumulate(part.rows for part in ranges)
     key_type = rows.schema[key].dataType.simpleString()
     border = next((Mark(part.last, key_type) for part, total in zip(ranges, totals) if total >= size), None)
-    return changes_since(pending, key, None, border).orderBy(column(key)).limit(size)
+    return pending if border is None else changes_since(pending, key, None, border).orderBy(column(key)).limit(size)
 
 
 def even_key_ranges(rows: DataFrame, key: str, parts: int) -> DataFrame:

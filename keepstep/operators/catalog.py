@@ -19,7 +19,19 @@ TABLE_NAMES = [*DATABASE, "schema_name", "table_name"]
 COLUMN_NAMES = [*TABLE_NAMES, "column_name"]
 WITHIN_DATABASE = ["table_name", "column_name"]
 DEFAULT_TTL_HOURS = 4
+BASE_TABLE, PRIMARY_KEY = "BASE TABLE", "PRIMARY KEY"
 
+LIVE_COLUMNS_SCHEMA = """
+    server_name string, database_name string, schema_name string, table_name string, table_type string,
+    column_name string, data_type string, ordinal int, is_computed boolean, is_column_set boolean,
+    is_identity boolean, constraint_types array<string>
+"""
+FOREIGN_KEYS_SCHEMA = """
+    fk_id bigint, database_name string, fk_name string, child_schema string, child_table string,
+    parent_schema string, parent_table string,
+    column_pairs array<struct<ordinal:int,child_column:string,parent_column:string>>,
+    is_not_trusted boolean, is_not_for_replication boolean
+"""
 STORED_CATALOG_SCHEMA = """
     server_name string, database_name string, schema_name string, table_name string, column_name string,
     data_type string, ordinal int, is_computed boolean, is_key boolean, is_identity boolean,
@@ -51,11 +63,11 @@ def is_generated() -> Column:
 
 
 def is_key_part() -> Column:
-    return is_true(F.array_contains("constraint_types", "PRIMARY KEY"))
+    return is_true(F.array_contains("constraint_types", PRIMARY_KEY))
 
 
 def base_tables(live: DataFrame) -> DataFrame:
-    return live.where(F.col("table_type") == "BASE TABLE")
+    return live.where(F.col("table_type") == BASE_TABLE)
 
 
 def lower_cased(catalog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ solved by repeated joins with a checkpoint after each pass.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keepstep.checkpoints import Checkpoint
-from keepstep.frames import union_all
 from keepstep.operators.joins import join_groups, look_up
 
 MOST_EDGES_PER_TASK = 200_000
@@ -140,33 +140,29 @@ def _smallest_reachable(edges: DataFrame) -> Checkpoint:
     return state
 
 
-def _rings_by_joins(edges: DataFrame) -> DataFrame:
+def _rings_by_joins(edges: DataFrame, most_edges_per_task: int) -> DataFrame:
     """Find strongly connected nodes by their labels.
 
     A node whose smallest reachable node is the same upward and downward lies on a ring with it. Nodes whose
-    labels differ cannot share a ring, so the edges between them are dropped before the labels are found again.
+    labels differ cannot share a ring, so the others fall into smaller graphs, which are then solved in turn.
     """
-    on_rings = [Checkpoint(edges.where("child = parent").selectExpr("graph", "child AS node", "child AS ring")).rows]
-    remaining = Checkpoint(edges.where("child <> parent"))
-    while remaining.count:
-        with remaining, _smallest_reachable(remaining.rows) as reached:
-            labels = reached.rows.groupBy("graph", "node").agg(
-                F.max(F.when(F.col("upward"), F.col("label"))).alias("above"),
-                F.max(F.when(~F.col("upward"), F.col("label"))).alias("below"),
-            )
-            of_child, of_parent = (labels.withColumnRenamed("node", role) for role in ("child", "parent"))
-            alike = look_up(
-                look_up(remaining.rows, of_child, ["graph", "child"], ["parent"]),
-                of_parent,
-                on=["graph", "parent"],
-                spread_by=["child"],
-                keys_from=remaining.rows,
-                also_on=["above", "below"],
-            )
-            closed = alike.where("above = below").selectExpr("graph", "child AS node", "above AS ring")
-            on_rings.append(Checkpoint(closed.distinct()).rows)
-            remaining = Checkpoint(alike.where("above <> below").select(edges.columns))
-    return union_all(on_rings).groupBy("graph", "node").agg(F.min("ring").alias("ring"))
+    with _smallest_reachable(edges) as reached:
+        labels = reached.rows.groupBy("graph", "node").agg(
+            F.max(F.when(F.col("upward"), F.col("label"))).alias("above"),
+            F.max(F.when(~F.col("upward"), F.col("label"))).alias("below"),
+        )
+        of_child, of_parent = (labels.withColumnRenamed("node", role) for role in ("child", "parent"))
+        labelled = look_up(edges, of_child, ["graph", "child"], ["parent"])
+        alike = Checkpoint(
+            look_up(labelled, of_parent, ["graph", "parent"], ["child"], keys_from=edges, also_on=["above", "below"])
+        ).rows
+    closed = alike.where("above = below").selectExpr("graph", "child AS node", "above AS ring").distinct()
+    # Each smaller graph is named by a hash of its labels and a slash, in front of the name of the whole.
+    parts = alike.where("above <> below").select(
+        F.concat_ws("/", F.xxhash64("above", "below"), "graph").alias("graph"), "child", "parent"
+    )
+    in_parts = ring_members(parts, most_edges_per_task)
+    return closed.union(in_parts.withColumn("graph", F.substr("graph", F.instr("graph", "/") + 1)))
 
 
 def load_waves(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
@@ -179,7 +175,8 @@ def load_waves(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK)
 
 def ring_members(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
     """Each `node` that depends on itself, with its `ring`: the smallest of the nodes that depend on each other."""
-    return _by_size(edges, most_edges_per_task, ["graph", "node", "ring"], _rings_by_joins).where("ring IS NOT NULL")
+    by_joins = partial(_rings_by_joins, most_edges_per_task=most_edges_per_task)
+    return _by_size(edges, most_edges_per_task, ["graph", "node", "ring"], by_joins).where("ring IS NOT NULL")
 
 
 def upstream_nodes(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # A key with a smaller share of the rows is left to Spark's adaptive handling of skewed joins.
 _HOT_SHARE = 0.01
-_MOST_HOT_KEYS = round(1 / _HOT_SHARE)
+_MOST_HOT_KEYS = int(1 / _HOT_SHARE)
 _MOST_PARTS_PER_KEY = 512
 _PARTS_PER_GROUP = 32
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from keepstep.errors import ColumnMismatch
 from keepstep.functions.columns import column, columns
-from keepstep.functions.conversion import convert
+from keepstep.functions.conversion import convert, plain_type
 from keepstep.functions.text import from_text, is_flat, to_text
 from keepstep.spec import TableSpec
 
@@ -53,6 +53,11 @@ class ColumnMapping:
         names = [targets.get(name.lower()) for name in source_names]
         return None if None in names else names
 
+    def unfilled(self) -> list[str]:
+        """The target's `NOT NULL` columns that get neither a source column nor a default."""
+        lacking = [name for name in self.target.writable if name not in self.sources]
+        return [name for name in lacking if name not in self.target.defaults and not self.target.schema[name].nullable]
+
     def values(self) -> list[Column]:
         """The shared columns in the target's types and spelling."""
         return self._values
@@ -76,6 +81,15 @@ def default_value(spec: TableSpec, name: str) -> Column:
     return F.expr(spec.defaults.get(name, "NULL")).cast(spec.stored_schema[name].dataType)
 
 
+def require_types(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise `ColumnMismatch` unless the target's columns among the rows already have the target's types."""
+    wanted = {field.name: field.dataType for field in spec.stored_schema}
+    for field in rows.schema:
+        if field.name in wanted and plain_type(field.dataType) != wanted[field.name]:
+            found, needed = field.dataType.simpleString(), wanted[field.name].simpleString()
+            raise ColumnMismatch(f"Column {field.name} is {found} and must first be converted to {needed}")
+
+
 def complete_rows(rows: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Turn converted rows into whole target rows by filling in defaults and computed columns."""
     absent = [name for name in spec.columns if name not in rows.columns and name not in spec.computed]

@@ -14,9 +14,9 @@ from keepstep.operators.merge import absent_integers
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 
-# 2^14 registers give a standard error of 0.8 percent.
+# 2^14 registers give a standard error of 0.8 percent, and a quantile is off by at most 0.1 percent of the rows.
 _DISTINCT_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1000
 
 
 def _absent_from_bloom_filter(source_keys: DataFrame, target_keys: DataFrame, words: int) -> DataFrame:

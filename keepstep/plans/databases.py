@@ -69,7 +69,7 @@ def sync_database_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new replica of the Trade star schema, count both sides and check its foreign keys."""
     hub = Hub(spark, data_dir)
     source = _trade(hub)
-    target = Database(spark, "TradeCopy", jobs.create_targets(source, hub.table), TRADE_FOREIGN_KEYS)
+    target = Database(spark, "TradeCopy", jobs.create_targets(source, hub.table, hub.control), TRADE_FOREIGN_KEYS)
     report = jobs.sync_database(source, target, hub.control).report()
     reconcile_database(source, target, hub.control)
     counts = hub.control.table().select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepstep.frames import labelled, run_concurrently
+from keepstep.frames import labelled, run_concurrently, union_all
 from keepstep.functions.log_codes import LOAD_BATCH_ROWS, MERGE_BATCH_ROWS
 from keepstep.functions.text import from_text
 from keepstep.operators import batches, changes
@@ -60,11 +60,11 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = Hub(spark, data_dir)
     position = changes.high_water_mark(hub.read("tgt_email_log"), "id")
     mails = hub.read("src_email_log")
-    large, small = (
-        labelled(batches.keyset_page(mails, "id", position, size), page_size=size)
-        for size in (LOAD_BATCH_ROWS, SMALL_BATCH_ROWS)
-    )
-    return large.union(small)
+
+    def page(size: int) -> DataFrame:
+        return labelled(batches.keyset_page(mails, "id", position, size), page_size=size)
+
+    return union_all(run_concurrently(spark, page, [LOAD_BATCH_ROWS, SMALL_BATCH_ROWS]))
 
 
 def approx_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

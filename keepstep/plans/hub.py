@@ -9,6 +9,7 @@ from keepstep.checkpoints import fresh_path
 from keepstep.folders import escape_glob
 from keepstep.functions.names import full_name
 from keepstep.jobs.control import CONTROL_SCHEMA, LOG_SCHEMA, Control
+from keepstep.operators.catalog import FOREIGN_KEYS_SCHEMA, LIVE_COLUMNS_SCHEMA
 from keepstep.operators.changes import Mark
 from keepstep.operators.outlook import control_links, database_pairs
 from keepstep.sources import Database, FileSource, FolderTable, Quarantine, Source
@@ -63,11 +64,7 @@ SCHEMAS = {
     "schema_snapshots": """
         server_name string, database_name string, updated_at timestamp_ntz, ttl_hours smallint, columns_xml string
     """,
-    "live_columns": """
-        server_name string, database_name string, schema_name string, table_name string, table_type string,
-        column_name string, data_type string, ordinal int, is_computed boolean, is_column_set boolean,
-        is_identity boolean, constraint_types array<string>
-    """,
+    "live_columns": LIVE_COLUMNS_SCHEMA,
     "index_stats": """
         server_name string, database_name string, schema_name string, table_name string,
         index_no smallint, row_total bigint
@@ -75,12 +72,7 @@ SCHEMAS = {
     "drift_ignore": """
         database_pair string, source_table string, source_col string, target_table string, target_col string
     """,
-    "foreign_keys": """
-        fk_id bigint, database_name string, fk_name string, child_schema string, child_table string,
-        parent_schema string, parent_table string,
-        column_pairs array<struct<ordinal:int,child_column:string,parent_column:string>>,
-        is_not_trusted boolean, is_not_for_replication boolean
-    """,
+    "foreign_keys": FOREIGN_KEYS_SCHEMA,
 }
 
 _MAIL_ROLES = {"key": "id", "version": "row_version", "identity": "mail_seq"}

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every further table, batch or pass needs much the same generated code as the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes plans for wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,9 +2,10 @@
 
 from keepstep.sources.base import Edits, Source, Target, read_table
 from keepstep.sources.catalog import CatalogTable, MergeableTable
-from keepstep.sources.database import Database, catalog_database, folder_database
+from keepstep.sources.database import Database, UnreachableDatabase, catalog_database, folder_database
 from keepstep.sources.files import FileSource, FrameSource, TextExport, write_export
 from keepstep.sources.folder import FolderTable
+from keepstep.sources.inventory import live_columns, reported_foreign_keys
 from keepstep.sources.jdbc import JdbcConnection, JdbcDatabase, JdbcTable
 from keepstep.sources.quarantine import Quarantine
 
@@ -23,8 +24,11 @@ __all__ = [
     "Source",
     "Target",
     "TextExport",
+    "UnreachableDatabase",
     "catalog_database",
     "folder_database",
+    "live_columns",
     "read_table",
+    "reported_foreign_keys",
     "write_export",
 ]

@@ -88,6 +88,9 @@ class Target(Source):
     # Whether the change itself happens entirely or not at all.
     atomic = True
 
+    # Whether the table's own system fills, or refuses, the columns that a write leaves out.
+    has_own_defaults = False
+
     @abstractmethod
     def replace(
         self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action

@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampType
 
-from keepstep.errors import TableNotFound
+from keepstep.errors import SyncError, TableNotFound, Unreachable
 from keepstep.folders import Folder
 from keepstep.frames import labelled, metadata_frame, run_concurrently, union_all
 from keepstep.functions.columns import quoted
@@ -22,17 +22,24 @@ _COLUMN_CATALOG = """
 """
 
 
-class _AbsentTable(Source):
-    """Stands for a table that a database lacks, so that a copy from it fails and is recorded like any other."""
+class _UnavailableTable(Source):
+    """Stands for a table that cannot be had, so that a copy from it fails and is recorded like any other."""
+
+    def __init__(self, spark: SparkSession, name: str, reason: SyncError) -> None:
+        super().__init__(spark, name)
+        self._reason = reason
 
     def spec(self) -> TableSpec:
-        raise TableNotFound(f"Table {self.name} does not exist")
+        raise self._reason
 
     def read(self) -> DataFrame:
-        raise TableNotFound(f"Table {self.name} does not exist")
+        raise self._reason
 
 
 def _type_name(data_type: DataType) -> str:
+    if isinstance(data_type, TimestampType):
+        # In a catalog, plain 'timestamp' stands for a row version.
+        return "timestamp_ltz"
     return data_type.simpleString().split("<")[0].split("(")[0]
 
 
@@ -49,7 +56,11 @@ class Database:
         self._tables = {table_name.lower(): table for table_name, table in tables.items()}
 
     def table(self, name: str) -> Source:
-        return self._tables.get(name.lower()) or _AbsentTable(self.spark, f"{self.name}.{name}")
+        """The table of that name. If there is none, using the result raises `TableNotFound`."""
+        if name.lower() in self._tables:
+            return self._tables[name.lower()]
+        absent = f"{self.name}.{name}"
+        return _UnavailableTable(self.spark, absent, TableNotFound(f"Table {absent} does not exist"))
 
     def enforced_keys(self) -> list[ForeignKey]:
         """The foreign keys that would refuse a write now. Files and Spark's catalog enforce none."""
@@ -87,8 +98,12 @@ class Database:
 
     def column_catalog(self) -> DataFrame:
         """One row per top-level column of every table, from the schemas and declared roles alone."""
+        return metadata_frame(self.spark, self.column_facts(), _COLUMN_CATALOG)
+
+    def column_facts(self) -> list[tuple]:
+        """The rows of `column_catalog`."""
         specs = run_concurrently(self.spark, lambda name: self.table(name).spec(), self.table_names)
-        rows = [
+        return [
             (
                 table_name,
                 field.name,
@@ -101,7 +116,17 @@ class Database:
             for table_name, spec in zip(self.table_names, specs)
             for ordinal, field in enumerate(spec.stored_schema, start=1)
         ]
-        return metadata_frame(self.spark, rows, _COLUMN_CATALOG)
+
+
+class UnreachableDatabase(Database):
+    """Stands for a source that is down, so that a sync records a failure for each table and a retry finds them."""
+
+    def __init__(self, spark: SparkSession, name: str, reason: Unreachable) -> None:
+        super().__init__(spark, name, {})
+        self._reason = reason
+
+    def table(self, name: str) -> Source:
+        return _UnavailableTable(self.spark, f"{self.name}.{name}", self._reason)
 
 
 def folder_database(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keepstep.errors import TableNotFound
-from keepstep.folders import escape_glob
+from keepstep.folders import escape_glob, snapshot_reader
 from keepstep.functions.text import TIME_FORMATS, is_flat
 from keepstep.operators.mapping import restore_columns, stringify_columns
 from keepstep.sources.base import RAW_RECORD, Source
@@ -67,7 +67,7 @@ class FileSource(Source):
 
     def read(self) -> DataFrame:
         """The files that are there now, with the columns that `spec` last reported."""
-        reader = self.spark.read.format(self._file_format)
+        reader = snapshot_reader(self.spark).format(self._file_format)
         return _load(reader.schema(self._spec.stored_schema) if self._spec else reader, self.path)
 
 
@@ -118,7 +118,7 @@ class TextExport(Source):
             StructField(field.name, StringType()) if as_text and not is_flat(field.dataType) else field
             for field in schema
         ]
-        reader = self.spark.read.format(self._file_format).options(**self._options)
+        reader = snapshot_reader(self.spark).format(self._file_format).options(**self._options)
         rows = _load(reader.schema(StructType(fields).add(RAW_RECORD, StringType())), self.path)
         return restore_columns(rows, schema) if as_text else rows
 

@@ -26,7 +26,7 @@ from keepstep.errors import ColumnMismatch, ConcurrentWrite, SyncError, TableNot
 from keepstep.folders import Folder, Journal, escape_glob, normal_uri
 from keepstep.frames import empty_frame
 from keepstep.functions.columns import column, quoted
-from keepstep.operators.mapping import complete_rows
+from keepstep.operators.mapping import complete_rows, require_types
 from keepstep.operators.merge import LOCATION
 from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
 from keepstep.sources.files import FileSource
@@ -193,6 +193,7 @@ class FolderTable(Target):
         return self._write(arranged_for_write(complete_rows(rows, spec), spec.partition_by, order_by), spec)
 
     def _write(self, rows: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
+        require_types(rows, spec)
         # Counted in the writing stage, where a task that is run twice still counts once.
         written = Observation()
         rows = _with_text_partitions(rows, spec, _escaped).observe(written, F.count("*").alias("count"))

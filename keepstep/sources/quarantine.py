@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.folders import Folder, escape_glob
+from keepstep.folders import Folder, escape_glob, snapshot_reader
 from keepstep.frames import metadata_frame
 
 REASON = "_reject_reason"
@@ -26,5 +26,5 @@ class Quarantine:
     def read(self) -> DataFrame:
         if not self._folder.exists():
             return metadata_frame(self._spark, [], f"{REASON} string")
-        reader = self._spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        reader = snapshot_reader(self._spark).options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet(escape_glob(self._folder.path))

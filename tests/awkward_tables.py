@@ -38,6 +38,10 @@ TEXTS = [
     "line\r\nbreak\r",
     "\n",
     "\x01\x1f\x7f",
+    "\x00",
+    "a\x00\\N",
+    "\ufeff\u2028\x1a\uffff",
+    "\r",
     "it's",
     "long " * 8000,
 ]

@@ -41,11 +41,6 @@ def data_dir(request: pytest.FixtureRequest, hub_folders: dict[str, str]) -> str
     return hub_folders[request.param]
 
 
-@pytest.fixture(params=["sf0.001", "awkward", "empty"])
-def any_data_dir(request: pytest.FixtureRequest, hub_folders: dict[str, str]) -> str:
-    return hub_folders[request.param]
-
-
 @pytest.fixture
 def control(spark: SparkSession, tmp_path) -> Control:
     return Control(spark, str(tmp_path / "control"), clock=lambda: NOW)

@@ -1,15 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import inspect
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep import Control
@@ -86,6 +90,22 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def started_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[..., None]
+) -> Iterator[dict[tuple, Future]]:
+    """Start `check` for each selected test that uses the requesting fixture, and yield the futures by its arguments.
+
+    The arguments are the test's parameters of the same names. On tiny tables one check leaves most cores idle.
+    """
+    names = inspect.signature(check).parameters
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [tuple(test.callspec.params[name] for name in names) for test in tests if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(inheritable_thread_target(spark)(check), *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 

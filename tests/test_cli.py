@@ -15,6 +15,15 @@ control = "{root}/control"
 folder = "{root}/crm"
 tables.Mails = {{ key = "id", version = "rv" }}
 
+[databases.mistyped]
+folder = "{root}/crm"
+tables.Mails = {{ keys = "id" }}
+
+# The password is made up for the test.
+[databases.down]
+url = "jdbc:unknown:crm;password=sesame"
+schema = "dbo"
+
 [databases.copy]
 folder = "{root}/copy"
 copy.Mails = {{ exclude = ["address"], quarantine = "{root}/rejected" }}
@@ -33,6 +42,7 @@ def test_a_replica_is_created_kept_up_to_date_and_checked(spark, run, tmp_path):
     frame(spark, MAILS, (1, 7, "a", 1)).write.parquet(f"{tmp_path}/crm/Mails")
     frame(spark, "id int", (7,)).write.parquet(f"{tmp_path}/crm/Users")
     assert [run(command, "crm", "copy")[0] for command in ("init", "sync", "check")] == [0, 0, 0]
+    assert "|Mails     |INCREMENTAL|" in run("preview", "crm", "copy")[1]
 
     frame(spark, MAILS, (2, 8, "b", 2), (None, 7, "c", 3)).write.mode("append").parquet(f"{tmp_path}/crm/Mails")
     assert run("copy", "crm", "copy", "mails") == (0, "INCREMENTAL: 1 inserted, 0 updated, 0 deleted, 1 set aside\n")
@@ -41,7 +51,8 @@ def test_a_replica_is_created_kept_up_to_date_and_checked(spark, run, tmp_path):
     assert run("sync", "crm", "copy", "--retry")[0] == 1
     assert run("--output", f"{tmp_path}/findings", "check", "crm", "copy")[0] == 1
     assert_rows(spark.read.parquet(f"{tmp_path}/findings").drop("subject"), [("counts", "3,2,1")])
-    assert run("status")[0] == 0
+    code, printed = run("status")
+    assert code == 0 and printed.count("/copy/Mails") == 1
     assert "Merge" in run("log")[1]
     assert "complete" in run("log", "runs")[1]
 
@@ -74,6 +85,18 @@ def test_columns_excluded_on_the_command_line_add_to_the_configured_ones(spark,
     assert_rows(FolderTable(spark, f"{tmp_path}/copy/Mails").read(), [(1, None, None, 1)])
 
 
+def test_a_source_that_is_down_is_recorded_so_that_a_retry_finds_its_tables(spark, run, tmp_path):
+    frame(spark, MAILS, (1, None, "a", 1)).write.parquet(f"{tmp_path}/crm/Mails")
+    frame(spark, "id int").write.parquet(f"{tmp_path}/crm/Users")
+    run("init", "crm", "copy")
+    run("sync", "crm", "copy")
+    code, printed = run("sync", "down", "copy")
+    assert code == 1 and printed.count("Cannot reach down") == 2 and "sesame" not in printed
+    code, printed = run("sync", "crm", "copy", "--retry")
+    assert code == 0 and "INCREMENTAL" in printed
+    assert run("compact", "copy", "mails") == (0, "1 rows now lie in 1 files\n")
+
+
 def test_a_plan_runs_by_name(run):
     code, printed = run("plan", "monitoring.count_alerts", str(data_root() / "sf0.001"))
     assert code == 0 and "difference" in printed
@@ -85,3 +108,6 @@ def test_mistakes_are_explained(run):
     assert code == 1 and "'erp' is missing" in printed
     code, printed = run("copy", "crm", "copy", "mails")
     assert code == 1 and "has no table mails" in printed
+    code, printed = run("sync", "crm", "copy")
+    assert code == 1 and "has no tables to copy to" in printed
+    assert run("init", "mistyped", "copy") == (1, "keepstep: Unknown settings for table Mails: keys\n")

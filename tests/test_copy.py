@@ -220,3 +220,10 @@ def test_repair_mends_rows_below_the_mark_and_keeps_the_targets_own_columns(orig
     assert_rows(target.read(), [(1, 101, "z", "x"), (2, 102, None, "y"), (4, 104, "d", "new"), (5, 105, "e", "new")])
     again = repair_table(origin, target, control)
     assert (again.copied, again.deleted) == (0, 0)
+
+
+def test_a_required_column_needs_a_source_or_a_default(origin, table, control):
+    schema = "id int, owner string NOT NULL"
+    with pytest.raises(ColumnMismatch, match="would stay empty: owner"):
+        copy_table(origin, table(schema), control)
+    assert copy_table(origin, table(schema, defaults={"owner": "'nobody'"}), control).copied == len(CHANGED)

@@ -100,3 +100,11 @@ def test_null_is_a_key_only_where_it_is_declared_one(spark, table, key_type, nul
     assert_rows(target.read(), merged)
     deleted = merge_into(target, live_keys=frame(spark, schema)).deleted
     assert (deleted, target.read().count()) == ((1, 0) if nullable_key else (0, 2))
+
+
+def test_unconverted_rows_cannot_spoil_a_table(spark, table):
+    target, unconverted = table("id int", (1,), key="id"), frame(spark, "id bigint", (1,))
+    for write in (target.replace, target.append, lambda rows: merge_into(target, rows, change_count=1)):
+        with pytest.raises(ColumnMismatch, match="converted to int"):
+            write(unconverted)
+    assert_rows(target.read(), [(1,)])

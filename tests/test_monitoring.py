@@ -87,6 +87,14 @@ def test_the_librarys_own_log_can_be_archived_and_analysed(spark, table, control
     assert_rows(copy_runs(archive.read()).select("statements", "rows_copied", "outcome"), [(2, 2, "complete")] * 2)
 
 
+def test_logs_read_at_different_moments_stay_apart_in_one_query(spark, table, control):
+    origin, target, counts = source(spark, "id int"), table("id int"), []
+    for _ in range(2):
+        copy_table(origin, target, control)
+        counts.append(control.log().groupBy().count())
+    assert_rows(counts[0].union(counts[1]), [(2,), (4,)])
+
+
 def test_drift_is_reported_until_it_is_accepted(spark, table):
     stored, ignore_list = table(STORED_CATALOG_SCHEMA), table(catalogs.IGNORE_LIST_SCHEMA)
     on_source = [("src", "a", "id"), ("src", "a", "extra"), ("src", "b", "id")]

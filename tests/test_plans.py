@@ -24,7 +24,7 @@ from keepstep.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_ahead
 
 STATEMENTS = {
     copies.copy_table: copies_sql.COPY_TABLE_SQL,
@@ -102,6 +102,16 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, hub_folders):
+    def compare(plan, tables: str) -> None:
+        assert_matches_sql(plan(spark, hub_folders[tables]), hub_folders[tables], STATEMENTS[plan])
+
+    with started_ahead(request, spark, compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "awkward", "empty"])
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, any_data_dir, plan):
-    assert_matches_sql(plan(spark, any_data_dir), any_data_dir, STATEMENTS[plan])
+def test_plan_matches_its_sql(outcomes, plan, tables):
+    outcomes[plan, tables].result()
