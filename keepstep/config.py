@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from keepstep.errors import SyncError, TableNotFound, Unreachable
 from keepstep.folders import Folder
+from keepstep.functions.columns import name_tuple
 from keepstep.jobs.catalogs import IGNORE_LIST_SCHEMA
 from keepstep.jobs.control import Control
 from keepstep.jobs.copy import CopyOptions
@@ -111,6 +112,8 @@ class Config:
         return self.copy_options(target_database).get(table.lower(), {})
 
     def _parsed_options(self, options: dict) -> dict:
+        if "exclude" in options:
+            options["exclude"] = name_tuple(options["exclude"])
         if "quarantine" in options:
             options["quarantine"] = Quarantine(self._spark, options["quarantine"])
         if "lookback_hours" in options:

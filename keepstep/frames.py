@@ -34,6 +34,7 @@ def labelled(rows: DataFrame, **labels) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 

@@ -11,10 +11,12 @@ from pyspark.sql.types import IntegralType, StructType
 
 
 def is_integer_key(schema: StructType, key: Sequence[str]) -> bool:
+    """Whether the key is a single integer column."""
     return len(key) == 1 and isinstance(schema[key[0]].dataType, IntegralType)
 
 
 def word_of(key: Column) -> Column:
+    """The number of the word that holds the key's bit."""
     return F.shiftright(key.cast("bigint"), 6)
 
 

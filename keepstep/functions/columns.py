@@ -4,6 +4,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +15,26 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-@lru_cache(maxsize=4096)
 def column(name: str, side: str | None = None) -> Column:
-    """The column with exactly this name, optionally of the frame that is aliased as `side`.
+    """The column with exactly this name, optionally of the frame that is aliased as `side`."""
+    return _shared_column(f"{side}.{quoted(name)}" if side else quoted(name), SparkContext._active_spark_context)
+
 
-    Columns are immutable, and each new one costs several calls into the JVM, so they are shared.
-    """
-    return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
+@lru_cache(maxsize=4096)
+def _shared_column(path: str, _context: SparkContext) -> Column:
+    """Columns are immutable, and each new one costs several calls into the JVM, so a context shares them."""
+    return F.col(path)
 
 
 def columns(names: Iterable[str], side: str | None = None) -> list[Column]:
     return [column(name, side) for name in names]
 
 
+def name_tuple(names: str | Iterable[str]) -> tuple[str, ...]:
+    """Names that were given singly or as a list."""
+    return (names,) if isinstance(names, str) else tuple(names)
+
+
 def resolve_names(wanted: Iterable[str], available: Sequence[str]) -> list[str]:
     """The spelling in `available` of each wanted name. Case is ignored, accents are not."""
     spelling = {name.lower(): name for name in available}

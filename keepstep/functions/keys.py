@@ -22,6 +22,7 @@ def key_parts(schema: StructType, key: Sequence[str], loose: bool = False, side:
 
 
 def lacks_key(key: Sequence[str]) -> Column:
+    """Whether any column of the key is null."""
     return any_of(column(name).isNull() for name in key)
 
 

@@ -21,15 +21,18 @@ def has_code(*codes: str) -> Column:
 
 
 def opens_copy() -> Column:
+    """Whether the row is the clearing or deleting step with which a copy begins."""
     return has_code(TRUNCATE, DELETE_ALL, DELETE_DROPPED)
 
 
 def is_full_batch() -> Column:
+    """Whether the row is a batch of the full size, after which more are to be expected."""
     rows = F.col("rows_affected")
     return (has_code(INSERT) & rows.eqNullSafe(LOAD_BATCH_ROWS)) | (has_code(MERGE) & rows.eqNullSafe(MERGE_BATCH_ROWS))
 
 
 def completes_copy() -> Column:
+    """Whether the row is the last batch of a copy that succeeded."""
     return has_code(INSERT, MERGE) & ~is_full_batch()
 
 

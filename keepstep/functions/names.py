@@ -7,6 +7,8 @@ Any other text names no table.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keepstep.functions.columns import quoted
+
 PIECES = ("server", "database", "schema", "table")
 LOCAL_SERVER = ""
 DEFAULT_SCHEMA = "dbo"
@@ -18,6 +20,7 @@ _FULL_NAME_BY_SERVER = rf"\A(?:{_PIECE}(?:\.{_PIECE}){{3}}|{_PIECE}(?:\.{_PIECE}
 
 
 def full_name(*pieces: str) -> str:
+    """Join pieces into a full name."""
     return ".".join("[" + piece.replace("]", "]]") + "]" for piece in pieces)
 
 
@@ -36,6 +39,7 @@ def piece_of(pieces: Column, piece: str) -> Column:
 
 
 def table_of(name: Column) -> Column:
+    """The last piece as it is written, or null if the text names no table."""
     return piece_of(split_name(name), "table")
 
 
@@ -51,10 +55,16 @@ def filled_table_id(pieces: Column, default_database: str) -> Column:
     return F.when(pieces.isNotNull(), F.struct(*filled))
 
 
+def matching_name(name: str) -> Column:
+    """A column of filled names, lower-cased. Known to hold no null, it is not computed again to filter a join."""
+    return F.expr(f"coalesce(lower({quoted(name)}), '')")
+
+
 def listed_table_id() -> Column:
     """The same struct for a row of a column catalog or of storage statistics."""
     return F.struct(*[F.lower(f"{piece}_name").alias(piece) for piece in PIECES])
 
 
 def qualified_table(schema: Column | str, table: Column | str) -> Column:
+    """The text 'schema.table', without brackets."""
     return F.concat(schema, F.lit("."), table)

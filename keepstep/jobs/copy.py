@@ -15,7 +15,7 @@ from keepstep.checkpoints import Checkpoint
 from keepstep.errors import ColumnMismatch, TableNotFound
 from keepstep.frames import union_all
 from keepstep.functions import log_codes
-from keepstep.functions.columns import column, columns
+from keepstep.functions.columns import column, columns, name_tuple
 from keepstep.functions.text import is_nested
 from keepstep.jobs.control import IN_PROGRESS, Control, CopyState, LogEntry, Run
 from keepstep.jobs.merge import MergeResult, merge_into, source_keys
@@ -27,9 +27,12 @@ from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import OnMatch, differing_keys, if_different, with_keys
 from keepstep.sources.base import RAW_RECORD, Source, Target
 from keepstep.sources.quarantine import Quarantine
+from keepstep.spec import TableSpec
 
 logger = logging.getLogger(__name__)
 
+_WITHHELD_RECORD = "withheld, because it may hold excluded columns"
+
 
 class Mode(StrEnum):
     """How a table is copied."""
@@ -150,19 +153,24 @@ class _TableCopy:
         target_spec, source_spec = target.spec(), source.spec()
         if not isinstance(target, Target):
             raise TableNotFound(f"{target.name} is not a table that can be written to")
-        excluded = {name.lower() for name in options.exclude}
-        lost_keys = sorted({name.lower() for name in (*source_spec.key, *target_spec.key)} & excluded)
-        if lost_keys:
-            raise ColumnMismatch(f"Key columns cannot be excluded: {', '.join(lost_keys)}")
-        self._mapping = ColumnMapping(source_spec.stored_schema, target_spec, excluded)
-        if not target.has_own_defaults and (unfilled := self._mapping.unfilled()):
-            raise ColumnMismatch(f"Required columns would stay empty: {', '.join(unfilled)}")
+        self._excluded = {name.lower() for name in name_tuple(options.exclude)}
+        self._mapping = self._match_columns(source_spec, target_spec)
         is_comparable = not any(is_nested(source_spec.schema[name].dataType) for name in source_spec.key)
         key = self._mapping.target_names(source_spec.key) if is_comparable else None
+        # Rows are matched by the source's key. Without one, they must at least not break the target's.
         self._spec = replace(target_spec, key=key or ())
         self._unique = key or self._mapping.target_names(target_spec.key) or []
         self._version = source_spec.version
 
+    def _match_columns(self, source_spec: TableSpec, target_spec: TableSpec) -> ColumnMapping:
+        lost_keys = sorted({name.lower() for name in (*source_spec.key, *target_spec.key)} & self._excluded)
+        if lost_keys:
+            raise ColumnMismatch(f"Key columns cannot be excluded: {', '.join(lost_keys)}")
+        mapping = ColumnMapping(source_spec.stored_schema, target_spec, self._excluded)
+        if mapping.unfilled() and not self._target.has_own_defaults:
+            raise ColumnMismatch(f"Required columns would stay empty: {', '.join(mapping.unfilled())}")
+        return mapping
+
     def mode(self) -> Mode:
         mode = Mode(self._options.mode or self._cheapest_mode())
         if mode != Mode.SIMPLE and not self._spec.key:
@@ -230,13 +238,14 @@ class _TableCopy:
 
     @contextmanager
     def _screened(self, rows: DataFrame, required: Sequence[str] = ()) -> Iterator[Screened]:
+        """Yield the rows that may be written. A source that must be read only once is landed first."""
         needed = {*self._mapping.sources.values(), *required, RAW_RECORD}
-        excluded = {name.lower() for name in self._options.exclude}
-        # A quarantine gets whole rows, less the excluded columns; otherwise only what is copied is fetched.
-        keep_all = self._options.quarantine is not None
-        rows = rows.select(
-            *columns(name for name in rows.columns if name in needed or (keep_all and name.lower() not in excluded))
-        )
+        if self._options.quarantine is not None:
+            # A quarantine gets whole rows, less the excluded columns; otherwise only what is copied is fetched.
+            needed |= {name for name in rows.columns if name.lower() not in self._excluded}
+        rows = rows.select(*columns(name for name in rows.columns if name in needed))
+        if self._excluded and RAW_RECORD in rows.columns:
+            rows = rows.withColumn(RAW_RECORD, F.when(column(RAW_RECORD).isNotNull(), _WITHHELD_RECORD))
         checks = {"required": required, "quarantine": self._options.quarantine}
         if self._source.read_once:
             with Checkpoint(rows) as landed:

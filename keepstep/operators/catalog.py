@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import LOCAL_SERVER, qualified_table
+from keepstep.functions.names import LOCAL_SERVER, matching_name, qualified_table
 from keepstep.functions.times import time_literal
 from keepstep.operators.joins import join_groups, look_up, shuffle_width
 
@@ -50,6 +50,7 @@ _XML_ESCAPES = {"&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
 
 def is_true(flag: Column | str) -> Column:
+    """The flag, with null counting as false."""
     return F.coalesce(flag, F.lit(False))
 
 
@@ -63,19 +64,28 @@ def is_generated() -> Column:
 
 
 def is_key_part() -> Column:
+    """Whether a live column is the primary key or a part of it."""
     return is_true(F.array_contains("constraint_types", PRIMARY_KEY))
 
 
 def base_tables(live: DataFrame) -> DataFrame:
+    """The live columns without those of views."""
     return live.where(F.col("table_type") == BASE_TABLE)
 
 
-def lower_cased(catalog: DataFrame) -> DataFrame:
-    return catalog.withColumns({name: F.lower(name) for name in [*COLUMN_NAMES, "data_type"]})
+def lower_cased(columns: DataFrame) -> DataFrame:
+    """Rows that each describe a column, with their names and type ready for matching."""
+    return columns.withColumns({name: matching_name(name) for name in [*COLUMN_NAMES, "data_type"]})
+
+
+def lower_cased_catalog(stored: DataFrame) -> DataFrame:
+    """Like `lower_cased` for a stored catalog, in which the row of a database without tables keeps its nulls."""
+    return stored.withColumns({name: F.lower(name) for name in [*COLUMN_NAMES, "data_type"]})
 
 
 def databases_in(rows: DataFrame) -> DataFrame:
-    return rows.select([F.lower(name).alias(name) for name in DATABASE]).distinct()
+    """The distinct, lower-cased servers and databases that the rows name."""
+    return rows.select([matching_name(name).alias(name) for name in DATABASE]).distinct()
 
 
 def column_catalog(live: DataFrame) -> DataFrame:
@@ -138,16 +148,16 @@ def due_databases(stored: DataFrame, live: DataFrame, as_of: datetime, force: bo
     snapshots = (
         lower_cased(stored).groupBy(DATABASE).agg(F.max(expiry).alias("expiry"), F.max("ttl_hours").alias("ttl_hours"))
     )
-    reachable = lower_cased(live).select(DATABASE).distinct().join(snapshots, DATABASE, "left")
+    reachable = databases_in(live).join(snapshots, DATABASE, "left")
     due = reachable if force else reachable.where(~is_true(F.col("expiry") > time_literal(as_of)))
     return due.select(*DATABASE, F.coalesce("ttl_hours", F.lit(DEFAULT_TTL_HOURS).cast("smallint")).alias("ttl_hours"))
 
 
 def refreshed_catalog(stored: DataFrame, live: DataFrame, due: DataFrame, as_of: datetime) -> DataFrame:
     """The stored catalog, lower-cased, with the columns of the `due` databases replaced by their live ones."""
-    kept = join_groups(lower_cased(stored), due, DATABASE, WITHIN_DATABASE, "left_anti")
+    kept = join_groups(lower_cased_catalog(stored), due, DATABASE, WITHIN_DATABASE, "left_anti")
     current = lower_cased(column_catalog(live))
-    without_tables = due.join(current.select(DATABASE).distinct(), DATABASE, "left_anti")
+    without_tables = due.join(databases_in(base_tables(live)), DATABASE, "left_anti")
     renewed = join_groups(current, due, DATABASE, WITHIN_DATABASE).unionByName(without_tables, allowMissingColumns=True)
     return kept.unionByName(renewed.withColumn("updated_at", time_literal(as_of))).select(stored.columns)
 
@@ -169,7 +179,7 @@ def schema_changes(snapshots: DataFrame, live: DataFrame) -> DataFrame:
     )
     known_twice = databases_in(snapshots).join(databases_in(live), DATABASE)
     kind = F.when(old_type.isNull(), "added").when(new_type.isNull(), "dropped").otherwise("retyped")
-    return join_groups(changed, known_twice, DATABASE, WITHIN_DATABASE).select(
+    return join_groups(changed, known_twice, DATABASE, WITHIN_DATABASE, "left_semi").select(
         *COLUMN_NAMES, kind.alias("change_kind"), old_type, new_type
     )
 

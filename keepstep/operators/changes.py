@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ def high_water_mark(rows: DataFrame, name: str, floor: Mark | None = None) -> Ma
     return floor if largest is None else Mark(largest, data_type.simpleString())
 
 
+def lookback_coverage(rows: DataFrame, stamp: str, mark: Mark, is_changed: Column, hours: Sequence[int]) -> DataFrame:
+    """What a copy by the time column `stamp` would cost and lose with each look-back, in one pass.
+
+    `is_changed` tells from a surer source, such as a row version, which rows were really written since the mark.
+    Returns `lookback_hours`, `rows_read`, the `needless_rows` among them, and `missed_changes`.
+    """
+
+    def tally(lookback: int) -> Column:
+        is_read = in_range(stamp, mark.literal() - F.lit(timedelta(hours=lookback)))
+        return F.struct(
+            F.lit(lookback).alias("lookback_hours"),
+            F.count_if(is_read).alias("rows_read"),
+            F.count_if(is_read & ~is_changed).alias("needless_rows"),
+            F.count_if(~is_read & is_changed).alias("missed_changes"),
+        )
+
+    return rows.agg(F.array(*map(tally, hours)).alias("tallies")).select(F.inline("tallies"))
+
+
 def latest_per_key(changes: DataFrame, key: Sequence[str], version: str, loose_key: bool = False) -> DataFrame:
     """The row with the highest version of each key.
 

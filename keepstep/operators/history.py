@@ -22,6 +22,7 @@ from keepstep.operators.ordering import BUCKET, split_hot_groups
 
 
 def by_target(log: DataFrame) -> DataFrame:
+    """The log with one spelling for each target."""
     return log.withColumn("target_table", F.lower("target_table"))
 
 

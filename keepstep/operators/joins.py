@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepstep.functions.columns import column, columns
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # A key with a smaller share of the rows is left to Spark's adaptive handling of skewed joins.
@@ -13,7 +15,7 @@ _MOST_HOT_KEYS = int(1 / _HOT_SHARE)
 _MOST_PARTS_PER_KEY = 512
 _PARTS_PER_GROUP = 32
 
-_SALT = "__salt"
+_SALT, _FACTS = "__salt", "__facts"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -22,6 +24,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def parts_per_hot_key(spark: SparkSession) -> int:
+    """More parts than tasks, so that hashing them loads the tasks evenly."""
     return min(_MOST_PARTS_PER_KEY, 4 * shuffle_width(spark))
 
 
@@ -32,6 +35,7 @@ def hot_values(value: Column) -> Column:
 
 
 def is_small(measured_bytes: int | None) -> bool:
+    """Whether rows of this size may be broadcast. Rows that were not measured may not."""
     return measured_bytes is not None and measured_bytes <= BROADCAST_LIMIT_BYTES
 
 
@@ -41,16 +45,26 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame
 
 
 def _join_onto(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    # Spark judges `rows` by their compressed files, and so underrates them once they were parsed or exploded.
-    # An inner join is the only kind here in which it could go on to broadcast them.
-    return (rows.hint("merge") if how == "inner" else rows).join(table, list(on), how)
+    """A join in which Spark may broadcast `table`, but never `rows`.
+
+    Spark judges `rows` by their compressed files, and so underrates them once they were parsed or exploded. Only
+    an inner join could broadcast them, so that is made of an outer join and a step that drops the unmatched rows.
+    """
+    if how != "inner":
+        return rows.join(table, list(on), how)
+    facts = F.struct(*columns(name for name in table.columns if name not in on))
+    joined = rows.join(table.select(*columns(on), facts.alias(_FACTS)), list(on), "left")
+    # Spark would fold a plain filter back into the join; it cannot do that with a generator.
+    matched = F.when(column(_FACTS).isNotNull(), F.array(column(_FACTS)))
+    return joined.select("*", F.inline(matched)).drop(_FACTS)
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str, salts: Column
 ) -> DataFrame:
     # The salt depends on the row's values alone, so a task that is run again sends each row the same way.
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+    # It is never null, but unless told so Spark computes it a second time just to check.
+    spread = rows.withColumn(_SALT, F.coalesce(F.pmod(F.hash(*spread_by), salts), F.lit(0)))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join_onto(spread, repeated, [*on, _SALT], how).drop(_SALT)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepstep.errors import ColumnMismatch
-from keepstep.functions.columns import column, columns
+from keepstep.functions.columns import column, columns, name_tuple
 from keepstep.functions.conversion import convert, plain_type
 from keepstep.functions.text import from_text, is_flat, to_text
 from keepstep.spec import TableSpec
@@ -19,7 +19,7 @@ def shared_columns(source_names: Sequence[str], target: TableSpec, exclude: Iter
     Whole names match, ignoring case. Computed and excluded columns are left out.
     """
     spelling = {name.lower(): name for name in source_names}
-    wanted = spelling.keys() - {name.lower() for name in exclude}
+    wanted = spelling.keys() - {name.lower() for name in name_tuple(exclude)}
     shared = {name: spelling[name.lower()] for name in target.writable if name.lower() in wanted}
     if not shared:
         raise ColumnMismatch(f"No column of the source {list(source_names)} can be copied to {target.columns}")

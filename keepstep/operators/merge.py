@@ -65,6 +65,7 @@ def if_newer(version: str) -> OnMatch:
 
 
 def updatable_columns(spec: TableSpec, supplied: Sequence[str]) -> list[str]:
+    """Those of the supplied columns that an update overwrites."""
     return [name for name in spec.writable if name in supplied and name not in spec.key and name not in spec.identity]
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import PIECES, filled_table_id, listed_table_id, piece_of, split_name
+from keepstep.functions.names import PIECES, filled_table_id, listed_table_id, matching_name, piece_of, split_name
 from keepstep.operators.catalog import TABLE_NAMES, base_tables, is_generated, is_key_part, is_row_version, is_true
 from keepstep.operators.joins import join_groups, look_up
 
@@ -109,7 +109,7 @@ def copy_modes(links: DataFrame, live: DataFrame) -> DataFrame:
 
 def copied_columns(links: DataFrame, live: DataFrame) -> DataFrame:
     """The columns that each copy inserts: whether they are also `updated`, and whether they travel `as_text`."""
-    name = F.lower("column_name").alias("name")
+    name = matching_name("column_name").alias("name")
     writable = live.where(~is_generated()).select(
         listed_table_id().alias("target"), name, "column_name", is_true("is_identity").alias("is_identity")
     )
@@ -117,7 +117,8 @@ def copied_columns(links: DataFrame, live: DataFrame) -> DataFrame:
         listed_table_id().alias("source"), name, is_key_part().alias("is_key"), _is_sent_as_text().alias("as_text")
     )
     # Catalogs compress so well that Spark would take a large one for small enough to broadcast.
-    wanted = writable.hint("merge").join(links.select("target_table", "target", "source"), "target")
+    writable, offered = writable.hint("merge"), offered.hint("merge")
+    wanted = writable.join(links.select("target_table", "target", "source"), "target")
     # One source can feed a large share of all targets.
     matched = look_up(wanted, offered, ["source"], ["target_table"], keys_from=links, also_on=["name"])
     updated = ~F.col("is_key") & ~F.col("is_identity")

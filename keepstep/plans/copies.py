@@ -14,10 +14,9 @@ from keepstep.jobs.merge import delete_dropped, upsert_batch
 from keepstep.jobs.monitoring import reconcile_tables
 from keepstep.operators.alerts import count_alerts
 from keepstep.operators.batches import number_batches
-from keepstep.operators.changes import Mark
 from keepstep.operators.merge import ACTION
 from keepstep.operators.ordering import POSITION, with_position
-from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SCHEMAS, Hub
+from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SAVED_TIME_MARK, SCHEMAS, Hub
 from keepstep.plans.summaries import summary_row
 from keepstep.sources import CatalogTable, Database
 from keepstep.spec import TableSpec
@@ -87,7 +86,7 @@ def copy_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy EmailLog by its last-modified time, looking back a day for mails that were stamped late."""
     hub = Hub(spark, data_dir)
     source = hub.source("EmailLog", version="modified_at")
-    target = hub.mail_copy(mark=Mark("2024-01-25 00:00:00", "timestamp_ntz"))
+    target = hub.mail_copy(mark=SAVED_TIME_MARK)
     jobs.copy_table(source, target, hub.control, lookback=timedelta(hours=24), quarantine=hub.quarantine())
     return target.read()
 
@@ -101,6 +100,15 @@ def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().join(repairs, "id", "left").fillna("none", "repair")
 
 
+def backfill_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve schema drift: give the copy of EmailLog the column that only its source has, and fill it by a repair."""
+    hub = Hub(spark, data_dir)
+    target = hub.mail_copy()
+    target.add_columns("relay_reply string")
+    jobs.repair_table(hub.source("EmailLog"), target, hub.control)
+    return target.read()
+
+
 def propagate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the copy of EmailLog the mails that the source has dropped, and change nothing else."""
     hub = Hub(spark, data_dir)

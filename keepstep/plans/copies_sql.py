@@ -42,6 +42,10 @@ REPAIR_REPLICA_SQL = f"""
     FROM repaired WHERE {STILL_AT_SOURCE}
 """
 
+BACKFILL_ADDED_COLUMN_SQL = f"""
+    SELECT m.*, s.relay_reply FROM ({merged_mails("SELECT * FROM src_email_log")}) m JOIN src_email_log s USING (id)
+"""
+
 PROPAGATE_DELETES_SQL = f"SELECT * FROM tgt_email_log WHERE {STILL_AT_SOURCE}"
 
 UPSERT_SQL = merged_mails(LATEST_FEED_ROWS)

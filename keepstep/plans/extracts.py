@@ -8,13 +8,14 @@ from keepstep.functions.log_codes import LOAD_BATCH_ROWS, MERGE_BATCH_ROWS
 from keepstep.functions.text import from_text
 from keepstep.operators import batches, changes
 from keepstep.operators.sketches import change_volume
-from keepstep.plans.hub import SAVED_MARK, Hub
+from keepstep.plans.hub import SAVED_MARK, SAVED_TIME_MARK, Hub
 
 # A version between the saved mark and the present, and a batch size for a slow link.
 MIDWAY_VERSION = 6_000_000_000
 SMALL_BATCH_ROWS = 500
 
 PARALLEL_COPIES = 16
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168)
 
 
 def changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,12 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select(*[from_text(F.col(name), data_type).alias(name) for name, data_type in types.items()])
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For look-backs of up to a week, how many mails a copy by last-modified time reads again or misses."""
+    mails, is_changed = Hub(spark, data_dir).read("src_email_log"), changes.in_range("row_version", SAVED_MARK)
+    return changes.lookback_coverage(mails, "modified_at", SAVED_TIME_MARK, is_changed, LOOKBACK_HOURS)
+
+
 def batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending mails as version ranges of equal size, for the default and for a small batch size."""
     mails = Hub(spark, data_dir).read("src_email_log")

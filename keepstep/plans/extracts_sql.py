@@ -11,6 +11,19 @@ HIGH_WATER_MARK_SQL = """
     FROM src_email_log
 """
 
+LOOKBACK_COVERAGE_SQL = """
+    WITH tried AS (SELECT *, unnest([0, 1, 6, 24, 72, 168]) AS lookback_hours FROM src_email_log),
+    judged AS (
+        SELECT lookback_hours, row_version > 5000000000 AS is_changed,
+               coalesce(modified_at > TIMESTAMP '2024-01-25' - to_hours(lookback_hours), false) AS is_read
+        FROM tried)
+    SELECT lookback_hours, count(*) FILTER (is_read) AS rows_read,
+           count(*) FILTER (is_read AND NOT is_changed) AS needless_rows,
+           count(*) FILTER (is_changed AND NOT is_read) AS missed_changes
+    FROM unnest([0, 1, 6, 24, 72, 168]) choices(lookback_hours) LEFT JOIN judged USING (lookback_hours)
+    GROUP BY 1
+"""
+
 BATCH_RANGES_SQL = f"""
     WITH ranked AS (SELECT row_version, row_number() OVER (ORDER BY row_version) - 1 AS earlier FROM ({PENDING_MAILS}))
     SELECT batch_size, earlier // batch_size + 1 AS batch_no, min(row_version) AS first_version,

@@ -19,9 +19,10 @@ from keepstep.spec import ForeignKey, TableSpec
 AS_OF = datetime(2024, 2, 1)
 DEFAULT_DATABASE = "Ops"
 
-# The row version up to which the copy of EmailLog was last brought up to date.
+# The row version and the time up to which the copy of EmailLog was last brought up to date.
 SAVED_VERSION = 5_000_000_000
 SAVED_MARK = Mark(str(SAVED_VERSION))
+SAVED_TIME_MARK = Mark("2024-01-25 00:00:00", "timestamp_ntz")
 
 # The columns of a mail that its source and its copy must agree on.
 MAIL_CONTENT = (
@@ -105,10 +106,12 @@ CRM_FOREIGN_KEYS = {
 
 
 def source_name(table: str) -> str:
+    """The full name of a table of the CRM."""
     return full_name("CRM01", "Crm", "dbo", table)
 
 
 def target_name(table: str) -> str:
+    """The full name of a table of the CRM's copy."""
     return full_name("CrmCopy", "dbo", table)
 
 

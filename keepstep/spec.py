@@ -7,14 +7,10 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql.types import StructField, StructType
 
-from keepstep.functions.columns import resolve_names
+from keepstep.functions.columns import name_tuple, resolve_names
 from keepstep.functions.conversion import plain_type
 
 
-def _as_tuple(names: str | Sequence[str]) -> tuple[str, ...]:
-    return (names,) if isinstance(names, str) else tuple(names)
-
-
 @dataclass
 class TableSpec:
     """A table's columns and their roles. Names may be given in any case and take the schema's spelling.
@@ -55,7 +51,7 @@ class TableSpec:
         self.partition_by = self._resolve(self.partition_by)
 
     def _resolve(self, names: str | Sequence[str]) -> tuple[str, ...]:
-        return tuple(resolve_names(_as_tuple(names), self.schema.names))
+        return tuple(resolve_names(name_tuple(names), self.schema.names))
 
     @property
     def columns(self) -> list[str]:
@@ -99,7 +95,7 @@ class ForeignKey:
     rules: str = ""
 
     def __post_init__(self) -> None:
-        self.child_columns = _as_tuple(self.child_columns)
-        self.parent_columns = _as_tuple(self.parent_columns)
+        self.child_columns = name_tuple(self.child_columns)
+        self.parent_columns = name_tuple(self.parent_columns)
         if not self.child_columns or len(self.child_columns) != len(self.parent_columns):
             raise ValueError(f"Foreign key {self.name} must pair each child column with one parent column")

@@ -131,4 +131,5 @@ def watch_orphans(
 
 
 def open_findings(watch_list: Target) -> DataFrame:
+    """The keys on a watch list whose newest change still lacks its parent."""
     return watch_list.read().where(column(IS_ORPHAN)).drop(IS_ORPHAN)

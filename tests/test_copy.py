@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from keepstep import BadRows, ColumnMismatch, Mark, Mode, TableNotFound, copy_incremental, copy_table, repair_table
-from keepstep.sources import FileSource, FolderTable
+from keepstep.sources import FileSource, FolderTable, TextExport
+from keepstep.spec import TableSpec
 from tests.conftest import NOW
 from tests.support import Crash, assert_rows, crash_on_call, frame, logged, source
 
@@ -137,6 +138,15 @@ def test_excluded_values_are_written_nowhere(spark, target, control, quarantine,
     assert not any("secret" in str(pq.read_table(file).to_pylist()) for file in Path(tmp_path).rglob("*.parquet"))
 
 
+def test_an_unreadable_record_does_not_leak_an_excluded_column(spark, table, control, quarantine, tmp_path):
+    # The damaged record and its secret are made up for the test.
+    (tmp_path / "export.json").write_text('{"id": 1, "name": "secret"}\n{"id": "broken", "name": "secret"}\n')
+    export = TextExport(spark, str(tmp_path / "export.json"), "json", TableSpec("id int, name string"))
+    done = copy_table(export, table("id int, name string"), control, exclude="name", quarantine=quarantine)
+    assert (done.inserted, done.set_aside) == (1, 1)
+    assert not any("secret" in str(pq.read_table(file).to_pylist()) for file in Path(tmp_path).rglob("*.parquet"))
+
+
 def test_a_lookback_catches_late_stamps_and_unstamped_rows_are_set_aside(spark, table, control, quarantine):
     mark = Mark("2024-01-25 00:00:00", "timestamp_ntz")
     control.update("copy", source_table="origin", mark=mark)

@@ -35,6 +35,7 @@ STATEMENTS = {
     copies.copy_excluding_columns: copies_sql.COPY_EXCLUDING_COLUMNS_SQL,
     copies.copy_by_timestamp: copies_sql.COPY_BY_TIMESTAMP_SQL,
     copies.repair_replica: copies_sql.REPAIR_REPLICA_SQL,
+    copies.backfill_added_column: copies_sql.BACKFILL_ADDED_COLUMN_SQL,
     copies.propagate_deletes: copies_sql.PROPAGATE_DELETES_SQL,
     copies.upsert: copies_sql.UPSERT_SQL,
     copies.upsert_insert_only: copies_sql.UPSERT_INSERT_ONLY_SQL,
@@ -53,6 +54,7 @@ STATEMENTS = {
     columns.stringify_columns: columns_sql.STRINGIFY_COLUMNS_SQL,
     extracts.changes_since: extracts_sql.CHANGES_SINCE_SQL,
     extracts.high_water_mark: extracts_sql.HIGH_WATER_MARK_SQL,
+    extracts.lookback_coverage: extracts_sql.LOOKBACK_COVERAGE_SQL,
     extracts.batch_ranges: extracts_sql.BATCH_RANGES_SQL,
     extracts.batch_ranges_with_ties: extracts_sql.BATCH_RANGES_WITH_TIES_SQL,
     extracts.keyset_page: extracts_sql.KEYSET_PAGE_SQL,

@@ -135,3 +135,10 @@ def test_the_window_over_a_hot_group_is_spread_over_the_tasks(spark, settings):
 def test_the_large_side_of_a_salted_join_is_never_broadcast(spark):
     looks_small = spark.range(3).select(F.explode(F.sequence(F.col("id"), F.lit(100))).alias("k"))
     assert "Broadcast" not in plan_of(join_groups(looks_small, spark.range(10**9).toDF("k"), ["k"], ["k"]))
+    facts = spark.range(10**9).selectExpr("id AS k", "nullif(id, 7) AS fact")
+    assert "Broadcast" not in plan_of(join_groups(looks_small, facts, ["k"], ["k"]).where("fact > 0"))
+
+
+@pytest.mark.parametrize("plan", [schemas.schema_drift, schemas.schema_changes_since_snapshot])
+def test_no_filter_parses_the_snapshots_a_second_time(spark, folder, plan):
+    assert not re.search("Condition : .*substring_index", plan_of(plan(spark, folder)))
