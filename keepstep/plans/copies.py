@@ -16,7 +16,7 @@ from keepstep.operators.alerts import count_alerts
 from keepstep.operators.batches import number_batches
 from keepstep.operators.merge import ACTION
 from keepstep.operators.ordering import POSITION, with_position
-from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SAVED_TIME_MARK, SCHEMAS, Hub
+from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SAVED_TIME_MARK, SCHEMAS, Hub, source_name
 from keepstep.plans.summaries import summary_row
 from keepstep.sources import CatalogTable, Database
 from keepstep.spec import TableSpec
@@ -91,6 +91,30 @@ def copy_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def copy_forced_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy EmailLog into four targets, to show which changes to the saved state force a full load. One row each.
+
+    The mark stops counting when it belongs to another source, is cleared, or incremental copying is switched off.
+    """
+    hub = Hub(spark, sf_dir)
+    control = hub.control
+    scenarios = {
+        "unchanged": {},
+        "new_source": {"source_table": source_name("EmailLogBefore")},
+        "no_mark": {"mark": None},
+        "switched_off": {"use_incremental": False},
+    }
+    schema = "scenario string, mode string, rows_copied bigint, target_rows bigint, mark bigint"
+
+    def copy(scenario: str) -> DataFrame:
+        target = hub.mail_copy(scenario)
+        control.update(target.name, **scenarios[scenario])
+        done = jobs.copy_table(hub.source("EmailLog"), target, control)
+        return summary_row(target, schema, scenario=scenario, mode=done.mode, rows_copied=done.copied, mark=done.mark)
+
+    return union_all(run_concurrently(spark, copy, scenarios))
+
+
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend missed changes and hand edits in the copy of EmailLog. `repair` tells what was done to each row."""
     hub = Hub(spark, data_dir)
@@ -143,7 +167,7 @@ def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         **MAIL_COPY_ROLES,
     )
     target = hub.table("EmailLog").create(by_month)
-    target.replace(hub.read("tgt_email_log"))
+    target.replace(hub.read("tgt_email_log"), order_by=by_month.key)
     hub.save_mark(target, SAVED_MARK)
     jobs.copy_table(hub.source("EmailLog"), target, hub.control, delete=True)
     return target.read()
@@ -153,8 +177,9 @@ def copy_into_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply changes and deletes to a copy of EmailLog that is a table in Spark's catalog, partitioned by month."""
     hub = Hub(spark, data_dir)
     table = f"email_log_copy_{uuid.uuid4().hex}"
-    stored = hub.read("tgt_email_log").withColumn("sent_month", F.expr(SENT_MONTH)).hint("rebalance", "sent_month")
-    stored.write.partitionBy("sent_month").saveAsTable(table, format="parquet", path=f"{hub.work_dir}/{table}")
+    stored = hub.read("tgt_email_log").withColumn("sent_month", F.expr(SENT_MONTH))
+    writer = stored.repartitionByRange("sent_month", "id").write.partitionBy("sent_month")
+    writer.saveAsTable(table, format="parquet", path=f"{hub.work_dir}/{table}")
     target = CatalogTable(spark, table, computed={"sent_month": SENT_MONTH}, **MAIL_COPY_ROLES)
     hub.save_mark(target, SAVED_MARK)
     jobs.copy_table(hub.source("EmailLog"), target, hub.control, delete=True)

@@ -34,6 +34,15 @@ COPY_EXCLUDING_COLUMNS_SQL = f"""
 
 COPY_BY_TIMESTAMP_SQL = merged_mails("SELECT * FROM src_email_log WHERE modified_at > TIMESTAMP '2024-01-24'")
 
+COPY_FORCED_RELOAD_SQL = f"""
+    SELECT 'unchanged' AS scenario, 'INCREMENTAL' AS mode, count(*) AS rows_copied,
+           {row_total(COPY_INCREMENTAL_SQL)} AS target_rows, coalesce(max(row_version), 5000000000) AS mark
+    FROM ({PENDING_MAILS})
+    UNION ALL
+    SELECT unnest(['new_source', 'no_mark', 'switched_off']), 'BATCH', count(*), count(*), max(row_version)
+    FROM src_email_log
+"""
+
 REPAIR_REPLICA_SQL = f"""
     WITH repaired AS ({merged_mails("SELECT * FROM src_email_log")}),
     intact AS (SELECT * FROM repaired INTERSECT SELECT * FROM tgt_email_log)

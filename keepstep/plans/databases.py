@@ -12,6 +12,7 @@ from keepstep.functions.names import table_of
 from keepstep.jobs import database as jobs
 from keepstep.jobs.monitoring import reconcile_database
 from keepstep.plans.hub import MAIL_COPY_ROLES, Hub
+from keepstep.plans.summaries import summary_row
 from keepstep.sources import CatalogTable, Database, FileSource
 from keepstep.spec import ForeignKey, TableSpec
 
@@ -65,6 +66,24 @@ def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_database_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A sync for which two source tables are out of reach, then two retries. One row per run and table."""
+    hub = Hub(spark, sf_dir)
+    target = hub.crm_copy()
+    partly_reachable = Database(spark, "Crm", {"AccessLog": hub.source("AccessLog")})
+    schema = "run_no int, table_name string, tried boolean, is_ok boolean, rows_copied bigint, target_rows bigint"
+    rows = []
+    for run_no, source in enumerate([partly_reachable, hub.crm(), hub.crm()], start=1):
+        done = jobs.sync_database(source, target, hub.control, only_failed=run_no > 1, check_keys=False)
+        copied = {outcome.table_name: outcome.rows_copied for outcome in done.outcomes}
+        for name in target.table_names:
+            table = target.table(name)
+            is_ok = hub.control.state(table.name).is_ok
+            facts = {"tried": name in copied, "is_ok": is_ok, "rows_copied": copied.get(name, 0)}
+            rows.append(summary_row(table, schema, run_no=run_no, table_name=name, **facts))
+    return union_all(rows)
+
+
 def sync_database_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new replica of the Trade star schema, count both sides and check its foreign keys."""
     hub = Hub(spark, data_dir)

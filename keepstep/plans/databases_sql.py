@@ -1,6 +1,6 @@
 """The results of the plans in `databases`, stated in DuckDB's SQL."""
 
-from keepstep.plans.copies_sql import COPY_INCREMENTAL_WITH_DELETES_SQL, DROPPED_MAILS
+from keepstep.plans.copies_sql import COPY_INCREMENTAL_SQL, COPY_INCREMENTAL_WITH_DELETES_SQL, DROPPED_MAILS
 from keepstep.plans.hub_sql import PENDING_MAILS, row_total
 
 
@@ -24,6 +24,18 @@ SYNC_DATABASE_SQL = f"""
     UNION ALL SELECT 'Archive', NULL, false, 0, 0, 0, 0
 """
 
+SYNC_DATABASE_RETRY_SQL = f"""
+    WITH tables(table_name, copied_in, held_before, copied, held_after) AS (VALUES
+        ('EmailLog', 2, {row_total("FROM tgt_email_log")}, {row_total(PENDING_MAILS)},
+         {row_total(COPY_INCREMENTAL_SQL)}),
+        ('AdminUser', 2, 0, {row_total("FROM src_admin_user")}, {row_total("FROM src_admin_user")}),
+        ('AccessLog', 1, 0, {row_total("FROM src_access_log")}, {row_total("FROM src_access_log")}))
+    SELECT run_no, table_name, run_no <= copied_in AS tried, run_no >= copied_in AS is_ok,
+           if(run_no = copied_in, copied, 0) AS rows_copied,
+           if(run_no >= copied_in, held_after, held_before) AS target_rows
+    FROM (SELECT *, unnest([1, 2, 3]) AS run_no FROM tables)
+"""
+
 _TRADE_ORPHANS = {
     "region": "false",
     "nation": _is_orphan("n_regionkey", "region", "r_regionkey"),

@@ -37,10 +37,10 @@ COPY_MODE_PLAN_SQL = f"""
 """
 
 COLUMN_COPY_PLAN_SQL = f"""
-    WITH {LINKS}, {LIVE}
+    WITH {LINKS}, {LIVE},
+    writable AS MATERIALIZED (SELECT target_table, s_id, live.* FROM links JOIN live ON id = t_id WHERE NOT com)
     SELECT target_table, t.column_name, NOT s.pk AND NOT t.idn AS updated, s.as_text
-    FROM links JOIN live s ON s.id = s_id JOIN live t ON t.id = t_id AND t.col = s.col
-    WHERE NOT t.com
+    FROM writable t JOIN live s ON s.id = t.s_id AND s.col = t.col
 """
 
 REPLICATION_LINEAGE_SQL = f"""

@@ -41,14 +41,13 @@ class Edits:
 
     def applied_to(self, stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """The rows that replace `stored`, which are those at the `locations`, arranged for a write."""
-        written = written_rows(self.rows, self.spec)
-        if not self.locations:
-            return arranged_for_write(written, partition_by)
         survivors = surviving_rows(stored, self.rows, self.spec, self.key_bytes)
-        if is_small(self.key_bytes):
-            # The survivors go from file to file without a shuffle, so they are still laid out by partition.
-            return survivors.union(arranged_for_write(written, partition_by))
-        return arranged_for_write(survivors.union(written), partition_by)
+        written = written_rows(self.rows, self.spec)
+        if not is_small(self.key_bytes):
+            return arranged_for_write(survivors.union(written), partition_by)
+        # The survivors go from file to file without a shuffle, so they are still laid out by partition. Changes
+        # gather in the newest partition, which ranges of the key share out among the tasks.
+        return survivors.union(arranged_for_write(written, partition_by, self.spec.key if partition_by else ()))
 
 
 class Source(ABC):

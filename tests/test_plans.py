@@ -34,6 +34,7 @@ STATEMENTS = {
     copies.copy_incremental_with_deletes: copies_sql.COPY_INCREMENTAL_WITH_DELETES_SQL,
     copies.copy_excluding_columns: copies_sql.COPY_EXCLUDING_COLUMNS_SQL,
     copies.copy_by_timestamp: copies_sql.COPY_BY_TIMESTAMP_SQL,
+    copies.copy_forced_reload: copies_sql.COPY_FORCED_RELOAD_SQL,
     copies.repair_replica: copies_sql.REPAIR_REPLICA_SQL,
     copies.backfill_added_column: copies_sql.BACKFILL_ADDED_COLUMN_SQL,
     copies.propagate_deletes: copies_sql.PROPAGATE_DELETES_SQL,
@@ -44,6 +45,7 @@ STATEMENTS = {
     copies.sync_log: copies_sql.SYNC_LOG_SQL,
     copies.sync_reconcile_alert: copies_sql.SYNC_RECONCILE_ALERT_SQL,
     databases.sync_database: databases_sql.SYNC_DATABASE_SQL,
+    databases.sync_database_retry: databases_sql.SYNC_DATABASE_RETRY_SQL,
     databases.sync_database_initial_load: databases_sql.SYNC_DATABASE_INITIAL_LOAD_SQL,
     databases.table_counts: databases_sql.TABLE_COUNTS_SQL,
     databases.catalog_stored_tables: databases_sql.CATALOG_STORED_TABLES_SQL,

@@ -69,7 +69,7 @@ def test_the_surviving_rows_of_a_partitioned_table_are_not_shuffled(hub, spec):
     with Checkpoint(upsert_edits(stored, hub.read("src_email_log").drop("relay_reply"), spec)) as saved:
         edits = Edits(saved.rows, spec, spec.columns, [0], saved.count, key_bytes=1)
         survivors, written = plan_of(edits.applied_to(stored, ["template_id"]), "simple").split("\n   +- ")
-    assert "hashpartitioning" not in survivors and "hashpartitioning(template_id" in written
+    assert "partitioning" not in survivors and re.search(r"rangepartitioning\(template_id.*, id#", written)
 
 
 def test_the_span_of_the_changed_keys_reaches_the_targets_scan(spark, hub, spec):
