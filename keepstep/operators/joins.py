@@ -97,7 +97,7 @@ def look_up(
     One pass over the `on` columns finds the hot keys, and only these are split by a hash of `spread_by`.
 
     Args:
-        table_bytes: The table's measured size. If that is small the table is broadcast, and no key can be hot.
+        table_bytes: The table's measured size. If that is small the table is broadcast and the rows stay in place.
         keys_from: A frame with about the same keys as `rows` that is cheaper to pass over.
         also_on: Further join columns, which play no part in what counts as hot.
     """

@@ -161,7 +161,10 @@ class FolderTable(Target):
 
     def compact(self) -> int:
         """Rewrite the table in key order, gathering the small files that many merges leave."""
-        return self.replace(self.read(), order_by=self.spec().key)
+        version = self._current()
+        files, count = self._write_new(self._read(version.spec, version.files), version.spec, version.spec.key)
+        self._publish(version, files)
+        return count
 
     def _current(self) -> _Version:
         number, record = self._versions.latest()
