@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructField, StructType
 
 from keepstep.functions.columns import quoted
 from keepstep.functions.text import is_nested
@@ -13,9 +13,18 @@ _SLOT_BYTES = 8
 _PADDED_SLOT_BYTES = 16
 
 
+def _is_numbers(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_numbers(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType)
+
+
 def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return _row_bytes(data_type, prefix=f"{value}.")
+    if isinstance(data_type, ArrayType) and _is_numbers(data_type.elementType):
+        element = f"{_SLOT_BYTES}L + {_value_bytes(value, data_type.elementType)}"
+        return f"{_PADDED_SLOT_BYTES} + ({element}) * coalesce(array_size({value}), 0)"
     if is_nested(data_type):
         # An element takes at least two characters of JSON, so this allows a slot for each.
         return f"{_PADDED_SLOT_BYTES} + 4L * coalesce(octet_length(to_json({value})), 0)"
