@@ -1,0 +1,95 @@
+"""Sparse tables of words by states, which travel between tasks as a few long arrays rather than a row per cell."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from keepstep.llm.batches import lists, opens_run
+
+STATE_BITS = 21
+PACKET_FIELDS = "part int, words array<long>, numbers array<long>"
+
+_PENDING_CELLS = 2**20
+
+
+def part_of(words: np.ndarray, parts: int) -> np.ndarray:
+    """Which of so many equal ranges of hashes each word falls into."""
+    return ((words >> 32) * parts >> 32).astype(np.int32)
+
+
+def factorised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of their first appearance, and each value's place among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Parallel arrays of a word's hash, a state's number, and a value below 2^42 such as a count."""
+
+    words: np.ndarray
+    states: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __getitem__(self, chosen: np.ndarray) -> Cells:
+        return Cells(self.words[chosen], self.states[chosen], self.values[chosen])
+
+    @staticmethod
+    def stacked(tables: Iterable[Cells]) -> Cells:
+        return Cells(*map(np.concatenate, zip(*[(table.words, table.states, table.values) for table in tables])))
+
+    def summed(self) -> Cells:
+        """One cell for each word and state, sorted by both."""
+        distinct, which = factorised(self.words)
+        ranks = np.empty(len(distinct), np.int64)
+        ranks[np.argsort(distinct)] = np.arange(len(distinct))
+        places = ranks[which] << STATE_BITS | self.states
+        order = np.argsort(places)
+        firsts = np.flatnonzero(opens_run(places[order]))
+        return Cells(self.words[order[firsts]], self.states[order[firsts]], np.add.reduceat(self.values[order], firsts))
+
+    def places(self) -> np.ndarray:
+        """For summed cells, an ascending number made of the word's rank and the state."""
+        return (np.cumsum(opens_run(self.words)) - 1) << STATE_BITS | self.states
+
+    def packets(self, part: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        """Cells that are sorted by word as one row per part. A word is stored once, and a bit marks its first cell."""
+        opens = opens_run(self.words)
+        word_starts = np.flatnonzero(opens)
+        words = self.words[word_starts]
+        parts = part(words)
+        firsts = np.flatnonzero(opens_run(parts))
+        numbers = (self.values << STATE_BITS | self.states) << 1 | opens
+        return pa.record_batch(
+            {
+                "part": parts[firsts],
+                "words": lists(words.view(np.int64), np.append(firsts, len(words))),
+                "numbers": lists(numbers, np.append(word_starts[firsts], len(self))),
+            }
+        )
+
+    @staticmethod
+    def from_packets(packets: pa.RecordBatch) -> Cells:
+        words, numbers = (packets[name].flatten().to_numpy() for name in ("words", "numbers"))
+        states = (numbers >> 1 & 2**STATE_BITS - 1).astype(np.int32)
+        values = (numbers.view(np.uint64) >> STATE_BITS + 1).view(np.int64)
+        return Cells(words.view(np.uint64)[np.cumsum(numbers & 1) - 1], states, values)
+
+
+def sum_of(tables: Iterable[Cells]) -> Cells:
+    """The sum of any number of tables, in memory that follows the size of the result."""
+    pending, added = [Cells(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
+    for table in tables:
+        if added > max(_PENDING_CELLS, len(pending[0])):
+            pending, added = [Cells.stacked(pending).summed()], 0
+        pending.append(table)
+        added += len(table)
+    return Cells.stacked(pending).summed()
