@@ -17,11 +17,16 @@ from keepstep.llm.decontamination import find_contamination
 from keepstep.llm.personal_data import PATTERN_KINDS
 from keepstep.llm.quality_rules import judge_quality
 from keepstep.llm.repeats import remove_repeats
+from keepstep.llm.rule_ensemble import RuleEnsemble
 from keepstep.llm.sanitisation import GENERALISED, REMOVED, find_disclosures
 from keepstep.llm.similarity import similarity_classes
+from keepstep.llm.suffix_tree import SuffixTreeModel
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Losing a good document costs more than keeping a poor one, so less than even odds are enough.
+KEEP_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -40,6 +45,11 @@ def _size(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a row is in the one fold that a model does not learn from. A row without an id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+
+
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that also start elsewhere."""
     return remove_repeats(_texts(spark, sf_dir)).select(
@@ -78,6 +88,16 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree that has learnt from nine documents in ten."""
+    docs, held_out = _texts(spark, sf_dir), _held_out(10)
+    model = SuffixTreeModel.fit(docs.where(~held_out))
+    with model.counts:
+        scores = model.score(docs)
+    trained = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
     return round_trip(_texts(spark, sf_dir), load_tokenizer()).select(
@@ -104,3 +124,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(*PATTERN_KINDS), 256).alias("base_sha256"),
         listed(*PATTERN_KINDS, GENERALISED, REMOVED).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, by rules learnt from the labels of four documents in five."""
+    docs, held_out = _texts(spark, sf_dir), _held_out(5)
+    scored = RuleEnsemble.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -4,7 +4,8 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import combinations, groupby
+from itertools import combinations
+from math import log, log10
 
 Texts = Sequence[str | None]
 
@@ -127,6 +128,47 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
-def occurrences_by_group(rows: Sequence) -> list[set[tuple]]:
-    ordered = sorted(rows, key=lambda row: row.group_id)
-    return [{(row.doc_id, row.start, row.end) for row in group} for _, group in groupby(ordered, lambda r: r.group_id)]
+class SuffixTree:
+    """A probabilistic suffix tree in dictionaries. A context lists its tokens from the newest to the oldest."""
+
+    def __init__(self, texts: Texts, depth: int, min_share: float, min_divergence: float, discount: float) -> None:
+        self.depth, self.discount, self.counts = depth, discount, defaultdict(Counter)
+        for text in texts:
+            for context, token in self._events(text):
+                for length in range(len(context) + 1):
+                    self.counts[context[:length]][token] += 1
+        self.totals = Counter({context: followers.total() for context, followers in self.counts.items()})
+        frequent = [context for context, total in self.totals.items() if total >= max(2, min_share * self.totals[()])]
+        passed = [context for context in frequent if context and self._divergence(context) >= min_divergence]
+        self.retained = {(), *(context[:length] for context in passed for length in range(len(context) + 1))}
+
+    def _events(self, text: str | None) -> list[tuple[tuple, str]]:
+        tokens = ["", *words_of(ascii_lower(text)), ""]
+        return [(tuple(tokens[max(0, at - self.depth) : at][::-1]), tokens[at]) for at in range(1, len(tokens))]
+
+    def _chance(self, context: tuple, token: str, left_out: int = 0) -> float:
+        seen, total = self.counts[context][token] - left_out, self.totals[context] - left_out
+        followers = len(self.counts[context]) - (left_out and not seen)
+        if not context:
+            return (seen + 0.1) / (total + 0.1 * (followers + 1))
+        inherited = (1 + self.discount) * followers * self._chance(context[:-1], token, left_out)
+        return (max(seen - self.discount, 0) + inherited) / (total + followers)
+
+    def _divergence(self, context: tuple) -> float:
+        gains = (
+            seen * log(self._chance(context, token, 1) / self._chance(context[:-1], token, 1))
+            for token, seen in self.counts[context].items()
+        )
+        return sum(gains) / self.totals[context]
+
+    def _state(self, context: tuple) -> tuple:
+        return context if context in self.retained else self._state(context[:-1])
+
+    def score(self, text: str | None) -> tuple[int, int, float, float]:
+        events = self._events(text)
+        return (
+            len(events),
+            sum(token in self.counts[()] for _, token in events),
+            sum(log10(self._chance((), token)) for _, token in events),
+            sum(log10(self._chance(self._state(context), token)) for context, token in events),
+        )

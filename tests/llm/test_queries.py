@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,3 +81,25 @@ def test_personal_data_spans(spark, folder, given):
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
         assert found[doc_id][1:6] == (*counts, sha256(listed))
         assert found[doc_id].spans.startswith(listed) and bool(found[doc_id].spans) == bool(spans)
+
+
+def test_language_model_scores(spark, folder, given):
+    held_out = [crc32(str(doc_id).encode()) % 10 == 0 for doc_id in given["doc_id"]]
+    unigrams = brute_force.SuffixTree([text for text, out in zip(given["text"], held_out) if not out], 0, 0, 0, 0)
+    found = sorted(queries.language_model_scores(spark, folder).collect())
+    assert [row.doc_id for row in found] == given["doc_id"]
+    for row, text, out in zip(found, given["text"], held_out):
+        tokens, known, base, _ = unigrams.score(text)
+        assert row[1:6] == (out, tokens, known, unigrams.totals[()], pytest.approx(base, rel=1e-9))
+    assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+def test_quality_scores_are_accurate_on_held_out_documents(spark, folder, given):
+    found = {row.doc_id: row for row in queries.quality_scores(spark, folder).collect()}
+    assert sorted(found) == given["doc_id"]
+    assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in found.values())
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    labels = [row for row in pq.read_table(f"{folder}/labels.parquet").to_pylist() if found[row["doc_id"]].held_out]
+    for label in (0, 1):
+        guesses = [found[row["doc_id"]].predicted for row in labels if row["quality"] == label]
+        assert guesses.count(label) >= (0.97 if label else 0.6) * len(guesses)
