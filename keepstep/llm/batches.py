@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A word is whatever lies between ASCII white space. Java and Python read this pattern alike.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is whatever lies between ASCII white space. Java looks listed characters up in a table, but not ranges.
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
