@@ -19,17 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepstep.functions.columns import columns
 from keepstep.llm.arrays import or_empty
-from keepstep.llm.batches import (
-    bounds_of,
-    byte_strings,
-    flat_bytes,
-    index_in,
-    lists,
-    opens_run,
-    ranges,
-    row_chunks,
-)
+from keepstep.llm.batches import bounds_of, byte_strings, flat_bytes, index_in, lists, opens_run, ranges, row_chunks
 from keepstep.llm.corpus import whole_text
 
 # How byte-level tokenizers of the GPT-2 family split a text into words.
@@ -186,18 +178,19 @@ class ByteBpe:
 def _with_outputs(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list]) -> DataFrame:
     """Add the columns of `schema`, computed from a text or an array in chunks of a bounded size."""
     outputs = StructType.fromDDL(schema)
-    fed = rows.withColumn("__source", source).drop(*outputs.names)
+    kept = rows.drop(*outputs.names).columns
+    # Columns go by their number meanwhile, because `mapInArrow` cannot take a name with a dot in it.
+    numbers = list(map(str, range(len(kept))))
+    fed = rows.select(source, *columns(kept)).toDF("source", *numbers)
 
     def add_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["__source"]
+            values = batch["source"]
             sizes = values.value_lengths() if pa.types.is_nested(values.type) else pc.binary_length(values)
             for chunk in row_chunks(batch, sizes.to_numpy(), _CHUNK_SIZE):
-                carried = chunk.drop_columns("__source")
-                names = [*carried.schema.names, *outputs.names]
-                yield pa.record_batch([*carried.columns, *compute(chunk["__source"])], names)
+                yield pa.record_batch([*chunk.columns[1:], *compute(chunk["source"])], [*numbers, *outputs.names])
 
-    return fed.mapInArrow(add_outputs, StructType([*fed.drop("__source").schema, *outputs]))
+    return fed.mapInArrow(add_outputs, StructType([*fed.schema[1:], *outputs])).toDF(*kept, *outputs.names)
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
