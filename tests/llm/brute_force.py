@@ -146,17 +146,17 @@ class SuffixTree:
         tokens = ["", *words_of(ascii_lower(text)), ""]
         return [(tuple(tokens[max(0, at - self.depth) : at][::-1]), tokens[at]) for at in range(1, len(tokens))]
 
-    def _chance(self, context: tuple, token: str, left_out: int = 0) -> float:
+    def chance(self, context: tuple, token: str, left_out: int = 0) -> float:
         seen, total = self.counts[context][token] - left_out, self.totals[context] - left_out
         followers = len(self.counts[context]) - (left_out and not seen)
         if not context:
             return (seen + 0.1) / (total + 0.1 * (followers + 1))
-        inherited = (1 + self.discount) * followers * self._chance(context[:-1], token, left_out)
+        inherited = (1 + self.discount) * followers * self.chance(context[:-1], token, left_out)
         return (max(seen - self.discount, 0) + inherited) / (total + followers)
 
     def _divergence(self, context: tuple) -> float:
         gains = (
-            seen * log(self._chance(context, token, 1) / self._chance(context[:-1], token, 1))
+            seen * log(self.chance(context, token, 1) / self.chance(context[:-1], token, 1))
             for token, seen in self.counts[context].items()
         )
         return sum(gains) / self.totals[context]
@@ -169,6 +169,6 @@ class SuffixTree:
         return (
             len(events),
             sum(token in self.counts[()] for _, token in events),
-            sum(log10(self._chance((), token)) for _, token in events),
-            sum(log10(self._chance(self._state(context), token)) for context, token in events),
+            sum(log10(self.chance((), token)) for _, token in events),
+            sum(log10(self.chance(self._state(context), token)) for context, token in events),
         )
