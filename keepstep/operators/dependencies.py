@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.functions.names import PIECES, qualified_table
-from keepstep.operators.graphs import MOST_EDGES_PER_TASK, load_waves, ring_members, upstream_nodes
+from keepstep.operators.graphs import load_waves, ring_members, upstream_nodes
 from keepstep.operators.joins import look_up
 
 
@@ -28,17 +28,17 @@ def _as_tables(nodes: DataFrame) -> DataFrame:
     )
 
 
-def load_order(foreign_keys: DataFrame, most_keys_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
+def load_order(foreign_keys: DataFrame) -> DataFrame:
     """The `wave` in which each table can be loaded while its foreign keys stay switched on.
 
     Parents come in earlier waves than their children. A table on a ring of keys, or behind one, has no wave.
     """
-    return _as_tables(load_waves(_edges(foreign_keys), most_keys_per_task))
+    return _as_tables(load_waves(_edges(foreign_keys)))
 
 
-def key_cycles(foreign_keys: DataFrame, most_keys_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
+def key_cycles(foreign_keys: DataFrame) -> DataFrame:
     """The tables that refer to each other in a ring, and so must all be loaded before any is checked."""
-    members = Checkpoint(_as_tables(ring_members(_edges(foreign_keys), most_keys_per_task)))
+    members = Checkpoint(_as_tables(ring_members(_edges(foreign_keys))))
     ring, table = ["database_name", "ring"], ["schema_name", "table_name"]
     groups = members.rows.groupBy(ring).agg(
         F.min(qualified_table(*table)).alias("group_name"), F.count("*").alias("group_size")

@@ -1,182 +1,142 @@
 """Dependency graphs: the order in which nodes can be handled, the rings among them, and who lies upstream.
 
-Edges have the text columns `graph`, `child` and `parent`, and never cross from one graph into another. A
-graph of ordinary size is solved by one task in a single shuffle. Larger ones are found by counting first, and
-solved by repeated joins with a checkpoint after each pass.
+Edges have the columns `graph`, `child` and `parent`, and never cross from one graph into another. Graphs of every
+size are solved by repeated joins, with a checkpoint after each pass. Each pass doubles the reach along a chain or
+ring, and the state never outgrows the nodes and edges.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
-from functools import partial
-from graphlib import CycleError, TopologicalSorter
-from itertools import batched, groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from keepstep.checkpoints import Checkpoint
-from keepstep.operators.joins import join_groups, look_up
-
-MOST_EDGES_PER_TASK = 200_000
-
-_SOLVED_NODES = pa.schema(
-    {"graph": pa.string(), "node": pa.string(), "parents": pa.int64(), "wave": pa.int32(), "ring": pa.string()}
-)
-
-
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    """`wave` and `ring` of every node. The helpers are nested so that executors need not have this package."""
-
-    def waves(parents: dict[str, set[str]]) -> dict[str, int]:
-        sorter = TopologicalSorter({node: above - {node} for node, above in parents.items()})
-        with suppress(CycleError):
-            sorter.prepare()
-        found = {}
-        for wave, ready in enumerate(iter(sorter.get_ready, ())):
-            found.update(dict.fromkeys(ready, wave))
-            sorter.done(*ready)
-        return found
-
-    def depth_first(start: str, neighbours: dict[str, set[str]], unvisited: set[str]) -> list[str]:
-        """The unvisited nodes that `start` reaches, in the order in which they are finished."""
-        finished, path = [], [(None, iter([start]))]
-        while path:
-            following = next((node for node in path[-1][1] if node in unvisited), None)
-            if following is None:
-                finished.append(path.pop()[0])
-            else:
-                unvisited.remove(following)
-                path.append((following, iter(neighbours[following])))
-        return finished[:-1]
-
-    def rings(parents: dict[str, set[str]], children: dict[str, set[str]]) -> dict[str, str]:
-        """Kosaraju's algorithm."""
-        unvisited, unassigned, found = set(parents), set(parents), {}
-        order = [node for start in parents for node in depth_first(start, parents, unvisited)]
-        for start in reversed(order):
-            members = depth_first(start, children, unassigned)
-            if len(members) > 1 or (members and start in parents[start]):
-                found.update(dict.fromkeys(members, min(members)))
-        return found
-
-    def solve(graph: str, links: Iterable[tuple[str, str, str]]) -> Iterator[tuple]:
-        parents, children = defaultdict(set), defaultdict(set)
-        for _, child, parent in links:
-            parents[child].add(parent)
-            parents.setdefault(parent, set())
-            children[parent].add(child)
-        wave, ring = waves(parents), rings(parents, children)
-        return ((graph, node, len(above - {node}), wave.get(node), ring.get(node)) for node, above in parents.items())
-
-    def solve_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
-        nodes = (node for graph, group in groupby(links, itemgetter(0)) for node in solve(graph, group))
-        for chunk in batched(nodes, 10_000):
-            yield pa.record_batch(list(zip(*chunk)), schema=_SOLVED_NODES)
-
-    in_graph_order = edges.select("graph", "child", "parent").repartition("graph").sortWithinPartitions("graph")
-    return in_graph_order.mapInArrow(solve_each, from_arrow_schema(_SOLVED_NODES))
-
-
-def _by_size(edges: DataFrame, limit: int, names: list[str], by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Solve the graphs with at most `limit` distinct edges in tasks, and the others `by_joins`."""
-    distinct = Checkpoint(edges.distinct())
-    large = distinct.rows.groupBy("graph").count().where(F.col("count") > limit).select("graph")
-    if distinct.count <= limit or large.isEmpty():
-        return _solve_in_tasks(distinct.rows).select(names)
-    small_edges, large_edges = (
-        join_groups(distinct.rows, large, ["graph"], ["child", "parent"], how) for how in ("left_anti", "left_semi")
-    )
-    with Checkpoint(large_edges) as chosen:
-        return _solve_in_tasks(small_edges).select(names).union(by_joins(chosen.rows).select(names))
+from keepstep.frames import union_all
+from keepstep.operators.joins import look_up
+
+_NODE = ["graph", "node"]
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select("graph", F.explode(F.array("child", "parent")).alias("node")).distinct()
 
 
-def _waves_by_joins(edges: DataFrame) -> DataFrame:
-    """Release, pass by pass, the nodes all of whose parents are released. Those behind a ring never are."""
-    links = edges.where("child <> parent").withColumnRenamed("child", "node")
-    counted = _nodes(edges).join(links.groupBy("graph", "node").count(), ["graph", "node"], "left")
-    parents = F.coalesce("count", F.lit(0))
-    nodes = counted.select("graph", "node", parents.alias("parents"), parents.alias("waiting"))
-    wave = 0
-    state = Checkpoint(nodes.withColumn("wave", F.when(F.col("waiting") == 0, wave)), released=F.count("wave"))
-    while state.measures["released"]:
-        released = state.rows.where(F.col("wave") == wave).select("graph", F.col("node").alias("parent"))
-        freed = look_up(links, released, ["graph", "parent"], ["node"], "left_semi", table_bytes=state.size)
-        wave += 1
-        advanced = (
-            state.rows.join(freed.groupBy("graph", "node").count(), ["graph", "node"], "left")
-            .withColumn("waiting", F.col("waiting") - F.coalesce("count", F.lit(0)))
-            .withColumn("wave", F.coalesce("wave", F.when(F.col("waiting") == 0, wave)))
+def _contracted(edges: DataFrame) -> Checkpoint:
+    """Bounds of the form: `node` lies `steps` waves after `parent`, or after wave 0 where that is null.
+
+    In each pass, a bound on a parent that has at most one parent left is replaced by that parent's own bounds. This
+    trims the nodes whose wave is known and halves every chain. In the end only nodes on or behind a ring have parents.
+    """
+    links = edges.where("child <> parent").selectExpr("graph", "child AS node", "parent", "1L AS steps").distinct()
+    bounds = Checkpoint(links.union(_nodes(edges).selectExpr("*", "NULL", "0L")), trimmed=F.count("parent"))
+    while bounds.measures["trimmed"]:
+        is_open = F.col("parent").isNotNull()
+        summary = bounds.rows.groupBy("graph", F.col("node").alias("via")).agg(
+            F.count("parent").alias("parents"),
+            F.max("parent").alias("beyond"),
+            F.max(F.when(is_open, F.col("steps"))).alias("to_beyond"),
+            F.max(F.when(~is_open, F.col("steps"))).alias("to_start"),
         )
-        with state:
-            state = Checkpoint(advanced.drop("count"), released=F.count_if(F.col("wave") == wave))
-    return state.rows
-
-
-def _smallest_reachable(edges: DataFrame) -> Checkpoint:
-    """For each node and for both values of `upward`, the smallest node it reaches that way, as `label`."""
-    steps = edges.selectExpr("graph", "true AS upward", "child AS origin", "parent AS node").union(
-        edges.selectExpr("graph", "false", "parent", "child")
-    )
-    place = ["graph", "upward", "node"]
-    labels = _nodes(edges).select("graph", F.explode(F.lit([True, False])).alias("upward"), "node")
-    state = Checkpoint(labels.withColumn("label", F.col("node")).withColumn("is_new", F.lit(True)), new=F.count("*"))
-    while state.measures["new"]:
-        offers = look_up(steps, state.rows.where("is_new"), place, ["origin"], table_bytes=state.size)
-        best = offers.groupBy("graph", "upward", F.col("origin").alias("node")).agg(F.min("label").alias("offer"))
-        improved = state.rows.join(best, place, "left").select(
-            *place, F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("is_new")
+        waiting, simple = bounds.rows.where(is_open).withColumnRenamed("parent", "via"), summary.where("parents <= 1")
+        met = look_up(waiting, simple, ["graph", "via"], ["node"], "left", table_bytes=2 * bounds.size)
+        replaced = met.selectExpr(
+            *_NODE,
+            """stack(2, if(parents IS NULL, via, beyond), steps + coalesce(to_beyond, 0),
+                        NULL, steps + to_start) AS (parent, steps)""",
+            "parents = 0 AS is_trimmed",
         )
-        with state:
-            state = Checkpoint(improved, new=F.count_if("is_new"))
-    return state
-
+        longest = (
+            bounds.rows.where(~is_open)
+            .selectExpr(*_NODE, "parent", "steps", "false AS is_trimmed")
+            .union(replaced)
+            .groupBy(*_NODE, "parent")
+            # Around a ring the steps double without end. They mean nothing there, and are kept from overflowing.
+            .agg(F.least(F.max("steps"), F.lit(2**61)).alias("steps"), F.max("is_trimmed").alias("is_trimmed"))
+        )
+        with bounds:
+            bounds = Checkpoint(longest, trimmed=F.least(F.count_if("is_trimmed"), F.count("parent")))
+    return bounds
 
-def _rings_by_joins(edges: DataFrame, most_edges_per_task: int) -> DataFrame:
-    """Find strongly connected nodes by their labels.
 
-    A node whose smallest reachable node is the same upward and downward lies on a ring with it. Nodes whose
-    labels differ cannot share a ring, so the others fall into smaller graphs, which are then solved in turn.
-    """
-    with _smallest_reachable(edges) as reached:
-        labels = reached.rows.groupBy("graph", "node").agg(
-            F.max(F.when(F.col("upward"), F.col("label"))).alias("above"),
-            F.max(F.when(~F.col("upward"), F.col("label"))).alias("below"),
-        )
-        of_child, of_parent = (labels.withColumnRenamed("node", role) for role in ("child", "parent"))
-        labelled = look_up(edges, of_child, ["graph", "child"], ["parent"])
-        alike = Checkpoint(
-            look_up(labelled, of_parent, ["graph", "parent"], ["child"], keys_from=edges, also_on=["above", "below"])
-        ).rows
-    closed = alike.where("above = below").selectExpr("graph", "child AS node", "above AS ring").distinct()
-    # Each smaller graph is named by a hash of its labels and a slash, in front of the name of the whole.
-    parts = alike.where("above <> below").select(
-        F.concat_ws("/", F.xxhash64("above", "below"), "graph").alias("graph"), "child", "parent"
-    )
-    in_parts = ring_members(parts, most_edges_per_task)
-    return closed.union(in_parts.withColumn("graph", F.substr("graph", F.instr("graph", "/") + 1)))
-
-
-def load_waves(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
+def load_waves(edges: DataFrame) -> DataFrame:
     """Each `node` with its number of other `parents` and its `wave`.
 
     The wave is 0 without parents, else one more than their highest, and null on or behind a ring.
     """
-    return _by_size(edges, most_edges_per_task, ["graph", "node", "parents", "wave"], _waves_by_joins)
+    wave = F.when(F.count("parent") == 0, F.max("steps")).cast("int").alias("wave")
+    waves = _contracted(edges).rows.groupBy(_NODE).agg(wave)
+    counts = edges.where("child <> parent").distinct().groupBy("graph", F.col("child").alias("node")).count()
+    return waves.join(counts, _NODE, "left").select(*_NODE, F.coalesce("count", F.lit(0)).alias("parents"), "wave")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each graph as two: one as it is, and one with its edges turned round."""
+    upward = edges.selectExpr("struct(graph AS whole, true AS upward) AS graph", "child", "parent")
+    return upward.union(edges.selectExpr("struct(graph AS whole, false AS upward)", "parent", "child"))
+
+
+def _between_alike(edges: DataFrame, nodes: Checkpoint, *alike: str) -> DataFrame:
+    """The edges both of whose ends are among the nodes and agree in the further columns."""
+    of_child, of_parent = (nodes.rows.withColumnRenamed("node", role) for role in ("child", "parent"))
+    known = look_up(edges, of_child, ["graph", "child"], ["parent"], table_bytes=nodes.size)
+    return look_up(known, of_parent, ["graph", "parent"], ["child"], table_bytes=nodes.size, also_on=alike)
+
+
+def _trimmed(edges: DataFrame) -> Checkpoint:
+    """The edges among the nodes that have a ring both upstream and downstream."""
+    with _contracted(_both_ways(edges)) as bounds:
+        stuck = bounds.rows.where("parent IS NOT NULL").groupBy(F.col("graph.whole").alias("whole"), "node")
+        sides = stuck.agg((F.min("graph.upward") != F.max("graph.upward")).alias("on_both"))
+        with Checkpoint(sides.where("on_both").selectExpr("whole AS graph", "node")) as enclosed:
+            return Checkpoint(_between_alike(edges, enclosed))
+
+
+def _labels(edges: DataFrame) -> Checkpoint:
+    """For each node, the first node in a shuffled order that it reaches upward, `above`, and downward, `below`.
+
+    A node takes over the labels of its parents and, to leap ahead, the label of its label.
+    """
+    steps = _both_ways(edges)
+    own = F.struct(F.xxhash64("node").alias("rank"), "node")
+    state = Checkpoint(_nodes(steps).withColumn("label", own), changed=F.count("*"))
+    while state.measures["changed"]:
+        sources = steps.union(state.rows.select("graph", "node", "label.node"))
+        labelled = state.rows.selectExpr("graph", "node AS parent", "label")
+        offers = look_up(sources, labelled, ["graph", "parent"], ["child"], table_bytes=state.size)
+        best = (
+            state.rows.selectExpr(*_NODE, "label", "label AS former")
+            .union(offers.selectExpr("graph", "child", "label", "NULL"))
+            .groupBy(_NODE)
+            .agg(F.min("label").alias("label"), (F.min("label") < F.min("former")).alias("is_new"))
+        )
+        with state:
+            state = Checkpoint(best, changed=F.count_if("is_new"))
+    with state:
+        by_node = state.rows.select("graph.*", "node", "label").groupBy(F.col("whole").alias("graph"), "node")
+        sides = [F.expr("max_by(label.node, upward) AS above"), F.expr("min_by(label.node, upward) AS below")]
+        return Checkpoint(by_node.agg(*sides))
+
 
+def ring_members(edges: DataFrame) -> DataFrame:
+    """Each `node` that depends on itself, with its `ring`: the smallest of the nodes that depend on each other.
 
-def ring_members(edges: DataFrame, most_edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
-    """Each `node` that depends on itself, with its `ring`: the smallest of the nodes that depend on each other."""
-    by_joins = partial(_rings_by_joins, most_edges_per_task=most_edges_per_task)
-    return _by_size(edges, most_edges_per_task, ["graph", "node", "ring"], by_joins).where("ring IS NOT NULL")
+    After trimming, a node with the same label upward and downward lies on a ring with that label, and the ring is
+    taken out. Nodes whose labels differ share no ring, so the edges between them go too, and the rest is done again.
+    """
+    found = [edges.where("child = parent").selectExpr("graph", "child AS node", "NULL AS label")]
+    remaining, is_left = edges.where("child <> parent"), F.col("above") != F.col("below")
+    while True:
+        with _trimmed(remaining) as core:
+            if not core.count:
+                break
+            with _labels(core.rows) as labels:
+                alike = Checkpoint(_between_alike(core.rows, labels, "above", "below"), left=F.count_if(is_left))
+        found.append(alike.rows.where(~is_left).selectExpr("graph", "child AS node", "above AS label"))
+        if not alike.measures["left"]:
+            break
+        remaining = alike.rows.where(is_left).select("graph", "child", "parent")
+    members = Checkpoint(union_all(found).groupBy(_NODE).agg(F.coalesce(F.max("label"), "node").alias("label")))
+    smallest = members.rows.groupBy("graph", "label").agg(F.min("node").alias("ring"))
+    named = look_up(members.rows, smallest, ["graph", "label"], ["node"], table_bytes=members.size)
+    return named.select(*_NODE, "ring")
 
 
 def upstream_nodes(links: DataFrame) -> DataFrame:

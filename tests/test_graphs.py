@@ -1,4 +1,4 @@
-"""Graph results against brute force, both for graphs that fit into a task and for those that do not."""
+"""Graph results against brute force."""
 
 import random
 from functools import cache
@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 
 from keepstep import BadRows
-from keepstep.operators.graphs import MOST_EDGES_PER_TASK, load_waves, ring_members, upstream_nodes
+from keepstep.operators.graphs import load_waves, ring_members, upstream_nodes
 from keepstep.operators.integrity import held_back_children, orphan_chains
 from tests.support import assert_rows, frame
 
@@ -47,13 +47,12 @@ def brute_force(name: str, edges: list[str]) -> tuple[list[tuple], list[tuple]]:
     )
 
 
-@pytest.mark.parametrize("most_edges_per_task", [MOST_EDGES_PER_TASK, 3])
-def test_waves_and_rings(spark, most_edges_per_task):
+def test_waves_and_rings(spark, any_join_strategy):
     links = [(name, *edge) for name, graph in GRAPHS.items() for edge in graph]
     edges = frame(spark, "graph string, child string, parent string", *links)
     solved = [brute_force(name, graph) for name, graph in GRAPHS.items()]
-    assert_rows(load_waves(edges, most_edges_per_task), [row for waves, _ in solved for row in waves])
-    assert_rows(ring_members(edges, most_edges_per_task), [row for _, rings in solved for row in rings])
+    assert_rows(load_waves(edges), [row for waves, _ in solved for row in waves])
+    assert_rows(ring_members(edges), [row for _, rings in solved for row in rings])
 
 
 def test_a_very_long_chain_and_ring(spark):
