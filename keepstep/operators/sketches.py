@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.bitmaps import bit_of, is_integer_key, word_of
+from keepstep.functions.bitmaps import bit_of
 from keepstep.functions.columns import column, columns
 from keepstep.functions.times import seconds_between
-from keepstep.operators.merge import absent_integers
 
 # Four keys to a 64-bit word, with five bits each, let about one dropped key in 200 pass for a live one.
 _KEYS_PER_WORD = 4
@@ -34,19 +33,12 @@ def _absent_from_bloom_filter(source_keys: DataFrame, target_keys: DataFrame, wo
 def dropped_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Nearly all target keys that the source lacks, and never one that it has.
 
-    The source's keys are folded into a table of 64-bit words, and only that table meets the target. It is a
-    DataFrame like any other, so it need not fit into one machine. Integer keys that lie close together each get
-    a bit of their own, which is smallest and misses nothing. Other keys go into a blocked Bloom filter.
+    The source's keys are folded into a blocked Bloom filter of 64-bit words, and only that meets the target. It is
+    a DataFrame like any other, so it need not fit into one machine.
     """
     target_keys = target.select(*columns(key))
     source_keys = source.select(*[column(field.name).try_cast(field.dataType) for field in target_keys.schema])
-    is_integer = is_integer_key(target.schema, key)
-    bitmap_words = F.approx_count_distinct(word_of(column(key[0]))) if is_integer else F.lit(None)
-    rows, bitmap_size = source_keys.agg(F.count("*"), bitmap_words).first()
-    bloom_size = rows // _KEYS_PER_WORD + 1
-    if is_integer and bitmap_size <= bloom_size:
-        return absent_integers(target_keys, source_keys, key[0])
-    return _absent_from_bloom_filter(source_keys, target_keys, bloom_size)
+    return _absent_from_bloom_filter(source_keys, target_keys, source_keys.count() // _KEYS_PER_WORD + 1)
 
 
 def change_volume(feed: DataFrame, key: str, written_at: str, delivered_at: str) -> DataFrame:
