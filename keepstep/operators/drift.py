@@ -48,10 +48,14 @@ def _sides_by(rows: DataFrame, *groups: Column | str) -> DataFrame:
     return rows.groupBy(*PAIR, *groups).agg(F.bit_or("side").alias("side"))
 
 
+def _compared_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that have a snapshot, even an empty one, of both their databases."""
+    return _sides_by(_members(pairs).join(databases_in(snapshots), DATABASE)).where(F.col("side") == _BOTH)
+
+
 def _compared_columns(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The columns of the pairs that have a snapshot, even an empty one, of both their databases."""
-    known = _sides_by(_members(pairs).join(databases_in(snapshots), DATABASE)).where(F.col("side") == _BOTH)
-    columns = join_groups(lower_cased(snapshot_columns(snapshots)), _members(known), DATABASE, WITHIN_DATABASE)
+    members = _members(_compared_pairs(snapshots, pairs))
+    columns = join_groups(lower_cased(snapshot_columns(snapshots)), members, DATABASE, WITHIN_DATABASE)
     return columns.withColumn("table", qualified_table("schema_name", "table_name"))
 
 
@@ -96,8 +100,13 @@ def schema_drift(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame | Non
 
 
 def outdated_ignores(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame) -> DataFrame:
-    """The distinct entries of the ignore list that match no current drift, and would hide it if it came back."""
-    return _entries(ignore).subtract(_all_drift(snapshots, pairs))
+    """The distinct entries of the ignore list that match no current drift, and would hide it if it came back.
+
+    Only pairs that were compared count. For the others, the accepted difference may well still exist.
+    """
+    compared = _compared_pairs(snapshots, pairs).select(_pair_label())
+    entries = join_groups(_entries(ignore), compared, DRIFT_COLUMNS[:1], DRIFT_COLUMNS[1:], "left_semi")
+    return entries.subtract(_all_drift(snapshots, pairs))
 
 
 def type_drift(live: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ SCHEMA_DRIFT_SQL = f"WITH {DRIFT} SELECT * FROM drift"
 ACCEPT_DRIFT_SQL = f"WITH {DRIFT} SELECT *, false AS added FROM drift_ignore UNION ALL SELECT *, true FROM drift"
 
 OUTDATED_IGNORES_SQL = f"""
-    WITH {DRIFT} SELECT lower(COLUMNS(*)) FROM drift_ignore EXCEPT (FROM table_drift UNION FROM column_drift)
+    WITH {DRIFT}
+    SELECT lower(COLUMNS(*)) FROM drift_ignore WHERE lower(database_pair) IN (SELECT database_pair FROM known)
+    EXCEPT (FROM table_drift UNION FROM column_drift)
 """
 
 TYPE_DRIFT_SQL = f"""
