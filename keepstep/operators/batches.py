@@ -1,7 +1,6 @@
 """Cutting a table into batches, pages and ranges of its key or version."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,18 +79,22 @@ def number_batches(rows: DataFrame, key: str, batch_size: int = LOAD_BATCH_ROWS)
 
 
 def keyset_page(rows: DataFrame, key: str, after: Bound | None = None, size: int = LOAD_BATCH_ROWS) -> DataFrame:
-    """The `size` rows with the smallest keys above `after`, or from the very start without it.
+    """The `size` rows with the smallest values of a unique key above `after`, or from the very start without it.
 
-    A plain top-k would send `size` whole rows from every file to one task. So a pass over the keys alone
-    first finds a border beyond which no row can be on the page.
+    A plain top-k would send whole rows from every file to one task. Here the keys alone are counted by range, and
+    ranked within the range in which the page ends. The page is then a filter that reaches the scan.
     """
     _require_positive(size)
-    pending = changes_since(rows, key, after)
-    ranges = counted_ranges(pending, key, F.lit(1))
-    totals = accumulate(part.rows for part in ranges)
-    key_type = rows.schema[key].dataType.simpleString()
-    border = next((Mark(part.last, key_type) for part, total in zip(ranges, totals) if total >= size), None)
-    return pending if border is None else changes_since(pending, key, None, border).orderBy(column(key)).limit(size)
+    pending, key_type = changes_since(rows, key, after), rows.schema[key].dataType
+    start, missing = None, size
+    for part in counted_ranges(pending, key, F.lit(1)):
+        end = Mark(part.last, key_type.simpleString())
+        if part.rows >= missing:
+            ranked = with_position(changes_since(pending, key, start, end).select(column(key)), key)
+            [last] = ranked.where(F.col(POSITION) == missing - 1).select(to_text(column(key), key_type)).collect()[0]
+            return changes_since(pending, key, None, Mark(last, end.data_type))
+        start, missing = end, missing - part.rows
+    return pending
 
 
 def even_key_ranges(rows: DataFrame, key: str, parts: int) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Comparing the contents of a source and its copy, from row by row down to a sample."""
+"""Comparing the contents of a source and its copy, from row by row down to a sample.
+
+Of whole tables only keys and 128-bit hashes are shuffled. Values are fetched afterwards, for the rows that differ.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from keepstep.checkpoints import Checkpoint
 from keepstep.frames import labelled
 from keepstep.functions.columns import any_of, column, columns
 from keepstep.functions.keys import comparable, fingerprint
 from keepstep.operators.changes import Bound, as_literal, high_water_mark, in_range
+from keepstep.operators.joins import broadcast_if_small, look_up
 
 _SIDE = "__in_source"
 
@@ -46,6 +52,38 @@ def _stacked(source: DataFrame, target: DataFrame, names: Sequence[str]) -> Data
     )
 
 
+def _content_hash(schema: StructType, names: Sequence[str]) -> Column:
+    return F.struct(fingerprint(schema, names, 1).alias("high"), fingerprint(schema, names, 2).alias("low"))
+
+
+def _hashes_side_by_side(
+    source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], **extra: Column
+) -> DataFrame:
+    """Like `_side_by_side`, with a hash in place of each side's values."""
+    common = _stacked(source, target, compared).schema
+
+    def hashed(rows: DataFrame, side: str, **more: Column) -> DataFrame:
+        widened = [column(name).cast(common[name].dataType).alias(name) for name in compared if name not in key]
+        narrow = rows.select(*columns(key), *widened, *[value.alias(name) for name, value in more.items()])
+        return narrow.select(*columns(key), _content_hash(common, compared).alias(side), *more)
+
+    return hashed(source, "__source", **extra).join(hashed(target, "__target"), list(key), "full")
+
+
+def _hashes_differ() -> Column:
+    """Null where a side lacks the key."""
+    return F.col("__source") != F.col("__target")
+
+
+def _values_at(
+    keys: DataFrame, key_bytes: int, source: DataFrame, target: DataFrame, compared: Sequence[str], **extra: Column
+) -> DataFrame:
+    """`_side_by_side` for the given keys alone."""
+    wanted = broadcast_if_small(keys, key_bytes)
+    sides = (rows.join(wanted, keys.columns, "left_semi") for rows in (source, target))
+    return _side_by_side(*sides, keys.columns, compared, **extra)
+
+
 def row_diff(
     source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], pending: Column | None = None
 ) -> DataFrame:
@@ -54,15 +92,20 @@ def row_diff(
     `status` is 'source_only', 'target_only' or 'different', the last with its `differing_columns`. `pending`
     is a condition on source rows that the next copy will read; differences without it never mend by themselves.
     """
-    paired = _side_by_side(source, target, key, compared, __pending=F.lit(False) if pending is None else pending)
-    status = F.when(_lacks("target"), "source_only").when(_lacks("source"), "target_only").otherwise("different")
-    on_both = ~_lacks("source") & ~_lacks("target")
-    differing = F.array(*[F.when(on_both & _differs(name), name) for name in compared]).cast("array<string>")
-    return paired.where(_is_unequal(compared)).select(
-        *columns(key),
-        status.alias("status"),
-        F.array_compact(differing).alias("differing_columns"),
-        F.coalesce("__pending", F.lit(False)).alias("pending"),
+    is_pending = F.lit(False) if pending is None else pending
+    paired = _hashes_side_by_side(source, target, key, compared, __pending=is_pending)
+    status = F.when(_lacks("target"), "source_only").when(_lacks("source"), "target_only")
+    found = paired.select(*columns(key), status.when(_hashes_differ(), "different").alias("__status"), "__pending")
+    unequal, on_both = Checkpoint(found.where(F.isnotnull("__status"))), F.col("__status") == "different"
+    keys = unequal.rows.where(on_both).select(*columns(key))
+    differing = F.array(*[F.when(_differs(name), name) for name in compared]).cast("array<string>")
+    return (
+        _values_at(keys, unequal.size, source, target, compared, __pending=is_pending)
+        .where(_is_unequal(compared))
+        .select(*columns(key), F.lit("different"), F.array_compact(differing), "__pending")
+        .union(unequal.rows.where(~on_both).select(*columns(key), "__status", F.array(), "__pending"))
+        .toDF(*key, "status", "differing_columns", "pending")
+        .fillna({"pending": False})
     )
 
 
@@ -70,11 +113,9 @@ def sync_preview(
     source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str], version: str, mark: Bound | None
 ) -> DataFrame:
     """What an incremental copy with deletes would do to each key it touches: insert, update, same or delete."""
-    is_pending = in_range(version, mark)
-    # Of a source row below the mark only the key matters, so its other values stay out of the shuffle.
-    slim = source.withColumns({name: F.when(is_pending, column(name)) for name in compared if name != version})
-    paired = _side_by_side(slim, target, key, compared, __version=F.when(is_pending, column(version)))
-    action = F.when(_lacks("source"), "delete").when(_lacks("target"), "insert").when(_is_unequal(compared), "update")
+    if_pending = F.when(in_range(version, mark), column(version))
+    paired = _hashes_side_by_side(source, target, key, compared, __version=if_pending)
+    action = F.when(_lacks("source"), "delete").when(_lacks("target"), "insert").when(_hashes_differ(), "update")
     return paired.where(_lacks("source") | F.col("__version").isNotNull()).select(
         *columns(key), action.otherwise("same").alias("action"), F.col("__version").alias(version)
     )
@@ -102,12 +143,17 @@ def column_reconcile(source: DataFrame, target: DataFrame, key: Sequence[str], c
 
     Differences that gather in one column point to a faulty conversion or exclusion, not to missed changes.
     """
-    shared = _side_by_side(source, target, key, compared).where(~_lacks("source") & ~_lacks("target"))
+    paired = _hashes_side_by_side(source, target, key, compared).where(~_lacks("source") & ~_lacks("target"))
+    # All equal rows are counted under one null key.
+    counted = paired.groupBy(F.when(_hashes_differ(), F.struct(*columns(key))).alias("key")).count()
+    unequal = Checkpoint(counted, shared=F.sum("count"))
+    keys = unequal.rows.where(F.isnotnull("key")).select("key.*")
+    shared = _values_at(keys, unequal.size, source, target, compared)
 
     def tally(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("shared_rows"),
+            F.lit(unequal.measures["shared"] or 0).cast("bigint").alias("shared_rows"),
             F.count_if(_differs(name)).alias("differing_rows"),
             F.count_if(_differs(name) & column(name, "__source").isNull()).alias("null_in_source"),
             F.count_if(_differs(name) & column(name, "__target").isNull()).alias("null_in_target"),
@@ -135,12 +181,17 @@ def feed_gaps(source: DataFrame, feed: DataFrame, key: Sequence[str], version: s
 
 def keyless_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct whole rows that the two sides hold unequally often, with `source_copies` and `target_copies`."""
-    return (
-        _stacked(source, target, source.columns)
-        .groupBy(*columns(source.columns))
+    both = _stacked(source, target, source.columns)
+    hashed = both.withColumn("__hash", _content_hash(both.schema, source.columns))
+    unequal = Checkpoint(
+        hashed.groupBy("__hash")
         .agg(F.count_if(_SIDE).alias("source_copies"), F.count_if(~F.col(_SIDE)).alias("target_copies"))
         .where(F.col("source_copies") != F.col("target_copies"))
     )
+    # Copies of a row differ in nothing but the task that reads them.
+    placed = hashed.withColumn("__task", F.spark_partition_id())
+    found = look_up(placed, unequal.rows, ["__hash"], ["__task"], table_bytes=unequal.size)
+    return found.select(*columns(source.columns), "source_copies", "target_copies").distinct()
 
 
 def sampled_content_check(

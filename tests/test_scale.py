@@ -9,13 +9,15 @@ from keepstep import Mark, TableSpec
 from keepstep.checkpoints import Checkpoint
 from keepstep.jobs.merge import candidates
 from keepstep.jobs.screening import screen
+from keepstep.operators import compare
+from keepstep.operators.batches import keyset_page
 from keepstep.operators.changes import changes_since, latest_per_key
 from keepstep.operators.joins import BROADCAST_LIMIT_BYTES, join_groups, look_up
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import apply_edits, delete_edits, upsert_edits
 from keepstep.operators.ordering import with_previous
 from keepstep.plans import comparisons, copies, databases, extracts, history, schemas
-from keepstep.plans.hub import MAIL_COPY_ROLES, SCHEMAS, Hub
+from keepstep.plans.hub import MAIL_CONTENT, MAIL_COPY_ROLES, SCHEMAS, Hub
 from keepstep.sources import Edits
 from tests.support import assert_rows, data_root, frame, plan_of
 
@@ -142,3 +144,28 @@ def test_the_large_side_of_a_salted_join_is_never_broadcast(spark):
 @pytest.mark.parametrize("plan", [schemas.schema_drift, schemas.schema_changes_since_snapshot])
 def test_no_filter_parses_the_snapshots_a_second_time(spark, folder, plan):
     assert not re.search("Condition : .*substring_index", plan_of(plan(spark, folder)))
+
+
+def test_a_full_page_is_a_filter_on_the_scan(hub):
+    mails = hub.read("src_email_log")
+    page = keyset_page(mails, "id", Mark("5"), 300)
+    assert not re.search("TakeOrdered|Exchange|Limit", plan_of(page))
+    assert_rows(page, mails.where("id > 5").orderBy("id").limit(300))
+
+
+@pytest.mark.parametrize(
+    "comparison",
+    [
+        lambda source, target: compare.row_diff(source, target, ["id"], MAIL_CONTENT),
+        lambda source, target: compare.column_reconcile(source, target, ["id"], MAIL_CONTENT),
+        lambda source, target: compare.sync_preview(source, target, ["id"], MAIL_CONTENT, "row_version", 5),
+        lambda source, target: compare.keyless_diff(source.select(*MAIL_CONTENT), target),
+    ],
+)
+def test_comparing_whole_tables_shuffles_only_keys_and_hashes(hub, monkeypatch, comparison):
+    steps = []
+    monkeypatch.setattr(compare, "Checkpoint", lambda rows, **more: steps.append(rows) or Checkpoint(rows, **more))
+    steps.append(comparison(hub.read("src_email_log"), hub.read("tgt_email_log")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(steps[0]))
+    assert shuffled and not any(name in columns for columns in shuffled for name in MAIL_CONTENT)
+    assert "xxhash64" in plan_of(steps[0])
