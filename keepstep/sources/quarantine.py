@@ -2,13 +2,22 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepstep.folders import Folder, escape_glob, snapshot_reader
 from keepstep.frames import metadata_frame
+from keepstep.functions.keys import fingerprint
 
 REASON = "_reject_reason"
 
+# Stored with each row, so that a repeat is recognised without reading the rows, whatever columns they had.
+_CONTENT = "_reject_content"
+
+
+def _content(rows: DataFrame) -> Column:
+    return F.concat_ws(":", *[fingerprint(rows.schema, rows.columns, seed) for seed in (1, 2)])
+
 
 class Quarantine:
     """Rejected rows, kept as Parquet with their source's values and types and a `REASON` column."""
@@ -18,13 +27,20 @@ class Quarantine:
         self._folder = Folder(spark, path)
 
     def add(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Keep rows. Those of a named delivery are kept once, however often it is replayed."""
-        delivery = delivery or uuid.uuid4().hex
-        if not self._folder.exists(f"{delivery}/_SUCCESS"):
-            rows.write.mode("append").parquet(f"{self._folder.path}/{delivery}")
+        """Keep rows. Those of a named delivery are kept once, however often it is replayed.
+
+        Without a name, rows that are here already are left out, since a copy meets them again until they are mended.
+        """
+        if delivery and self._folder.exists(f"{delivery}/_SUCCESS"):
+            return
+        fresh = rows.withColumn(_CONTENT, _content(rows))
+        if not delivery and self._folder.exists():
+            reader = snapshot_reader(self._spark).schema(f"{_CONTENT} string").option("recursiveFileLookup", True)
+            fresh = fresh.join(reader.parquet(escape_glob(self._folder.path)), _CONTENT, "left_anti")
+        fresh.write.mode("append").parquet(f"{self._folder.path}/{delivery or uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         if not self._folder.exists():
             return metadata_frame(self._spark, [], f"{REASON} string")
         reader = snapshot_reader(self._spark).options(recursiveFileLookup=True, mergeSchema=True)
-        return reader.parquet(escape_glob(self._folder.path))
+        return reader.parquet(escape_glob(self._folder.path)).drop(_CONTENT)
