@@ -6,7 +6,6 @@ import hashlib
 import json
 import re
 import uuid
-from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrameReader, SparkSession
@@ -86,9 +85,15 @@ class Folder:
             self._system.delete(draft, False)
             raise ConcurrentWrite(f"Another writer created {self.path}/{name} first")
 
+    def remove_own_file(self, name: str) -> None:
+        """Remove a file that this run wrote into a folder of its own making, and the folders that this empties."""
+        self._system.delete(self._child(name), False)
+        while (name := name.rpartition("/")[0]) and not len(self._system.listStatus(self._child(name))):
+            self._system.delete(self._child(name), False)
+
 
 class OwnFolder(Folder):
-    """A folder under a fresh random name. It is the only kind of folder that the library removes."""
+    """A folder under a fresh random name. It is the only kind of folder that the library removes as a whole."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
@@ -98,20 +103,32 @@ class OwnFolder(Folder):
 
 
 class Journal:
-    """Numbered JSON records in a folder. Records are only ever added, and the highest number is current."""
+    """Numbered JSON records in a folder. Records are only ever added, and the highest number is current.
+
+    The folder is listed once. From then on a journal only asks for the successor of the last record that it knows,
+    so that a look-up costs the same however many there are. Old records must therefore be expired oldest first.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        # A record never changes, so the one read last need not be read again.
-        self._record = lru_cache(maxsize=1)(lambda name: json.loads(self._folder.read_text(name)))
+        self._known: tuple[int, dict | None] = (0, None)
 
     def latest(self) -> tuple[int, dict | None]:
         """The current record and its number, or `(0, None)` for an empty journal."""
+        known = number, _ = self._known
+        if number and not self._folder.exists(_record_name(number + 1)) and self._folder.exists(_record_name(number)):
+            return known
         name = self._folder.last_name("[0-9]*.json")
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), self._record(name)
+        known = (int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))) if name else (0, None)
+        self._known = known
+        return known
 
     def add(self, record: dict, after: int) -> None:
         """Add the successor of record number `after`. Raises `ConcurrentWrite` if it already has one."""
-        self._folder.create_text(f"{after + 1:012d}.json", json.dumps(record) + "\n")
+        text = json.dumps(record)
+        self._folder.create_text(_record_name(after + 1), text + "\n")
+        self._known = after + 1, json.loads(text)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"
