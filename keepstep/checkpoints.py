@@ -61,6 +61,10 @@ class Checkpoint:
         self.size: int = self.measures["size"] or 0
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(escape_glob(self._folder.path))
 
+    @property
+    def path(self) -> str:
+        return self._folder.path
+
     def discard(self) -> None:
         self._folder.remove()
 

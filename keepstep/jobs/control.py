@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from keepstep.folders import Folder, Journal, escape_glob, folder_name, snapshot
 from keepstep.frames import empty_frame
 from keepstep.functions.log_codes import ERROR
 from keepstep.operators.changes import Mark
-from keepstep.sources.base import Target, no_action
 from keepstep.sources.folder import FolderTable
 from keepstep.spec import TableSpec
 
@@ -118,6 +118,7 @@ class Control:
         self.path = path
         self.clock = clock
         self._journals = Folder(spark, f"{path}/journal")
+        self._opened_journals: dict[str, Journal] = {}
         self._bulk = FolderTable(spark, f"{path}/table")
         self._log_id_lock = threading.Lock()
         self._next_log_id = 0
@@ -207,7 +208,9 @@ class Control:
         )
 
     def _journal(self, target: str) -> Journal:
-        return Journal(self.spark, f"{self._journals.path}/{folder_name(target)}")
+        if target not in self._opened_journals:
+            self._opened_journals[target] = Journal(self.spark, f"{self._journals.path}/{folder_name(target)}")
+        return self._opened_journals[target]
 
     def _take_log_ids(self, count: int) -> int:
         with self._log_id_lock:
@@ -224,17 +227,18 @@ class Control:
         mark = None if row.last_row_version is None else Mark(str(row.last_row_version))
         return CopyState(target, row.use_incremental, row.source_table, row.last_copy_at, mark, row.is_ok, row.message)
 
-    def _records(self) -> DataFrame:
+    def _records(self, only_latest: bool = False) -> DataFrame:
         schema = StructType.fromDDL(_RECORD_SCHEMA)
         if not self._journals.exists():
             return empty_frame(self.spark, schema)
         # Read as text, because Spark's JSON reader fails on an empty array when filters on it are pushed down.
         lines = snapshot_reader(self.spark).text(escape_glob(self._journals.path), recursiveFileLookup=True)
+        if only_latest and (latest := {file.rpartition("/")[0]: file for file in sorted(lines.inputFiles())}):
+            lines = self.spark.read.text([escape_glob(unquote(file)) for file in latest.values()])
         return lines.select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
 
     def _latest_states(self) -> DataFrame:
-        latest = self._records().groupBy("state.target_table").agg(F.max_by("state", "number").alias("state"))
-        return latest.select("state.*")
+        return self._records(only_latest=True).select("state.*")
 
 
 class Run:
@@ -263,15 +267,3 @@ class Run:
         """Give the mark up before a write after which it may no longer describe the target."""
         if self.state.mark is not None:
             self.save(mark=None, is_ok=False, message=IN_PROGRESS)
-
-    @contextmanager
-    def guarding_mark(self, target: Target) -> Iterator[Callable[[], None]]:
-        """Yield the `before_publish` callback of a merge.
-
-        A crash can leave a target that is not atomic half written. Its mark is therefore withdrawn while it
-        changes and restored afterwards, so that the copy after such a crash is a full reload.
-        """
-        before = self.state
-        yield no_action if target.atomic else self.withdraw_mark
-        if self.state != before:
-            self.state = self._control.save(before)

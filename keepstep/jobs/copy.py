@@ -62,8 +62,8 @@ class CopyOptions:
         lookback: How far below the mark to read again, for versions that can be stamped late.
         savepoints: Ascending versions at which an incremental copy saves its progress.
         rows_per_savepoint: Place savepoints after every so many changed rows. Each costs a merge of its own.
-        batch_size: The rows per batch, by default 200,000 for a load and 10,000 for a merge. Spark writes
-            the batches side by side and publishes them together; the log has a row for each.
+        batch_size: The rows per line of the log, by default 200,000 for a load and 10,000 for a merge. A load in
+            BATCH mode also puts at most so many into one file, or into one transaction of a relational target.
         skip_unchanged: Do not rewrite a row that already equals its change.
         keep_edits: Return the rows that a merge inserted, updated and deleted.
     """
@@ -198,14 +198,15 @@ class _TableCopy:
     def _reload(self, mode: Mode) -> CopyResult:
         mark = self._take_mark()
         in_batches = mode == Mode.BATCH
+        batch_size = (self._options.batch_size or log_codes.LOAD_BATCH_ROWS) if in_batches else None
         with self._screened(self._source.read()) as fit:
             self._run.save(LogEntry(log_codes.TRUNCATE), is_ok=False, message=IN_PROGRESS)
             written = self._target.replace(
                 fit.rows.select(*self._mapping.values()),
                 order_by=self._spec.key if in_batches else (),
                 before_publish=self._run.withdraw_mark,
+                batch_size=batch_size,
             )
-        batch_size = (self._options.batch_size or log_codes.LOAD_BATCH_ROWS) if in_batches else None
         self._run.succeed(LogEntry(log_codes.INSERT, written, batch_size), mark=mark)
         return CopyResult(mode, mark, inserted=written, set_aside=fit.set_aside)
 
@@ -213,8 +214,7 @@ class _TableCopy:
         options, version, saved = self._options, self._version, self._run.mark
         mark = self._take_mark(floor=saved)
         start = saved.literal() - F.lit(options.lookback) if saved and options.lookback else saved
-        # Rows without a version lie in no range. They are read too, so that they are not lost unnoticed.
-        pending = self._source.read().where(in_range(version, start, mark) | column(version).isNull())
+        pending = self._source.read_changes(version, start, mark)
         merges: list[MergeResult] = []
         with self._screened(pending, required=[version]) as fit:
             for after, up_to in pairwise([None, *self._savepoints(fit), None]):
@@ -226,6 +226,7 @@ class _TableCopy:
         return self._finish(Mode.INCREMENTAL, merges, fit)
 
     def _repair(self) -> CopyResult:
+        self._target.finish_write()
         mark = self._take_mark()
         with self._screened(self._source.read()) as fit:
             rows = fit.rows.select(*self._mapping.values())
@@ -269,17 +270,15 @@ class _TableCopy:
 
         `known` are the arguments of `merge_into` that tell how many changes there are and where they lie.
         """
-        with self._run.guarding_mark(self._target) as before_publish:
-            merged = merge_into(
-                self._target,
-                changes,
-                key=self._spec.key,
-                live_keys=self._live_keys(changes) if delete else None,
-                on_match=if_different(self._spec, changes.columns) if self._options.skip_unchanged else OnMatch(),
-                keep_edits=self._options.keep_edits,
-                before_publish=before_publish,
-                **known,
-            )
+        merged = merge_into(
+            self._target,
+            changes,
+            key=self._spec.key,
+            live_keys=self._live_keys(changes) if delete else None,
+            on_match=if_different(self._spec, changes.columns) if self._options.skip_unchanged else OnMatch(),
+            keep_edits=self._options.keep_edits,
+            **known,
+        )
         entries = [LogEntry(log_codes.DELETE_DROPPED, merged.deleted)] if delete else []
         if merged.merged:
             batch_size = self._options.batch_size or log_codes.MERGE_BATCH_ROWS

@@ -1,6 +1,6 @@
 """Merging changes and deletes into a stored target."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from keepstep.operators.merge import (
     if_newer,
     upsert_edits,
 )
-from keepstep.sources.base import RAW_RECORD, Edits, Source, Target, no_action
+from keepstep.sources.base import RAW_RECORD, Edits, Source, Target
 from keepstep.sources.quarantine import Quarantine
 from keepstep.spec import TableSpec
 
@@ -81,7 +81,6 @@ def merge_into(
     key_span: tuple[int, int] | None = None,
     keys_from: DataFrame | None = None,
     keep_edits: bool = False,
-    before_publish: Callable[[], None] = no_action,
 ) -> MergeResult:
     """Update, insert and delete rows of a target in one write. If nothing changes, nothing is written.
 
@@ -96,6 +95,7 @@ def merge_into(
         keep_edits: Leave the edits in the shared folder and return them, for auditing or downstream jobs.
     """
     spec = target.spec() if key is None else replace(target.spec(), key=key)
+    target.finish_write()
     stored = target.read_located()
     has_changes = changes is not None and change_count != 0
     if has_changes:
@@ -108,16 +108,11 @@ def merge_into(
         planned = planned.unionByName(delete_edits(stored, live_keys, spec), allowMissingColumns=True)
     elif not has_changes:
         return MergeResult(edits=planned.drop(LOCATION) if keep_edits else None)
-    return _write_edits(target, planned, spec, [] if changes is None else changes.columns, keep_edits, before_publish)
+    return _write_edits(target, planned, spec, [] if changes is None else changes.columns, keep_edits)
 
 
 def _write_edits(
-    target: Target,
-    planned: DataFrame,
-    spec: TableSpec,
-    supplied: Sequence[str],
-    keep_edits: bool,
-    before_publish: Callable[[], None],
+    target: Target, planned: DataFrame, spec: TableSpec, supplied: Sequence[str], keep_edits: bool
 ) -> MergeResult:
     action = column(ACTION)
     saved = Checkpoint(
@@ -131,7 +126,7 @@ def _write_edits(
     try:
         if saved.count:
             edits = Edits(saved.rows, spec, supplied, measured["locations"], saved.count, measured["key_bytes"])
-            target.apply(edits, before_publish)
+            target.apply(edits)
     finally:
         if not keep_edits:
             saved.discard()
@@ -157,7 +152,6 @@ def upsert_batch(
     only_newer: bool = False,
     quarantine: Quarantine | None = None,
     delivery: str | None = None,
-    before_publish: Callable[[], None] = no_action,
 ) -> MergeResult:
     """Merge raw changed rows, which may repeat and may hold several versions of a key.
 
@@ -176,7 +170,6 @@ def upsert_batch(
         change_count=fit.count,
         key_span=fit.key_span,
         keys_from=versions,
-        before_publish=before_publish,
     )
 
 
@@ -192,7 +185,6 @@ def versioned_key(mapping: ColumnMapping) -> list[str]:
 def delete_dropped(source: Source, target: Target, control: Control) -> int:
     """Remove the target's rows whose keys the source no longer has, and return their number."""
     with control.run(source.name, target.name) as run:
-        with run.guarding_mark(target) as before_publish:
-            merged = merge_into(target, live_keys=source_keys(source, target.spec()), before_publish=before_publish)
+        merged = merge_into(target, live_keys=source_keys(source, target.spec()))
         run.save(LogEntry(DELETE_DROPPED, merged.deleted))
         return merged.deleted

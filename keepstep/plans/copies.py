@@ -170,6 +170,7 @@ def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     target.replace(hub.read("tgt_email_log"), order_by=by_month.key)
     hub.save_mark(target, SAVED_MARK)
     jobs.copy_table(hub.source("EmailLog"), target, hub.control, delete=True)
+    target.clear_own_superseded()
     return target.read()
 
 

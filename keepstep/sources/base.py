@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.functions.columns import column, quoted, resolve_names
-from keepstep.operators.changes import Mark, high_water_mark
+from keepstep.operators.changes import Bound, Mark, high_water_mark, in_range
 from keepstep.operators.joins import is_small
 from keepstep.operators.merge import LOCATION, surviving_rows, written_rows
 from keepstep.spec import TableSpec
@@ -68,6 +68,10 @@ class Source(ABC):
     def read(self) -> DataFrame:
         """The table's current rows. Raises `TableNotFound`."""
 
+    def read_changes(self, version: str, after: Bound | None, up_to: Bound | None) -> DataFrame:
+        """The rows written in `(after, up_to]`, and those without a version, so that they are not lost unnoticed."""
+        return self.read().where(in_range(version, after, up_to) | column(version).isNull())
+
     def high_water_mark(self, name: str, floor: Mark | None = None) -> Mark | None:
         """The largest value of a column, but never less than `floor`."""
         return high_water_mark(self.read(), name, floor)
@@ -80,26 +84,34 @@ class Source(ABC):
 class Target(Source):
     """A table that can also be written, by one writer at a time.
 
-    Both writes prepare their rows out of readers' sight, call `before_publish`, and only then change the
-    table. Whatever fails up to that call leaves the table as it was.
+    Both writes prepare their rows out of readers' sight, and only then change the table. Whatever fails before
+    that leaves the table as it was. Edits are applied entirely or not at all, if need be by `finish_write`.
     """
 
-    # Whether the change itself happens entirely or not at all.
-    atomic = True
-
     # Whether the table's own system fills, or refuses, the columns that a write leaves out.
     has_own_defaults = False
 
     @abstractmethod
     def replace(
-        self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        before_publish: Callable[[], None] = no_action,
+        batch_size: int | None = None,
     ) -> int:
-        """Replace all rows and return their number. Columns that `rows` lacks get their defaults."""
+        """Replace all rows and return their number. Columns that `rows` lacks get their defaults.
+
+        `before_publish` is called just before the table changes. `batch_size` bounds the rows in one file or
+        transaction.
+        """
 
     @abstractmethod
-    def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
+    def apply(self, edits: Edits) -> None:
         """Insert, update and delete rows."""
 
+    def finish_write(self) -> None:
+        """Complete a write that stopped midway. A table that changes in one step never has any."""
+
     def read_located(self) -> DataFrame:
         """The rows with a `LOCATION` column, by which `apply` can leave the rest of the table alone."""
         return self.read().withColumn(LOCATION, F.lit(0))

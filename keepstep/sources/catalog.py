@@ -1,7 +1,7 @@
 """Tables and views that Spark's catalog knows by name."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.errors import TableNotFound
+from keepstep.folders import escape_glob
+from keepstep.frames import run_concurrently
 from keepstep.functions.columns import column, columns, quoted
 from keepstep.functions.keys import same_values
 from keepstep.operators.mapping import complete_rows
-from keepstep.operators.merge import ACTION, DELETED, LOCATION
+from keepstep.operators.merge import ACTION, DELETED, LOCATION, written_rows
 from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
 from keepstep.spec import TableSpec
 
@@ -21,6 +23,9 @@ from keepstep.spec import TableSpec
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _DECLARED_DEFAULT = "CURRENT_DEFAULT"
 
+# The table property that describes a write from its start to its end.
+_PENDING_WRITE = "keepstep.pending_write"
+
 
 def _as_declared(field: StructField) -> StructField:
     declared = field.metadata.get(_DECLARED_TYPE)
@@ -30,13 +35,12 @@ def _as_declared(field: StructField) -> StructField:
 class CatalogTable(Target):
     """A named table, or as a source also a view. `roles` declare its key, version and so on.
 
-    A file-based table cannot be changed in one step. Its new rows are first written to the shared folder and
-    then inserted, and the jobs withdraw the mark meanwhile, so a crash leads to a full reload and not to
-    missing rows. A merge rewrites the partitions in which a row changes, so partition large tables.
+    A file-based table cannot be changed in one step. So its new rows are first staged in the shared folder, and a
+    table property names them until they are all in place. If a write stops midway, the next job finishes it from
+    there before it does anything else. A merge rewrites the partitions in which a row changes, so partition large
+    tables.
     """
 
-    atomic = False
-
     def __init__(self, spark: SparkSession, table: str, name: str | None = None, **roles) -> None:
         super().__init__(spark, name or table)
         self._table = table
@@ -58,23 +62,52 @@ class CatalogTable(Target):
         return self.read().withColumn(LOCATION, self._partition())
 
     def replace(
-        self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        before_publish: Callable[[], None] = no_action,
+        batch_size: int | None = None,
     ) -> int:
-        arranged = arranged_for_write(complete_rows(rows, self.spec()), self._partition_columns, order_by)
-        with Checkpoint(arranged) as ready:
-            before_publish()
-            if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic":
-                # In this mode an overwrite would spare the partitions that get no new rows.
-                self._empty(row[0] for row in self.read().select(self._partition()).distinct().collect())
-            ready.rows.write.insertInto(self._table, overwrite=True)
+        ready = Checkpoint(arranged_for_write(complete_rows(rows, self.spec()), self._partition_columns, order_by))
+        before_publish()
+        self._publish(ready, mode="static", emptied=[], batch_size=batch_size)
         return ready.count
 
-    def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
-        touched = self.read().where(self._partition().isin(list(edits.locations)))
-        with Checkpoint(edits.applied_to(touched, self._partition_columns)) as ready:
-            before_publish()
-            self._empty(edits.locations)
-            ready.rows.write.insertInto(self._table)
+    def apply(self, edits: Edits) -> None:
+        # An append could not be repeated safely, so the partitions that only gain rows are rewritten too.
+        receiving = written_rows(edits.rows, edits.spec).select(self._partition()).distinct().collect()
+        touched = self.read().where(self._partition().isin([*edits.locations, *(row[0] for row in receiving)]))
+        ready = Checkpoint(edits.applied_to(touched, self._partition_columns), filled=F.collect_set(self._partition()))
+        emptied = sorted(set(edits.locations) - set(ready.measures["filled"]))
+        self._publish(ready, mode="dynamic", emptied=emptied, batch_size=None)
+
+    def finish_write(self) -> None:
+        pending = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table}").collect()).get(_PENDING_WRITE)
+        if pending:
+            self._overwrite(**json.loads(bytes.fromhex(pending)))
+
+    def _publish(self, ready: Checkpoint, **how) -> None:
+        """Put staged rows in place. They are discarded only once that has succeeded."""
+        # In hexadecimal, because Spark masks a property that holds a word such as 'token'.
+        pending = json.dumps({"staged": ready.path, **how}).encode().hex()
+        self.spark.sql(f"ALTER TABLE {self._table} SET TBLPROPERTIES ('{_PENDING_WRITE}' = '{pending}')")
+        self._overwrite(ready.path, **how)
+        ready.discard()
+
+    def _overwrite(self, staged: str, mode: str, emptied: Sequence[str], batch_size: int | None) -> None:
+        """Overwrite the table, or in dynamic mode the partitions that get rows. Doing it twice does no harm."""
+        # The mode can only be set for a whole session, and other copies may be using this one.
+        session = self.spark.newSession()
+        session.catalog.setCurrentCatalog(self.spark.catalog.currentCatalog())
+        session.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
+        session.conf.set("spark.sql.session.timeZone", self.spark.conf.get("spark.sql.session.timeZone"))
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        if batch_size:
+            session.conf.set("spark.sql.files.maxRecordsPerFile", batch_size)
+        session.read.parquet(escape_glob(staged)).write.insertInto(self._table, overwrite=True)
+        run_concurrently(self.spark, self._empty, emptied)
+        self.spark.sql(f"ALTER TABLE {self._table} UNSET TBLPROPERTIES ('{_PENDING_WRITE}')")
+        self.spark.catalog.refreshTable(self._table)
 
     @cached_property
     def _partition_columns(self) -> list[str]:
@@ -85,35 +118,34 @@ class CatalogTable(Target):
         values = [column(name).cast("string").alias(name) for name in self._partition_columns]
         return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
-    def _empty(self, partitions: Iterable[str]) -> None:
-        schema = self.read().drop(*columns(self._partition_columns)).schema
-        no_rows = "SELECT " + ", ".join("NULL" for _ in schema) + " WHERE false"
-        for partition in partitions:
-            values = json.loads(partition)
-            clause = f"PARTITION ({', '.join(f'{quoted(name)} = ?' for name in values)})" if values else ""
-            self.spark.sql(f"INSERT OVERWRITE {self._table} {clause} {no_rows}", args=list(values.values()))
+    def _empty(self, partition: str) -> None:
+        values = json.loads(partition)
+        no_rows = "SELECT " + ", ".join(["NULL"] * (len(self.read().columns) - len(values))) + " WHERE false"
+        clause = f"PARTITION ({', '.join(f'{quoted(name)} = ?' for name in values)})" if values else ""
+        self.spark.sql(f"INSERT OVERWRITE {self._table} {clause} {no_rows}", args=list(values.values()))
 
 
 class MergeableTable(CatalogTable):
     """A catalog table in a transactional format that supports MERGE INTO, such as Delta Lake or Iceberg."""
 
-    atomic = True
-
     def read_located(self) -> DataFrame:
         return Target.read_located(self)
 
     def replace(
-        self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        before_publish: Callable[[], None] = no_action,
+        batch_size: int | None = None,
     ) -> int:
         before_publish()
         arranged_for_write(complete_rows(rows, self.spec()), (), order_by).writeTo(self._table).overwrite(F.lit(True))
         return self.read().count()
 
-    def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
+    def apply(self, edits: Edits) -> None:
         same_key = same_values(columns(edits.spec.key, self._table), columns(edits.spec.key, "edits"))
         is_delete = column(ACTION, "edits") == DELETED
         values = {quoted(name): column(name, "edits") for name in edits.spec.columns}
-        before_publish()
         (
             edits.rows.alias("edits")
             .mergeInto(self._table, same_key)

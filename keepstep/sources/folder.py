@@ -76,6 +76,10 @@ class FolderTable(Target):
         self.path = path
         self._data = Folder(spark, f"{path}/data")
         self._versions = Journal(spark, f"{path}/versions")
+        self._resolved: tuple[dict, _Version] | None = None
+        self._scanned: tuple[_Version, DataFrame] | None = None
+        # The files that this object has written. They are only tracked if it also began the table.
+        self._own_files: set[str] | None = None
 
     def exists(self) -> bool:
         return self._versions.latest()[1] is not None
@@ -84,6 +88,7 @@ class FolderTable(Target):
         """Start as an empty table, unless the table exists already."""
         if not self.exists():
             self._publish(_Version(0, spec, []), [])
+            self._own_files = None if self._data.exists() else set()
         return self
 
     def adopt(self, parquet_path: str, schema: StructType | str | None = None, **roles) -> FolderTable:
@@ -111,19 +116,34 @@ class FolderTable(Target):
         version = self._current()
         return sorted(set(self._written_files(version.spec, "*")) - set(version.files))
 
+    def clear_own_superseded(self) -> None:
+        """In a table that this very object created, remove the superseded files that it wrote itself.
+
+        Partitions that are left without rows vanish with them. DataFrames read from earlier versions then fail.
+        """
+        for file in (self._own_files or set()) - set(self.files()):
+            self._data.remove_own_file(unquote(file.removeprefix(f"{self._data.uri}/")))
+            self._own_files.remove(file)
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self.read_located().drop(LOCATION)
 
     def read_located(self) -> DataFrame:
-        version = self._current()
-        return self._read(version.spec, version.files)
+        version, scanned = self._current(), self._scanned
+        if scanned is None or scanned[0] is not version:
+            scanned = self._scanned = version, self._read(version.spec, version.files)
+        return scanned[1]
 
     def replace(
-        self, rows: DataFrame, order_by: Sequence[str] = (), before_publish: Callable[[], None] = no_action
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        before_publish: Callable[[], None] = no_action,
+        batch_size: int | None = None,
     ) -> int:
         version = self._current()
-        files, count = self._write_new(rows, version.spec, order_by)
+        files, count = self._write_new(rows, version.spec, order_by, batch_size)
         before_publish()
         self._publish(version, files)
         return count
@@ -136,7 +156,7 @@ class FolderTable(Target):
             self._publish(version, version.files + files)
         return count
 
-    def apply(self, edits: Edits, before_publish: Callable[[], None] = no_action) -> None:
+    def apply(self, edits: Edits) -> None:
         version = self._current()
         locations = set(edits.locations)
         touched = {file for file in version.files if _location(file) in locations}
@@ -144,7 +164,6 @@ class FolderTable(Target):
             raise ConcurrentWrite(f"{self.name} was written to while a merge was being prepared")
         rewritten = edits.applied_to(self._read(version.spec, sorted(touched)), version.spec.partition_by)
         files, _ = self._write(rewritten, version.spec)
-        before_publish()
         self._publish(version, [file for file in version.files if file not in touched] + files)
 
     def add_columns(self, schema: str) -> None:
@@ -170,8 +189,11 @@ class FolderTable(Target):
         number, record = self._versions.latest()
         if record is None:
             raise TableNotFound(f"Table {self.name} does not exist")
-        files = [f"{self._data.uri}/{name}" for name in record["files"]] + record["adopted_files"]
-        return _Version(number, TableSpec.from_dict(record["spec"]), files)
+        resolved = self._resolved
+        if resolved is None or resolved[0] is not record:
+            files = [f"{self._data.uri}/{name}" for name in record["files"]] + record["adopted_files"]
+            resolved = self._resolved = record, _Version(number, TableSpec.from_dict(record["spec"]), files)
+        return resolved[1]
 
     def _publish(self, base: _Version, files: list[str]) -> None:
         prefix = f"{self._data.uri}/"
@@ -192,22 +214,27 @@ class FolderTable(Target):
         located = rows.selectExpr(*map(quoted, spec.columns), f"crc32(_metadata.file_path) AS {LOCATION}")
         return _with_text_partitions(located, spec, _unescaped)
 
-    def _write_new(self, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = ()) -> tuple[list[str], int]:
-        return self._write(arranged_for_write(complete_rows(rows, spec), spec.partition_by, order_by), spec)
+    def _write_new(
+        self, rows: DataFrame, spec: TableSpec, order_by: Sequence[str] = (), batch_size: int | None = None
+    ) -> tuple[list[str], int]:
+        return self._write(arranged_for_write(complete_rows(rows, spec), spec.partition_by, order_by), spec, batch_size)
 
-    def _write(self, rows: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, spec: TableSpec, batch_size: int | None = None) -> tuple[list[str], int]:
         require_types(rows, spec)
         # Counted in the writing stage, where a task that is run twice still counts once.
         written = Observation()
         rows = _with_text_partitions(rows, spec, _escaped).observe(written, F.count("*").alias("count"))
-        write_id = str(uuid.uuid4())
+        write_id, limits = str(uuid.uuid4()), {"maxRecordsPerFile": batch_size} if batch_size else {}
         if spec.partition_by:
             writer = rows.withColumn(_WRITE, F.lit(write_id)).write.partitionBy(*spec.partition_by, _WRITE)
-            writer.mode("append").parquet(self._data.path)
+            writer.options(**limits).mode("append").parquet(self._data.path)
         else:
-            rows.write.parquet(f"{self._data.path}/{_WRITE}={write_id}")
+            rows.write.options(**limits).parquet(f"{self._data.path}/{_WRITE}={write_id}")
         count = written.get["count"]
-        return (self._written_files(spec, write_id) if count else []), count
+        files = self._written_files(spec, write_id) if count else []
+        if self._own_files is not None:
+            self._own_files.update(files)
+        return files, count
 
     def _written_files(self, spec: TableSpec, write_id: str) -> list[str]:
         return self._data.glob("*=*/" * len(spec.partition_by) + f"{_WRITE}={write_id}/*.parquet")

@@ -31,6 +31,11 @@ def replay(rows: DataFrame, path: str, batches: int) -> DataFrame:
     return arriving_files(rows.sparkSession, path, rows.schema, min(FILES_PER_BATCH, -(-files // batches)))
 
 
+def batch_number(batch_name: str) -> int:
+    """The place of a micro-batch in its stream, from 1. It is kept in the stream's checkpoint."""
+    return int(batch_name.rpartition("-")[2]) + 1
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], every: str | None = None
 ) -> StreamingQuery:
@@ -43,7 +48,12 @@ def for_each_batch(
     def named(rows: DataFrame, batch_id: int) -> None:
         # Spark keeps a stream's id in its checkpoint, so batch numbers that start again come with a new id.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_id}")
+        # A batch is screened before it is written, and its source should be read once all the same.
+        rows.persist()
+        try:
+            handle(rows, f"{stream_id}-{batch_id}")
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -1,7 +1,6 @@
 """Jobs on a stream of changed rows, in which rows may repeat and arrive late or out of order."""
 
 from dataclasses import replace
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from keepstep.sources.base import Source, Target
 from keepstep.sources.folder import FolderTable
 from keepstep.sources.quarantine import Quarantine
 from keepstep.spec import ForeignKey
-from keepstep.streaming.batches import for_each_batch
+from keepstep.streaming.batches import batch_number, for_each_batch
 
 IS_ORPHAN = "is_orphan"
 
@@ -42,22 +41,18 @@ def sync_stream(
 
     Each batch is logged once as a Merge. The mark is not moved, because a stream may still owe lower versions.
     A stream carries no deletes; with `sweep_against`, keys which that source has dropped are removed after
-    every `batches_per_sweep` batches.
+    every `batches_per_sweep` batches, counted across restarts.
     """
-    batch_numbers = count(1)
 
     def merge_batch(rows: DataFrame, batch: str) -> None:
         with control.run(source_name, target.name) as run:
             if run.state.stream_batch != batch:
-                with run.guarding_mark(target) as guard:
-                    merged = upsert_batch(
-                        target, rows, only_newer=True, quarantine=quarantine, delivery=batch, before_publish=guard
-                    )
+                merged = upsert_batch(target, rows, only_newer=True, quarantine=quarantine, delivery=batch)
                 run.succeed(LogEntry(MERGE, merged.merged), stream_batch=batch)
             elif not run.state.is_ok:
                 # The batch was stored and logged before the stream failed, so only the failure is left to clear.
                 run.succeed()
-        if sweep_against is not None and next(batch_numbers) % batches_per_sweep == 0:
+        if sweep_against is not None and batch_number(batch) % batches_per_sweep == 0:
             delete_dropped(sweep_against, target, control)
 
     return for_each_batch(changes, checkpoint, merge_batch, every)

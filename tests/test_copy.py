@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keepstep import BadRows, ColumnMismatch, Mark, Mode, TableNotFound, copy_incremental, copy_table, repair_table
 from keepstep.sources import FileSource, FolderTable, TextExport
@@ -237,3 +238,15 @@ def test_a_required_column_needs_a_source_or_a_default(origin, table, control):
     with pytest.raises(ColumnMismatch, match="would stay empty: owner"):
         copy_table(origin, table(schema), control)
     assert copy_table(origin, table(schema, defaults={"owner": "'nobody'"}), control).copied == len(CHANGED)
+
+
+def test_a_row_without_a_version_is_quarantined_once(spark, table, control, quarantine):
+    origin, target = source(spark, SOURCE, (1, 1, "a", None), (2, 2, "b", 5), **VERSIONED), table(TARGET)
+    assert [copy_incremental(origin, target, control, quarantine=quarantine).set_aside for _ in range(2)] == [1, 1]
+    assert_rows(quarantine.read(), [(1, 1, "a", None, "rv: null")])
+
+
+def test_a_batch_is_a_file(spark, table, control):
+    target = table(TARGET)
+    copy_table(source(spark, SOURCE, *CHANGED, key="id"), target, control, batch_size=3)
+    assert_rows(target.read().groupBy(F.input_file_name()).count().select("count"), [(3,), (1,)])

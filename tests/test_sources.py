@@ -4,11 +4,23 @@ import re
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-
-from keepstep import BadRows, ColumnMismatch, ConcurrentWrite, Mode, SyncError, TableNotFound, TableSpec, copy_table
+from pyspark.sql import DataFrameWriter
+
+from keepstep import (
+    BadRows,
+    ColumnMismatch,
+    ConcurrentWrite,
+    Mark,
+    Mode,
+    SyncError,
+    TableNotFound,
+    TableSpec,
+    copy_table,
+)
 from keepstep.checkpoints import Checkpoint, shared_folder
 from keepstep.folders import Folder
 from keepstep.jobs.merge import delete_dropped, merge_into
@@ -24,8 +36,10 @@ from keepstep.sources import (
     read_table,
     write_export,
 )
+from keepstep.streaming.batches import arriving_files
+from keepstep.streaming.changes import sync_stream
 from tests.awkward_tables import TEXTS
-from tests.support import Crash, assert_rows, crash_on_call, frame, plan_of, source
+from tests.support import Crash, assert_rows, frame, plan_of, source
 
 ROWS = "id int, month string, rv int"
 VERSIONED = {"key": "id", "version": "rv"}
@@ -126,16 +140,45 @@ def test_a_named_table_is_loaded_and_merged(spark, database, control, quarantine
     assert bool(before & set(target.read().inputFiles())) == bool(layout)
 
 
-def test_a_named_table_left_half_written_is_reloaded(spark, database, control, monkeypatch):
-    spark.sql(f"CREATE TABLE {database}.t ({ROWS}) USING parquet")
-    target = CatalogTable(spark, f"{database}.t")
-    copy_table(source(spark, ROWS, (1, "jan", 1), (2, "jan", 2), **VERSIONED), target, control)
-    later = source(spark, ROWS, (1, "jan", 1), (2, "feb", 3), **VERSIONED)
-    crash_on_call(monkeypatch, target, "_empty", 1, after=True)
-    with pytest.raises(Crash):
-        copy_table(later, target, control)
-    assert copy_table(later, target, control).mode == Mode.BATCH
-    assert_rows(target.read(), later.read())
+@pytest.mark.parametrize("job", ["copy", "stream", "sweep"])
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (month)"])
+def test_a_failed_write_to_a_named_table_loses_nothing(spark, database, control, monkeypatch, tmp_path, layout, job):
+    name, untouched = f"{database}.t", [(1, 1, "x", "jan"), (7, 1, "only here", "mar")]
+    spark.sql(f"CREATE TABLE {name} (id int, rv int, note string DEFAULT 'new', month string) USING parquet {layout}")
+    spark.sql(f"INSERT INTO {name} VALUES {untouched[0]}, {untouched[1]}, (2, 2, 'y', 'jan'), (3, 2, 'z', 'feb')")
+    target = CatalogTable(spark, name, **VERSIONED)
+    control.update(name, source_table="origin", mark=Mark("2", "int"))
+    changed, inbox = source(spark, ROWS, (2, "jan", 3), (3, "mar", 4), **VERSIONED), str(tmp_path / "inbox")
+    changed.read().write.parquet(inbox)
+    feed, progress = arriving_files(spark, inbox, ROWS), str(tmp_path / "progress")
+    run = {
+        "copy": lambda: copy_table(changed, target, control),
+        "stream": lambda: sync_stream(feed, "origin", target, control, progress).awaitTermination(),
+        "sweep": lambda: delete_dropped(source(spark, "id int", (1,), (7,)), target, control),
+    }[job]
+
+    def fail_at_the_worst_moment(*arguments, **named) -> None:
+        monkeypatch.undo()
+        spark.sql(f"TRUNCATE TABLE {name}" + (" PARTITION (month = 'jan')" if layout else ""))
+        raise Crash("link lost")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", fail_at_the_worst_moment)
+    with pytest.raises((Crash, PySparkException), match="link lost"):
+        run()
+    run()
+    assert_rows(target.read(), untouched + ([] if job == "sweep" else [(2, 3, "y", "jan"), (3, 4, "z", "mar")]))
+    assert control.state(name).mark == Mark("4" if job == "copy" else "2", "int")
+
+
+def test_only_the_object_that_began_a_table_clears_its_emptied_partitions(spark, table):
+    target = table(ROWS, (1, "jan", 1), (2, "f b", 2), partition_by="month", key="id")
+    reopened = FolderTable(spark, target.path)
+    merge_into(reopened, frame(spark, ROWS, (2, "mar", 3)))
+    reopened.clear_own_superseded()
+    assert len(target.superseded_files()) == 1
+    target.clear_own_superseded()
+    assert sorted(path.name for path in Path(target.path, "data").glob("month=*")) == ["month=jan", "month=mar"]
+    assert_rows(target.read(), [(1, "jan", 1), (2, "mar", 3)])
 
 
 def test_a_merge_statement_resolves_and_is_refused_by_a_format_without_merge(spark, database):

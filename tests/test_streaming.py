@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keepstep import ForeignKey
+from keepstep.folders import Folder, Journal
 from keepstep.jobs.control import LOG_SCHEMA
 from keepstep.sources import FolderTable
 from keepstep.streaming import activity, changes
@@ -83,6 +84,38 @@ def test_a_late_change_does_not_bring_a_dropped_key_back_for_good(spark, table,
     assert logged(control) == [("Merge", 1), ("Merge", 1), ("Del Incr", 1), ("Merge", 1), ("Del Incr", 1)]
 
 
+def test_a_stream_that_restarts_after_every_batch_still_sweeps(spark, table, control, tmp_path):
+    inbox, target = Inbox(spark, tmp_path), table(FEED, (1, 0, 1), (2, 0, 2), **VERSIONED)
+    sweeping = {"sweep_against": source(spark, "id int", (1,)), "batches_per_sweep": 2}
+    for version in (3, 4):
+        inbox.deliver((1, 0, version))
+        changes.sync_stream(inbox.stream(), "feed", target, control, inbox.progress, **sweeping).awaitTermination()
+    assert_rows(target.read(), [(1, 0, 4)])
+
+
+def test_an_old_stream_lists_no_journal_for_its_batches(spark, table, control, tmp_path, monkeypatch):
+    inbox, target = Inbox(spark, tmp_path), table(FEED, **VERSIONED)
+    for batch in range(50):
+        control.update(target.name, stream_batch=f"earlier-{batch}")
+    for version in (1, 2):
+        inbox.deliver((1, 0, version))
+    crash_on_call(monkeypatch, Folder, "last_name", 1)
+    changes.sync_stream(inbox.stream(), "feed", target, control, inbox.progress).awaitTermination()
+    assert_rows(target.read(), [(1, 0, 2)])
+    assert len(control.marks().inputFiles()) == 1
+
+
+def test_a_journal_notices_other_writers_even_after_old_records_have_expired(spark, tmp_path):
+    reader, writer = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for number in range(5):
+        writer.add({"n": number}, after=number)
+        if number < 2:
+            assert reader.latest() == (number + 1, {"n": number})
+    for expired in sorted(tmp_path.glob("0*.json"))[:-1]:
+        expired.unlink()
+    assert reader.latest() == (5, {"n": 4})
+
+
 def test_each_version_lands_once_however_late_it_repeats(spark, table, tmp_path, monkeypatch):
     schema = "id int, rv int, day date"
     inbox, history = Inbox(spark, tmp_path, schema), table(schema, partition_by="day", **VERSIONED)
