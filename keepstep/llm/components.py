@@ -1,5 +1,6 @@
 """Connected components: of a graph spread over the cluster, and of a small one inside a task."""
 
+from contextlib import ExitStack
 from itertools import cycle
 
 import numpy as np
@@ -12,27 +13,27 @@ from keepstep.operators.joins import look_up
 
 
 def connected_components(edges: DataFrame) -> Checkpoint:
-    """From edges of `node` and `other`, each `node` with its `root`: the smallest node of its component.
+    """From stored edges of `node` and `other`, each `node` with its `root`: the smallest node of its component.
 
-    Large-star and small-star steps (Kiveris et al., 2014) take turns until every component is a star. They never add
-    to the number of edges, and a node's neighbours are only ever aggregated, so a component may have any size.
+    Large-star and small-star steps (Kiveris et al., 2014) take turns until every component is a star. A step only
+    moves one end of each edge, and a node's neighbours are only ever aggregated, so a component may have any size.
     """
     node, other, root = F.col("node"), F.col("other"), F.col("root")
-    links = saved(edges.select("node", "other").where(node != other).distinct())
-    for is_large_step in cycle([True, False]):
-        with links:
-            both_ways = links.rows.union(links.rows.select(other, node))
-            # In a star, a node has either no smaller neighbour or just one neighbour.
-            is_settled = (node < F.min(other)) | (F.min(other) == F.max(other))
-            nearest = both_ways.groupBy(node).agg(F.least(node, F.min(other)).alias("root"), is_settled.alias("settled"))
-            roots = saved(nearest, unsettled=F.count_if(~F.col("settled")))
+    # In a star, a node has either no smaller neighbour or just one neighbour.
+    is_settled = ((node < F.min(other)) | (F.min(other) == F.max(other))).alias("is_settled")
+    links = edges.select(node, other).where(node != other)
+    with ExitStack() as held:
+        for is_large_step in cycle([True, False]):
+            both_ways = links.union(links.select(other, node))
+            nearest = both_ways.groupBy(node).agg(F.least(node, F.min(other)).alias("root"), is_settled)
+            roots = saved(nearest, unsettled=F.count_if(~F.col("is_settled")))
             if not roots.measures["unsettled"]:
                 return roots
-            with roots:
+            with roots, held.pop_all():
                 facing = both_ways.where(other > node if is_large_step else other < node)
                 rooted = look_up(facing, roots.rows, ["node"], ["other"], table_bytes=roots.size)
-                moved = other if is_large_step else F.explode(F.array(node, other))
-                links = saved(rooted.select(moved.alias("node"), root.alias("other")).where(node != other).distinct())
+                moved = rooted.select(F.when(other == root, node).otherwise(other).alias("node"), root.alias("other"))
+                links = held.enter_context(saved(moved)).rows
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@
    alike that no split would part them. Runs are repeated until the target recall is reached.
 4. Nodes that these buckets connect form a *family*, in which the real shingles are compared exactly, a bounded
    tile at a time. A tile reports each node's number of links and a spanning forest, never the pairs.
+5. In a very large family, texts that differ only in shingles of their own, such as a serial number, are *twins*.
+   They are equally similar to every other text, so one stands in for all of them in the tiles.
 """
 
 from collections.abc import Iterator
@@ -51,6 +53,8 @@ _DENSE_SHARE, _DENSITY_BITS = 0.75, 32
 _CHUNK_BYTES = 2**19
 _BLOCK_SHINGLES = 400_000
 _MATRIX_COLUMNS = 2_048
+# Up to so many blocks, comparing all of a family costs less than finding its twins. The result is the same.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -197,7 +201,7 @@ def _families(nodes: DataFrame, options: JoinOptions) -> Checkpoint:
         small = members.where("kind = 'small'").select("path", "node", "sketch")
         in_order = small.repartition("path").sortWithinPartitions("path", "node")
         forests = in_order.mapInArrow(partial(_compare_sketches, threshold=options.threshold), stars.schema)
-        return connected_components(forests.union(stars))
+        return connected_components(held.enter_context(saved(forests.union(stars).distinct())).rows)
 
 
 def _links(texts: pa.Array, left: np.ndarray, right: np.ndarray, options: JoinOptions) -> np.ndarray:
@@ -224,36 +228,94 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], options: JoinOptions) -> I
     def report(tile: pa.RecordBatch) -> pa.RecordBatch:
         left, right = (np.flatnonzero(tile[side].to_numpy(False)) for side in ("is_left", "is_right"))
         linked = _links(tile["text"], left, right, options)
-        partners = linked @ tile["copies"].to_numpy()
-        return pa.record_batch({"node": tile["node"], "other": tile["node"].take(local_roots(linked)), "links": partners})
+        nodes, partners = tile["node"], linked @ tile["copies"].to_numpy()
+        return pa.record_batch({"node": nodes, "other": nodes.take(local_roots(linked)), "links": partners})
 
     for reports in batched(map(report, groups(batches, "tile")), 100):
         yield pa.concat_batches(reports)
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, families: Checkpoint, options: JoinOptions) -> Checkpoint:
+def _block_counts(members: DataFrame) -> Checkpoint:
+    """Into how many `blocks` each family must be cut for a tile to fit one task."""
+    blocks = F.ceil(F.sum("block_share")).alias("blocks")
+    return saved(members.groupBy("root").agg(blocks), most=F.max("blocks"))
+
+
+def _in_tiles(members: DataFrame, sizes: Checkpoint, texts: DataFrame, options: JoinOptions) -> Checkpoint:
     """Per tile: each `node`, the number of documents that it `links` to there, and an `other` node of its class."""
+    sized = look_up(members, sizes.rows, ["root"], [TEXT_KEY], table_bytes=sizes.size).join(texts, TEXT_KEY)
+    own, facing = F.pmod(F.xxhash64(TEXT_KEY), "blocks"), F.col("facing")
+    tiles = sized.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("root", F.least(own, facing), F.greatest(own, facing)).alias("tile"),
+        (own <= facing).alias("is_left"),
+        (own >= facing).alias("is_right"),
+        "node",
+        "copies",
+        "text",
+    )
+    schema = tiles.selectExpr("node", "node AS other", "copies AS links").schema
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return saved(in_order.mapInArrow(partial(_compare_tiles, options=options), schema).where("links > 0"))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        shingles, bounds = _shingles(chunk["text"], width)
+        listed = pa.table(chunk.drop_columns("text").take(owners(bounds)))
+        listed = listed.append_column("shingle", [shingles.view(np.int64)])
+        yield from listed.group_by(listed.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _with_profiles(members: DataFrame, large: DataFrame, options: JoinOptions) -> Checkpoint:
+    """Add a `profile` that just the twins among the `large` families' texts share, and whether they are `mutual`."""
+    holder = F.xxhash64(TEXT_KEY)
+    held = large.select(F.xxhash64("root").alias("family"), holder.alias("holder"), "text").mapInArrow(
+        partial(_list_shingles, width=options.shingle_words), "family long, holder long, shingle long"
+    )
+    alone = held.groupBy("family", "shingle").agg(F.min("holder").alias("holder"), (F.count("*") == 1).alias("is_own"))
+    # Listed twice, a text's own shingles drop out of its checksum.
+    listed = held.withColumn("is_own", F.lit(False)).unionByName(alone.where("is_own"))
+    size, own = F.count_if(~F.col("is_own")), F.count_if("is_own")
+    profiles = listed.groupBy("family", "holder").agg(
+        F.concat_ws(":", "family", size, F.bit_xor("shingle")).cast("binary").alias("profile"),
+        ((size - own) / (size + own) >= options.threshold).alias("mutual"),
+    )
+    profiled = members.withColumn("holder", holder).join(profiles, "holder", "left")
+    return saved(profiled.select(*members.columns, F.coalesce("profile", TEXT_KEY).alias("profile"), "mutual"))
+
+
+def _through_twins(profiled: DataFrame, texts: DataFrame, options: JoinOptions) -> Checkpoint:
+    """What `_in_tiles` would report, with one text of each profile in the tiles and its result passed on."""
+    first = F.min(F.struct("node", TEXT_KEY, "root", "block_share")).alias("first")
+    merged = profiled.groupBy("profile").agg(first, F.sum("copies").alias("copies"))
+    with (
+        saved(merged.select("profile", "first.*", "copies")) as leaders,
+        _block_counts(leaders.rows) as sizes,
+        _in_tiles(leaders.rows, sizes, texts, options) as compared,
+    ):
+        outward = leaders.rows.join(compared.rows.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        facts = outward.selectExpr("profile", "node AS other", "copies AS twins", "coalesce(links, 0) AS outward")
+        links = F.expr("outward + if(mutual, twins - copies, 0) AS links")
+        passed_on = look_up(profiled, facts, ["profile"], [TEXT_KEY]).select("node", "other", links)
+        return saved(passed_on.where("links > 0").union(compared.rows.selectExpr("node", "other", "0L")))
+
+
+def _verified(docs: DataFrame, nodes: DataFrame, families: Checkpoint, options: JoinOptions) -> Checkpoint:
+    """Rows of `node`, `other` and `links`: edges that span the classes, and terms of each node's number of links."""
+    share = F.greatest(F.lit(1 / options.bucket_limit), F.col("shingles") / _BLOCK_SHINGLES).alias("block_share")
     related = nodes.join(broadcast_if_small(families.rows, families.size), "node")
-    blocks = F.ceil(F.greatest(F.count("*") / options.bucket_limit, F.sum("shingles") / _BLOCK_SHINGLES))
     with (
-        saved(related.select(F.col("node")[TEXT_KEY].alias(TEXT_KEY), "node", "root", "copies", "shingles")) as members,
-        saved(members.rows.groupBy("root").agg(blocks.alias("blocks"))) as sizes,
+        saved(related.select(F.col("node")[TEXT_KEY].alias(TEXT_KEY), "node", "root", "copies", share)) as members,
+        _block_counts(members.rows) as sizes,
     ):
         keys = broadcast_if_small(members.rows.select(TEXT_KEY), members.size)
         texts = docs.select(text_key(), "text").join(keys, TEXT_KEY, "left_semi").dropDuplicates([TEXT_KEY])
-        sized = look_up(members.rows, sizes.rows, ["root"], [TEXT_KEY], table_bytes=sizes.size).join(texts, TEXT_KEY)
-        own, facing = F.pmod(F.xxhash64(TEXT_KEY), "blocks"), F.col("facing")
-        tiles = sized.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            F.xxhash64("root", F.least(own, facing), F.greatest(own, facing)).alias("tile"),
-            (own <= facing).alias("is_left"),
-            (own >= facing).alias("is_right"),
-            "node",
-            "copies",
-            "text",
-        )
-        schema = tiles.selectExpr("node", "node AS other", "copies AS links").schema
-        in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-        return saved(in_order.mapInArrow(partial(_compare_tiles, options=options), schema).where("links > 0"))
+        if (sizes.measures["most"] or 0) <= _FEW_BLOCKS:
+            return _in_tiles(members.rows, sizes, texts, options)
+        roots = sizes.rows.where(F.col("blocks") > _FEW_BLOCKS)
+        large = join_groups(members.rows, roots, ["root"], [TEXT_KEY], "left_semi").join(texts, TEXT_KEY)
+        with _with_profiles(members.rows, large, options) as profiled:
+            return _through_twins(profiled.rows, texts, options)
 
 
 def _classes(docs: DataFrame, options: JoinOptions) -> Checkpoint:

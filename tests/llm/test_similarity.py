@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from keepstep.llm import similarity
 from keepstep.llm.batches import Words
 from keepstep.llm.components import connected_components
 from keepstep.llm.similarity import JoinOptions, drop_near_duplicates, similarity_classes
@@ -44,6 +45,21 @@ def test_classes_and_links_match_brute_force_with_dense_and_crowded_buckets(spar
     assert expected[36:39] == [(36, 1), (36, 1), (38, 0)]
 
 
+def test_a_very_large_family_is_compared_through_its_twins(spark, monkeypatch):
+    base, tiled, in_tiles = prose(1, 60), [], similarity._in_tiles
+    monkeypatch.setattr(similarity, "_in_tiles", lambda *given: tiled.append(given[0].count()) or in_tiles(*given))
+    texts = [
+        *[f"{base} serial{n % 90}" for n in range(100)],
+        *[f"{base} {prose(100 + n, 10)}" for n in range(20)],
+        *[f"{base} {prose(200 + n, 16)}" for n in range(10)],
+        *[prose(2, 60), f"{prose(2, 60)} more"],
+    ]
+    rows = list(enumerate(texts))
+    found = in_order(similarity_classes(corpus(spark, rows), JoinOptions(bucket_limit=10)), rows)
+    assert [(row.class_id, row.n_links) for row in found] == jaccard_classes(texts)
+    assert tiled == [5]
+
+
 def test_one_row_of_each_class_stays(spark):
     base = prose(1, 100)
     rows = [(5, base), (3, edited(base, 9)), (3, edited(base, 9)), (None, base), (4, base), *odd_rows(10)]
