@@ -93,7 +93,7 @@ def rewritten(text: Column, spans: Column, replacement: Callable[[Column, Column
 
         def up_to(one: Column, at: Column) -> Column:
             fresh = one["end"] - F.greatest(one["start"], reached[at])
-            return F.concat(between(reached[at], one["start"]), F.when(fresh > 0, replacement(one, fresh)).otherwise(""))
+            return F.concat_ws("", between(reached[at], one["start"]), F.when(fresh > 0, replacement(one, fresh)))
 
         rest = between(F.element_at(reached, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

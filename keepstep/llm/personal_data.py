@@ -40,10 +40,11 @@ def _is_phone_number(value: Column) -> Column:
 
 
 def _labelled(matches: Column, kind: str) -> Column:
-    def entity(value: Column) -> Column:
-        return F.regexp_replace(value, "[^0-9]", "") if kind in ("card", "phone") else F.lower(value)
+    def labelled(one: Column) -> Column:
+        entity = F.regexp_replace(one["value"], "[^0-9]", "") if kind in ("card", "phone") else F.lower(one["value"])
+        return span(one["start"], one["end"], kind=F.lit(kind), entity=entity)
 
-    return F.transform(matches, lambda one: span(one["start"], one["end"], kind=F.lit(kind), entity=entity(one["value"])))
+    return F.transform(matches, labelled)
 
 
 def personal_spans(text: Column, names: Sequence[str] = ()) -> Column:

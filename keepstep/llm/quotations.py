@@ -85,7 +85,7 @@ def link_quotations(
 
     Messages have the columns `message_id`, `sent_at` and `text`. With `scope`, such as a forum's name, only messages
     that agree in that column are linked. The parent is the source of the most quoted letters at the outermost level
-    of which anything is found, and among ties the latest. So if a message is lost, its replies attach to what it quoted.
+    of which anything is found, and among ties the latest. So the replies to a lost message attach to what it quoted.
 
     Adds `parent_id`, the `quote_level` that led to it, `thread_id` (the first message's id), `depth`, and `position`
     in the thread, where each message is followed by its replies in order of time. Columns of these names are

@@ -34,7 +34,7 @@ from keepstep.operators.joins import broadcast_if_small, look_up
 MIN_LENGTH = 200
 BUCKET_LIMIT = 2_000
 
-_PIECE = ["bucket", "piece"]
+_PIECE, _PLACE = ["bucket", "piece"], [TEXT_KEY, "start"]
 _CHUNK_BYTES = 2**21
 # Windows are ranked so many at a time, which lets a hash and a position share 32 bits.
 _BLOCK = 2**15
@@ -223,7 +223,7 @@ def _shared_pieces(texts: DataFrame, min_length: int) -> Checkpoint:
         saved(texts.mapInArrow(partial(_cut_into_pieces, min_length=min_length), schema)) as pieces,
         saved(pieces.rows.groupBy("bucket").count().where("count > 1").select("bucket")) as shared,
     ):
-        return saved(look_up(pieces.rows, shared.rows, ["bucket"], [TEXT_KEY, "start"], "semi", table_bytes=shared.size))
+        return saved(look_up(pieces.rows, shared.rows, ["bucket"], _PLACE, "semi", table_bytes=shared.size))
 
 
 def _with_bytes(places: DataFrame, texts: DataFrame) -> Checkpoint:
@@ -252,7 +252,7 @@ def _occurrences(docs: DataFrame, min_length: int, bucket_limit: int, outermost:
             repeats = _repeats_in(pieces.rows, min_length, bucket_limit, steps)
         with repeats:
             wanted = repeats.rows.where("is_outermost") if outermost else repeats.rows
-            placed = look_up(places.rows, wanted, _PIECE, [TEXT_KEY, "start"], table_bytes=repeats.size)
+            placed = look_up(places.rows, wanted, _PIECE, _PLACE, table_bytes=repeats.size)
             start = F.col("start") + F.col("offset")
             yield placed.select(TEXT_KEY, "repeat", start.alias("start"), (start + F.col("length")).alias("end"))
 
@@ -296,18 +296,18 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: i
     with _occurrences(docs, min_length, bucket_limit, outermost=False) as found:
         counted = saved(found.groupBy(found.columns).agg(F.count("*").alias("copies")))
     with counted, saved(counted.rows.groupBy("repeat").agg(F.min("start").alias("origin"))) as origins:
-        spread = [TEXT_KEY, "start"]
         # An occurrence's distance from the origin stays the same from one piece of a long repeat to the next.
-        shifted = look_up(counted.rows, origins.rows, ["repeat"], spread, table_bytes=origins.size)
+        shifted = look_up(counted.rows, origins.rows, ["repeat"], _PLACE, table_bytes=origins.size)
         shifted = shifted.withColumn("shift", F.col("start") - F.col("origin"))
         layout = F.bit_xor(F.xxhash64(TEXT_KEY, "shift")).alias("layout")
         with saved(shifted.groupBy("repeat").agg(layout, F.sum("copies").alias("n_occurrences"))) as layouts:
-            laid_out = look_up(shifted, layouts.rows, ["repeat"], spread, table_bytes=layouts.size)
+            laid_out = look_up(shifted, layouts.rows, ["repeat"], _PLACE, table_bytes=layouts.size)
             track = ["layout", "n_occurrences", TEXT_KEY, "shift"]
             along = Window.partitionBy(*track).orderBy("start", "end")
             reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
             opens = F.coalesce(F.col("start") + min_length - 1 > reached, F.lit(True))
             chained = laid_out.withColumn("opens", opens).withColumn("chain", F.count_if("opens").over(along))
-            chains = saved(chained.groupBy(*track, "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+            extent = F.min("start").alias("start"), F.max("end").alias("end")
+            chains = saved(chained.groupBy(*track, "chain").agg(*extent))
     named = look_up(docs.select("doc_id", text_key()), chains.rows, [TEXT_KEY], ["doc_id"], table_bytes=chains.size)
     return named.select(F.xxhash64("layout", "chain").alias("group_id"), "n_occurrences", "doc_id", "start", "end")

@@ -161,9 +161,10 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[Tree, int, np.n
     """
     schema = "depth long, key long, parent long, older long, count long"
     in_chunks = texts.mapInArrow(partial(_count_contexts, options=options), schema)
-    with saved(in_chunks.groupBy("depth", "key", "parent", "older").sum("count"), tokens=F.max("sum(count)")) as counted:
+    summed = in_chunks.groupBy("depth", "key", "parent", "older").agg(F.sum("count").alias("count"))
+    with saved(summed, tokens=F.max("count")) as counted:
         tokens = counted.measures["tokens"] or 0
-        is_frequent = F.col("sum(count)") >= max(2, options.min_share / 2 * tokens)
+        is_frequent = F.col("count") >= max(2, options.min_share / 2 * tokens)
         found = counted.rows.where("depth > 0").where(is_frequent).toArrow()
     found = found.sort_by([("depth", "ascending"), ("key", "ascending")])
     depths, keys, parents, older, counts = (np.append(0, values.to_numpy()) for values in found.columns)
@@ -212,7 +213,8 @@ def _sums_by_state(counts: DataFrame, states: int, terms: Callable[[Cells], list
             sums += [np.bincount(cells.states, values, states) for values in terms(cells)]
         yield pa.record_batch({"place": np.flatnonzero(sums), "term": sums[sums != 0]})
 
-    places, values = counts.mapInArrow(in_task, "place long, term double").groupBy("place").sum("term").toArrow().columns
+    in_tasks = counts.mapInArrow(in_task, "place long, term double")
+    places, values = in_tasks.groupBy("place").sum("term").toArrow().columns
     return np.bincount(places.to_numpy(), values.to_numpy(), width * states).reshape(width, states)
 
 
@@ -271,7 +273,9 @@ class _Shard:
         return {"n_known": known, "base_score": base, "score": score}
 
 
-def _ask(batches: Iterator[pa.RecordBatch], tree: Tree, shard_of: Callable, slots: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterator[pa.RecordBatch], tree: Tree, shard_of: Callable, slots: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """For each chunk and shard, the tokens with their states and rows. One packet also carries the rows' ids."""
     task = TaskContext.get().partitionId()
     for number, chunk in enumerate(text_chunks(batches, _CHUNK_BYTES)):

@@ -75,7 +75,8 @@ def without_boilerplate(texts: Texts, hosts: Sequence, most: int, share: float)
     seen = Counter((host, line) for host, text in distinct for line in set(map(normal, text.split("\n"))) if line)
 
     def clean(host, text: str) -> str:
-        return "\n".join(line for line in text.split("\n") if seen[host, normal(line)] <= max(most, share * sizes[host]))
+        limit = max(most, share * sizes[host])
+        return "\n".join(line for line in text.split("\n") if seen[host, normal(line)] <= limit)
 
     return [text and clean(host, text) for host, text in zip(hosts, texts)]
 

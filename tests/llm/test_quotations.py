@@ -2,7 +2,6 @@
 
 import random
 import re
-from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -18,9 +17,10 @@ LONG = prose(1, 30_000)
 
 
 def messages(spark, *rows: tuple):
-    start = datetime(2024, 1, 1)
-    dated = [(n, name, minute and start + timedelta(minutes=minute), *rest) for n, (name, minute, *rest) in enumerate(rows)]
-    return with_clashes(frame(spark, "row_no int, message_id string, sent_at timestamp, text string, role string", *dated))
+    """Rows of (message_id, second of sending, text, role)."""
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    listed = frame(spark, "row_no int, message_id string, sent_at int, text string, role string", *numbered)
+    return with_clashes(listed.withColumn("sent_at", F.timestamp_seconds("sent_at")))
 
 
 def test_replies_find_their_originals_and_follow_them(spark, no_broadcasts):
@@ -72,7 +72,8 @@ def test_links_stay_within_a_scope_and_long_chats_go_on_in_parts(spark):
 def test_a_wide_and_deep_tree_with_ties_is_read_depth_first(spark):
     chance, parents = random.Random(3), {}
     for node in range(2, 90):
-        parents[node] = chance.choice([0, max([0, *range(2, node - node % 2)]), chance.choice([0, *range(2, node - 2)])])
+        earlier = [0, *range(2, node - node % 2)]
+        parents[node] = chance.choice([0, earlier[-1], chance.choice(earlier)])
     links = [((node // 2, node), (parent // 2, parent)) for node, parent in parents.items()]
     schema = "node struct<time: bigint, id: int>, parent struct<time: bigint, id: int>"
     found = sorted(reply_order(frame(spark, schema, *links)).rows.collect(), key=lambda row: row.position)
@@ -88,7 +89,8 @@ def test_the_as_of_join_spreads_a_hot_key_and_a_hot_time(spark, settings):
     settings("spark.sql.shuffle.partitions", "8")
     rows = [(n, 0 if n % 4 else n % 1000, 700 if n % 3 == 0 else n * 7 % 1500, n % 11 == 0) for n in range(1500)]
     offer = F.when(F.col("offers"), F.struct("time", "id"))
-    joined = with_latest_earlier(frame(spark, "id int, k int, time bigint, offers boolean", *rows), "k", "time", offer, "id")
+    events = frame(spark, "id int, k int, time bigint, offers boolean", *rows)
+    joined = with_latest_earlier(events, "k", "time", offer, "id")
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     offers = [(key, time, number) for number, key, time, is_offer in rows if is_offer]
     assert len(found) == len(rows) and max(sum(row.task == task for row in found) for task in range(8)) < 400

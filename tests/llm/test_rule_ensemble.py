@@ -29,7 +29,8 @@ def test_the_lasso_reaches_its_optimum():
 def test_a_conjunction_is_found_among_noise():
     random = np.random.default_rng(2)
     sample = {name: random.integers(0, 10, 2000).astype(float) for name in "abcd"}
-    _, rules = fit_rules(sample, 1.0 * ((sample["a"] > 3) & (sample["b"] < 6)), trees=20, depth=3, penalty=0.002, seed=0)
+    wanted = (sample["a"] > 3) & (sample["b"] < 6)
+    _, rules = fit_rules(sample, wanted.astype(float), trees=20, depth=3, penalty=0.002, seed=0)
     assert list(rules) == [(("a", True, 3.5), ("b", False, 5.5))]
 
 

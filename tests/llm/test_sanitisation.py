@@ -25,10 +25,10 @@ def test_the_patterns_find_what_their_plain_forms_find(spark):
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_broadcasts):
-    far = " " * 300
+    far, face = " " * 300, "\U0001f600"
     cases = [
         *[(f"{n} the Quorn Øyxel ann@a.example", f"{n} the quo… [REMOVED] [EMAIL]") for n in "ab"],
-        (f"\U0001f600 QUORN{far}ANN@a.example the øyxel, quorn", f"\U0001f600 quo…{far}[EMAIL] the [REMOVED], quo…"),
+        (f"{face} QUORN{far}ANN@a.example the øyxel, quorn", f"{face} quo…{far}[EMAIL] the [REMOVED], quo…"),
         *[("the twice 10.0.0.1", "the twice [IP]")] * 3,
         ("twice 10.0.0.1", "twice [IP]"),
         *[(f"{n} distant{far}Bo Lund", f"{n} distant{far}[NAME]") for n in "cde"],
