@@ -32,7 +32,8 @@ def test_an_ignore_is_outdated_only_if_its_pair_was_compared(spark):
 def test_a_gap_in_the_feed_is_overtaken_once_a_later_version_has_arrived(spark):
     origin = frame(spark, "id int, rv int", (1, 10), (2, 12), (3, 13), (4, 14), (5, 16))
     feed = frame(spark, "id int, rv int", (2, 11), (4, 14), (4, 14), (None, 15))
-    assert_rows(feed_gaps(origin, feed, ["id"], "rv", 10), [(2, 12, 11, True), (3, 13, None, True), (5, 16, None, False)])
+    gaps = feed_gaps(origin, feed, ["id"], "rv", 10)
+    assert_rows(gaps, [(2, 12, 11, True), (3, 13, None, True), (5, 16, None, False)])
 
 
 def test_a_longer_look_back_reads_more_and_misses_less(spark):
@@ -59,4 +60,5 @@ def test_the_forecast_counts_batches_of_full_loads_alone(spark):
     control = frame(spark, "target_table string, source_table string, count_src bigint", *listed)
     modes = texts(spark, ["target_table", "mode"], *[(name, mode) for name, _, _, mode in tables])
     model = frame(spark, "source_server string, base_seconds double, seconds_per_row double", ("one", 2.0, 0.001))
-    assert_rows(reload_forecast(control, modes, model), [("one", 2, 0, 1_000_000, 4, 1008.0), ("two", 1, 1, 0, 1, None)])
+    forecast = reload_forecast(control, modes, model)
+    assert_rows(forecast, [("one", 2, 0, 1_000_000, 4, 1008.0), ("two", 1, 1, 0, 1, None)])
