@@ -13,7 +13,7 @@ from keepstep.errors import SyncError
 from keepstep.jobs.catalogs import add_to_ignore_list
 from keepstep.jobs.copy import Mode, copy_table
 from keepstep.jobs.database import create_targets, preview_sync, sync_database
-from keepstep.jobs.monitoring import compare_tables, database_drift, reconcile_database
+from keepstep.jobs.monitoring import check_databases, compare_tables, database_drift, reconcile_database
 from keepstep.operators.alerts import alert_findings
 from keepstep.operators.history import copy_runs, failure_streaks
 from keepstep.session import build_session
@@ -117,6 +117,13 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver_findings(alert_findings(control.table(), drift, control.clock()), arguments)
 
 
+def _check_all(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Check every database that names its source, with the drift between their stored snapshots."""
+    config = Config(spark, arguments.config)
+    stored = config.control(), config.snapshots(), config.ignore_list().read()
+    return _deliver_findings(check_databases(config.copies(), *stored, refresh=arguments.refresh), arguments)
+
+
 def _accept_drift(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Accept the present schema differences, so that only new ones are reported."""
     config = Config(spark, arguments.config)
@@ -197,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("progress", help="the folder in which the stream saves its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
     add("check", _check, source, target)
+    add("check-all", _check_all).add_argument("--refresh", action="store_true", help="renew even fresh snapshots")
     add("accept-drift", _accept_drift, source, target)
     add("diff", _diff, source, target, table)
     add("compact", _compact, target, table)

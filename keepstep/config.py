@@ -15,6 +15,7 @@ from keepstep.functions.columns import name_tuple
 from keepstep.jobs.catalogs import IGNORE_LIST_SCHEMA
 from keepstep.jobs.control import Control
 from keepstep.jobs.copy import CopyOptions
+from keepstep.operators.catalog import STORED_CATALOG_SCHEMA
 from keepstep.sources import (
     Database,
     FolderTable,
@@ -67,6 +68,18 @@ class Config:
         """The accepted schema differences, which are kept beside the control table."""
         return FolderTable(self._spark, f"{self.control().path}/accepted_drift").create(TableSpec(IGNORE_LIST_SCHEMA))
 
+    def snapshots(self) -> FolderTable:
+        """The stored schemas of the databases, which are kept beside the control table."""
+        return FolderTable(self._spark, f"{self.control().path}/snapshots").create(TableSpec(STORED_CATALOG_SCHEMA))
+
+    def copies(self) -> list[tuple[Database, Database]]:
+        """The source and the target for every database that names its `source`."""
+        sections = self._settings.get("databases", {})
+        sources = {name: settings["source"] for name, settings in sections.items() if "source" in settings}
+        if not sources:
+            raise ConfigError(f"No database in {self._path} names its 'source'")
+        return [(self.source_database(source), self.database(target)) for target, source in sources.items()]
+
     def database(self, name: str) -> Database:
         """The tables that a configured database has now."""
         settings = self._section(name)
@@ -82,8 +95,8 @@ class Config:
         if "url" not in settings:
             raise ConfigError(f"Database {name} needs one of 'folder', 'catalog' and 'url'")
         properties = {key: os.path.expandvars(str(value)) for key, value in settings.get("properties", {}).items()}
-        limits = {"connections": settings["connections"]} if "connections" in settings else {}
-        connection = JdbcConnection(self._spark, name, settings["url"], properties, **limits)
+        choices = {choice: settings[choice] for choice in ("connections", "statistics") if choice in settings}
+        connection = JdbcConnection(self._spark, name, settings["url"], properties, **choices)
         return JdbcDatabase(connection, _required(settings, "schema", f"database {name}"), roles, foreign_keys)
 
     def source_database(self, name: str) -> Database:
@@ -91,7 +104,7 @@ class Config:
         try:
             return self.database(name)
         except Unreachable as reason:
-            return UnreachableDatabase(self._spark, name, reason)
+            return UnreachableDatabase(self._spark, JdbcDatabase.name_of(name, self._section(name)["schema"]), reason)
 
     def target(self, database: str, table: str) -> Target:
         found = self.database(database).table(table)

@@ -80,6 +80,10 @@ class Source(ABC):
         """One row with the exact `row_total`."""
         return self.read().agg(F.count("*").alias("row_total"))
 
+    def reported_row_count(self) -> DataFrame:
+        """Like `row_count`, but from the storage statistics where the source has any."""
+        return self.row_count()
+
 
 class Target(Source):
     """A table that can also be written, by one writer at a time.

@@ -24,8 +24,13 @@ tables.Mails = {{ keys = "id" }}
 url = "jdbc:unknown:crm;password=sesame"
 schema = "dbo"
 
+[databases.waiting]
+folder = "{root}/waiting"
+source = "down"
+
 [databases.copy]
 folder = "{root}/copy"
+source = "crm"
 copy.Mails = {{ exclude = ["address"], quarantine = "{root}/rejected" }}
 foreign_keys = [{{ name = "sender", child = "Mails", child_columns = "user", parent = "Users", parent_columns = "id" }}]
 """
@@ -67,6 +72,16 @@ def test_schema_drift_is_reported_until_it_is_accepted(spark, run, tmp_path):
     assert run("check", "crm", "copy")[0] == 0
 
 
+def test_all_pairs_are_checked_from_snapshots_although_one_source_is_down(spark, run, tmp_path):
+    frame(spark, MAILS).write.parquet(f"{tmp_path}/crm/Mails")
+    run("init", "crm", "copy")
+    assert run("check-all")[0] == 0
+    frame(spark, "id int").write.parquet(f"{tmp_path}/crm/Drafts")
+    assert run("check-all")[0] == 0
+    code, printed = run("check-all", "--refresh")
+    assert code == 1 and "dbo.drafts|exists on source but not on target" in printed
+
+
 def test_a_stream_closes_the_gap_that_a_diff_shows(spark, run, tmp_path):
     frame(spark, MAILS, (1, 7, "a", 2)).write.parquet(f"{tmp_path}/crm/Mails")
     frame(spark, MAILS, (1, 6, "a", 1), (1, 7, "a", 2), (9, 7, "dropped", 3)).write.parquet(f"{tmp_path}/inbox")
