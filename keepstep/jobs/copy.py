@@ -21,7 +21,7 @@ from keepstep.jobs.control import IN_PROGRESS, Control, CopyState, LogEntry, Run
 from keepstep.jobs.merge import MergeResult, merge_into, source_keys
 from keepstep.jobs.screening import Screened, screen
 from keepstep.operators.batches import range_borders
-from keepstep.operators.changes import Bound, Mark, changes_since, high_water_mark, in_range
+from keepstep.operators.changes import Bound, Mark, changes_since, high_water_mark
 from keepstep.operators.joins import broadcast_if_small
 from keepstep.operators.mapping import ColumnMapping
 from keepstep.operators.merge import OnMatch, differing_keys, if_different, with_keys
