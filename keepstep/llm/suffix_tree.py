@@ -46,6 +46,8 @@ PSEUDO_COUNT = 0.1
 # The token after a text's last word. As the oldest token of a context it stands for the start of the text.
 _END = GOLDEN
 _CHUNK_BYTES = 2**22
+# Counts grow more slowly than a corpus. A scoring task takes about so many tokens at most for each count it holds.
+_TOKENS_PER_CELL = 20
 
 
 @dataclass(frozen=True)
@@ -353,12 +355,13 @@ class SuffixTreeModel:
         return int(self.tree.totals[0])
 
     def _slots(self, parts_per_shard: int) -> np.ndarray:
-        """The bounds of each shard's tasks. A shard with common words gets several, each with a copy of it."""
+        """The bounds of each shard's tasks. A shard that many tokens will ask gets several, each with a copy of it."""
         state, count = f"shiftright(number, 1) & {2**STATE_BITS - 1}", f"shiftrightunsigned(number, {STATE_BITS + 1})"
         cells = self.counts.rows.selectExpr(f"part div {parts_per_shard} AS shard", "explode(numbers) AS number")
         shards, tokens = cells.where(f"({state}) = 0").groupBy("shard").agg(F.expr(f"sum({count})")).toArrow().columns
         loads = np.bincount(shards.to_numpy(), tokens.to_numpy(), (self.parts - 1) // parts_per_shard + 1)
-        return bounds_of(np.rint(loads / max(loads.mean(), 1)).clip(1))
+        per_task = np.clip(loads.mean(), 1, _TOKENS_PER_CELL * self.options.cells_per_task)
+        return bounds_of(np.rint(loads / per_task).clip(1))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
