@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from keepstep.functions.columns import columns
 from keepstep.llm.arrays import or_empty
 from keepstep.llm.batches import bounds_of, byte_strings, flat_bytes, index_in, lists, opens_run, ranges, row_chunks
-from keepstep.llm.corpus import whole_text
+from keepstep.llm.corpus import valid_text
 
 # How byte-level tokenizers of the GPT-2 family split a text into words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -200,7 +200,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     by itself, whatever its id or length, and an empty table gives no rows. Among equal pairs the leftmost is merged
     first. A column of that name is replaced, and all others are kept.
     """
-    return _with_outputs(docs, whole_text(), "token_ids array<int>", lambda texts: [tokenizer.encode(texts)])
+    return _with_outputs(docs, valid_text(), "token_ids array<int>", lambda texts: [tokenizer.encode(texts)])
 
 
 def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -215,4 +215,4 @@ def round_trip(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         ids = tokenizer.encode(texts)
         return [ids, tokenizer.decode(ids)]
 
-    return _with_outputs(docs, whole_text(), "token_ids array<int>, decoded string", there_and_back)
+    return _with_outputs(docs, valid_text(), "token_ids array<int>, decoded string", there_and_back)

@@ -27,6 +27,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """Like `whole_text`, with U+FFFD for bytes that are no UTF-8. Spark lets those pass, but Arrow does not."""
+    return F.make_valid_utf8(whole_text())
+
+
 def fingerprint(value: Column) -> Column:
     """A 128-bit hash of a text or of bytes."""
     return F.unhex(F.md5(value.cast("binary")))

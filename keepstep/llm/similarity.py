@@ -41,7 +41,7 @@ from keepstep.llm.batches import (
     text_chunks,
 )
 from keepstep.llm.components import connected_components, local_roots
-from keepstep.llm.corpus import TEXT_KEY, saved, text_key, whole_text, with_facts
+from keepstep.llm.corpus import TEXT_KEY, saved, text_key, valid_text, with_facts
 from keepstep.operators.joins import broadcast_if_small, join_groups, look_up
 
 _TOKENS = 128
@@ -125,7 +125,7 @@ def _embed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 
 def _nodes(docs: DataFrame, options: JoinOptions) -> Checkpoint:
     """One row per distinct text with a word. Nodes sort by their smallest id, those without one last."""
-    texts = docs.select("doc_id", text_key(), whole_text().alias("text"))
+    texts = docs.select("doc_id", text_key(), valid_text().alias("text"))
     schema = f"{texts.drop('text').schema.toDDL()}, shingles long, tokens array<int>, sketch binary, bits long"
     embedded = texts.mapInArrow(partial(_embed, width=options.shingle_words), schema)
     shared = [F.first(name).alias(name) for name in ("shingles", "tokens", "sketch", "bits")]

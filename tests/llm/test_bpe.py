@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keepstep.llm.bpe import ByteBpe, decode, encode
+from keepstep.llm.bpe import ByteBpe, decode, encode, round_trip
 from keepstep.llm.queries import TOKENIZER_FILE, load_tokenizer
 from tests.llm.corpora import corpus, in_order, odd_rows
 from tests.support import assert_rows, frame
@@ -50,6 +50,12 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     assert [row.decoded for row in found] == texts
 
 
+def test_bytes_that_are_no_text_are_replaced(spark, tokenizer):
+    # The text is damaged on purpose.
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert_rows(round_trip(damaged, tokenizer).select("decoded"), [("a\ufffdb",)])
+
+
 def test_null_ids_are_skipped_and_an_empty_table_stays_empty(spark, tokenizer):
     ids = frame(spark, "token_ids array<bigint>", (None,), ([None, 64, -1],))
     assert_rows(decode(ids, tokenizer).select("decoded"), [("",), ("a",)])
