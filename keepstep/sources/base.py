@@ -16,6 +16,9 @@ from keepstep.spec import TableSpec
 # A source that parses text adds this column: the raw record if it could not be read, else null.
 RAW_RECORD = "_raw_record"
 
+# Spark reads these two texts back from the name of a partition's folder as null.
+READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
+
 
 def no_action() -> None:
     """The default for a callback."""

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import CharType, DataType, StructField, StructType
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.errors import TableNotFound
@@ -16,7 +16,7 @@ from keepstep.functions.columns import column, columns, quoted
 from keepstep.functions.keys import same_values
 from keepstep.operators.mapping import complete_rows
 from keepstep.operators.merge import ACTION, DELETED, LOCATION, written_rows
-from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
+from keepstep.sources.base import READ_AS_NULL, Edits, Target, arranged_for_write, no_action
 from keepstep.spec import TableSpec
 
 # The column metadata in which Spark reports declared lengths and defaults.
@@ -32,6 +32,14 @@ def _as_declared(field: StructField) -> StructField:
     return StructField(field.name, DataType.fromDDL(declared) if declared else field.dataType, field.nullable)
 
 
+def _folder_value(field: StructField) -> Column:
+    """A partition column as the text that names its folder. Rows that share a folder must agree in this."""
+    text = column(field.name).cast("string")
+    if isinstance(field.dataType, CharType):
+        text = F.rpad(text, field.dataType.length, " ")
+    return F.when(~text.isin(*READ_AS_NULL), text)
+
+
 class CatalogTable(Target):
     """A named table, or as a source also a view. `roles` declare its key, version and so on.
 
@@ -74,10 +82,11 @@ class CatalogTable(Target):
         return ready.count
 
     def apply(self, edits: Edits) -> None:
+        partition = self._partition()
         # An append could not be repeated safely, so the partitions that only gain rows are rewritten too.
-        receiving = written_rows(edits.rows, edits.spec).select(self._partition()).distinct().collect()
-        touched = self.read().where(self._partition().isin([*edits.locations, *(row[0] for row in receiving)]))
-        ready = Checkpoint(edits.applied_to(touched, self._partition_columns), filled=F.collect_set(self._partition()))
+        receiving = written_rows(edits.rows, edits.spec).select(partition).distinct().collect()
+        touched = self.read().where(partition.isin([*edits.locations, *(row[0] for row in receiving)]))
+        ready = Checkpoint(edits.applied_to(touched, self._partition_columns), filled=F.collect_set(partition))
         emptied = sorted(set(edits.locations) - set(ready.measures["filled"]))
         self._publish(ready, mode="dynamic", emptied=emptied, batch_size=None)
 
@@ -115,7 +124,8 @@ class CatalogTable(Target):
 
     def _partition(self) -> Column:
         """A row's partition as a JSON object of texts. An unpartitioned table is the one partition `{}`."""
-        values = [column(name).cast("string").alias(name) for name in self._partition_columns]
+        schema = self.spec().schema
+        values = [_folder_value(schema[name]).alias(name) for name in self._partition_columns]
         return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
     def _empty(self, partition: str) -> None:

@@ -28,19 +28,18 @@ from keepstep.frames import empty_frame
 from keepstep.functions.columns import column, quoted
 from keepstep.operators.mapping import complete_rows, require_types
 from keepstep.operators.merge import LOCATION
-from keepstep.sources.base import Edits, Target, arranged_for_write, no_action
+from keepstep.sources.base import READ_AS_NULL, Edits, Target, arranged_for_write, no_action
 from keepstep.sources.files import FileSource
 from keepstep.spec import TableSpec
 
 _WRITE = "__write"
 
-# Spark reads these two texts back from a folder's name as null, so they are stored behind an escape character.
-_READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
+# Goes before a partition value that would otherwise be read back as null.
 _ESCAPE = "~"
 
 
 def _escaped(text: Column) -> Column:
-    is_ambiguous = text.isin(*_READ_AS_NULL) | text.startswith(_ESCAPE)
+    is_ambiguous = text.isin(*READ_AS_NULL) | text.startswith(_ESCAPE)
     return F.when(is_ambiguous, F.concat(F.lit(_ESCAPE), text)).otherwise(text)
 
 

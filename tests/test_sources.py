@@ -170,6 +170,14 @@ def test_a_failed_write_to_a_named_table_loses_nothing(spark, database, control,
     assert control.state(name).mark == Mark("4" if job == "copy" else "2", "int")
 
 
+def test_an_empty_partition_value_does_not_displace_the_rows_without_one(spark, database):
+    spark.sql(f"CREATE TABLE {database}.t (id int, month string) USING parquet PARTITIONED BY (month)")
+    spark.sql(f"INSERT INTO {database}.t VALUES (1, NULL)")
+    target = CatalogTable(spark, f"{database}.t", key="id")
+    merge_into(target, frame(spark, "id int, month string", (2, "")))
+    assert_rows(target.read(), [(1, None), (2, None)])
+
+
 def test_only_the_object_that_began_a_table_clears_its_emptied_partitions(spark, table):
     target = table(ROWS, (1, "jan", 1), (2, "f b", 2), partition_by="month", key="id")
     reopened = FolderTable(spark, target.path)
