@@ -32,11 +32,21 @@ def _lines(text: Column) -> Column:
     return F.size(F.split(text, "\n"))
 
 
+def _variety(words: Column) -> Column:
+    """Herdan's ratio of logarithms. The plain share of distinct words would count against every long text."""
+    return _per(F.log1p(F.size(F.array_distinct(words))), F.log1p(F.size(words)))
+
+
+def _doubled(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 # Each statistic, from a text and the array of its words.
 STATISTICS = {
     "words": lambda text, words: F.size(words),
     "characters_per_word": lambda text, words: _per(F.length(text), F.size(words)),
-    "distinct_word_share": lambda text, words: _per(F.size(F.array_distinct(words)), F.size(words)),
+    "word_variety": lambda text, words: _variety(words),
+    "doubled_word_share": lambda text, words: _per(_doubled(words), F.size(words)),
     "words_per_line": lambda text, words: _per(F.size(words), _lines(text)),
     "repeated_line_share": lambda text, words: _per(repeated_lines(text), _lines(text)),
     "closed_line_share": lambda text, words: _per(_matches(text, r"[.!?\"”](\n|\z)"), _lines(text)),
