@@ -21,7 +21,7 @@ from operator import itemgetter, ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -257,6 +257,10 @@ def _occurrences(docs: DataFrame, min_length: int, bucket_limit: int, outermost:
             yield placed.select(TEXT_KEY, "repeat", start.alias("start"), (start + F.col("length")).alias("end"))
 
 
+def _extent() -> tuple[Column, Column]:
+    return F.min("start").alias("start"), F.max("end").alias("end")
+
+
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which also starts anywhere else in the corpus.
 
@@ -268,8 +272,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit:
     in one text, of any length. `bucket_limit` bounds the pieces in one suffix array and never changes the result.
     """
     with _occurrences(docs, min_length, bucket_limit, outermost=True) as found:
-        runs = merged_spans(F.collect_set(span(F.col("start"), F.col("end"))))
-        removals = saved(found.groupBy(TEXT_KEY).agg(runs.alias("spans")))
+        # Occurrences that start within one stretch of `min_length` overlap. A periodic text has one at every byte.
+        stretches = found.groupBy(TEXT_KEY, F.floor(F.col("start") / min_length)).agg(*_extent())
+        runs = merged_spans(F.collect_list(span(F.col("start"), F.col("end"))))
+        removals = saved(stretches.groupBy(TEXT_KEY).agg(runs.alias("spans")))
     marked = with_computed(
         with_facts(docs, removals, "removed"),
         removed=or_empty(F.col("removed.spans")),
@@ -307,7 +313,6 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: i
             reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
             opens = F.coalesce(F.col("start") + min_length - 1 > reached, F.lit(True))
             chained = laid_out.withColumn("opens", opens).withColumn("chain", F.count_if("opens").over(along))
-            extent = F.min("start").alias("start"), F.max("end").alias("end")
-            chains = saved(chained.groupBy(*track, "chain").agg(*extent))
+            chains = saved(chained.groupBy(*track, "chain").agg(*_extent()))
     named = look_up(docs.select("doc_id", text_key()), chains.rows, [TEXT_KEY], ["doc_id"], table_bytes=chains.size)
     return named.select(F.xxhash64("layout", "chain").alias("group_id"), "n_occurrences", "doc_id", "start", "end")
