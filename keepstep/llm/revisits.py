@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
+from keepstep.functions.sizes import bytes_of
 from keepstep.llm.arrays import let
 from keepstep.llm.as_of import with_latest_earlier
 from keepstep.llm.corpus import saved
@@ -65,13 +66,16 @@ def _captures(records: DataFrame) -> DataFrame:
     parsed = records.select(F.inline(F.array(let(F.col("record"), parse_record))))
     is_full = F.expr("type = 'response' AND http_status = 200 AND is_complete")
     is_revisit = F.expr("type = 'revisit' AND contains(profile, '/server-not-modified')")
-    content = F.xxhash64("url", "payload_digest", "headers", "payload").alias("content")
+    content = F.xxhash64("type", "url", "payload_digest", "headers", "payload").alias("content")
     key = F.struct(F.unix_micros("captured_at").alias("time"), "record_id", content)
     return parsed.where(is_full | is_revisit).withColumns({"page": canonical_url(F.col("url")), "key": key})
 
 
 def _matched_revisits(captures: DataFrame) -> Checkpoint:
-    """Each `revisit` with the `key` of the latest earlier full response of its page, or null."""
+    """Each `revisit` with the `key` of the latest earlier full response of its page.
+
+    Without one it keeps its own key, which matches no response. Null would make all such revisits one hot key.
+    """
     is_revisit = F.col("type") == "revisit"
     revisit = F.when(is_revisit, F.struct("record_id", "url", "page", "captured_at", "payload_digest", "headers"))
     with saved(captures.select("page", "key", "key.time", revisit.alias("revisit"))) as index:
@@ -79,8 +83,8 @@ def _matched_revisits(captures: DataFrame) -> Checkpoint:
         offer = F.when(F.isnull("revisit"), F.col("key"))
         matched = with_latest_earlier(index.rows.where(is_placed), "page", "time", offer, "key")
         every = matched.unionByName(index.rows.where(~is_placed), allowMissingColumns=True)
-        key_bytes = F.sum(64 + F.coalesce(F.octet_length("key.record_id"), F.lit(0)))
-        return saved(every.where(F.isnotnull("revisit")).selectExpr("latest AS key", "revisit"), key_bytes=key_bytes)
+        keyed = every.where(F.isnotnull("revisit")).selectExpr("coalesce(latest, key) AS key", "revisit")
+        return saved(keyed, key_bytes=F.sum(bytes_of([keyed.schema["key"]])))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = _matched_revisits(captures)
     needed = broadcast_if_small(revisits.rows.select("key").distinct(), revisits.measures["key_bytes"])
     stored = F.struct("record_id", "captured_at", "payload_digest", "headers", "payload").alias("response")
-    full = captures.where("type = 'response'").select("key", stored)
+    # With the very same type of key on both sides, one shuffle serves both to drop repeats and to join.
+    full = captures.where("type = 'response'").select(F.col("key").cast(revisits.rows.schema["key"].dataType), stored)
     responses = full.join(needed, "key", "left_semi").dropDuplicates(["key"])
     joined = look_up(revisits.rows, responses, ["key"], ["revisit"], "left")
     revisit, response = F.col("revisit"), F.col("response")

@@ -87,6 +87,13 @@ def test_records_from_a_gzipped_file_merge_only_the_permitted_headers(spark, tmp
     assert (list(map(": ".join, found.headers)), found.payload) == (merged, b"\xff\r\n")
 
 
+def test_payloads_are_shuffled_once_however_many_revisits_lack_a_response(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = [revisit(f"v{n}", f"a.example/{n}", 2) for n in range(200)] + [response("r", "a.example/0", 1, b"x")]
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(resolved(spark, *records)))
+    assert sum("response#" in columns or "first#" in columns for columns in shuffled) == 1, shuffled
+
+
 def test_addresses_that_differ_in_substance_stay_apart(spark):
     urls = {
         "http://user@A.example:80": "a.example",
