@@ -26,6 +26,7 @@ from keepstep.operators.merge import (
     OnMatch,
     delete_edits,
     if_newer,
+    named_delete_edits,
     upsert_edits,
 )
 from keepstep.sources.base import RAW_RECORD, Edits, Source, Target
@@ -76,6 +77,7 @@ def merge_into(
     *,
     key: Sequence[str] | None = None,
     live_keys: DataFrame | None = None,
+    dropped_keys: DataFrame | None = None,
     on_match: OnMatch = OnMatch(),
     change_count: int | None = None,
     key_span: tuple[int, int] | None = None,
@@ -88,6 +90,7 @@ def merge_into(
         changes: One row per key, with some of the target's columns in its types and spelling.
         key: The columns to match on, if not the target's own key.
         live_keys: All keys that the source has. Stored rows with other keys are deleted.
+        dropped_keys: Keys to delete, in place of `live_keys`. They count as changes for the three hints below.
         on_match: What a change does to the stored row with its key.
         change_count: A known upper limit on the number of changes, which allows a cheaper plan if it is small.
         key_span: Known limits of the changes' first key column.
@@ -106,6 +109,9 @@ def merge_into(
         planned = stored.limit(0).withColumn(ACTION, F.lit(UPDATED))
     if live_keys is not None:
         planned = planned.unionByName(delete_edits(stored, live_keys, spec), allowMissingColumns=True)
+    elif dropped_keys is not None and change_count != 0:
+        named = candidates(stored, dropped_keys, spec, change_count, key_span)
+        planned = planned.unionByName(named_delete_edits(named, dropped_keys, spec), allowMissingColumns=True)
     elif not has_changes:
         return MergeResult(edits=planned.drop(LOCATION) if keep_edits else None)
     return _write_edits(target, planned, spec, [] if changes is None else changes.columns, keep_edits)

@@ -151,6 +151,12 @@ def delete_edits(stored: DataFrame, live_keys: DataFrame, spec: TableSpec) -> Da
     return dropped.withColumn(ACTION, F.lit(DELETED))
 
 
+def named_delete_edits(stored: DataFrame, dropped_keys: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored keys that are among `dropped_keys`, with `ACTION`."""
+    stored_keys = stored.select(*columns(spec.key), *_location(stored))
+    return with_keys(stored_keys, dropped_keys, spec).withColumn(ACTION, F.lit(DELETED))
+
+
 def differing_keys(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys of the `rows` that would insert or alter a stored row. Only keys and row hashes are shuffled."""
     content = fingerprint(spec.stored_schema, updatable_columns(spec, rows.columns)).alias("__content")
