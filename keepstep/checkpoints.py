@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +48,15 @@ class Checkpoint:
         measures: The values of the aggregates that were passed by name. All are taken during the write.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column) -> None:
+    def __init__(self, rows: DataFrame, rows_per_file: int | None = None, **measures: Column) -> None:
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), "keepstep-rows")
         observation = Observation()
         wanted = {"count": F.count("*"), "size": F.sum(bytes_of(rows.schema)), **measures}
         observed = rows.observe(observation, *[measure.alias(name) for name, measure in wanted.items()])
+        limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         try:
-            observed.write.parquet(self._folder.path)
+            observed.write.options(**limits).parquet(self._folder.path)
         except Exception:
             self.discard()
             raise
@@ -65,6 +69,15 @@ class Checkpoint:
     def path(self) -> str:
         return self._folder.path
 
+    def waves(self, width: int) -> Iterator[DataFrame]:
+        """The rows as frames of at most `width` partitions, in which each partition is exactly one file."""
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        for files in batched(sorted(self.rows.inputFiles()), width):
+            names = F.lit([file.rpartition("/")[2] for file in files])
+            number = F.array_position(names, F.col("_metadata.file_name")) - 1
+            rows = reader.parquet(*[escape_glob(unquote(file)) for file in files])
+            yield rows.repartitionById(len(files), number.cast("int"))
+
     def discard(self) -> None:
         self._folder.remove()
 

@@ -199,15 +199,22 @@ class _TableCopy:
         mark = self._take_mark()
         in_batches = mode == Mode.BATCH
         batch_size = (self._options.batch_size or log_codes.LOAD_BATCH_ROWS) if in_batches else None
+        logged: list[int] = []
+
+        def log_batch(rows: int) -> None:
+            self._run.save(LogEntry(log_codes.INSERT, rows))
+            logged.append(rows)
+
         with self._screened(self._source.read()) as fit:
             self._run.save(LogEntry(log_codes.TRUNCATE), is_ok=False, message=IN_PROGRESS)
-            written = self._target.replace(
+            written = self._target.load(
                 fit.rows.select(*self._mapping.values()),
                 order_by=self._spec.key if in_batches else (),
                 before_publish=self._run.withdraw_mark,
                 batch_size=batch_size,
+                after_batch=log_batch,
             )
-        self._run.succeed(LogEntry(log_codes.INSERT, written, batch_size), mark=mark)
+        self._run.succeed(*([] if logged else [LogEntry(log_codes.INSERT, written, batch_size)]), mark=mark)
         return CopyResult(mode, mark, inserted=written, set_aside=fit.set_aside)
 
     def _merge_changes(self) -> CopyResult:

@@ -20,7 +20,7 @@ RAW_RECORD = "_raw_record"
 READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
 
 
-def no_action() -> None:
+def no_action(*arguments) -> None:
     """The default for a callback."""
 
 
@@ -112,6 +112,17 @@ class Target(Source):
         transaction.
         """
 
+    def load(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        before_publish: Callable[[], None],
+        batch_size: int | None,
+        after_batch: Callable[[int], None],
+    ) -> int:
+        """Like `replace`. A target that commits batch by batch tells `after_batch` the rows of each as it goes."""
+        return self.replace(rows, order_by, before_publish, batch_size)
+
     @abstractmethod
     def apply(self, edits: Edits) -> None:
         """Insert, update and delete rows."""

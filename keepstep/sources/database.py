@@ -96,6 +96,20 @@ class Database:
             return metadata_frame(self.spark, [], "database_name string, table_name string, row_total bigint")
         return union_all(run_concurrently(self.spark, count, self.table_names))
 
+    def reported_counts(self) -> dict[str, int]:
+        """The rows of every table by the database's own statistics. Only a table that has none is counted."""
+        known = self._catalog_counts()
+
+        def count(name: str) -> DataFrame:
+            return labelled(self.table(name).reported_row_count(), table_name=name)
+
+        counts = run_concurrently(self.spark, count, [name for name in self.table_names if name not in known])
+        return known | dict(union_all(counts).collect() if counts else ())
+
+    def _catalog_counts(self) -> dict[str, int]:
+        """The rows of those tables that the database's catalog has a figure for."""
+        return {}
+
     def column_catalog(self) -> DataFrame:
         """One row per top-level column of every table, from the schemas and declared roles alone."""
         return metadata_frame(self.spark, self.column_facts(), _COLUMN_CATALOG)
@@ -134,15 +148,17 @@ def folder_database(
     path: str,
     roles: Mapping[str, Mapping] | None = None,
     foreign_keys: Sequence[ForeignKey] = (),
+    by_schema: bool = False,
 ) -> Database:
     """Every `FolderTable`, Parquet file and Parquet folder directly below `path`.
 
+    With `by_schema` they lie one level deeper, in a folder for each schema, and are named `schema.table`.
     `roles` declares, by table name, the keys and versions of plain Parquet tables, which carry none.
     """
     declared = {name.lower(): table_roles for name, table_roles in (roles or {}).items()}
-    tables = {}
-    for entry in map(unquote, Folder(spark, path).glob("[!_.]*")):
-        name = entry.rsplit("/", 1)[1].removesuffix(".parquet")
+    tables, depth = {}, 2 if by_schema else 1
+    for entry in map(unquote, Folder(spark, path).glob("/".join(["[!_.]*"] * depth))):
+        name = ".".join(entry.split("/")[-depth:]).removesuffix(".parquet")
         stored = FolderTable(spark, entry)
         tables[name] = stored if stored.exists() else FileSource(spark, entry, **declared.get(name.lower(), {}))
     return Database(spark, path, tables, foreign_keys)
