@@ -26,6 +26,10 @@ LIVE_COLUMNS_SCHEMA = """
     column_name string, data_type string, ordinal int, is_computed boolean, is_column_set boolean,
     is_identity boolean, constraint_types array<string>
 """
+INDEX_STATS_SCHEMA = """
+    server_name string, database_name string, schema_name string, table_name string,
+    index_no smallint, row_total bigint
+"""
 FOREIGN_KEYS_SCHEMA = """
     fk_id bigint, database_name string, fk_name string, child_schema string, child_table string,
     parent_schema string, parent_table string,

@@ -4,9 +4,12 @@
 All names are compared and returned lower-cased.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepstep.functions.keys import same_values
 from keepstep.functions.names import qualified_table
 from keepstep.operators.catalog import (
     DATABASE,
@@ -27,7 +30,8 @@ _SOURCE, _TARGET = 1, 2
 _BOTH = _SOURCE | _TARGET
 
 
-def _pair_label() -> Column:
+def pair_label() -> Column:
+    """The text by which reports and the ignore list name a pair."""
     return F.format_string("%s.%s <= %s.%s", *PAIR).alias("database_pair")
 
 
@@ -44,25 +48,31 @@ def _members(pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, F.inline(F.array(*sides)))
 
 
+def paired_databases(pairs: DataFrame) -> DataFrame:
+    """The distinct servers and databases on either side of a pair."""
+    return databases_in(_members(pairs))
+
+
 def _sides_by(rows: DataFrame, *groups: Column | str) -> DataFrame:
     return rows.groupBy(*PAIR, *groups).agg(F.bit_or("side").alias("side"))
 
 
-def _compared_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+def compared_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that have a snapshot, even an empty one, of both their databases."""
     return _sides_by(_members(pairs).join(databases_in(snapshots), DATABASE)).where(F.col("side") == _BOTH)
 
 
 def _compared_columns(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
-    members = _members(_compared_pairs(snapshots, pairs))
+    members = _members(compared_pairs(snapshots, pairs))
     columns = join_groups(lower_cased(snapshot_columns(snapshots)), members, DATABASE, WITHIN_DATABASE)
     return columns.withColumn("table", qualified_table("schema_name", "table_name"))
 
 
-def _as_drift(found: DataFrame, column_name: Column) -> DataFrame:
+def _as_drift(found: DataFrame, column_name: Column, keep: Sequence[str] = ()) -> DataFrame:
     on_source = F.col("side") == _SOURCE
     return found.select(
-        _pair_label(),
+        *keep,
+        pair_label(),
         F.when(on_source, F.col("table")).alias("source_table"),
         F.when(on_source, column_name).alias("source_col"),
         F.when(~on_source, F.col("table")).alias("target_table"),
@@ -70,12 +80,12 @@ def _as_drift(found: DataFrame, column_name: Column) -> DataFrame:
     ).distinct()
 
 
-def _all_drift(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+def _all_drift(snapshots: DataFrame, pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each one-sided column, or just its table where that is one-sided too. The columns are shuffled once."""
     columns = _sides_by(_compared_columns(snapshots, pairs), "table", "column_name")
     tables = _sides_by(columns, "table").withColumnRenamed("side", "table_side")
     lonely = columns.where(F.col("side") != _BOTH).join(tables, [*PAIR, "table"])
-    return _as_drift(lonely, F.when(F.col("table_side") == _BOTH, F.col("column_name")))
+    return _as_drift(lonely, F.when(F.col("table_side") == _BOTH, F.col("column_name")), keep)
 
 
 def table_drift(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -99,12 +109,29 @@ def schema_drift(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame | Non
     return drift if ignore is None else drift.subtract(_entries(ignore))
 
 
+def drift_by_pair(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame | None = None) -> DataFrame:
+    """Like `schema_drift`, with the columns of `PAIR`. Names with dots can give two pairs the same label."""
+    drift = _all_drift(snapshots, pairs, keep=PAIR)
+    if ignore is None:
+        return drift
+    accepted = _entries(ignore)
+    matches = same_values([drift[name] for name in DRIFT_COLUMNS], [accepted[name] for name in DRIFT_COLUMNS])
+    return drift.join(accepted, matches, "left_anti")
+
+
+def drifted_columns(drift: DataFrame) -> DataFrame:
+    """For each `database_pair` and `table` of a drift report its sorted `drifted_columns`, null if it is one-sided."""
+    names = F.sort_array(F.collect_set(F.coalesce("source_col", "target_col")))
+    tables = drift.groupBy("database_pair", F.coalesce("source_table", "target_table").alias("table"))
+    return tables.agg(F.when(F.size(names) > 0, names).alias("drifted_columns"))
+
+
 def outdated_ignores(snapshots: DataFrame, pairs: DataFrame, ignore: DataFrame) -> DataFrame:
     """The distinct entries of the ignore list that match no current drift, and would hide it if it came back.
 
     Only pairs that were compared count. For the others, the accepted difference may well still exist.
     """
-    compared = _compared_pairs(snapshots, pairs).select(_pair_label())
+    compared = compared_pairs(snapshots, pairs).select(pair_label())
     entries = join_groups(_entries(ignore), compared, DRIFT_COLUMNS[:1], DRIFT_COLUMNS[1:], "left_semi")
     return entries.subtract(_all_drift(snapshots, pairs))
 
@@ -125,7 +152,7 @@ def type_drift(live: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(types_on(_TARGET, "target_type"), place)
         .where((source_type != target_type) & ~((source_type == ROW_VERSION_TYPE) & (target_type == "binary")))
         .select(
-            _pair_label(),
+            pair_label(),
             qualified_table("schema_name", "table_name").alias("table_name"),
             "column_name",
             source_type,

@@ -44,10 +44,15 @@ def control_links(control: DataFrame, default_database: str) -> DataFrame:
     return parsed.withColumns({side: filled_table_id(F.col(side), default_database) for side in sides})
 
 
+def paired_links(links: DataFrame) -> DataFrame:
+    """The links that name both their tables, with the columns of `PAIR`."""
+    named = links.where("target IS NOT NULL AND source IS NOT NULL")
+    return named.withColumns({name: F.col(name.replace("_", ".")) for name in PAIR})
+
+
 def database_pairs(links: DataFrame) -> DataFrame:
     """The distinct pairs of a target and a source database, in the columns of `PAIR`."""
-    names = [F.col(name.replace("_", ".")).alias(name) for name in PAIR]
-    return links.where("target IS NOT NULL AND source IS NOT NULL").select(names).distinct()
+    return paired_links(links).select(PAIR).distinct()
 
 
 def tables_to_sync(links: DataFrame, live: DataFrame, skip: Sequence[str] = SYSTEM_TABLES) -> DataFrame:

@@ -10,10 +10,11 @@ from keepstep.folders import Folder
 from keepstep.frames import labelled, union_all
 from keepstep.functions.names import table_of
 from keepstep.jobs import database as jobs
-from keepstep.jobs.monitoring import reconcile_database
-from keepstep.plans.hub import MAIL_COPY_ROLES, Hub
+from keepstep.jobs.monitoring import database_drift, reconcile_database
+from keepstep.operators.drift import drifted_columns
+from keepstep.plans.hub import MAIL_COPY_ROLES, SAVED_MARK, SCHEMAS, Hub
 from keepstep.plans.summaries import summary_row
-from keepstep.sources import CatalogTable, Database, FileSource
+from keepstep.sources import CatalogTable, Database, FileSource, FolderTable, folder_database
 from keepstep.spec import ForeignKey, TableSpec
 
 # The tables of the Trade star schema with their keys, and the foreign keys between them.
@@ -99,6 +100,49 @@ def sync_database_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.join(counts, "table_name").select("table_name", "mode", "source_rows", "target_rows", "orphan_rows")
 
 
+def _crm_copy_by_schema(hub: Hub) -> Database:
+    """A copy of the CRM in three schemas: dbo.EmailLog at its saved mark, and three empty tables."""
+    spark, path = hub.spark, f"{hub.work_dir}/CrmCopy"
+    mails, users = SCHEMAS["tgt_email_log"], SCHEMAS["src_admin_user"]
+    FolderTable(spark, f"{path}/dbo/EmailLog").adopt(hub.path("tgt_email_log"), mails, **MAIL_COPY_ROLES)
+    for place, schema in {"ARCHIVE/EmailLog": mails, "staff/AdminUser": users, "dbo/AdminUser": users}.items():
+        FolderTable(spark, f"{path}/{place}").create(TableSpec(schema, key="id"))
+    keys = [
+        ForeignKey(f"{schema}_mail_user", f"{schema}.EmailLog", "admin_user_id", "staff.AdminUser", "id")
+        for schema in ("dbo", "archive")
+    ]
+    target = folder_database(spark, path, foreign_keys=keys, by_schema=True)
+    hub.save_mark(target.table("dbo.EmailLog"), SAVED_MARK)
+    return target
+
+
+def sync_database_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synchronise three schemas with same-named tables in one call, then check keys and drift. One row per table.
+
+    The copy's dbo.AdminUser fails, because the source has a table of that name only in another schema.
+    """
+    hub = Hub(spark, data_dir)
+    tables = {
+        "dbo.EmailLog": hub.source("EmailLog"),
+        "archive.EmailLog": FileSource(spark, hub.path("tgt_email_log"), name="Crm.archive.EmailLog", key="id"),
+        "staff.AdminUser": FileSource(spark, hub.path("src_admin_user"), name="Crm.staff.AdminUser", key="id"),
+    }
+    source, target = Database(spark, "Crm", tables), _crm_copy_by_schema(hub)
+    report = jobs.sync_database(source, target, hub.control).report().join(target.table_counts(), "table_name")
+    drift = drifted_columns(database_drift(source, target))
+    name = F.split(F.lower("table_name"), r"\.", 2)
+    return report.join(drift, F.lower("table_name") == F.col("table"), "left").select(
+        name[0].alias("schema_name"),
+        name[1].alias("table_name"),
+        "mode",
+        "is_ok",
+        "rows_copied",
+        F.col("row_total").alias("target_rows"),
+        "orphan_rows",
+        F.when(F.col("table").isNull(), F.array()).otherwise(F.col("drifted_columns")).alias("drifted_columns"),
+    )
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact row count of every table in the Trade and Crm databases."""
     hub = Hub(spark, data_dir)

@@ -36,6 +36,20 @@ SYNC_DATABASE_RETRY_SQL = f"""
     FROM (SELECT *, unnest([1, 2, 3]) AS run_no FROM tables)
 """
 
+SYNC_DATABASE_SCHEMAS_SQL = f"""
+    SELECT 'dbo' AS schema_name, 'emaillog' AS table_name, 'INCREMENTAL' AS mode, true AS is_ok,
+           {row_total(PENDING_MAILS)} AS rows_copied, count(*) AS target_rows,
+           count(*) FILTER ({_is_orphan("admin_user_id", "src_admin_user", "id")}) AS orphan_rows,
+           ['note', 'relay_reply'] AS drifted_columns
+    FROM ({COPY_INCREMENTAL_SQL})
+    UNION ALL
+    SELECT 'archive', 'emaillog', 'BATCH', true, count(*), count(*),
+           count(*) FILTER ({_is_orphan("admin_user_id", "src_admin_user", "id")}), []
+    FROM tgt_email_log
+    UNION ALL SELECT 'staff', 'adminuser', 'BATCH', true, count(*), count(*), 0, [] FROM src_admin_user
+    UNION ALL SELECT 'dbo', 'adminuser', NULL, false, 0, 0, 0, NULL
+"""
+
 _TRADE_ORPHANS = {
     "region": "false",
     "nation": _is_orphan("n_regionkey", "region", "r_regionkey"),

@@ -9,7 +9,14 @@ from keepstep.checkpoints import fresh_path
 from keepstep.folders import escape_glob
 from keepstep.functions.names import full_name
 from keepstep.jobs.control import CONTROL_SCHEMA, LOG_SCHEMA, Control
-from keepstep.operators.catalog import FOREIGN_KEYS_SCHEMA, LIVE_COLUMNS_SCHEMA
+from keepstep.operators.catalog import (
+    FOREIGN_KEYS_SCHEMA,
+    INDEX_STATS_SCHEMA,
+    LIVE_COLUMNS_SCHEMA,
+    STORED_CATALOG_SCHEMA,
+    lower_cased_catalog,
+    parse_snapshots,
+)
 from keepstep.operators.changes import Mark
 from keepstep.operators.outlook import control_links, database_pairs
 from keepstep.sources import Database, FileSource, FolderTable, Quarantine, Source
@@ -66,10 +73,7 @@ SCHEMAS = {
         server_name string, database_name string, updated_at timestamp_ntz, ttl_hours smallint, columns_xml string
     """,
     "live_columns": LIVE_COLUMNS_SCHEMA,
-    "index_stats": """
-        server_name string, database_name string, schema_name string, table_name string,
-        index_no smallint, row_total bigint
-    """,
+    "index_stats": INDEX_STATS_SCHEMA,
     "drift_ignore": """
         database_pair string, source_table string, source_col string, target_table string, target_col string
     """,
@@ -158,6 +162,12 @@ class Hub:
         """The place for a table in the work folder."""
         return FolderTable(self.spark, f"{self.work_dir}/tables/{name}", target_name(name))
 
+    def stored_catalog(self) -> FolderTable:
+        """The given schema snapshots as a table in which they can be renewed."""
+        stored = self.table("Catalog").create(TableSpec(STORED_CATALOG_SCHEMA))
+        stored.replace(lower_cased_catalog(parse_snapshots(self.read("schema_snapshots"))))
+        return stored
+
     def empty_copy(self, table: str) -> FolderTable:
         """A new target for a table of the CRM."""
         file_name, roles = ("tgt_email_log", MAIL_COPY_ROLES) if table == "EmailLog" else _CRM_TABLES[table]

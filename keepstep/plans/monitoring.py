@@ -76,3 +76,17 @@ def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     drift = schema_drift(hub.read("schema_snapshots"), hub.pairs(), hub.read("drift_ignore"))
     jobs.write_alert_report(control, outbox, drift)
     return outbox.read()
+
+
+def check_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew snapshots and counts, store all findings, and return their numbers for each database pair."""
+    hub = Hub(spark, data_dir)
+    return jobs.check_controlled_pairs(
+        hub.control.adopt(hub.path("copy_control")),
+        hub.stored_catalog(),
+        hub.table("Alerts").create(TableSpec(jobs.FINDINGS_SCHEMA)),
+        hub.read("live_columns"),
+        hub.read("index_stats"),
+        DEFAULT_DATABASE,
+        hub.read("drift_ignore"),
+    )

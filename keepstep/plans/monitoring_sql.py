@@ -1,7 +1,7 @@
 """The results of the plans in `monitoring`, stated in DuckDB's SQL."""
 
 from keepstep.plans.hub_sql import LINKS, LISTED_ID, LIVE
-from keepstep.plans.schemas_sql import DRIFT
+from keepstep.plans.schemas_sql import DRIFT, DRIFT_AFTER_REFRESH
 
 SYNC_STATUS_SQL = f"""
     WITH {LINKS}
@@ -114,3 +114,20 @@ ALERT_REPORT_SQL = f"""
                                     'exists on source but not on target database')
     FROM drift
 """
+
+CHECK_ALL_PAIRS_SQL = f"""
+    WITH {DRIFT_AFTER_REFRESH}, {_recounted("true")},
+    tallies AS (
+        SELECT t_id.srv AS t_srv, t_id.db AS t_db, s_id.srv AS s_srv, s_id.db AS s_db, count(*) AS controlled_tables,
+               count(alert.target_table) AS count_alerts,
+               coalesce(least(min(c.last_count_at), min(c.last_copy_at) FILTER (c.count_src IS NOT NULL))
+                        < TIMESTAMP '2024-01-30', false) AS stale
+        FROM links JOIN control c USING (target_table) LEFT JOIN ({_count_alerts("control")}) alert USING (target_table)
+        WHERE t_id IS NOT NULL AND s_id IS NOT NULL GROUP BY 1, 2, 3, 4),
+    drifted AS (
+        SELECT t_srv, t_db, s_srv, s_db, count(drift.database_pair) AS drift_alerts
+        FROM known LEFT JOIN drift ON known.database_pair = drift.database_pair GROUP BY ALL)
+    SELECT t_srv AS target_server, t_db AS target_database, s_srv AS source_server, s_db AS source_database,
+           controlled_tables, count_alerts, stale, drift_alerts
+    FROM tallies LEFT JOIN drifted USING (t_srv, t_db, s_srv, s_db)
+"""

@@ -7,7 +7,6 @@ from keepstep.jobs import catalogs as jobs
 from keepstep.operators import catalog, drift
 from keepstep.operators.joins import join_groups
 from keepstep.plans.hub import AS_OF, Hub
-from keepstep.spec import TableSpec
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +22,7 @@ def snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renew the absent and expired snapshots, and return the stored catalog with `refreshed` marking them."""
     hub = Hub(spark, data_dir)
-    stored = hub.table("Catalog").create(TableSpec(catalog.STORED_CATALOG_SCHEMA))
-    stored.replace(catalog.lower_cased_catalog(catalog.parse_snapshots(hub.read("schema_snapshots"))))
+    stored = hub.stored_catalog()
     renewed = jobs.refresh_catalog(stored, hub.read("live_columns"), AS_OF).withColumn("refreshed", F.lit(True))
     columns = catalog.snapshot_columns(stored.read())
     return join_groups(columns, renewed, catalog.DATABASE, catalog.WITHIN_DATABASE, "left").fillna(False, "refreshed")

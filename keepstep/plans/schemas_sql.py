@@ -49,16 +49,15 @@ SCHEMA_CHANGES_SINCE_SNAPSHOT_SQL = f"""
     FROM changed JOIN known ON id.srv = known.srv AND id.db = known.db
 """
 
-DRIFT = f"""
-    {LINKS}, {SNAPSHOT_COLUMNS}, {_SNAPSHOTS},
+_DRIFT_BETWEEN = """
     known AS (
         SELECT * FROM pairs
-        WHERE (t_srv, t_db) IN (SELECT (srv, db) FROM snapshots)
-          AND (s_srv, s_db) IN (SELECT (srv, db) FROM snapshots)),
+        WHERE (t_srv, t_db) IN (SELECT (srv, db) FROM {databases})
+          AND (s_srv, s_db) IN (SELECT (srv, db) FROM {databases})),
     listed AS (
         SELECT lower(server_name) AS srv, lower(database_name) AS db,
                lower(schema_name) || '.' || lower(table_name) AS tab, lower(column_name) AS col
-        FROM stored),
+        FROM {columns}),
     on_source AS (SELECT known AS pair, tab, col FROM known JOIN listed ON srv = s_srv AND db = s_db),
     on_target AS (SELECT known AS pair, tab, col FROM known JOIN listed ON srv = t_srv AND db = t_db),
     shared AS (SELECT pair, tab FROM on_source INTERSECT SELECT pair, tab FROM on_target),
@@ -77,6 +76,16 @@ DRIFT = f"""
         FROM (FROM on_target EXCEPT FROM on_source) JOIN shared USING (pair, tab)),
     drift AS ((FROM table_drift UNION FROM column_drift) EXCEPT SELECT lower(COLUMNS(*)) FROM drift_ignore)"""
 
+DRIFT = f"{LINKS}, {SNAPSHOT_COLUMNS}, {_SNAPSHOTS}, {_DRIFT_BETWEEN.format(databases='snapshots', columns='stored')}"
+
+DRIFT_AFTER_REFRESH = f"""
+    {LINKS},
+    renewed AS ({REFRESH_CATALOG_SQL}),
+    covered AS (
+        SELECT lower(server_name) AS srv, lower(database_name) AS db FROM schema_snapshots
+        UNION SELECT lower(server_name), lower(database_name) FROM live_columns),
+    {_DRIFT_BETWEEN.format(databases="covered", columns="renewed")}"""
+
 TABLE_DRIFT_SQL = f"WITH {DRIFT} SELECT database_pair, source_table, target_table FROM table_drift"
 
 COLUMN_DRIFT_SQL = f"WITH {DRIFT} SELECT * FROM column_drift"

@@ -47,6 +47,7 @@ STATEMENTS = {
     databases.sync_database: databases_sql.SYNC_DATABASE_SQL,
     databases.sync_database_retry: databases_sql.SYNC_DATABASE_RETRY_SQL,
     databases.sync_database_initial_load: databases_sql.SYNC_DATABASE_INITIAL_LOAD_SQL,
+    databases.sync_database_schemas: databases_sql.SYNC_DATABASE_SCHEMAS_SQL,
     databases.table_counts: databases_sql.TABLE_COUNTS_SQL,
     databases.catalog_stored_tables: databases_sql.CATALOG_STORED_TABLES_SQL,
     databases.query_database: databases_sql.QUERY_DATABASE_SQL,
@@ -93,6 +94,7 @@ STATEMENTS = {
     monitoring.count_alerts: monitoring_sql.COUNT_ALERTS_SQL,
     monitoring.stale_alerts: monitoring_sql.STALE_ALERTS_SQL,
     monitoring.alert_report: monitoring_sql.ALERT_REPORT_SQL,
+    monitoring.check_all_pairs: monitoring_sql.CHECK_ALL_PAIRS_SQL,
     history.copy_runs: history_sql.COPY_RUNS_SQL,
     history.failure_streaks: history_sql.FAILURE_STREAKS_SQL,
     history.copy_duration_model: history_sql.COPY_DURATION_MODEL_SQL,
