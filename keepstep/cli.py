@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from keepstep.checkpoints import Checkpoint
 from keepstep.config import Config, ConfigError
 from keepstep.errors import SyncError
+from keepstep.functions.columns import column
 from keepstep.jobs.catalogs import add_to_ignore_list
 from keepstep.jobs.copy import Mode, copy_table
 from keepstep.jobs.database import create_targets, preview_sync, sync_database
+from keepstep.jobs.foreign_keys import foreign_key_status
 from keepstep.jobs.monitoring import check_databases, compare_tables, database_drift, reconcile_database
 from keepstep.operators.alerts import alert_findings
 from keepstep.operators.history import copy_runs, failure_streaks
 from keepstep.session import build_session
-from keepstep.sources import FolderTable
+from keepstep.sources import FileSource, FolderTable
 from keepstep.streaming.batches import arriving_files
 from keepstep.streaming.changes import catch_up_with_deletes, sync_stream
+from keepstep.streaming.events import apply_change_events
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -50,7 +53,7 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Create an empty target for each source table that has none."""
     config = Config(spark, arguments.config)
     source, folder = config.database(arguments.source), config.folder_of(arguments.target)
-    targets = create_targets(source, lambda name: FolderTable(spark, f"{folder}/{name}"), config.control())
+    targets = create_targets(source, lambda name: config.place_for(arguments.target, name), config.control())
     print(f"{len(targets)} targets are ready in {folder}")
     return True
 
@@ -108,6 +111,20 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _events(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Apply the Parquet files of writes and deletes that arrive in a folder to one table, without its source."""
+    config = Config(spark, arguments.config)
+    target, control = config.target(arguments.target, arguments.table), config.control()
+    configured = config.table_options(arguments.target, arguments.table)
+    schema = FileSource(spark, arguments.inbox).spec().stored_schema
+    events = arriving_files(spark, arguments.inbox, schema).drop(*configured.get("exclude", ()))
+    options = {"quarantine": configured.get("quarantine"), "every": arguments.every}
+    apply_change_events(
+        events, column(arguments.delete_flag), arguments.feed, target, control, arguments.progress, **options
+    ).awaitTermination()
+    return True
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Count both databases, then report count differences, stale copies and schema drift."""
     config = Config(spark, arguments.config)
@@ -141,6 +158,14 @@ def _diff(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver_findings(compare_tables(source, target, config.control(), exclude), arguments)
 
 
+def _keys(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Show which foreign keys a relational target enforces, and the orphans that keep the others suspended."""
+    config = Config(spark, arguments.config)
+    status = foreign_key_status(config.database(arguments.target), config.control())
+    _deliver(status, arguments)
+    return status.where("NOT enforced").isEmpty()
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rewrite a table in a folder in key order, gathering the small files that many merges leave."""
     target = Config(spark, arguments.config).target(arguments.target, arguments.table)
@@ -203,10 +228,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="the folder in which the files arrive, with the source table's columns")
     stream.add_argument("progress", help="the folder in which the stream saves its progress")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
+    events = add("events", _events, target, table)
+    events.add_argument("inbox", help="the folder in which the files arrive; it must hold at least one")
+    events.add_argument("progress", help="the folder in which the stream saves its progress")
+    events.add_argument("--delete-flag", default="is_delete", metavar="COLUMN", help="the column that marks a delete")
+    events.add_argument("--feed", default="feed", metavar="NAME", help="the name under which its deletes are kept")
+    events.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
     add("check", _check, source, target)
     add("check-all", _check_all).add_argument("--refresh", action="store_true", help="renew even fresh snapshots")
     add("accept-drift", _accept_drift, source, target)
     add("diff", _diff, source, target, table)
+    add("keys", _keys, target)
     add("compact", _compact, target, table)
     add("status", _status)
     add("log", _log).add_argument("view", nargs="?", default="steps", choices=list(_LOG_VIEWS))

@@ -27,6 +27,7 @@ from keepstep.sources import (
     catalog_database,
     folder_database,
 )
+from keepstep.sources.inventory import schema_and_table
 from keepstep.spec import ForeignKey, TableSpec
 
 _JDBC_TABLE_SETTINGS = ("split_by", "before_write")
@@ -89,7 +90,7 @@ class Config:
         definitions = settings.get("foreign_keys", [])
         foreign_keys = [ForeignKey(**_checked(definition, ForeignKey, "a foreign key")) for definition in definitions]
         if "folder" in settings:
-            return folder_database(self._spark, settings["folder"], roles, foreign_keys)
+            return folder_database(self._spark, settings["folder"], roles, foreign_keys, self._is_by_schema(name))
         if "catalog" in settings:
             return catalog_database(self._spark, settings["catalog"], roles, foreign_keys)
         if "url" not in settings:
@@ -116,6 +117,11 @@ class Config:
         """A database's folder, spelt as in the names under which its tables appear in the control table."""
         return Folder(self._spark, _required(self._section(name), "folder", f"database {name}")).path
 
+    def place_for(self, database: str, table: str) -> FolderTable:
+        """Where a table of a database in a folder lies, whether or not it exists yet."""
+        below = "/".join(schema_and_table(table)) if self._is_by_schema(database) else table
+        return FolderTable(self._spark, f"{self.folder_of(database)}/{below}")
+
     def copy_options(self, target_database: str) -> dict[str, dict]:
         """The fields of `CopyOptions` that are set for a target database's tables, by lower-cased table name."""
         tables = self._section(target_database).get("copy", {})
@@ -133,5 +139,8 @@ class Config:
             options["lookback"] = timedelta(hours=options.pop("lookback_hours"))
         return dict(_checked(options, CopyOptions, "a copy"))
 
+    def _is_by_schema(self, name: str) -> bool:
+        return self._section(name).get("by_schema", False)
+
     def _section(self, name: str) -> Mapping:
         return _required(self._settings.get("databases", {}), name, f"the databases in {self._path}")

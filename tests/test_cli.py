@@ -28,6 +28,14 @@ schema = "dbo"
 folder = "{root}/waiting"
 source = "down"
 
+[databases.split]
+folder = "{root}/split"
+by_schema = true
+
+[databases.split_copy]
+folder = "{root}/split_copy"
+by_schema = true
+
 [databases.copy]
 folder = "{root}/copy"
 source = "crm"
@@ -93,6 +101,25 @@ def test_a_stream_closes_the_gap_that_a_diff_shows(spark, run, tmp_path):
     assert run("diff", "crm", "copy", "mails")[0] == 0
 
 
+def test_a_feed_of_events_deletes_and_writes(spark, run, tmp_path):
+    frame(spark, MAILS, (1, 7, "a", 1), (2, 7, "b", 2)).write.parquet(f"{tmp_path}/crm/Mails")
+    events = frame(spark, f"{MAILS}, is_delete boolean", (1, None, None, 3, True), (2, 8, "c", 4, False))
+    events.write.parquet(f"{tmp_path}/inbox")
+    run("init", "crm", "copy")
+    run("copy", "crm", "copy", "mails")
+    assert run("events", "copy", "mails", f"{tmp_path}/inbox", f"{tmp_path}/progress")[0] == 0
+    assert_rows(FolderTable(spark, f"{tmp_path}/copy/Mails").read(), [(2, 8, None, 4)])
+
+
+def test_folders_of_schemas_keep_same_named_tables_apart(spark, run, tmp_path):
+    for key, schema in enumerate(["north", "south"]):
+        frame(spark, "id int", (key,)).write.parquet(f"{tmp_path}/split/{schema}/t")
+    run("init", "split", "split_copy")
+    assert run("sync", "split", "split_copy")[0] == 0
+    for key, schema in enumerate(["north", "south"]):
+        assert_rows(FolderTable(spark, f"{tmp_path}/split_copy/{schema}/t").read(), [(key,)])
+
+
 def test_columns_excluded_on_the_command_line_add_to_the_configured_ones(spark, run, tmp_path):
     frame(spark, MAILS, (1, 7, "a", 1)).write.parquet(f"{tmp_path}/crm/Mails")
     run("init", "crm", "copy")
