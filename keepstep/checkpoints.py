@@ -40,7 +40,7 @@ class Checkpoint:
     """Rows written once as Parquet, to cut their lineage or to read them several times.
 
     Unlike with `DataFrame.checkpoint`, later plans can prune the columns. Used as a context manager, the
-    checkpoint removes its files on leaving.
+    checkpoint removes its files on leaving. `rows_per_file` bounds each file, and so each partition of `waves`.
 
     Attributes:
         count: The number of rows.
