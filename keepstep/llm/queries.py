@@ -91,8 +91,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree that has learnt from nine documents in ten."""
     docs, held_out = _texts(spark, sf_dir), _held_out(10)
-    model = SuffixTreeModel.fit(docs.where(~held_out))
-    with model.counts:
+    with SuffixTreeModel.fit(docs.where(~held_out)) as model:
         scores = model.score(docs)
     trained = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score")

@@ -1,53 +1,40 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), fitted to a corpus and used to score one.
 
 A *context* is the last few tokens before a place in a text, and its parent is the same without the oldest token.
-Every frequent context is tested, and stays in the tree if its next-token distribution diverges from its parent's.
-A token's *state* is the longest context before it that the tree holds.
+Every repeated context is tested, and stays in the tree if its next-token distribution diverges from its parent's.
+A token's *state* is the longest context before it that the tree holds. A *cell* is a context with a token after it.
 
-The shape of the tree is small, as few contexts can each have a given share of a corpus, and goes to every task. The
-distributions are complete, grow with the corpus, and stay spread over the cluster by the hash of the next token: all
-that is needed for a token's probability, in any state, so lies in one place. Tokens are sent there to be scored.
+The tree grows with the corpus, so its contexts and cells are tables that are joined by their hashes, one depth at a
+time. A token's log probability is that without a context, plus one step for each retained context before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain
+from collections.abc import Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial, reduce
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
-from keepstep.llm.batches import (
-    GOLDEN,
-    Words,
-    bounds_of,
-    groups,
-    index_in,
-    lists,
-    mixed,
-    opens_run,
-    owners,
-    row_chunks,
-    text_chunks,
-)
-from keepstep.llm.cells import PACKET_FIELDS, STATE_BITS, Cells, factorised, part_of, sum_of
+from keepstep.llm.batches import GOLDEN, Words, mixed, owners, text_chunks
 from keepstep.llm.corpus import saved, whole_text
+from keepstep.operators.joins import look_up
 
 # What the empty context adds to the count of every token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
 
 # The token after a text's last word. As the oldest token of a context it stands for the start of the text.
 _END = GOLDEN
-_CHUNK_BYTES = 2**22
-# Counts grow more slowly than a corpus. A scoring task takes about so many tokens at most for each count it holds.
-_TOKENS_PER_CELL = 20
+_CHUNK_BYTES = 2**21
+# The share of rows in which the hot keys of a join are looked for. It never changes the result.
+_PROBE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -56,21 +43,19 @@ class TreeOptions:
 
     Attributes:
         max_depth: The most tokens in a context.
-        min_share: The share of all places before which a context must stand to be tested. It must also occur twice.
+        min_count: How often a context must occur to be tested. The test leaves one occurrence out, and so needs two.
         min_divergence: The nats per token by which a context must predict better than its parent.
         discount: What is taken from each count and left to the parent, besides the Witten-Bell share.
-        cells_per_task: About how many counts one task holds. It never changes the result.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
+    min_count: int = 2
     min_divergence: float = 0.01
     discount: float = 0.9
-    cells_per_task: int = 1_500_000
 
     def __post_init__(self) -> None:
-        if not (0 < 2 * self.max_depth < self.min_share * 2**STATE_BITS and 0 <= self.discount <= 1):
-            raise ValueError("min_share is too small for this depth, or the discount is not between 0 and 1")
+        if not (self.max_depth > 0 and self.min_count >= 2 and 0 <= self.discount <= 1):
+            raise ValueError("max_depth must be at least 1, min_count at least 2, and the discount between 0 and 1")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,257 +64,117 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
-def _extended(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
-    return mixed(keys * GOLDEN + older)
-
-
-@dataclass(frozen=True)
-class Tree:
-    """Contexts in order of depth, the empty one first. A state is a place in these arrays.
-
-    Attributes:
-        keys: The hash of each context.
-        totals: How many tokens follow it in the training text.
-        followers: How many distinct tokens do.
-        retained: Whether it, or a longer context that ends in it, passed the divergence test.
-    """
-
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    discount: float
-    retained: np.ndarray
-    totals: np.ndarray | None = None
-    followers: np.ndarray | None = None
-
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest retained context before each token."""
-        states = np.zeros(len(tokens), np.int32)
-        places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
-        for depth in range(1, self.depths[-1] + 1):
-            level, older = np.flatnonzero(self.retained & (self.depths == depth)), tokens[places - depth]
-            keys = _extended(keys, older)
-            found = index_in(keys, self.keys[level])
-            held = np.flatnonzero(found >= 0)
-            states[places[held]] = level[found[held]]
-            held = held[older[held] != _END]
-            places, keys = places[held], keys[held]
-        return states
-
-    def probabilities(self, counts: Cells, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each cell's word in its state and in the parent, as if `left_out` had not been seen."""
-        places, states, seen = counts.places(), counts.states, counts.values - left_out
-        above = np.searchsorted(places, places - states + self.parents[states])
-        totals, followers = self.totals[states] - left_out, self.followers[states] - (seen == 0)
-        chances, depths = (seen + PSEUDO_COUNT) / (totals + PSEUDO_COUNT * (followers + 1)), self.depths[states]
-        for depth in range(1, self.depths[-1] + 1):
-            at = np.flatnonzero(depths == depth)
-            inherited = (1 + self.discount) * followers[at] * chances[above[at]]
-            chances[at] = (np.maximum(seen[at] - self.discount, 0) + inherited) / (totals[at] + followers[at])
-        return chances, chances[above]
-
-    def log_inherited(self) -> np.ndarray:
-        """For each state, log10 of the share of its probability that it leaves to its parent."""
-        return np.log10((1 + self.discount) * self.followers.clip(1) / (self.totals + self.followers).clip(1))
-
-    def log_unknown(self) -> float:
-        return np.log10(PSEUDO_COUNT / (self.totals[0] + PSEUDO_COUNT * (self.followers[0] + 1)))
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch], options: TreeOptions) -> Iterator[pa.RecordBatch]:
-    """The contexts that have half the needed share of a chunk. What goes uncounted is so less than half of it."""
+def _in_context(batches: Iterator[pa.RecordBatch], depth: int, fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens, _ = _tokens(chunk["text"])
-        places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
-        yield pa.record_batch({"depth": [0], "key": [0], "parent": [0], "older": [0], "count": [len(tokens)]})
-        for depth in range(1, options.max_depth + 1):
-            older = tokens[places - depth]
-            longer = _extended(keys, older)
-            which = factorised(longer)[1]
-            counts = np.bincount(which)
-            is_frequent = counts >= options.min_share / 2 * len(tokens)
-            firsts = np.flatnonzero(opens_run(np.maximum.accumulate(which)))[is_frequent]
-            hashes = [values[firsts].view(np.int64) for values in (longer, keys, older)]
-            fields = [np.full(len(firsts), depth), *hashes, counts[is_frequent]]
-            yield pa.record_batch(fields, ["depth", "key", "parent", "older", "count"])
-            further = np.flatnonzero(is_frequent[which] & (older != _END))
-            places, keys = places[further], longer[further]
-
-
-def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[Tree, int, np.ndarray]:
-    """A tree with every frequent context, the number of tokens, and the words that are too common for one task.
-
-    At most 2 / `min_share` contexts of each depth can reach the count that is asked for here.
-    """
-    schema = "depth long, key long, parent long, older long, count long"
-    in_chunks = texts.mapInArrow(partial(_count_contexts, options=options), schema)
-    summed = in_chunks.groupBy("depth", "key", "parent", "older").agg(F.sum("count").alias("count"))
-    with saved(summed, tokens=F.max("count")) as counted:
-        tokens = counted.measures["tokens"] or 0
-        is_frequent = F.col("count") >= max(2, options.min_share / 2 * tokens)
-        found = counted.rows.where("depth > 0").where(is_frequent).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("key", "ascending")])
-    depths, keys, parents, older, counts = (np.append(0, values.to_numpy()) for values in found.columns)
-    parents = index_in(parents, keys)
-    tree = Tree(keys.view(np.uint64), parents.clip(0), depths.astype(np.int16), options.discount, retained=parents >= 0)
-    return tree, tokens, older[(depths == 1) & (counts > options.cells_per_task / 10)].view(np.uint64)
-
-
-def _count_pairs(
-    batches: Iterator[pa.RecordBatch], tree: Tree, common: np.ndarray, parts: int
-) -> Iterator[pa.RecordBatch]:
-    """Count each token under its longest context. Common words are salted with that, to spread them over all parts."""
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens, _ = _tokens(chunk["text"])
-        states = tree.states(tokens)
-        salted = tokens + (states * (index_in(tokens, common) >= 0)).astype(np.uint64) * GOLDEN
-        yield Cells(salted, states, np.ones(len(tokens), np.int64)).summed().packets(partial(part_of, parts=parts))
+        tokens, bounds = _tokens(chunk["text"])
+        rows = owners(bounds)
+        places = np.flatnonzero(np.arange(len(tokens)) - bounds[rows] >= depth - 1)
+        parents = contexts = np.zeros(len(places), np.uint64)
+        for back in range(1, depth + 1):
+            parents, contexts = contexts, mixed(contexts * GOLDEN + tokens[places - back])
+        found = {"word": tokens[places], "context": contexts, "parent": parents}
+        if "row" in fields:
+            found["row"] = chunk["row"].to_numpy()[rows[places]]
+        yield pa.record_batch({name: found[name].view(np.int64) for name in fields})
 
 
-def _sum_unsalted(batches: Iterator[pa.RecordBatch], common: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    def unsalted(cells: Cells) -> Cells:
-        plain = cells.words - cells.states.astype(np.uint64) * GOLDEN
-        return replace(cells, words=np.where(index_in(plain, common) >= 0, plain, cells.words))
+def _places(texts: DataFrame, depth: int, *fields: str) -> DataFrame:
+    """For each token with a context of this depth, those of `word`, `context`, `parent` and `row` that are named."""
+    schema = ", ".join(f"`{name}` long" for name in fields)
+    return texts.mapInArrow(partial(_in_context, depth=depth, fields=fields), schema)
 
-    yield sum_of(map(unsalted, map(Cells.from_packets, batches))).packets(partial(part_of, parts=parts))
 
+def _cell(context: str = "context") -> Column:
+    return F.xxhash64(context, "word").alias("cell")
 
-def _sum_with_ancestors(batches: Iterator[pa.RecordBatch], tree: Tree, parts: int) -> Iterator[pa.RecordBatch]:
-    """What follows a context also follows each of its suffixes."""
-    levels = [sum_of(map(Cells.from_packets, batches))]
-    while len(inner := levels[-1][levels[-1].states > 0]):
-        levels.append(replace(inner, states=tree.parents[inner.states]))
-    yield Cells.stacked(levels).summed().packets(partial(part_of, parts=parts))
 
+def _joined(rows: DataFrame, table: Checkpoint, fields: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Add the `fields` of a table, of which the first is its key."""
+    facts, probe = table.rows.select(fields), rows.sample(_PROBE_SHARE, seed=0)
+    return look_up(rows, facts, fields[:1], [spread_by], how, table_bytes=table.size, keys_from=probe)
 
-def _parts_in(batch: pa.RecordBatch) -> Iterator[Cells]:
-    return (Cells.from_packets(batch.slice(row, 1)) for row in range(len(batch)))
 
+def _chances(chance: partial) -> list[Column]:
+    """A cell's `chance`, and the same as if one of its occurrences had not been seen."""
+    return [chance(left_out=0).alias("chance"), chance(left_out=1).alias("chance_without")]
 
-def _sums_by_state(counts: DataFrame, states: int, terms: Callable[[Cells], list], width: int) -> np.ndarray:
-    """For each of the `width` arrays that `terms` makes of the cells, its sum per state."""
 
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width, states))
-        for cells in chain.from_iterable(map(_parts_in, batches)):
-            sums += [np.bincount(cells.states, values, states) for values in terms(cells)]
-        yield pa.record_batch({"place": np.flatnonzero(sums), "term": sums[sums != 0]})
+def _chance(total: Column, followers: Column, discount: float | None, left_out: int) -> Column:
+    """The probability of a cell's word. Without a discount it has no parent to inherit from."""
+    seen, total = F.col("count") - left_out, total - left_out
+    followers = followers - (seen == 0).cast("long")
+    if discount is None:
+        return (seen + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (followers + 1))
+    inherited = (1 + discount) * followers * F.col("chance_without" if left_out else "chance")
+    return (F.greatest(seen - discount, F.lit(0)) + inherited) / (total + followers)
 
-    in_tasks = counts.mapInArrow(in_task, "place long, term double")
-    places, values = in_tasks.groupBy("place").sum("term").toArrow().columns
-    return np.bincount(places.to_numpy(), values.to_numpy(), width * states).reshape(width, states)
+
+@dataclass(frozen=True)
+class Level:
+    """The `contexts` of one depth and their `cells`, in the shared folder."""
+
+    contexts: Checkpoint
+    cells: Checkpoint
+
+    def discard(self) -> None:
+        self.contexts.discard()
+        self.cells.discard()
+
+
+def _root(texts: DataFrame) -> tuple[Checkpoint, int]:
+    """The cells of the empty context with their chances, and the number of tokens."""
+    with saved(_places(texts, 0, "context", "word").groupBy(_cell()).count(), tokens=F.sum("count")) as counts:
+        tokens = counts.measures["tokens"] or 0
+        chances = _chances(partial(_chance, F.lit(tokens), F.lit(counts.count), None))
+        return saved(counts.rows.select("cell", *chances)), tokens
+
+
+def _grown(texts: DataFrame, depth: int, above: Checkpoint, options: TreeOptions) -> Level:
+    """The contexts to test. A cell has its chances, its `gain` in the test, and its log10 `step` from the parent."""
+    total, followers = F.col("total"), F.col("followers")
+    # Where no token follows twice, the divergence is known beforehand, and is the same for all longer contexts.
+    may_pass = (total > followers) | F.lit(log((1 + options.discount) / 2) >= options.min_divergence)
+    places = _places(texts, depth, "context", "parent", "word")
+    with saved(places.groupBy(places.columns).count()) as counts:
+        sizes = counts.rows.groupBy("context", "parent").agg(
+            F.sum("count").alias("total"), F.count("*").alias("followers")
+        )
+        contexts = saved(sizes.where((total >= options.min_count) & may_pass))
+        cells = _joined(counts.rows, contexts, ["context", "total", "followers"], "word")
+        cells = _joined(cells.select("*", _cell("parent")), above, ["cell", "chance", "chance_without"], "context")
+        chance, without = _chances(partial(_chance, total, followers, options.discount))
+        gain = (F.col("count") / total * F.log(without / F.col("chance_without"))).alias("gain")
+        step = F.log10(chance / F.col("chance")).alias("step")
+        return Level(contexts, saved(cells.select("context", _cell(), chance, without, gain, step)))
 
 
-def _tested(tree: Tree, counts: DataFrame, options: TreeOptions) -> Tree:
-    """Keep the frequent contexts that diverge from their parents, and the suffixes of those.
+def _tested(level: Level, below: Level | None, options: TreeOptions) -> Level:
+    """Keep the contexts that diverge from their parents, and the parents of those that were kept `below`.
 
     The Kullback-Leibler divergence is estimated with each token left out in turn. Taken from the plain counts, it
-    would be large for any context that is followed by rare words.
+    would be large for any context that is followed by rare words. `inherited` is the step of a token without a cell.
     """
-    size = len(tree.keys)
-    totals, followers = _sums_by_state(counts, size, lambda cells: [cells.values, np.ones(len(cells))], 2)
-    tree = replace(tree, totals=totals, followers=followers)
-
-    def log_ratios(cells: Cells) -> list[np.ndarray]:
-        return [cells.values * np.log(np.divide(*tree.probabilities(cells, left_out=1)))]
-
-    [gains] = _sums_by_state(counts, size, log_ratios, 1)
-    retained = (totals >= options.min_share * totals[0]) & (gains >= options.min_divergence * totals)
-    for _ in range(options.max_depth):
-        retained[tree.parents[retained]] = True
-    return replace(tree, retained=retained | (tree.depths == 0))
-
-
-class _Shard:
-    """The log10 probabilities of one range of words in all retained states."""
-
-    def __init__(self, tree: Tree, parts: Iterator[Cells]) -> None:
-        self._parents, self._inherited = tree.parents, tree.log_inherited()
-        words, places, logs = [], [], []
-        for cells in parts:
-            cells = cells[tree.retained[cells.states]]
-            places.append(cells.places() + (sum(map(len, words)) << STATE_BITS))
-            words.append(cells.words[cells.states == 0])
-            logs.append(np.log10(tree.probabilities(cells)[0]))
-        # One more word, above all others, stands for the unknown ones.
-        self._words = np.concatenate([*words, np.array([2**64 - 1], np.uint64)])
-        self._places = np.concatenate([*places, [len(self._words) - 1 << STATE_BITS]])
-        self._logs = np.concatenate([*logs, [tree.log_unknown()]])
-        self._base_logs = self._logs[self._places % 2**STATE_BITS == 0]
-
-    def look_up(self, tokens: Cells) -> dict[str, np.ndarray]:
-        """Whether each token is known, and its log10 probability without a context and in its state."""
-        ranks = np.searchsorted(self._words, tokens.words)
-        known = self._words[ranks] == tokens.words
-        ranks[~known] = len(self._words) - 1
-        base = self._base_logs[ranks]
-        score, pending = base.copy(), np.flatnonzero(tokens.states)
-        states = tokens.states[pending]
-        while len(pending):
-            places = ranks[pending] << STATE_BITS | states
-            at = np.searchsorted(self._places[:-1], places)
-            seen = self._places[at] == places
-            score[pending] += np.where(seen, self._logs[at] - base[pending], self._inherited[states])
-            states = np.where(seen, 0, self._parents[states])
-            pending, states = pending[states > 0], states[states > 0]
-        return {"n_known": known, "base_score": base, "score": score}
-
-
-def _ask(
-    batches: Iterator[pa.RecordBatch], tree: Tree, shard_of: Callable, slots: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """For each chunk and shard, the tokens with their states and rows. One packet also carries the rows' ids."""
-    task = TaskContext.get().partitionId()
-    for number, chunk in enumerate(text_chunks(batches, _CHUNK_BYTES)):
-        tokens, bounds = _tokens(chunk["text"])
-        packets = Cells(tokens, tree.states(tokens), owners(bounds))[np.argsort(tokens)].packets(shard_of)
-        shards = packets["part"].to_numpy()
-        carries_ids = np.arange(len(packets)) == (task + number) % len(packets)
-        yield (
-            packets.append_column("slot", pa.array(slots[shards] + task % np.diff(slots)[shards], pa.int32()))
-            .append_column("chunk", pa.array(np.full(len(packets), task << 32 | number)))
-            .append_column("ids", lists(chunk["doc_id"], bounds_of(carries_ids * len(chunk))))
-        )
-
-
-def _answer(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
-    """Read one shard of the counts, which come first, and then sum each packet's tokens by row."""
-    parts, shard = [], None
-    for batch in batches:
-        stored = batch["chunk"].null_count
-        parts += _parts_in(batch.slice(0, stored))
-        asked = batch.slice(stored)
-        for packets in row_chunks(asked, asked["numbers"].value_lengths().to_numpy(), _CHUNK_BYTES // 16):
-            shard, parts = shard or _Shard(tree, parts), []
-            tokens = Cells.from_packets(packets)
-            packet = owners(bounds_of(packets["numbers"].value_lengths().to_numpy()))
-            pairs, pair = factorised(packet << 32 | tokens.values)
-            bounds = np.searchsorted(pairs >> 32, np.arange(len(packets) + 1))
-            sums = {name: np.bincount(pair, values) for name, values in shard.look_up(tokens).items()}
-            whole = {"row": pairs, "n_tokens": np.bincount(pair), "n_known": sums.pop("n_known")}
-            fields = {name: values.astype(np.int32) for name, values in whole.items()} | sums
-            listed = {name: lists(values, bounds) for name, values in fields.items()}
-            yield pa.record_batch({"chunk": packets["chunk"], "ids": packets["ids"], **listed})
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for answers in groups(batches, "chunk"):
-        rows = answers["row"].flatten().to_numpy()
-        sums = {
-            name: np.bincount(rows, answers[name].flatten().to_numpy()).astype(kind)
-            for name, kind in {"n_tokens": int, "n_known": int, "base_score": float, "score": float}.items()
-        }
-        yield pa.record_batch({"doc_id": answers["ids"].flatten(), **sums})
+    divergences = level.cells.rows.groupBy("context").agg(F.sum("gain").alias("divergence"))
+    wanted = divergences.where(F.col("divergence") >= options.min_divergence).select("context")
+    if below:
+        wanted = wanted.union(below.contexts.rows.select("parent").distinct())
+    inherited = F.log10((1 + options.discount) * F.col("followers") / (F.col("total") + F.col("followers")))
+    retained = level.contexts.rows.join(wanted, "context", "semi")
+    contexts = saved(retained.select("context", "parent", inherited.alias("inherited")))
+    cells = _joined(level.cells.rows, contexts, ["context"], "cell", "semi")
+    return Level(contexts, saved(cells.select("cell", "step")))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted `tree`, and its `counts` in the shared folder: one packet for each of `parts` ranges of words."""
+    """A fitted tree: the cells of its `root`, and its retained `levels` from depth 1 on.
 
-    tree: Tree
-    counts: Checkpoint
-    parts: int
-    options: TreeOptions
+    Used as a context manager, the model removes its files from the shared folder on leaving.
+    """
+
+    root: Checkpoint
+    levels: tuple[Level, ...]
+    train_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixTreeModel:
@@ -338,30 +183,36 @@ class SuffixTreeModel:
         A context right at a limit is retained. Without any text, every token has probability 1.
         """
         texts = docs.select(whole_text().alias("text"))
-        tree, tokens, common = _candidates(texts, options)
-        parts = tokens // options.cells_per_task + 1
-        counts = saved(
-            texts.mapInArrow(partial(_count_pairs, tree=tree, common=common, parts=parts), PACKET_FIELDS)
-            .repartitionById(parts, "part")
-            .mapInArrow(partial(_sum_unsalted, common=common, parts=parts), PACKET_FIELDS)
-            .repartitionById(parts, "part")
-            .mapInArrow(partial(_sum_with_ancestors, tree=tree, parts=parts), PACKET_FIELDS),
-            cells=F.sum(F.size("numbers")),
-        )
-        return cls(_tested(tree, counts.rows, options), counts, parts, options)
+        root, tokens = _root(texts)
+        grown, retained = [], []
+        with ExitStack() as scratch:
+            for depth in range(1, options.max_depth + 1):
+                grown.append(_grown(texts, depth, grown[-1].cells if grown else root, options))
+                scratch.callback(grown[-1].discard)
+            for level in reversed(grown):
+                retained.append(_tested(level, retained[-1] if retained else None, options))
+        return cls(root, tuple(reversed(retained)), tokens)
 
     @property
-    def train_tokens(self) -> int:
-        return int(self.tree.totals[0])
-
-    def _slots(self, parts_per_shard: int) -> np.ndarray:
-        """The bounds of each shard's tasks. A shard that many tokens will ask gets several, each with a copy of it."""
-        state, count = f"shiftright(number, 1) & {2**STATE_BITS - 1}", f"shiftrightunsigned(number, {STATE_BITS + 1})"
-        cells = self.counts.rows.selectExpr(f"part div {parts_per_shard} AS shard", "explode(numbers) AS number")
-        shards, tokens = cells.where(f"({state}) = 0").groupBy("shard").agg(F.expr(f"sum({count})")).toArrow().columns
-        loads = np.bincount(shards.to_numpy(), tokens.to_numpy(), (self.parts - 1) // parts_per_shard + 1)
-        per_task = np.clip(loads.mean(), 1, _TOKENS_PER_CELL * self.options.cells_per_task)
-        return bounds_of(np.rint(loads / per_task).clip(1))
+    def n_contexts(self) -> int:
+        """How many contexts the tree holds, the empty one among them."""
+        return 1 + sum(level.contexts.count for level in self.levels)
+
+    def _base_scores(self, texts: DataFrame) -> DataFrame:
+        unknown = log10(PSEUDO_COUNT / (self.train_tokens + PSEUDO_COUNT * (self.root.count + 1)))
+        tokens = _places(texts, 0, "row", "context", "word").select("row", _cell())
+        score = F.sum(F.coalesce(F.log10("chance"), F.lit(unknown)))
+        sums = {"n_tokens": F.count("*"), "n_known": F.count("chance"), "base_score": score, "score": score}
+        found = _joined(tokens, self.root, ["cell", "chance"], "row", "left")
+        return found.groupBy("row").agg(*[value.alias(name) for name, value in sums.items()])
+
+    def _steps(self, texts: DataFrame, depth: int) -> Checkpoint:
+        """What the contexts of one depth add to the `score` of each `row`."""
+        level = self.levels[depth - 1]
+        held = _joined(_places(texts, depth, "row", "context", "word"), level.contexts, ["context", "inherited"], "row")
+        with saved(held.select("row", "inherited", _cell())) as tokens:
+            found = _joined(tokens.rows, level.cells, ["cell", "step"], "row", "left")
+            return saved(found.groupBy("row").agg(F.sum(F.coalesce("step", "inherited")).alias("score")))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -370,24 +221,20 @@ class SuffixTreeModel:
         `score` with each token in its state. A null text is just an end. Ids may be null or repeated, other columns
         are ignored, and an empty table gives no rows.
         """
-        parts = self.parts
-        per_shard = max(1, self.options.cells_per_task * parts // (self.counts.measures["cells"] or 1))
-        slots = self._slots(per_shard)
-        # Chunks are named by their order, so a task that is run again must meet its rows in the same order.
-        texts = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
-        ask = partial(_ask, tree=self.tree, shard_of=lambda words: part_of(words, parts) // per_shard, slots=slots)
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        labels = f"chunk long, ids array<{id_type}>"
-        asked = texts.mapInArrow(ask, f"{PACKET_FIELDS}, slot int, {labels}")
-        bounds, shard = F.lit(slots.astype(np.int32)), F.expr(f"int(part div {per_shard})")
-        stored = self.counts.rows.withColumn("slot", F.explode(F.sequence(bounds[shard], bounds[shard + 1] - 1)))
-        sums = "row array<int>, n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
-        return saved(
-            stored.unionByName(asked, allowMissingColumns=True)
-            .repartitionById(int(slots[-1]), "slot")
-            .sortWithinPartitions("chunk", "part")
-            .mapInArrow(partial(_answer, tree=self.tree), f"{labels}, {sums}")
-            .repartition("chunk")
-            .sortWithinPartitions("chunk", "score")
-            .mapInArrow(_add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
-        ).rows
+        numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
+        with ExitStack() as scratch:
+            # Saved, so that every pass meets a row under the same number.
+            rows = scratch.enter_context(saved(numbered)).rows
+            texts = rows.select("row", "text")
+            base = scratch.enter_context(saved(self._base_scores(texts))).rows
+            steps = [scratch.enter_context(self._steps(texts, depth + 1)).rows for depth in range(len(self.levels))]
+            parts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), steps, base)
+            sums = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in base.columns[1:]])
+            return saved(rows.select("row", "doc_id").join(sums, "row").drop("row")).rows
+
+    def __enter__(self) -> SuffixTreeModel:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        for part in (self.root, *self.levels):
+            part.discard()

@@ -1,6 +1,7 @@
 """The distributed suffix tree against one that is held in dictionaries."""
 
 import random
+from math import ceil
 
 import pytest
 
@@ -16,17 +17,26 @@ def phrases(seed: int) -> str:
     return " ".join(chance.choices(["feed THE cat", "walk the dog", "any", "any", f"rare{seed % 50}"], k=12))
 
 
-def test_scores_match_a_tree_in_dictionaries_when_counts_and_a_hot_word_are_spread(spark):
+def test_scores_match_a_tree_in_dictionaries_when_counts_and_a_hot_word_are_spread(spark, no_broadcasts):
     training = [*((seed, phrases(seed)) for seed in range(80)), (80, "hot " * 6000), *odd_rows(3000)]
     scored = [*training, (81, "feed the dog unseen words"), (82, phrases(100))]
-    options = TreeOptions(min_share=0.002, cells_per_task=2500)
-    plain = SuffixTree([text for _, text in training], 3, options.min_share, options.min_divergence, options.discount)
-    model = SuffixTreeModel.fit(corpus(spark, training), options)
+    plain = SuffixTree([text for _, text in training], 3, 0.002, 0.01, 0.9)
+    model = SuffixTreeModel.fit(corpus(spark, training), TreeOptions(min_count=ceil(0.002 * plain.totals[()])))
     assert ("the", "feed") in plain.retained and ("any", "any", "any") not in plain.retained
-    assert (model.tree.retained.sum(), model.train_tokens) == (len(plain.retained), plain.totals[()])
+    assert (model.n_contexts, model.train_tokens) == (len(plain.retained), plain.totals[()])
     assert_rows(model.score(corpus(spark, scored)), [(doc_id, *plain.score(text)) for doc_id, text in scored])
 
 
+def test_a_context_that_occurs_twice_is_tested_however_large_the_corpus(spark):
+    rare = ["red fox runs", "red fox runs", "old fox sleeps", "old fox sleeps", *map(phrases, range(40))]
+    training = [*rare, *["filler " * 5000] * 100]
+    plain, scored = SuffixTree(training, 3, 0, 0.01, 0.9), list(enumerate([*rare, "red fox sleeps", phrases(100)]))
+    assert ("fox", "red") in plain.retained
+    model = SuffixTreeModel.fit(corpus(spark, list(enumerate(training))))
+    assert_rows(model.score(corpus(spark, scored)), [(doc_id, *plain.score(text)) for doc_id, text in scored])
+    assert model.n_contexts == len(plain.retained)
+
+
 def test_the_smoothed_distribution_of_a_state_sums_to_one():
     plain = SuffixTree([phrases(seed) for seed in range(80)], 3, 0.002, 0.01, 0.9)
     for state in plain.retained:
