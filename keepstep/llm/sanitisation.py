@@ -4,6 +4,9 @@ Masking an address is of little use while the words around it give it away. An e
 mention carries the information IC(e) = log(N / n(e)). A term discloses PMI(e; t) = log(N n(e, t) / (n(e) n(t))) of
 it, where n(t) documents hold the term and n(e, t) hold it near the entity. A term that discloses too large a share
 is replaced by the first broader form that does not, or removed if there is none.
+
+Against chance, each term is credited with a fraction of one more document, which mentions the entity only as often as
+any document does. That lowers most what rests on few documents, and leaves no entity unjudged.
 """
 
 from collections.abc import Callable, Sequence
@@ -37,14 +40,14 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: The share of an entity's information from which a term gives it away.
-        min_texts: The distinct texts that must hold a term near an entity. Fewer may well be chance.
+        smoothing: How many documents that tell nothing about the entity are added to those of each term.
         reach: How many characters on either side of an entity count as near it.
         names: Words or phrases to protect besides the personal data that patterns find.
         broader: From a lower-cased term, the array of its ever broader forms. A taxonomy can be looked up here.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    smoothing: float = 0.5
     reach: int = 200
     names: Sequence[str] = ()
     broader: Callable[[Column], Column] = stem_only
@@ -52,6 +55,13 @@ class DisclosurePolicy:
     def forms(self, term: Column) -> Column:
         return F.array_prepend(or_empty(self.broader(term)), term)
 
+    def is_exceeded(self, with_both: Column, with_form: Column, with_entity: Column, documents: int) -> Column:
+        """Whether a form discloses too much of an entity, given how many documents hold them."""
+        prior = with_entity / documents
+        posterior = (with_both + self.smoothing * prior) / (F.greatest(with_form, with_both) + self.smoothing)
+        disclosed = F.log(posterior / prior)
+        return (disclosed > 0) & (disclosed >= self.max_disclosure * -F.log(prior))
+
 
 def _blanked(text: Column, spans: Column) -> Column:
     """The text with spaces in place of its personal data, whose parts are no terms."""
@@ -84,26 +94,22 @@ def _revealing_forms(docs: DataFrame, marked: DataFrame, neighbours: DataFrame,
         neighbours.select(TEXT_KEY, "copies", "entity", "form")
         .distinct()
         .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .agg(F.sum("copies").alias("with_both"))
     )
     entities = F.array_distinct(F.transform("__spans", lambda one: F.xxhash64(one["kind"], one["entity"])))
     terms = F.array_distinct(extract_all(whole_text(), _TERM))
     forms = F.array_distinct(F.flatten(F.transform(terms, lambda term: let(F.lower(term), policy.forms))))
-    with saved(together.where(F.col("texts") >= policy.min_texts)) as pairs:
-        if not pairs.count:
-            return saved(pairs.rows.select("entity", "form"))
+    with saved(together) as pairs:
         # Counted before the join, so that a common word leaves each task as one row.
         counted = docs.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
         mentions = marked.select(F.explode(entities).alias("entity")).groupBy("entity").count()
         with (
             saved(counted.join(broadcast_if_small(pairs.rows.select("form"), pairs.size), "form", "semi")) as by_form,
-            saved(mentions.where(F.col("count") >= policy.min_texts)) as by_entity,
+            saved(mentions) as by_entity,
         ):
             sized = look_up(pairs.rows, by_form.rows, ["form"], ["entity"], table_bytes=by_form.size)
             sized = look_up(sized, by_entity.rows, ["entity"], ["form"], table_bytes=by_entity.size)
-            information = F.log(docs.count() / F.col("count"))
-            disclosed = information + F.log(F.col("with_both") / F.col("with_form"))
-            too_much = (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
+            too_much = policy.is_exceeded(F.col("with_both"), F.col("with_form"), F.col("count"), docs.count())
             return saved(sized.where(too_much).select("entity", "form"))
 
 
@@ -167,8 +173,8 @@ def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     two names are replaced, and all others are kept.
 
     Every row is returned, and an empty table gives none. A null text has no spans and stays null, and ids play no
-    part. Copies and repeated rows each count as a document, but as one text towards `min_texts`. A disclosure right
-    at the limit is too much. Texts of any length are read whole.
+    part. Copies and repeated rows each count as a document, and an entity is judged even if only one holds it. A
+    disclosure right at the limit is too much. Texts of any length are read whole.
     """
     found = _with_spans(docs, policy)
     return found.withColumns({"spans": F.col("__spans"), "sanitised_text": _sanitised_text()}).drop("__spans")

@@ -29,8 +29,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
     cases = [
         *[(f"{n} the Quorn Øyxel ann@a.example", f"{n} the quo… [REMOVED] [EMAIL]") for n in "ab"],
         (f"{face} QUORN{far}ANN@a.example the øyxel, quorn", f"{face} quo…{far}[EMAIL] the [REMOVED], quo…"),
-        *[("the twice 10.0.0.1", "the twice [IP]")] * 3,
-        ("twice 10.0.0.1", "twice [IP]"),
+        *[("the twice 10.0.0.1", "the twi… [IP]")] * 3,
+        ("twice 10.0.0.1", "twi… [IP]"),
         *[(f"{n} distant{far}Bo Lund", f"{n} distant{far}[NAME]") for n in "cde"],
         *[(f"the quota {n}", f"the quota {n}") for n in range(9)],
         ("+4222222222222 (Bo Lundberg)", "[PHONE] (Bo Lundberg)"),
@@ -44,6 +44,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
     assert [one[:3] for one in found[0].spans] == [(6, 11, "generalised"), (12, 17, "removed"), (18, 31, "email")]
 
 
+def test_an_entity_in_a_single_text_is_judged(spark):
+    cases = [
+        ("ask Zwirbel at z@a.example", "ask [REMOVED] at [EMAIL]"),
+        *[("ask Quorn at q@a.example", "ask [REMOVED] at [EMAIL]")] * 20,
+        *[(f"ask at desk {n}", f"ask at desk {n}") for n in range(200)],
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    assert [row.text for row in in_order(sanitise(corpus(spark, rows)), rows)] == [clean for _, clean in cases]
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = corpus(spark, [])
     cleaned = sanitise(docs)
