@@ -2,7 +2,7 @@
 
 Masking an address is of little use while the words around it give it away. An entity that n(e) of N documents
 mention carries the information IC(e) = log(N / n(e)). A term discloses PMI(e; t) = log(N n(e, t) / (n(e) n(t))) of
-it, where n(t) documents hold the term and n(e, t) hold it near the entity. A term that discloses too large a share
+it, where n(t) documents hold the term and n(e, t) hold both, anywhere. A term that discloses too large a share
 is replaced by the first broader form that does not, or removed if there is none.
 
 Against chance, each term is credited with a fraction of one more document, which mentions the entity only as often as
@@ -10,7 +10,9 @@ any document does. That lowers most what rests on few documents, and leaves no e
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,14 @@ from keepstep.functions.columns import columns
 from keepstep.llm.arrays import extract_all, last_at_most, let, located_matches, or_empty, rewritten, span
 from keepstep.llm.corpus import TEXT_KEY, saved, text_key, whole_text, with_computed, with_facts, with_text
 from keepstep.llm.personal_data import TERM_CHARACTER, personal_spans
-from keepstep.operators.joins import broadcast_if_small, look_up
+from keepstep.operators.joins import look_up, shuffle_width
 
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = f"{TERM_CHARACTER}+"
 _STEM_CHARACTERS = 3
+# How many of a text's entities one task pairs with its terms. It never changes the result.
+_BLOCK_ENTITIES = 32
 
 
 def stem_only(term: Column) -> Column:
@@ -41,14 +45,12 @@ class DisclosurePolicy:
     Attributes:
         max_disclosure: The share of an entity's information from which a term gives it away.
         smoothing: How many documents that tell nothing about the entity are added to those of each term.
-        reach: How many characters on either side of an entity count as near it.
         names: Words or phrases to protect besides the personal data that patterns find.
         broader: From a lower-cased term, the array of its ever broader forms. A taxonomy can be looked up here.
     """
 
     max_disclosure: float = 0.9
     smoothing: float = 0.5
-    reach: int = 200
     names: Sequence[str] = ()
     broader: Callable[[Column], Column] = stem_only
 
@@ -68,60 +70,74 @@ def _blanked(text: Column, spans: Column) -> Column:
     return rewritten(text, spans, lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _neighbours(marked: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each distinct text, its `copies`, and each `form` (with its `level`) of each `term` near each `entity`."""
+def _distinct_texts(marked: DataFrame) -> DataFrame:
+    """For each distinct text, its `copies` and all its distinct `entities` and `terms`."""
     texts = marked.groupBy(text_key()).agg(
         F.first("text").alias("text"), F.first("__spans").alias("spans"), F.count("*").alias("copies")
     )
-    # A window is one character wider than the reach, and a term that touches its edge is left out.
-    margin = F.lit(" " * (policy.reach + 1))
-    characters = F.split(F.concat(margin, _blanked(F.col("text"), F.col("spans")), margin), "")
-    inner_term = rf"(?s)(?<=.)(?<!{TERM_CHARACTER}){TERM_CHARACTER}++(?=.)"
-
-    def near(padded: Column, one: Column) -> Column:
-        window = F.array_join(F.slice(padded, one["start"] + 1, one["end"] - one["start"] + 2 * policy.reach + 2), "")
-        entity = F.xxhash64(one["kind"], one["entity"]).alias("entity")
-        return F.transform(extract_all(window, inner_term), lambda term: F.struct(entity, F.lower(term).alias("term")))
-
-    pairs = let(characters, lambda padded: F.flatten(F.transform("spans", lambda one: near(padded, one))))
-    terms = texts.select(TEXT_KEY, "copies", F.inline(pairs)).distinct()
-    return terms.select("*", F.posexplode(policy.forms(F.col("term"))).alias("level", "form"))
-
-
-def _revealing_forms(docs: DataFrame, marked: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy) -> Checkpoint:
-    """Each `entity` and `form` such that the form discloses too much of the entity."""
-    together = (
-        neighbours.select(TEXT_KEY, "copies", "entity", "form")
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"))
+    entities = F.array_distinct(F.transform("spans", lambda one: F.xxhash64(one["kind"], one["entity"])))
+    terms = F.transform(extract_all(_blanked(F.col("text"), F.col("spans")), _TERM), lambda term: F.lower(term))
+    return texts.select(TEXT_KEY, "copies", entities.alias("entities"), F.array_distinct(terms).alias("terms"))
+
+
+def _entity_blocks(texts: DataFrame) -> Checkpoint:
+    """Each text's `entities` in numbered blocks, each with the number of documents `with_entity`.
+
+    Entities that stand in just the same texts have the same counts, and so are judged as one. A directory with
+    thousands of addresses of its own then costs no more than a letter.
+    """
+    mentions = texts.select(TEXT_KEY, "copies", F.explode("entities").alias("mention"))
+    counted = mentions.groupBy("mention").agg(
+        F.bit_xor(F.xxhash64(TEXT_KEY)).alias("entity"), F.sum("copies").alias("with_entity")
+    )
+    with saved(counted) as counts:
+        sized = look_up(mentions, counts.rows, ["mention"], [TEXT_KEY], table_bytes=counts.size)
+        entities = F.sort_array(F.collect_set(F.struct("entity", "with_entity")))
+        listed = sized.groupBy(TEXT_KEY).agg(entities.alias("all"))
+        starts = F.sequence(F.lit(1), F.size("all"), F.lit(_BLOCK_ENTITIES))
+        blocks = F.transform(starts, lambda start: F.slice("all", start, _BLOCK_ENTITIES))
+        return saved(listed.select(TEXT_KEY, F.posexplode(blocks).alias("block", "entities")))
+
+
+def _counted_forms(docs: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> Checkpoint:
+    """Each text's `copies` and distinct `forms`, each with the number of documents `with_form` in the whole corpus."""
+    own = F.array_distinct(extract_all(whole_text(), _TERM))
+    forms = F.flatten(F.transform(own, lambda term: let(F.lower(term), policy.forms)))
+    hashes = F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
+    # Counted before the join, so that a common word leaves each task as one row.
+    with saved(docs.select(F.explode(hashes).alias("form")).groupBy("form").count()) as counts:
+        sized = look_up(terms, counts.rows, ["form"], [TEXT_KEY], "left", table_bytes=counts.size)
+        counted = F.struct("form", F.coalesce("count", F.lit(0)).alias("with_form"))
+        return saved(sized.groupBy(TEXT_KEY, "copies").agg(F.collect_set(counted).alias("forms")))
+
+
+def _revealing_forms(docs: DataFrame, texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> Checkpoint:
+    """Each text and `form` such that the form discloses too much of one of the text's entities."""
+    too_much = partial(
+        policy.is_exceeded, with_form=F.col("with_form"), with_entity=F.col("with_entity"), documents=docs.count()
     )
-    entities = F.array_distinct(F.transform("__spans", lambda one: F.xxhash64(one["kind"], one["entity"])))
-    terms = F.array_distinct(extract_all(whole_text(), _TERM))
-    forms = F.array_distinct(F.flatten(F.transform(terms, lambda term: let(F.lower(term), policy.forms))))
-    with saved(together) as pairs:
-        # Counted before the join, so that a common word leaves each task as one row.
-        counted = docs.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-        mentions = marked.select(F.explode(entities).alias("entity")).groupBy("entity").count()
-        with (
-            saved(counted.join(broadcast_if_small(pairs.rows.select("form"), pairs.size), "form", "semi")) as by_form,
-            saved(mentions) as by_entity,
-        ):
-            sized = look_up(pairs.rows, by_form.rows, ["form"], ["entity"], table_bytes=by_form.size)
-            sized = look_up(sized, by_entity.rows, ["entity"], ["form"], table_bytes=by_entity.size)
-            too_much = policy.is_exceeded(F.col("with_both"), F.col("with_form"), F.col("count"), docs.count())
-            return saved(sized.where(too_much).select("entity", "form"))
+    with _entity_blocks(texts) as blocks, _counted_forms(docs, terms, policy) as forms:
+        spread = blocks.rows.join(forms.rows, TEXT_KEY).repartition(shuffle_width(docs.sparkSession), TEXT_KEY, "block")
+        pairs = spread.select(TEXT_KEY, "copies", "entities", F.inline("forms")).select("*", F.inline("entities"))
+        # A pair need not be counted if it would be harmless even with the form in every document of the entity.
+        with saved(pairs.drop("entities").where(too_much(F.col("with_entity")))) as suspects:
+            together = suspects.rows.groupBy("entity", "form", "with_entity", "with_form").sum("copies")
+            with saved(together.where(too_much(F.col("sum(copies)"))).select("entity", "form")) as found:
+                own = look_up(suspects.rows, found.rows, ["entity", "form"], [TEXT_KEY], "semi", table_bytes=found.size)
+                return saved(own.select(TEXT_KEY, "form").distinct())
 
 
 def _replacements(docs: DataFrame, marked: DataFrame, policy: DisclosurePolicy) -> Checkpoint:
     """Per text, the sorted `terms` that give one of its entities away, and their `substitutes`: null for none."""
-    with (
-        saved(_neighbours(marked, policy)) as neighbours,
-        _revealing_forms(docs, marked, neighbours.rows, policy) as revealing,
-    ):
-        risky = look_up(
-            neighbours.rows, revealing.rows, ["entity", "form"], [TEXT_KEY], "semi", table_bytes=revealing.size
+    with ExitStack() as scratch:
+        texts = scratch.enter_context(saved(_distinct_texts(marked))).rows
+        terms = (
+            texts.select(TEXT_KEY, "copies", F.explode("terms").alias("term"))
+            .select("*", F.posexplode(policy.forms(F.col("term"))).alias("level", "form"))
+            .withColumn("form", F.xxhash64("form"))
         )
+        revealing = scratch.enter_context(_revealing_forms(docs, texts, terms, policy))
+        risky = look_up(terms, revealing.rows, [TEXT_KEY, "form"], ["term"], "semi", table_bytes=revealing.size)
         broadest = risky.groupBy(TEXT_KEY, "term").agg(F.max("level").alias("level"))
         substitute = F.get(policy.forms(F.col("term")), F.col("level") + 1).alias("substitute")
         listed = broadest.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("term", substitute))).alias("all"))
@@ -169,8 +185,8 @@ def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
 
     Adds `spans`, in code points and in order of their start, each with its `kind` and `replacement`; and
     `sanitised_text`. The kinds are those of `personal_spans`, `generalised` and `removed`. A term that gives away an
-    entity near it is replaced throughout that document. Documents without an entity are never changed. Columns of the
-    two names are replaced, and all others are kept.
+    entity is replaced wherever it stands in a document that holds the entity. Documents without an entity are never
+    changed. Columns of the two names are replaced, and all others are kept.
 
     Every row is returned, and an empty table gives none. A null text has no spans and stays null, and ids play no
     part. Copies and repeated rows each count as a document, and an entity is judged even if only one holds it. A

@@ -31,7 +31,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
         (f"{face} QUORN{far}ANN@a.example the øyxel, quorn", f"{face} quo…{far}[EMAIL] the [REMOVED], quo…"),
         *[("the twice 10.0.0.1", "the twi… [IP]")] * 3,
         ("twice 10.0.0.1", "twi… [IP]"),
-        *[(f"{n} distant{far}Bo Lund", f"{n} distant{far}[NAME]") for n in "cde"],
+        *[(f"{n} distant{far}Bo Lund", f"{n} dis…{far}[NAME]") for n in "cde"],
         *[(f"the quota {n}", f"the quota {n}") for n in range(9)],
         ("+4222222222222 (Bo Lundberg)", "[PHONE] (Bo Lundberg)"),
         ("x@y.example, " * 1000, "[EMAIL], " * 1000),
@@ -54,6 +54,20 @@ def test_an_entity_in_a_single_text_is_judged(spark):
     assert [row.text for row in in_order(sanitise(corpus(spark, rows)), rows)] == [clean for _, clean in cases]
 
 
+def test_a_revealing_term_is_replaced_at_any_distance_from_its_entity(spark):
+    gaps = [" ", "  ", "   ", " and" * 500 + " "]
+    rows = list(enumerate([*(f"Quorn{gap}q@a.example" for gap in gaps), *["and"] * 200]))
+    found = in_order(sanitise(corpus(spark, rows)), rows)
+    assert [row.text for row in found[:4]] == [f"[REMOVED]{gap}[EMAIL]" for gap in gaps]
+
+
+def test_every_entity_of_a_directory_is_judged(spark):
+    entries = [f"n{n} u{n}@a.example" for n in range(80)]
+    rows = list(enumerate([" ".join(entries), *entries]))
+    found = in_order(sanitise(corpus(spark, rows)), rows)
+    assert [row.text for row in found] == [" ".join(["[REMOVED] [EMAIL]"] * 80), *["[REMOVED] [EMAIL]"] * 80]
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = corpus(spark, [])
     cleaned = sanitise(docs)
