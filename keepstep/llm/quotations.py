@@ -40,7 +40,7 @@ def own_text(text: Column) -> Column:
 
 
 def _passages(text: Column, min_characters: int) -> Column:
-    """The `level` and `letters` of each level as a whole, and of each of its sentences that is long enough.
+    """The `level` and `letters` of each level as a whole, and of each of its sentences, which may be `short`.
 
     Only letters and digits count, in lower case, so a quotation may be wrapped anew or trimmed to some sentences.
     """
@@ -48,15 +48,19 @@ def _passages(text: Column, min_characters: int) -> Column:
     def letters(sentence: Column) -> Column:
         return F.lower(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
 
-    def with_whole(sentences: Column) -> Column:
+    def marked(passages: Column, level: Column, short: bool) -> Column:
+        marks = level.alias("level"), F.lit(short).alias("short")
+        return F.transform(F.array_remove(passages, ""), lambda passage: F.struct(*marks, passage.alias("letters")))
+
+    def with_whole(sentences: Column, level: Column) -> Column:
         telling = F.filter(sentences, lambda sentence: F.length(sentence) >= min_characters)
-        return F.array_remove(F.array_union(telling, F.array(F.array_join(sentences, ""))), "")
+        longer = F.array_union(telling, F.array(F.array_join(sentences, "")))
+        return F.concat(marked(longer, level, False), marked(F.array_except(sentences, telling), level, True))
 
     def of_level(lines: Column, level: Column) -> Column:
         # Lines of other levels become empty ones, and so end a sentence.
         block = F.array_join(F.transform(lines, lambda one: F.when(one["level"] == level, one["line"])), "\n", "")
-        passages = let(F.transform(F.split(block, _SENTENCE_BREAK), letters), with_whole)
-        return F.transform(passages, lambda passage: F.struct(level.alias("level"), passage.alias("letters")))
+        return let(F.transform(F.split(block, _SENTENCE_BREAK), letters), lambda found: with_whole(found, level))
 
     def of_all_levels(lines: Column) -> Column:
         return F.flatten(F.transform(F.array_distinct(lines["level"]), lambda level: of_level(lines, level)))
@@ -64,18 +68,36 @@ def _passages(text: Column, min_characters: int) -> Column:
     return let(quote_lines(text), of_all_levels)
 
 
+def _short_votes(passages: DataFrame, quoted: DataFrame) -> Checkpoint:
+    """The `votes` of quoted short sentences for their `latest` writers, where these are at least as likely as not."""
+    written = passages.where("short AND level = 0").select("passage", "node").distinct()
+    with saved(written.groupBy("passage").agg(F.count("*").alias("writers"), F.min("node").alias("first"))) as counts:
+        sized = look_up(quoted, counts.rows, ["passage"], ["node"], table_bytes=counts.size)
+        vote = F.when(F.col("latest") == F.col("first"), 1).otherwise(1 / F.col("writers"))
+        votes = sized.groupBy("node", "level", "short", "latest").agg(F.round(F.sum(vote), 9).alias("votes"))
+        return saved(votes.where("votes >= 0.5"))
+
+
 def _parents(messages: DataFrame, node: Column, scope: Column, min_characters: int) -> Checkpoint:
     """Each `node` whose quotation was found, with its `parent` and the `level` at which it quotes that."""
+    passage = "xxhash64(scope, short, letters) AS passage"
     passages = (
         messages.select(node.alias("node"), scope.alias("scope"), F.inline(_passages(whole_text(), min_characters)))
-        .selectExpr("node", "node.time", "level", "xxhash64(scope, letters) AS passage", "length(letters) AS weight")
+        .selectExpr("node", "node.time", "level", "short", passage, "length(letters) AS weight")
         .where("time IS NOT NULL")
     )
     with saved(passages) as stored:
-        traced = with_latest_earlier(stored.rows, "passage", "time", F.when(F.col("level") == 0, F.col("node")), "node")
-        votes = traced.where("level > 0 AND latest IS NOT NULL").groupBy("node", "level", "latest").sum("weight")
-        winner = F.max(F.struct(-F.col("level"), "sum(weight)", "latest", "level")).alias("winner")
-        return saved(votes.groupBy("node").agg(winner).selectExpr("node", "winner.latest AS parent", "winner.level"))
+
+        def quoted(which: str) -> DataFrame:
+            offer = F.when(F.col("level") == 0, F.col("node"))
+            traced = with_latest_earlier(stored.rows.where(which), "passage", "time", offer, "node")
+            return traced.where("level > 0 AND latest IS NOT NULL")
+
+        votes = quoted("NOT short").groupBy("node", "level", "short", "latest").agg(F.sum("weight").alias("votes"))
+        winner = F.max(F.struct(-F.col("level"), ~F.col("short"), "votes", "latest", "level")).alias("winner")
+        with _short_votes(stored.rows, quoted("short")) as further:
+            winners = votes.unionByName(further.rows).groupBy("node").agg(winner)
+            return saved(winners.selectExpr("node", "winner.latest AS parent", "winner.level"))
 
 
 def link_quotations(
@@ -86,6 +108,8 @@ def link_quotations(
     Messages have the columns `message_id`, `sent_at` and `text`. With `scope`, such as a forum's name, only messages
     that agree in that column are linked. The parent is the source of the most quoted letters at the outermost level
     of which anything is found, and among ties the latest. So the replies to a lost message attach to what it quoted.
+    Sentences of fewer than `min_characters` count at a level where nothing longer is found. Each gives one vote if
+    only one earlier message wrote it, and otherwise a vote divided by all that wrote it. A parent needs half a vote.
 
     Adds `parent_id`, the `quote_level` that led to it, `thread_id` (the first message's id), `depth`, and `position`
     in the thread, where each message is followed by its replies in order of time. Columns of these names are

@@ -63,6 +63,20 @@ def test_replies_find_their_originals_and_follow_them(spark, no_broadcasts):
     ]
 
 
+def test_a_short_sentence_finds_its_writer_unless_many_wrote_it_or_a_longer_one_matches(spark):
+    rows = [
+        ("ask", 1, f"Thanks. {QUESTION}"),
+        ("invite", 2, "Thanks. We should talk about the budget. Can you make Friday?"),
+        ("other", 3, f"Thanks. {ANSWER}"),
+        ("accept", 4, "> Can you make Friday?\nI can."),
+        ("vague", 5, "> Thanks.\nNot at all."),
+        ("both", 6, "> Can you make Friday? Why does the nightly load fail?\nNo idea."),
+        *[(f"later {n}", 7 + n, f"Can you make Friday? Room {n}.") for n in range(3)],
+    ]
+    found = in_order(link_quotations(messages(spark, *[(*row, None) for row in rows])), rows)
+    assert {row.message_id: row.parent_id for row in found if row.parent_id} == {"accept": "invite", "both": "ask"}
+
+
 def test_links_stay_within_a_scope_and_long_chats_go_on_in_parts(spark):
     rows = [("a", 1, "Hi", "x"), ("b", 2, "Hi", "y"), ("c", 3, ">Hi\nHo", "x"), ("d", 4, ">Hi\nHa", "x")]
     chats = as_chats(link_quotations(messages(spark, *rows), scope="role"), turns_per_row=2)
