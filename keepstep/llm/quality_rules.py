@@ -1,7 +1,7 @@
 """Quality rules: a few on each text alone, and one on the lines that the documents of a host have in common.
 
 Menus, footers and notices give themselves away by standing in many documents of one host. They are removed, and a
-document that had little else is rejected. Only hashes of lines are shuffled, and everything runs in the JVM.
+document that had little else is rejected. Lines are counted by their hashes, and everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from keepstep.checkpoints import Checkpoint
 from keepstep.functions.columns import column, columns
 from keepstep.llm.arrays import extract_all, last_at_most, let, or_empty, total
 from keepstep.llm.batches import WORD
-from keepstep.llm.corpus import saved, whole_text, with_computed, with_facts, with_text
+from keepstep.llm.corpus import fingerprint, saved, whole_text, with_computed, with_facts, with_text
 from keepstep.operators.joins import look_up
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -27,8 +27,8 @@ class QualityLimits:
     Attributes:
         min_words: A text with fewer words fails.
         max_repeated_percent: So does one with more of its words in three-word windows that it holds twice.
-        max_line_documents: A line is boilerplate if more of its host's distinct texts hold it than this number...
-        max_line_share: ...and more than this share of them. The share makes the rule behave alike for any host.
+        max_line_documents: A line is boilerplate if more of its host's distinct texts hold it, however large the host.
+        max_line_share: If given, a line is spared as long as no more than this share of its host's texts hold it.
         min_remaining_words: A text is depleted if fewer words remain...
         min_remaining_share: ...or less than this share of its words.
     """
@@ -36,7 +36,7 @@ class QualityLimits:
     min_words: int = 50
     max_repeated_percent: int = 50
     max_line_documents: int = 3
-    max_line_share: float = 0.005
+    max_line_share: float | None = None
     min_remaining_words: int = 20
     min_remaining_share: float = 0.3
 
@@ -102,21 +102,32 @@ def _host_key(host: str) -> Column:
     return F.xxhash64(column(host))
 
 
-def _boilerplate(docs: DataFrame, host: str, limits: QualityLimits) -> Checkpoint:
-    """Per `host`, the sorted hashes of its boilerplate `lines`.
+def _page_key(host: str) -> Column:
+    """What the copies of a text on one host have in common."""
+    return fingerprint(F.concat_ws(":", _host_key(host), whole_text()))
 
-    Each is in more than `max_line_share` of the host's texts, so they are fewer than the lines of an average text
-    divided by that share, however large the host is.
-    """
-    # Every text also holds the line null, whose count so is the host's number of texts.
-    lines = F.array_distinct(F.array_append(F.transform(F.split(whole_text(), "\n"), _line_hash), None))
-    held = docs.select(_host_key(host).alias("host"), F.xxhash64(whole_text()), F.explode(lines).alias("line"))
-    counted = held.distinct().groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents)
+
+def _frequent_lines(held: DataFrame, limits: QualityLimits) -> Checkpoint:
+    """Each `host` and `line` such that too many of the host's texts hold the line."""
+    counted = held.groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents)
+    if limits.max_line_share is None:
+        return saved(counted.where("line IS NOT NULL").select("host", "line"))
     with saved(counted) as counts:
         sizes = counts.rows.where("line IS NULL").selectExpr("host", "count AS texts")
         shares = look_up(counts.rows.where("line IS NOT NULL"), sizes, ["host"], ["line"], table_bytes=counts.size)
-        frequent = shares.where(F.col("count") > limits.max_line_share * F.col("texts"))
-        return saved(frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines")))
+        return saved(shares.where(F.col("count") > limits.max_line_share * F.col("texts")).select("host", "line"))
+
+
+def _boilerplate(docs: DataFrame, host: str, limits: QualityLimits) -> Checkpoint:
+    """Per `page`, the sorted hashes of its boilerplate `lines`. No list is longer than its own text."""
+    # Every text also holds the line null, whose count so is the host's number of texts.
+    lines = F.array_distinct(F.array_append(F.transform(F.split(whole_text(), "\n"), _line_hash), None))
+    exploded = docs.select(_host_key(host).alias("host"), _page_key(host).alias("page"), lines.alias("lines"))
+    exploded = exploded.select("host", "page", F.explode_outer("lines").alias("line"))
+    with saved(exploded.distinct()) as held, _frequent_lines(held.rows, limits) as frequent:
+        worded = held.rows.where("line IS NOT NULL")
+        found = look_up(worded, frequent.rows, ["host", "line"], ["page"], "semi", table_bytes=frequent.size)
+        return saved(found.groupBy("page").agg(F.sort_array(F.collect_list("line")).alias("lines")))
 
 
 def _cleaned(text: Column, boilerplate: Column) -> Column:
@@ -140,7 +151,7 @@ def _cleaned(text: Column, boilerplate: Column) -> Column:
 
 def _judged(docs: DataFrame, host: str, limits: QualityLimits) -> tuple[DataFrame, dict[str, Column]]:
     """The documents with two working columns, and the findings as expressions over these."""
-    listed = with_facts(docs, _boilerplate(docs, host, limits), "__cleaned", _host_key(host))
+    listed = with_facts(docs, _boilerplate(docs, host, limits), "__cleaned", _page_key(host))
     working = with_computed(
         listed, __measures=text_measures(whole_text()), __cleaned=_cleaned(F.col("text"), F.col("__cleaned.lines"))
     )

@@ -43,5 +43,14 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert [(row.text, row.n_chars) for row in in_order(kept, rows)] == [(text, len(text)) for text in expected]
 
 
+def test_a_large_host_loses_its_boilerplate_like_a_small_one(spark, any_join_strategy):
+    texts = [f"{FOOTER if n < 4 else NOTICE if n < 7 else ''}\n{prose(n + 3, 5)}" for n in range(1000)]
+    rows = [*((n, text, "large") for n, text in enumerate(texts)), (1000, texts[0], "other")]
+    found = in_order(judge_quality(corpus(spark, rows, ", source string")), rows, replaced=["kept", "n_words"])
+    assert [row.doc_id for row in found if row.n_removed_lines] == [0, 1, 2, 3]
+    assert [row.doc_id for row in found if row.depleted] == [0, 1, 2, 3]
+    assert [row.doc_id for row in found if row.kept] == [1000]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(corpus(spark, [], ", source string")).collect() == []
