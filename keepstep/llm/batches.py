@@ -21,9 +21,13 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, so that each bit of a result depends on all bits of its input."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    result = values >> 30
+    result ^= values
+    result *= _MIXERS[0]
+    result ^= result >> 27
+    result *= _MIXERS[1]
+    result ^= result >> 31
+    return result
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -85,8 +89,10 @@ class Words:
     def __init__(self, texts: pa.Array, pattern: str = WORD) -> None:
         self._data, text_bounds = flat_bytes(texts)
         accepted = b"".join(re.findall(pattern.encode(), bytes(range(256))))
-        table = bytes(byte in accepted for byte in range(256))
-        self._inside = np.frombuffer(self._data.tobytes().translate(table), bool)
+        self._inside = np.ones(len(self._data), bool)
+        # Comparing with each of the few refused ranges is much faster than looking every byte up.
+        for refused in re.finditer(b"\0+", bytes(byte in accepted for byte in range(256))):
+            self._inside &= self._data - refused.start() >= len(refused[0])
         continues = np.zeros(len(self._data) + 1, bool)
         continues[1:-1] = self._inside[1:] & self._inside[:-1]
         continues[text_bounds] = False

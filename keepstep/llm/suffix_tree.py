@@ -4,8 +4,11 @@ A *context* is the last few tokens before a place in a text, and its parent is t
 Every repeated context is tested, and stays in the tree if its next-token distribution diverges from its parent's.
 A token's *state* is the longest context before it that the tree holds. A *cell* is a context with a token after it.
 
-The tree grows with the corpus, so its contexts and cells are tables that are joined by their hashes, one depth at a
-time. A token's log probability is that without a context, plus one step for each retained context before it.
+The tree grows with the corpus, so it is spread over *shards* of a bounded size. The contexts that occur too often for
+one shard, the empty one among them, are the *trunk*, whose cells are counted in a table of their own. A token is
+shuffled to the shard of its shortest context outside the trunk. There it meets all other occurrences of its longer
+contexts, the shard's *branches*, and so one shuffle serves all depths. Each shard is joined to the trunk's cells that
+it needs. Where the trunk ends decides only where a context is counted, and never changes the result.
 """
 
 from __future__ import annotations
@@ -13,28 +16,52 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
-from math import log, log10
+from functools import partial
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
-from keepstep.llm.batches import GOLDEN, Words, mixed, owners, text_chunks
+from keepstep.frames import union_all
+from keepstep.llm.batches import GOLDEN, Words, bounds_of, mixed, opens_run, owners, text_chunks
+from keepstep.llm.blocks import (
+    Fields,
+    block_schema,
+    by_key,
+    compressed,
+    dealt,
+    dealt_in_bulk,
+    distinct,
+    expanded,
+    find_hashes,
+    gathered,
+    task_count,
+)
 from keepstep.llm.corpus import saved, whole_text
-from keepstep.operators.joins import look_up
 
 # What the empty context adds to the count of every token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
 
 # The token after a text's last word. As the oldest token of a context it stands for the start of the text.
 _END = GOLDEN
-_CHUNK_BYTES = 2**21
-# The share of rows in which the hot keys of a join are looked for. It never changes the result.
-_PROBE_SHARE = 0.02
+# What lies before the start of a text. No context holds it.
+_NOTHING = ~GOLDEN
+_ROOT = np.zeros(1, np.uint64)
+_SUMS = {"copies": np.int64, "n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+
+# These lay out the work, and never change the result.
+_CHUNK_BYTES, _COUNTED_BYTES = 2**18, 2**21
+_SHARD_TOKENS = 2**18
+_PROBES_PER_SHARD, _BYTES_PER_PROBE = 128, 48
+_SHARDS_PER_BUCKET, _SHARDS_PER_READER = 4, 80
+# The shards are handled in waves, so that the disks hold the shuffled tokens of one wave at a time.
+_FITTING_WAVES, _SCORING_WAVES = 3, 5
+_LEAST_WAVE_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -57,6 +84,12 @@ class TreeOptions:
         if not (self.max_depth > 0 and self.min_count >= 2 and 0 <= self.discount <= 1):
             raise ValueError("max_depth must be at least 1, min_count at least 2, and the discount between 0 and 1")
 
+    def tests(self, totals: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """Whether contexts that occur so often, with so many distinct tokens after them, may pass the test."""
+        # Where no token follows twice, the divergence is known beforehand, and is the same for all longer contexts.
+        may_pass = (totals > followers) | (log((1 + self.discount) / 2) >= self.min_divergence)
+        return (totals >= self.min_count) & may_pass
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words with A to Z in lower case, an end after each text, and the texts' bounds."""
@@ -64,117 +97,357 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
-def _in_context(batches: Iterator[pa.RecordBatch], depth: int, fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens, bounds = _tokens(chunk["text"])
-        rows = owners(bounds)
-        places = np.flatnonzero(np.arange(len(tokens)) - bounds[rows] >= depth - 1)
-        parents = contexts = np.zeros(len(places), np.uint64)
-        for back in range(1, depth + 1):
-            parents, contexts = contexts, mixed(contexts * GOLDEN + tokens[places - back])
-        found = {"word": tokens[places], "context": contexts, "parent": parents}
-        if "row" in fields:
-            found["row"] = chunk["row"].to_numpy()[rows[places]]
-        yield pa.record_batch({name: found[name].view(np.int64) for name in fields})
+def _history(tokens: np.ndarray, places: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The tokens before each place, from the newest to the oldest."""
+    history = [tokens[places - 1]]
+    for back in range(2, depth + 1):
+        is_over = (history[-1] == _END) | (history[-1] == _NOTHING)
+        history.append(np.where(is_over, _NOTHING, tokens.take(places - back, mode="wrap")))
+    return history
+
+
+def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hashes of contexts with one more token: of longer contexts, or of cells."""
+    return mixed(contexts) + tokens
+
 
+def _contexts(history: list[np.ndarray]) -> list[np.ndarray]:
+    """Each place's contexts, from the empty one to the longest."""
+    contexts = [np.zeros_like(history[0])]
+    for tokens in history:
+        contexts.append(_extended(contexts[-1], tokens))
+    return contexts
 
-def _places(texts: DataFrame, depth: int, *fields: str) -> DataFrame:
-    """For each token with a context of this depth, those of `word`, `context`, `parent` and `row` that are named."""
-    schema = ", ".join(f"`{name}` long" for name in fields)
-    return texts.mapInArrow(partial(_in_context, depth=depth, fields=fields), schema)
 
+def _slot(hashes: np.ndarray, slots: int | np.ndarray) -> np.ndarray:
+    return (hashes >> 33).view(np.int64) * slots >> 31
 
-def _cell(context: str = "context") -> Column:
-    return F.xxhash64(context, "word").alias("cell")
 
+def _counts_of(wanted: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.append(counts, 0)[find_hashes(wanted, cells)]
 
-def _joined(rows: DataFrame, table: Checkpoint, fields: list[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Add the `fields` of a table, of which the first is its key."""
-    facts, probe = table.rows.select(fields), rows.sample(_PROBE_SHARE, seed=0)
-    return look_up(rows, facts, fields[:1], [spread_by], how, table_bytes=table.size, keys_from=probe)
 
+def _base_chance(seen: np.ndarray, total: int, followers: np.ndarray | int) -> np.ndarray:
+    return (seen + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (followers + 1))
 
-def _chances(chance: partial) -> list[Column]:
-    """A cell's `chance`, and the same as if one of its occurrences had not been seen."""
-    return [chance(left_out=0).alias("chance"), chance(left_out=1).alias("chance_without")]
+
+def _chance(
+    seen: np.ndarray, total: np.ndarray, followers: np.ndarray, of_parent: np.ndarray, discount: float
+) -> np.ndarray:
+    """The probability of a token that was `seen` so often after a context with so many distinct `followers`."""
+    return (np.maximum(seen - discount, 0) + (1 + discount) * followers * of_parent) / (total + followers)
+
+
+def _probe_texts(texts: DataFrame, stride: int) -> DataFrame:
+    """Some texts from which to estimate sizes, each with the `share` of the texts of its length that is taken."""
+    share = F.least((F.octet_length("text") + 1) / (_BYTES_PER_PROBE * stride), F.lit(1.0))
+    return texts.select("text", share.alias("share")).where(F.rand(seed=0) < F.col("share"))
+
+
+def _probed(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of those texts, and places among them of which each stands for `stride` tokens of the corpus."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        tokens, bounds = _tokens(chunk["text"])
+        chance = np.random.default_rng(tokens.sum())
+        rows = owners(bounds_of(chance.poisson(np.diff(bounds) / (stride * chunk["share"].to_numpy()))))
+        yield tokens, chance.integers(bounds[rows], bounds[rows + 1])
 
 
-def _chance(total: Column, followers: Column, discount: float | None, left_out: int) -> Column:
-    """The probability of a cell's word. Without a discount it has no parent to inherit from."""
-    seen, total = F.col("count") - left_out, total - left_out
-    followers = followers - (seen == 0).cast("long")
-    if discount is None:
-        return (seen + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (followers + 1))
-    inherited = (1 + discount) * followers * F.col("chance_without" if left_out else "chance")
-    return (F.greatest(seen - discount, F.lit(0)) + inherited) / (total + followers)
+def _probed_contexts(batches: Iterator[pa.RecordBatch], depth: int, stride: int) -> Iterator[pa.RecordBatch]:
+    for tokens, places in _probed(batches, stride):
+        history = _history(tokens, places, depth)
+        contexts = np.array(_contexts(history)).view(np.int64)
+        exists = np.array(history) != _NOTHING
+        yield pa.record_batch({"context": contexts[0], "parent": contexts[0]})
+        yield pa.record_batch({"context": contexts[1:][exists], "parent": contexts[:-1][exists]})
 
 
 @dataclass(frozen=True)
-class Level:
-    """The `contexts` of one depth and their `cells`, in the shared folder."""
-
-    contexts: Checkpoint
-    cells: Checkpoint
-
-    def discard(self) -> None:
-        self.contexts.discard()
-        self.cells.discard()
-
-
-def _root(texts: DataFrame) -> tuple[Checkpoint, int]:
-    """The cells of the empty context with their chances, and the number of tokens."""
-    with saved(_places(texts, 0, "context", "word").groupBy(_cell()).count(), tokens=F.sum("count")) as counts:
-        tokens = counts.measures["tokens"] or 0
-        chances = _chances(partial(_chance, F.lit(tokens), F.lit(counts.count), None))
-        return saved(counts.rows.select("cell", *chances)), tokens
-
-
-def _grown(texts: DataFrame, depth: int, above: Checkpoint, options: TreeOptions) -> Level:
-    """The contexts to test. A cell has its chances, its `gain` in the test, and its log10 `step` from the parent."""
-    total, followers = F.col("total"), F.col("followers")
-    # Where no token follows twice, the divergence is known beforehand, and is the same for all longer contexts.
-    may_pass = (total > followers) | F.lit(log((1 + options.discount) / 2) >= options.min_divergence)
-    places = _places(texts, depth, "context", "parent", "word")
-    with saved(places.groupBy(places.columns).count()) as counts:
-        sizes = counts.rows.groupBy("context", "parent").agg(
-            F.sum("count").alias("total"), F.count("*").alias("followers")
-        )
-        contexts = saved(sizes.where((total >= options.min_count) & may_pass))
-        cells = _joined(counts.rows, contexts, ["context", "total", "followers"], "word")
-        cells = _joined(cells.select("*", _cell("parent")), above, ["cell", "chance", "chance_without"], "context")
-        chance, without = _chances(partial(_chance, total, followers, options.discount))
-        gain = (F.col("count") / total * F.log(without / F.col("chance_without"))).alias("gain")
-        step = F.log10(chance / F.col("chance")).alias("step")
-        return Level(contexts, saved(cells.select("context", _cell(), chance, without, gain, step)))
-
-
-def _tested(level: Level, below: Level | None, options: TreeOptions) -> Level:
-    """Keep the contexts that diverge from their parents, and the parents of those that were kept `below`.
+class Layout:
+    """Where tokens go. It holds at most a few numbers for each shard.
+
+    Attributes:
+        trunk: The trunk's contexts in ascending order, which puts the empty one first.
+        parents: The place of each one's parent among them.
+        stride: Of how many tokens one is probed to estimate sizes.
+    """
+
+    depth: int
+    shards: int
+    stride: int
+    trunk: np.ndarray
+    parents: np.ndarray
+
+    @property
+    def buckets(self) -> int:
+        """Over how many groups the trunk's cells are spread."""
+        return ceil(self.shards / _SHARDS_PER_BUCKET)
+
+    @property
+    def history(self) -> list[str]:
+        return [f"back{back + 1}" for back in range(self.depth)]
+
+    def waves(self, most: int) -> list[range]:
+        count = min(most, ceil(self.shards / _LEAST_WAVE_SHARDS))
+        return [range(wave * self.shards // count, (wave + 1) * self.shards // count) for wave in range(count)]
+
+    def shard_of(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The shard of each place. One that has no context outside the trunk goes by its cell."""
+        keys = _extended(_ROOT, tokens[places - 1])
+        inside = np.flatnonzero(find_hashes(keys, self.trunk) >= 0)
+        for back in range(1, self.depth + 1):
+            at = places[inside]
+            is_longest = (tokens.take(at - back, mode="wrap") == _END) | (back == self.depth)
+            keys[inside] = _extended(keys[inside], tokens.take(np.where(is_longest, at, at - back - 1), mode="wrap"))
+            inside = inside[~is_longest & (find_hashes(keys[inside], self.trunk) >= 0)]
+        return _slot(keys, self.shards)
+
+    def trunk_cells(self, words: np.ndarray, history: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each occurrence of a cell of the trunk, and the place of its context in the trunk."""
+        contexts, inside = _ROOT, np.arange(len(words))
+        cells, numbers = [_extended(_ROOT, words)], [np.zeros(len(words), np.int32)]
+        for tokens in history:
+            at = find_hashes(_extended(contexts, tokens[inside]), self.trunk)
+            found = np.flatnonzero(at >= 0)
+            inside, at = inside[found], at[found]
+            contexts = self.trunk[at]
+            cells.append(_extended(contexts, words[inside]))
+            numbers.append(at)
+        return np.concatenate(cells), np.concatenate(numbers)
+
+
+def _laid_out(texts: DataFrame, depth: int) -> Layout:
+    """The trunk is made of the contexts that, by estimate, would fill most of a shard."""
+    stride = max(1, _SHARD_TOKENS // _PROBES_PER_SHARD)
+    probed = partial(_probed_contexts, depth=depth, stride=stride)
+    probes = _probe_texts(texts, stride).mapInArrow(probed, "context long, parent long")
+    counts = probes.groupBy("context", "parent").count()
+    with saved(counts.where(F.col("count") >= _PROBES_PER_SHARD * 3 // 4)) as frequent:
+        contexts, parents, sizes = (column.to_numpy() for column in frequent.rows.toArrow().columns)
+    trunk, at = np.unique(np.append(_ROOT, contexts.view(np.uint64)), return_index=True)
+    parents = np.searchsorted(trunk, np.append(_ROOT, parents.view(np.uint64))[at])
+    return Layout(depth, ceil(sizes.max(initial=1) / _PROBES_PER_SHARD), stride, trunk, parents)
+
+
+def _counted_trunk(texts: DataFrame, layout: Layout) -> Checkpoint:
+    """Per bucket, the trunk's cells in ascending order with their counts, and what they add to their contexts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Fields]]:
+        for chunk in text_chunks(batches, _COUNTED_BYTES):
+            tokens = np.concatenate([_tokens(part["text"])[0] for part in text_chunks([chunk], _CHUNK_BYTES)])
+            cells, contexts = layout.trunk_cells(tokens, _history(tokens, np.arange(len(tokens)), layout.depth))
+            at, numbers = distinct(cells)
+            fields = {"cell": cells[at], "count": np.bincount(numbers), "context": contexts[at]}
+            yield _slot(cells[at], layout.buckets), fields
+
+    def summed(blocks: pa.Table) -> pa.Table:
+        cells = gathered(blocks, "cell")
+        at, numbers = distinct(cells)
+        counts = np.bincount(numbers, gathered(blocks, "count", np.int64)).astype(np.int64)
+        contexts = gathered(blocks, "context", np.int32)[at]
+        totals, followers = np.bincount(contexts, counts).astype(np.int64), np.bincount(contexts)
+        met = np.flatnonzero(followers)
+        packed = {"key": blocks["key"][:1], "cell": [cells[at].tobytes()], "count": [counts.tobytes()]}
+        return pa.table({**packed, "context": [met], "total": [totals[met]], "followers": [followers[met]]})
+
+    read = texts.coalesce(task_count(texts, layout.shards, _SHARDS_PER_READER))
+    parts = read.mapInArrow(lambda batches: dealt_in_bulk(counted(batches)), block_schema("cell", "count", "context"))
+    schema = f"{block_schema('cell', 'count')}, context array<long>, total array<long>, followers array<long>"
+    return saved(by_key(parts, layout.buckets).applyInArrow(summed, schema))
+
+
+def _trunk_sums(parts: DataFrame, layout: Layout, *fields: str) -> np.ndarray:
+    """For each field, its sum for every context of the trunk. The fields are arrays that run along `context`."""
+    found = parts.select(F.inline(F.arrays_zip("context", *fields))).groupBy("context").sum(*fields).toArrow()
+    sums = np.zeros((len(fields), len(layout.trunk)))
+    sums[:, found["context"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    return sums
+
+
+def _places(texts: DataFrame, layout: Layout, wave: range, parts: np.ndarray | None = None) -> DataFrame:
+    """Blocks of the tokens of a wave's shards with their history. Equal ones in a chunk are one, with a `weight`.
+
+    Given `parts`, the tokens keep their `row`, and each shard is split over the keys within its bounds there.
+    """
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Fields]]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            tokens, bounds = _tokens(chunk["text"])
+            keys = layout.shard_of(tokens, np.arange(len(tokens)))
+            places = np.flatnonzero((keys >= wave.start) & (keys < wave.stop))
+            keys, history = keys[places], _history(tokens, places, layout.depth)
+            fields = {**dict(zip(layout.history, history)), "word": tokens[places]}
+            identity = _extended(_contexts(history)[-1], fields["word"])
+            if parts is not None:
+                fields["row"] = np.repeat(chunk["row"].to_numpy().view(np.uint64), np.diff(places.searchsorted(bounds)))
+                identity = _extended(identity, fields["row"])
+                keys = parts[keys] + _slot(identity, parts[keys + 1] - parts[keys])
+            at, numbers = distinct(identity)
+            weights = np.bincount(numbers).astype(np.uint32)
+            yield keys[at], {**{name: values[at] for name, values in fields.items()}, "weight": weights}
+
+    schema = block_schema(*layout.history, "word", *([] if parts is None else ["row"]), "weight")
+    readers = task_count(texts, layout.shards if parts is None else int(parts[-1]), _SHARDS_PER_READER)
+    return texts.coalesce(readers).mapInArrow(lambda batches: dealt_in_bulk(routed(batches)), schema)
+
+
+def _trunk_counts(places: GroupedData, trunk: Checkpoint, layout: Layout) -> DataFrame:
+    """For each key of the places, blocks with the `count` of every known `cell` of the trunk that they pass."""
+
+    def asked(blocks: pa.Table) -> pa.Table:
+        cells, _ = layout.trunk_cells(gathered(blocks, "word"), [gathered(blocks, name) for name in layout.history])
+        cells.sort()
+        cells = cells[opens_run(cells)]
+        wanted = dealt(_slot(cells, layout.buckets), {"cell": cells})
+        return wanted.append_column("asker", pa.repeat(blocks["key"][0], len(wanted)))
+
+    def answered(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
+        cells, known = gathered(wanted, "cell"), gathered(bucket, "cell")
+        askers = np.repeat(wanted["asker"].to_numpy(), pc.binary_length(wanted["cell"]).to_numpy() // cells.itemsize)
+        at = np.searchsorted(known, cells)
+        found = np.flatnonzero(at < len(known))
+        found = found[known[at[found]] == cells[found]]
+        return dealt(askers[found], {"cell": cells[found], "count": gathered(bucket, "count", np.int64)[at[found]]})
+
+    by_bucket = partial(by_key, keys=layout.buckets, per_task=24)
+    wanted = by_bucket(places.applyInArrow(asked, f"{block_schema('cell')}, asker int"))
+    buckets = by_bucket(trunk.rows.select("key", "cell", "count"))
+    return wanted.cogroup(buckets).applyInArrow(answered, block_schema("cell", "count"))
+
+
+class _Level(NamedTuple):
+    """A shard's contexts of one depth, and their cells, which name their context as `owner` and their `word`."""
+
+    contexts: np.ndarray
+    parents: np.ndarray
+    followers: np.ndarray
+    trunk_no: np.ndarray
+    divergence: np.ndarray
+    is_tested: np.ndarray
+    owner: np.ndarray
+    word: np.ndarray
+    counts: np.ndarray
+
+
+def _grown(
+    blocks: pa.Table, known: pa.Table, layout: Layout, sizes: np.ndarray, options: TreeOptions
+) -> tuple[list[_Level], np.ndarray]:
+    """A shard's levels from depth 1 on, and its vocabulary. Of a trunk context's divergence it has only its share.
 
     The Kullback-Leibler divergence is estimated with each token left out in turn. Taken from the plain counts, it
-    would be large for any context that is followed by rare words. `inherited` is the step of a token without a cell.
+    would be large for any context that is followed by rare words.
+    """
+    words, weights = gathered(blocks, "word"), gathered(blocks, "weight", np.uint32)
+    in_trunk = partial(_counts_of, cells=gathered(known, "cell"), counts=gathered(known, "count", np.int64))
+    at, word_no = distinct(words)
+    vocabulary = words[at]
+    seen = in_trunk(_extended(_ROOT, vocabulary))
+    without = _base_chance(seen - 1, sizes[0, 0] - 1, sizes[1, 0] - (seen == 1))[word_no]
+
+    levels, contexts, live, parent_no = [], _ROOT, np.arange(len(words)), np.zeros(len(words), np.int64)
+    for name in layout.history:
+        older = gathered(blocks, name)[live]
+        longer = _extended(contexts[parent_no], older)
+        at, context_no = distinct(longer)
+        contexts, parents = longer[at], parent_no[at]
+        at, cell_no = distinct(context_no * len(vocabulary) + word_no[live])
+        owner, word, of_parent = context_no[at], word_no[live[at]], without[at]
+        counts = np.bincount(cell_no, weights[live])
+        seen, totals, followers = counts.copy(), np.bincount(owner, counts), np.bincount(owner)
+
+        trunk_no = find_hashes(contexts, layout.trunk)
+        totals[trunk_no >= 0], followers[trunk_no >= 0] = sizes[:, trunk_no[trunk_no >= 0]]
+        if len(shared := np.flatnonzero(trunk_no[owner] >= 0)):
+            seen[shared] = in_trunk(_extended(contexts[owner[shared]], vocabulary[word[shared]]))
+
+        is_tested = options.tests(totals, followers)
+        tested, own = np.flatnonzero(is_tested[owner]), np.zeros(len(owner))
+        of, left, of_parent = owner[tested], seen[tested] - 1, of_parent[tested]
+        own[tested] = _chance(left, totals[of] - 1, followers[of] - (left == 0), of_parent, options.discount)
+        divergence = np.bincount(of, counts[tested] / totals[of] * np.log(own[tested] / of_parent), len(contexts))
+        levels.append(_Level(contexts, parents, followers, trunk_no, divergence, is_tested, owner, word, counts))
+        goes_on = np.flatnonzero(is_tested[context_no] & (older != _END))
+        live, parent_no, without = live[goes_on], context_no[goes_on], own[cell_no[goes_on]]
+    return levels, vocabulary
+
+
+def _pruned(levels: list[_Level], vocabulary: np.ndarray, options: TreeOptions) -> dict[str, list]:
+    """A shard's retained `branches`, and what it adds to the `divergence` and the `children` of the trunk's contexts.
+
+    Retained are the contexts that diverge from their parents, and the parents of those.
     """
-    divergences = level.cells.rows.groupBy("context").agg(F.sum("gain").alias("divergence"))
-    wanted = divergences.where(F.col("divergence") >= options.min_divergence).select("context")
-    if below:
-        wanted = wanted.union(below.contexts.rows.select("parent").distinct())
-    inherited = F.log10((1 + options.discount) * F.col("followers") / (F.col("total") + F.col("followers")))
-    retained = level.contexts.rows.join(wanted, "context", "semi")
-    contexts = saved(retained.select("context", "parent", inherited.alias("inherited")))
-    cells = _joined(level.cells.rows, contexts, ["context"], "cell", "semi")
-    return Level(contexts, saved(cells.select("cell", "step")))
+    branches, reports, wanted = [], [], np.zeros(0, np.int64)
+    for level in reversed(levels):
+        children, shared = np.bincount(wanted, minlength=len(level.contexts)), level.trunk_no >= 0
+        kept = (level.is_tested & (level.divergence >= options.min_divergence) | (children > 0)) & ~shared
+        cells, wanted = np.flatnonzero(kept[level.owner]), level.parents[kept]
+        branches.append((level.contexts[kept], level.followers[kept], level.word[cells], level.counts[cells]))
+        reports.append((level.trunk_no[shared].astype(int), level.divergence[shared].astype(float), children[shared]))
+    contexts, followers, words, counts = map(np.concatenate, zip(*branches))
+    is_used = np.bincount(words, minlength=len(vocabulary)) > 0
+    numbers = {"followers": followers, "words": (np.cumsum(is_used) - 1)[words], "counts": counts}
+    narrow = {name: values.astype(np.min_scalar_type(int(values.max(initial=0)))) for name, values in numbers.items()}
+    return {
+        "branches": [compressed({"contexts": contexts, "vocabulary": vocabulary[is_used], **narrow})],
+        "n_contexts": [len(contexts)],
+        **{name: [np.concatenate(parts)] for name, parts in zip(["context", "divergence", "children"], zip(*reports))},
+    }
+
+
+def _retained_trunk(shards: DataFrame, layout: Layout, sizes: np.ndarray, options: TreeOptions) -> np.ndarray:
+    """Whether each context of the trunk is retained, by the same test as those of the branches."""
+    divergence, children = _trunk_sums(shards, layout, "divergence", "children")
+    retained = (children > 0) | (options.tests(*sizes) & (divergence >= options.min_divergence))
+    retained[0] = True
+    for _ in range(layout.depth):
+        retained[layout.parents[retained]] = True
+    return retained
+
+
+def _summed_by_row(rows: np.ndarray, values: Fields) -> Fields:
+    at, numbers = distinct(rows)
+    return {"row": rows[at], **{name: np.bincount(numbers, values[name]).astype(kind) for name, kind in _SUMS.items()}}
+
+
+def _scored(
+    blocks: pa.Table, known: pa.Table, layout: Layout, sizes: np.ndarray, retained: np.ndarray, discount: float
+) -> Fields:
+    """What the tokens in the blocks add to the sums of their rows."""
+    trunk_cells = gathered(known, "cell"), gathered(known, "count", np.int64)
+    tables = [(layout.trunk[retained], *sizes[:, retained], *trunk_cells)]
+    for held in map(expanded, known["branches"].drop_null().to_pylist()):
+        owner = owners(bounds_of(held["followers"]))
+        cells = _extended(held["contexts"][owner], held["vocabulary"][held["words"]])
+        tables.append((held["contexts"], np.bincount(owner, held["counts"]), held["followers"], cells, held["counts"]))
+    contexts, totals, followers, cells, counts = map(np.concatenate, zip(*tables))
+
+    words, weights = gathered(blocks, "word"), gathered(blocks, "weight", np.uint32)
+    before = np.concatenate(_contexts([gathered(blocks, name) for name in layout.history])[1:])
+    states = [(np.flatnonzero(at >= 0), at[at >= 0]) for at in np.split(find_hashes(before, contexts), layout.depth)]
+    wanted = [_extended(_ROOT, words), *(_extended(contexts[at], words[places]) for places, at in states)]
+    alone, *seen = np.split(_counts_of(np.concatenate(wanted), cells, counts), np.cumsum(list(map(len, wanted)))[:-1])
+    base = _base_chance(alone, *sizes[:, 0])
+    chance = base.copy()
+    for (places, at), times in zip(states, seen):
+        chance[places] = _chance(times, totals[at], followers[at], chance[places], discount)
+    values = dict(zip(_SUMS, [words == _END, 1, alone > 0, np.log10(base), np.log10(chance)]))
+    return _summed_by_row(gathered(blocks, "row"), {name: value * weights for name, value in values.items()})
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree: the cells of its `root`, and its retained `levels` from depth 1 on.
+    """A fitted tree: the cells of its `trunk` and its retained `branches`, both in the shared folder.
 
+    `sizes` has the occurrences and the distinct followers of the trunk's contexts, and `retained` their verdicts.
     Used as a context manager, the model removes its files from the shared folder on leaving.
     """
 
-    root: Checkpoint
-    levels: tuple[Level, ...]
-    train_tokens: int
+    layout: Layout
+    trunk: Checkpoint
+    branches: tuple[Checkpoint, ...]
+    sizes: np.ndarray
+    retained: np.ndarray
+    discount: float
 
     @classmethod
     def fit(cls, docs: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixTreeModel:
@@ -183,58 +456,90 @@ class SuffixTreeModel:
         A context right at a limit is retained. Without any text, every token has probability 1.
         """
         texts = docs.select(whole_text().alias("text"))
-        root, tokens = _root(texts)
-        grown, retained = [], []
-        with ExitStack() as scratch:
-            for depth in range(1, options.max_depth + 1):
-                grown.append(_grown(texts, depth, grown[-1].cells if grown else root, options))
-                scratch.callback(grown[-1].discard)
-            for level in reversed(grown):
-                retained.append(_tested(level, retained[-1] if retained else None, options))
-        return cls(root, tuple(reversed(retained)), tokens)
+        layout = _laid_out(texts, options.max_depth)
+        trunk = _counted_trunk(texts, layout)
+        sizes = _trunk_sums(trunk.rows, layout, "total", "followers")
+
+        def grown(blocks: pa.Table, known: pa.Table) -> pa.Table:
+            levels, vocabulary = _grown(blocks, known, layout, sizes, options)
+            return pa.table({"key": blocks["key"][:1], **_pruned(levels, vocabulary, options)})
+
+        report = "context array<long>, divergence array<double>, children array<long>"
+        schema, branches = f"{block_schema('branches')}, n_contexts long, {report}", []
+        for wave in layout.waves(_FITTING_WAVES):
+            places = by_key(_places(texts, layout, wave), len(wave))
+            shards = places.cogroup(by_key(_trunk_counts(places, trunk, layout), len(wave)))
+            branches.append(saved(shards.applyInArrow(grown, schema), contexts=F.sum("n_contexts")))
+        retained = _retained_trunk(union_all(part.rows for part in branches), layout, sizes, options)
+        return cls(layout, trunk, tuple(branches), sizes, retained, options.discount)
+
+    @property
+    def train_tokens(self) -> int:
+        return int(self.sizes[0, 0])
 
     @property
     def n_contexts(self) -> int:
         """How many contexts the tree holds, the empty one among them."""
-        return 1 + sum(level.contexts.count for level in self.levels)
-
-    def _base_scores(self, texts: DataFrame) -> DataFrame:
-        unknown = log10(PSEUDO_COUNT / (self.train_tokens + PSEUDO_COUNT * (self.root.count + 1)))
-        tokens = _places(texts, 0, "row", "context", "word").select("row", _cell())
-        score = F.sum(F.coalesce(F.log10("chance"), F.lit(unknown)))
-        sums = {"n_tokens": F.count("*"), "n_known": F.count("chance"), "base_score": score, "score": score}
-        found = _joined(tokens, self.root, ["cell", "chance"], "row", "left")
-        return found.groupBy("row").agg(*[value.alias(name) for name, value in sums.items()])
-
-    def _steps(self, texts: DataFrame, depth: int) -> Checkpoint:
-        """What the contexts of one depth add to the `score` of each `row`."""
-        level = self.levels[depth - 1]
-        held = _joined(_places(texts, depth, "row", "context", "word"), level.contexts, ["context", "inherited"], "row")
-        with saved(held.select("row", "inherited", _cell())) as tokens:
-            found = _joined(tokens.rows, level.cells, ["cell", "step"], "row", "left")
-            return saved(found.groupBy("row").agg(F.sum(F.coalesce("step", "inherited")).alias("score")))
+        return int(self.retained.sum()) + sum(part.measures["contexts"] or 0 for part in self.branches)
+
+    def _parts(self, texts: DataFrame) -> np.ndarray:
+        """The bounds of each shard's parts, as these texts may crowd it more than those that were learnt."""
+        layout = self.layout
+
+        def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tokens, places in _probed(batches, layout.stride):
+                yield pa.record_batch({"shard": layout.shard_of(tokens, places)})
+
+        found = _probe_texts(texts, layout.stride).mapInArrow(probed, "shard long")
+        with saved(found.groupBy("shard").count()) as loads:
+            shards, probes = (column.to_numpy() for column in loads.rows.toArrow().columns)
+        parts = np.ones(layout.shards, np.int64)
+        parts[shards] += probes // (2 * _PROBES_PER_SHARD)
+        return bounds_of(parts)
+
+    def _sums(self, texts: DataFrame, wave: range, parts: np.ndarray) -> Checkpoint:
+        """What the tokens of one wave add to the sums of each `row`."""
+        layout, keys = self.layout, int(parts[wave.stop] - parts[wave.start])
+        scored = partial(_scored, layout=layout, sizes=self.sizes, retained=self.retained, discount=self.discount)
+
+        def dealt_by_row(blocks: pa.Table, known: pa.Table) -> pa.Table:
+            sums = scored(blocks, known)
+            return dealt(_slot(sums["row"], keys), sums)
+
+        def summed(blocks: pa.Table) -> pa.Table:
+            values = {name: gathered(blocks, name, kind) for name, kind in _SUMS.items()}
+            return pa.table(_summed_by_row(gathered(blocks, "row", np.int64), values))
+
+        shard, bounds = F.col("key"), F.from_json(F.lit(str(parts.tolist())), "array<int>")
+        held = union_all(part.rows for part in self.branches).where(shard.between(wave.start, wave.stop - 1))
+        branches = held.select(F.explode(F.sequence(bounds[shard], bounds[shard + 1] - 1)).alias("key"), "branches")
+        places = by_key(_places(texts, layout, wave, parts), keys)
+        known = _trunk_counts(places, self.trunk, layout).unionByName(branches, allowMissingColumns=True)
+        sums = places.cogroup(by_key(known, keys)).applyInArrow(dealt_by_row, block_schema("row", *_SUMS))
+        schema = "row long, copies long, n_tokens long, n_known long, base_score double, score double"
+        return saved(by_key(sums, keys, per_task=24).applyInArrow(summed, schema))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         Both scores are log10 probabilities of the whole text with its end: `base_score` without any context, and
         `score` with each token in its state. A null text is just an end. Ids may be null or repeated, other columns
-        are ignored, and an empty table gives no rows.
+        are ignored, and an empty table gives no rows. As in `fit`, `docs` must give the same rows on every pass.
         """
-        numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
+        keyed = docs.select(F.xxhash64("doc_id", whole_text()).alias("row"), "doc_id", whole_text().alias("text"))
+        texts = keyed.select("row", "text")
+        parts, waves = self._parts(texts), self.layout.waves(_SCORING_WAVES)
         with ExitStack() as scratch:
-            # Saved, so that every pass meets a row under the same number.
-            rows = scratch.enter_context(saved(numbered)).rows
-            texts = rows.select("row", "text")
-            base = scratch.enter_context(saved(self._base_scores(texts))).rows
-            steps = [scratch.enter_context(self._steps(texts, depth + 1)).rows for depth in range(len(self.levels))]
-            parts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), steps, base)
-            sums = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in base.columns[1:]])
-            return saved(rows.select("row", "doc_id").join(sums, "row").drop("row")).rows
+            shares = union_all(scratch.enter_context(self._sums(texts, wave, parts)).rows for wave in waves)
+            sums = shares.groupBy("row").agg(*[F.sum(name).alias(name) for name in _SUMS])
+            # Equal rows share a key, and each has added one end to its `copies`.
+            counts = [f"{name} div copies AS {name}" for name in ("n_tokens", "n_known")]
+            scores = [f"{name} / copies AS {name}" for name in ("base_score", "score")]
+            return saved(keyed.drop("text").join(sums.hint("merge"), "row").selectExpr("doc_id", *counts, *scores)).rows
 
     def __enter__(self) -> SuffixTreeModel:
         return self
 
     def __exit__(self, *exception) -> None:
-        for part in (self.root, *self.levels):
+        for part in (self.trunk, *self.branches):
             part.discard()

@@ -5,6 +5,7 @@ from math import ceil
 
 import pytest
 
+from keepstep.llm.corpus import saved
 from keepstep.llm.suffix_tree import SuffixTreeModel, TreeOptions
 from tests.llm.brute_force import SuffixTree
 from tests.llm.corpora import corpus, odd_rows
@@ -47,3 +48,30 @@ def test_either_table_may_be_empty(spark):
     model = SuffixTreeModel.fit(corpus(spark, []))
     assert_rows(model.score(corpus(spark, [(1, "a b"), (2, None)])), [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)])
     assert model.score(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("depth", "min_divergence"), [(3, 0.01), (1, 0.01), (4, -0.1)])
+def test_scores_are_the_same_when_the_tree_is_spread_over_many_shards(spark, monkeypatch, depth, min_divergence):
+    monkeypatch.setattr("keepstep.llm.suffix_tree._SHARD_TOKENS", 256)
+    training = [*map(phrases, range(90)), "hot " * 400, *[None] * 150, *["any"] * 150]
+    scored = [*enumerate(training), *[(None, phrases(3))] * 3, (1, "unseen " * 2000), (1, phrases(100))]
+    plain, options = SuffixTree(training, depth, 0, min_divergence, 0.9), TreeOptions(depth, 2, min_divergence)
+    with SuffixTreeModel.fit(corpus(spark, list(enumerate(training))), options) as model:
+        assert len(model.branches) > 1 and len(model.layout.trunk) > 5
+        assert model.n_contexts == len(plain.retained)
+        assert_rows(model.score(corpus(spark, scored)), [(doc_id, *plain.score(text)) for doc_id, text in scored])
+
+
+def test_no_step_stores_the_texts_or_a_row_for_each_token(spark, monkeypatch):
+    steps = []
+
+    def recorded(rows, **measures):
+        steps.append(saved(rows, **measures))
+        return steps[-1]
+
+    monkeypatch.setattr("keepstep.llm.suffix_tree.saved", recorded)
+    docs = corpus(spark, [(n, " ".join(map(phrases, range(n, n + 30)))) for n in range(20)])
+    with SuffixTreeModel.fit(docs) as model:
+        assert model.score(docs).count() == 20
+    assert max(step.count for step in steps) == 20
+    assert not any("text" in step.rows.columns for step in steps)
