@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keepstep.checkpoints import Checkpoint
 from keepstep.functions.names import PIECES, qualified_table
 from keepstep.operators.graphs import load_waves, ring_members, upstream_nodes
-from keepstep.operators.joins import look_up
+from keepstep.operators.joins import join_spread, look_up
 
 
 def _edges(foreign_keys: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def key_cycles(foreign_keys: DataFrame) -> DataFrame:
     groups = members.rows.groupBy(ring).agg(
         F.min(qualified_table(*table)).alias("group_name"), F.count("*").alias("group_size")
     )
-    return look_up(members.rows, groups, ring, table, table_bytes=members.size).drop("ring")
+    return join_spread(members.rows, groups, ring, table, table_bytes=members.size).drop("ring")
 
 
 def replication_lineage(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.frames import union_all
-from keepstep.operators.joins import look_up
+from keepstep.operators.joins import join_spread
 
 _NODE = ["graph", "node"]
 
@@ -36,7 +36,7 @@ def _contracted(edges: DataFrame) -> Checkpoint:
             F.max(F.when(~is_open, F.col("steps"))).alias("to_start"),
         )
         waiting, simple = bounds.rows.where(is_open).withColumnRenamed("parent", "via"), summary.where("parents <= 1")
-        met = look_up(waiting, simple, ["graph", "via"], ["node"], "left", table_bytes=2 * bounds.size)
+        met = join_spread(waiting, simple, ["graph", "via"], ["node"], "left", table_bytes=2 * bounds.size)
         replaced = met.selectExpr(
             *_NODE,
             """stack(2, if(parents IS NULL, via, beyond), steps + coalesce(to_beyond, 0),
@@ -76,8 +76,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _between_alike(edges: DataFrame, nodes: Checkpoint, *alike: str) -> DataFrame:
     """The edges both of whose ends are among the nodes and agree in the further columns."""
     of_child, of_parent = (nodes.rows.withColumnRenamed("node", role) for role in ("child", "parent"))
-    known = look_up(edges, of_child, ["graph", "child"], ["parent"], table_bytes=nodes.size)
-    return look_up(known, of_parent, ["graph", "parent"], ["child"], table_bytes=nodes.size, also_on=alike)
+    known = join_spread(edges, of_child, ["graph", "child"], ["parent"], table_bytes=nodes.size)
+    return join_spread(
+        known, of_parent, ["graph", "parent"], ["child"], table_bytes=nodes.size, keys_from=edges, also_on=alike
+    )
 
 
 def _trimmed(edges: DataFrame) -> Checkpoint:
@@ -100,7 +102,7 @@ def _labels(edges: DataFrame) -> Checkpoint:
     while state.measures["changed"]:
         sources = steps.union(state.rows.select("graph", "node", "label.node"))
         labelled = state.rows.selectExpr("graph", "node AS parent", "label")
-        offers = look_up(sources, labelled, ["graph", "parent"], ["child"], table_bytes=state.size)
+        offers = join_spread(sources, labelled, ["graph", "parent"], ["child"], table_bytes=state.size)
         best = (
             state.rows.selectExpr(*_NODE, "label", "label AS former")
             .union(offers.selectExpr("graph", "child", "label", "NULL"))
@@ -135,7 +137,7 @@ def ring_members(edges: DataFrame) -> DataFrame:
         remaining = alike.rows.where(is_left).select("graph", "child", "parent")
     members = Checkpoint(union_all(found).groupBy(_NODE).agg(F.coalesce(F.max("label"), "node").alias("label")))
     smallest = members.rows.groupBy("graph", "label").agg(F.min("node").alias("ring"))
-    named = look_up(members.rows, smallest, ["graph", "label"], ["node"], table_bytes=members.size)
+    named = join_spread(members.rows, smallest, ["graph", "label"], ["node"], table_bytes=members.size)
     return named.select(*_NODE, "ring")
 
 
@@ -149,7 +151,7 @@ def upstream_nodes(links: DataFrame) -> DataFrame:
     while paths.measures["longest"] == reach:
         heads = paths.rows.where(F.col("hops") == reach).select("node", F.col("upstream").alias("via"))
         tails = paths.rows.withColumnRenamed("node", "via")
-        extended = look_up(heads, tails, ["via"], ["node"], table_bytes=paths.size)
+        extended = join_spread(heads, tails, ["via"], ["node"], table_bytes=paths.size)
         longer = extended.select("node", "upstream", (F.col("hops") + reach).alias("hops"))
         shortest = paths.rows.unionByName(longer).groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
         reach *= 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keepstep.functions.columns import column, columns
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+_TINY_BYTES = 2**20
 
 # A key with a smaller share of the rows is left to Spark's adaptive handling of skewed joins.
 _HOT_SHARE = 0.01
@@ -109,3 +110,23 @@ def look_up(
         return _join_onto(rows, table, [*on, *also_on], how)
     salts = F.when(key.isin(hot_keys), parts_per_hot_key(rows.sparkSession)).otherwise(1)
     return _salted_join(rows, table, [*on, *also_on], spread_by, how, salts)
+
+
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    *,
+    table_bytes: int,
+    **options,
+) -> DataFrame:
+    """Like `look_up`, but a table that is more than tiny never passes through the driver, whatever Spark estimates.
+
+    This is for joins that are repeated in every pass of a loop, and for tables of very many narrow rows, whose hash
+    table takes several times their measured size.
+    """
+    if table_bytes <= _TINY_BYTES:
+        return look_up(rows, table, on, spread_by, how, table_bytes=table_bytes, **options)
+    return look_up(rows, table.hint("merge"), on, spread_by, how, **options)

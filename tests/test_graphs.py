@@ -6,9 +6,10 @@ from functools import cache
 import pytest
 
 from keepstep import BadRows
+from keepstep.checkpoints import Checkpoint
 from keepstep.operators.graphs import load_waves, ring_members, upstream_nodes
 from keepstep.operators.integrity import held_back_children, orphan_chains
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 CHANCE = random.Random(5)
 GRAPHS = {
@@ -62,6 +63,20 @@ def test_a_very_long_chain_and_ring(spark):
     assert_rows(ring_members(edges).groupBy("graph", "ring").count(), [("ring", "0", 5001)])
 
 
+def test_the_passes_over_many_rings_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, **measures):
+        plans.append(plan_of(rows))
+        return Checkpoint(rows, **measures)
+
+    monkeypatch.setattr("keepstep.operators.graphs.Checkpoint", recorded)
+    ends = "string(id % 2) AS child", "string(1 - id % 2) AS parent"
+    members = ring_members(spark.range(40_000).selectExpr("id div 2 AS graph", *ends))
+    assert_rows(members.groupBy("ring").count(), [("0", 40_000)])
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(members)])
+
+
 def test_upstream_nodes_take_the_fewest_hops(spark, any_join_strategy):
     links = [(n, (n + 1) % 20) for n in range(20)] + [(3, 11), (3, 11), (30, 30), (40, 0), (41, 42)]
     expected = [(node, *found) for node in dict(links) for found in distances(links, node).items()]
