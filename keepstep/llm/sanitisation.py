@@ -22,7 +22,7 @@ from keepstep.functions.columns import columns
 from keepstep.llm.arrays import extract_all, last_at_most, let, located_matches, or_empty, rewritten, span
 from keepstep.llm.corpus import TEXT_KEY, saved, text_key, whole_text, with_computed, with_facts, with_text
 from keepstep.llm.personal_data import TERM_CHARACTER, personal_spans
-from keepstep.operators.joins import look_up, shuffle_width
+from keepstep.operators.joins import join_spread, shuffle_width
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -91,7 +91,7 @@ def _entity_blocks(texts: DataFrame) -> Checkpoint:
         F.bit_xor(F.xxhash64(TEXT_KEY)).alias("entity"), F.sum("copies").alias("with_entity")
     )
     with saved(counted) as counts:
-        sized = look_up(mentions, counts.rows, ["mention"], [TEXT_KEY], table_bytes=counts.size)
+        sized = join_spread(mentions, counts.rows, ["mention"], [TEXT_KEY], table_bytes=counts.size)
         entities = F.sort_array(F.collect_set(F.struct("entity", "with_entity")))
         listed = sized.groupBy(TEXT_KEY).agg(entities.alias("all"))
         starts = F.sequence(F.lit(1), F.size("all"), F.lit(_BLOCK_ENTITIES))
@@ -106,7 +106,7 @@ def _counted_forms(docs: DataFrame, terms: DataFrame, policy: DisclosurePolicy)
     hashes = F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
     # Counted before the join, so that a common word leaves each task as one row.
     with saved(docs.select(F.explode(hashes).alias("form")).groupBy("form").count()) as counts:
-        sized = look_up(terms, counts.rows, ["form"], [TEXT_KEY], "left", table_bytes=counts.size)
+        sized = join_spread(terms, counts.rows, ["form"], [TEXT_KEY], "left", table_bytes=counts.size)
         counted = F.struct("form", F.coalesce("count", F.lit(0)).alias("with_form"))
         return saved(sized.groupBy(TEXT_KEY, "copies").agg(F.collect_set(counted).alias("forms")))
 
@@ -123,7 +123,8 @@ def _revealing_forms(docs: DataFrame, texts: DataFrame, terms: DataFrame, policy
         with saved(pairs.drop("entities").where(too_much(F.col("with_entity")))) as suspects:
             together = suspects.rows.groupBy("entity", "form", "with_entity", "with_form").sum("copies")
             with saved(together.where(too_much(F.col("sum(copies)"))).select("entity", "form")) as found:
-                own = look_up(suspects.rows, found.rows, ["entity", "form"], [TEXT_KEY], "semi", table_bytes=found.size)
+                pair = found.rows.columns
+                own = join_spread(suspects.rows, found.rows, pair, [TEXT_KEY], "semi", table_bytes=found.size)
                 return saved(own.select(TEXT_KEY, "form").distinct())
 
 
@@ -137,7 +138,7 @@ def _replacements(docs: DataFrame, marked: DataFrame, policy: DisclosurePolicy)
             .withColumn("form", F.xxhash64("form"))
         )
         revealing = scratch.enter_context(_revealing_forms(docs, texts, terms, policy))
-        risky = look_up(terms, revealing.rows, [TEXT_KEY, "form"], ["term"], "semi", table_bytes=revealing.size)
+        risky = join_spread(terms, revealing.rows, [TEXT_KEY, "form"], ["term"], "semi", table_bytes=revealing.size)
         broadest = risky.groupBy(TEXT_KEY, "term").agg(F.max("level").alias("level"))
         substitute = F.get(policy.forms(F.col("term")), F.col("level") + 1).alias("substitute")
         listed = broadest.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("term", substitute))).alias("all"))

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from keepstep.llm.corpus import saved
 from keepstep.llm.personal_data import personal_spans
 from keepstep.llm.sanitisation import DisclosurePolicy, find_disclosures, sanitise
 from tests.llm import brute_force
@@ -68,6 +69,16 @@ def test_every_entity_of_a_directory_is_judged(spark):
     assert [row.text for row in found] == [" ".join(["[REMOVED] [EMAIL]"] * 80), *["[REMOVED] [EMAIL]"] * 80]
 
 
+def test_the_vocabulary_of_the_corpus_does_not_pass_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("keepstep.llm.sanitisation.saved", lambda step: plans.append(plan_of(step)) or saved(step))
+    others = [" ".join(["ask at", *(f"w{n}x{word}" for word in range(300))]) for n in range(200)]
+    rows = list(enumerate(["ask Zwirbel at z@a.example", *others]))
+    assert [row.text for row in in_order(sanitise(corpus(spark, rows)), rows)] == ["ask [REMOVED] at [EMAIL]", *others]
+    (counting,) = [plan for plan in plans if "collect_set(struct(form" in plan]
+    assert "Broadcast" not in counting
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = corpus(spark, [])
     cleaned = sanitise(docs)
