@@ -147,7 +147,8 @@ def maximal_repeats(
     preceding = [pieces[number][offset - 1] if offset else ~number for _, number, offset in suffixes]
     changes = list(accumulate(map(ne, preceding, preceding[1:]), initial=0))
     for length, first, end in prefix_intervals(common):
-        if length >= min_length and changes[first] != changes[end - 1]:
+        _, number, offset = suffixes[first]
+        if length >= min_length and offset + length > anchors[number] and changes[first] != changes[end - 1]:
             yield suffixes[first][0][:length], [suffix[1:] for suffix in suffixes[first:end]]
 
 

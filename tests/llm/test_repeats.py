@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from keepstep.llm.repeats import maximal_repeats, remove_repeats, repeat_groups
@@ -14,6 +14,7 @@ SIDES = st.lists(st.tuples(st.text("ab", max_size=5), st.text("ab", max_size=5))
 
 @settings(deadline=None, database=None)
 @given(SIDES)
+@example([("aab", ""), ("aab", ""), ("aaba", ""), ("aaba", "")])
 def test_the_scan_finds_exactly_the_maximal_repeats_with_all_their_occurrences(sides):
     pieces = [f"{left}#{right}".encode() for left, right in sides]
     places = defaultdict(list)
