@@ -5,15 +5,19 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from keepstep.llm.batches import byte_strings, flat_bytes, index_in, lists, opens_run
+from keepstep.llm.batches import GOLDEN, bounds_of, byte_strings, flat_bytes, lists, mixed, opens_run
 
 Fields = dict[str, np.ndarray]
 
 # How many records a task gathers before it deals them out. It never changes the result.
 _BUFFER_RECORDS = 2**18
 
+# A common hash can travel as a code: the bits that are left when so many are dropped from its end.
+CODE_SHIFT = 48
+
 
 def block_schema(*fields: str) -> str:
     return ", ".join(["key int", *[f"`{name}` binary" for name in fields]])
@@ -33,18 +37,18 @@ def by_key(blocks: DataFrame, keys: int, per_task: int = 9) -> GroupedData:
 def _rough_order(values: np.ndarray) -> np.ndarray:
     """The order by all bits but the last few. These make room for the places, as plain sorting is much faster."""
     last = np.uint64(2 ** len(values).bit_length() - 1)
-    packed = values & ~last
-    packed |= np.arange(len(values), dtype=np.uint64)
-    packed.sort()
-    packed &= last
-    return packed.view(np.int64)
+    order = values & ~last
+    order |= np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order &= last
+    return order.view(np.int64)
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct value in unsigned ascending order, and each value's number in that order."""
     values = values.view(np.uint64)
     order = _rough_order(values << 64 - int(values.max(initial=1)).bit_length())
-    ordered = values[order]
+    ordered = values.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered = values[order]
@@ -53,31 +57,58 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[np.flatnonzero(opens)], numbers
 
 
+def _spread(values: np.ndarray, bits: int) -> np.ndarray:
+    """A slot of so many bits for each value. All its bits count, since the hashes of one key begin alike."""
+    slots = values.view(np.uint64) * GOLDEN
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `distinct` in no particular order. It sorts only the few values that lose their slot to another."""
+    bits, places = len(values).bit_length(), np.arange(len(values), dtype=np.int32)
+    table, slots = np.empty(2**bits, np.int32), _spread(values, bits)
+    table[slots] = places
+    chosen = table.take(slots).astype(np.int64)
+    displaced = np.flatnonzero(values.take(chosen) != values)
+    at, numbers = distinct(values.take(displaced))
+    chosen[displaced] = displaced[at][numbers]
+    at, numbers = np.flatnonzero(chosen == places), np.empty(len(values), np.int64)
+    numbers[at] = np.arange(len(at))
+    return at, numbers.take(chosen)
+
+
 def find_hashes(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Like `index_in` for distinct known hashes. Their first bits are enough to find most."""
-    if not len(known):
-        return np.full(len(wanted), -1, np.int32)
-    bits, numbers = max(14, (4 * len(known)).bit_length()), np.arange(len(known), dtype=np.int32)
-    table, slots = np.full(2**bits, -1, np.int32), (known >> 64 - bits).view(np.int64)
+    """Like `index_in` for distinct known hashes. Most are in their slot, and the others are scrambled to try again."""
+    if not len(known) or not len(wanted):
+        return np.full(len(wanted), -1)
+    bits, numbers = max(14, (3 * len(known)).bit_length()), np.arange(len(known), dtype=np.int32)
+    table, slots = np.full(2**bits, -1, np.int32), _spread(known, bits)
     table[slots] = numbers
-    found = table.take((wanted >> 64 - bits).view(np.int64))
-    unsure = np.flatnonzero((found >= 0) & (known.take(found) != wanted))
-    displaced = np.flatnonzero(table.take(slots) != numbers)
-    found[unsure] = np.append(displaced, -1)[index_in(wanted[unsure], known[displaced])] if len(displaced) else -1
+    found = table.take(_spread(wanted, bits)).astype(np.int64)
+    unsure = np.flatnonzero((found >= 0) & (known[found] != wanted))
+    found[unsure] = -1
+    if len(displaced := np.flatnonzero(table.take(slots) != numbers)):
+        found[unsure] = np.append(displaced, -1)[find_hashes(mixed(wanted[unsure]), mixed(known[displaced]))]
     return found
 
 
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return byte_strings(values.view(np.uint8), bounds * values.itemsize).cast(pa.binary())
+
+
+def packed(keys: np.ndarray, fields: Fields) -> pa.Table:
+    """One block for each run of equal keys."""
+    starts = np.flatnonzero(opens_run(keys))
+    columns = {name: _cut(values, np.append(starts, len(keys))) for name, values in fields.items()}
+    return pa.table({"key": keys[starts].astype(np.int32), **columns})
+
+
 def dealt(keys: np.ndarray, fields: Fields) -> pa.Table:
     """One block for each key from 0 on. The first field is a hash, whose equal values are put together to compress."""
     bits = int(keys.max(initial=1)).bit_length()
     order = _rough_order(keys.astype(np.uint64) << 64 - bits | next(iter(fields.values())) >> bits)
-    starts = np.flatnonzero(opens_run(keys[order]))
-    bounds = np.append(starts, len(keys))
-    packed = {
-        name: byte_strings(values[order].view(np.uint8), bounds * values.itemsize).cast(pa.binary())
-        for name, values in fields.items()
-    }
-    return pa.table({"key": keys[order[starts]].astype(np.int32), **packed})
+    return packed(keys.take(order), {name: values.take(order) for name, values in fields.items()})
 
 
 def dealt_in_bulk(parts: Iterable[tuple[np.ndarray, Fields]]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +129,63 @@ def dealt_in_bulk(parts: Iterable[tuple[np.ndarray, Fields]]) -> Iterator[pa.Rec
         yield from released()
 
 
+def _field_bytes(blocks: pa.Table, field: str) -> tuple[np.ndarray, np.ndarray]:
+    column = blocks[field].drop_null()
+    return flat_bytes(column.chunk(0) if column.num_chunks == 1 else column.combine_chunks())
+
+
 def gathered(blocks: pa.Table, field: str, dtype: type = np.uint64) -> np.ndarray:
     """One field of all records in the blocks."""
-    return flat_bytes(blocks[field].drop_null().combine_chunks())[0].view(dtype)
+    return _field_bytes(blocks, field)[0].view(dtype)
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def block_sizes(blocks: pa.Table, field: str, dtype: type = np.uint64) -> np.ndarray:
+    """How many records each block has, as told by one field."""
+    return pc.binary_length(blocks[field]).drop_null().to_numpy() // np.dtype(dtype).itemsize
+
+
+def gathered_counts(blocks: pa.Table, field: str, sizes: np.ndarray) -> np.ndarray:
+    """Like `gathered` for counts that were `narrowed`. The `sizes` of the blocks tell the width in each."""
+    data, bounds = _field_bytes(blocks, field)
+    widths, counts = np.diff(bounds) // sizes, np.empty(sizes.sum(), np.int64)
+    if len(kinds := np.unique(widths)) == 1:
+        return data.view(f"u{kinds[0]}").astype(np.int64)
+    for width in kinds:
+        counts[np.repeat(widths == width, sizes)] = data[np.repeat(widths == width, np.diff(bounds))].view(f"u{width}")
+    return counts
+
+
+def code_table(common: np.ndarray) -> np.ndarray:
+    """The hash that each code stands for. Code 0 is kept for the hashes that have none, so no hash matches there."""
+    table = np.zeros(2 ** (64 - CODE_SHIFT), np.uint64)
+    table[common >> CODE_SHIFT] = common
+    table[0] = ~np.uint64(0)
+    return table
+
+
+def coded(blocks: pa.Table, fields: Iterable[str], table: np.ndarray) -> pa.Table:
+    """The blocks with codes in these fields of hashes. The hashes without a code follow whole, in `rare_<field>`."""
+    for name in fields:
+        hashes, bounds = gathered(blocks, name), bounds_of(block_sizes(blocks, name))
+        slots = (hashes >> CODE_SHIFT).view(np.int64)
+        codes, rare = slots.astype(np.uint16), np.flatnonzero(table.take(slots) != hashes)
+        codes[rare] = 0
+        blocks = blocks.set_column(blocks.schema.get_field_index(name), name, _cut(codes, bounds))
+        blocks = blocks.append_column(f"rare_{name}", _cut(hashes.take(rare), rare.searchsorted(bounds)))
+    return blocks
+
+
+def decoded(blocks: pa.Table, field: str, table: np.ndarray) -> np.ndarray:
+    """Like `gathered` for a field that was `coded`."""
+    codes = gathered(blocks, field, np.uint16)
+    hashes = table.take(codes)
+    hashes[np.flatnonzero(codes == 0)] = gathered(blocks, f"rare_{field}")
+    return hashes
 
 
 def compressed(fields: Fields) -> bytes:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, log
 from typing import NamedTuple
@@ -23,23 +23,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keepstep.checkpoints import Checkpoint
 from keepstep.frames import union_all
-from keepstep.llm.batches import GOLDEN, Words, bounds_of, mixed, opens_run, owners, text_chunks
+from keepstep.llm.batches import GOLDEN, bounds_of, flat_bytes, mixed, opens_run, owners, ranges, text_chunks
 from keepstep.llm.blocks import (
+    CODE_SHIFT,
     Fields,
     block_schema,
+    block_sizes,
     by_key,
+    code_table,
+    coded,
     compressed,
-    dealt,
     dealt_in_bulk,
+    decoded,
     distinct,
     expanded,
     find_hashes,
     gathered,
+    gathered_counts,
+    narrowed,
+    numbered,
+    packed,
     task_count,
 )
 from keepstep.llm.corpus import saved, whole_text
@@ -52,15 +61,17 @@ _END = GOLDEN
 # What lies before the start of a text. No context holds it.
 _NOTHING = ~GOLDEN
 _ROOT = np.zeros(1, np.uint64)
-_SUMS = {"copies": np.int64, "n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+_COUNTS, _SCORES = ("copies", "n_tokens", "n_known"), ("base_score", "score")
+_SUMS = (*_COUNTS, *_SCORES)
 
 # These lay out the work, and never change the result.
-_CHUNK_BYTES, _COUNTED_BYTES = 2**18, 2**21
+_CHUNK_BYTES, _COUNTED_BYTES = 2**19, 2**21
 _SHARD_TOKENS = 2**18
 _PROBES_PER_SHARD, _BYTES_PER_PROBE = 128, 48
 _SHARDS_PER_BUCKET, _SHARDS_PER_READER = 4, 80
 # The shards are handled in waves, so that the disks hold the shuffled tokens of one wave at a time.
-_FITTING_WAVES, _SCORING_WAVES = 3, 5
+_FITTING_WAVES, _SCORING_WAVES = 2, 5
 _LEAST_WAVE_SHARDS = 8
 
 
@@ -91,24 +102,55 @@ class TreeOptions:
         return (totals >= self.min_count) & may_pass
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole word: the sum over its parts of eight bytes, later ones mixed with their place."""
+    # Space and zero trade places. No word then holds a zero, so a part that is filled up with zeros tells its length.
+    octets = np.zeros(len(data) // 8 + 2, "<u8")
+    np.bitwise_xor(data, ord(" "), out=octets.view(np.uint8)[: len(data)])
+
+    def of_parts(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        at, skipped = starts >> 3, (starts.view(np.uint64) & 7) << 3
+        parts = octets.take(at) >> skipped
+        parts |= octets[1:].take(at) << 64 - skipped
+        parts &= _FIRST_BYTES.take(remaining, mode="clip")
+        return mixed(parts)
+
+    hashes = of_parts(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further + 1)
+    np.add.at(hashes, word, mixed(of_parts(starts[word] + skipped, sizes[word] - skipped) + skipped.view(np.uint64)))
+    return hashes
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words with A to Z in lower case, an end after each text, and the texts' bounds."""
-    words = Words(pc.ascii_lower(texts))
-    return np.insert(words.hashes(), words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
+    # One more word keeps the place of each end.
+    before, after, between = (pa.scalar(part, texts.type) for part in ("", ". ", " "))
+    data, text_bounds = flat_bytes(pc.binary_join_element_wise(before, pc.ascii_lower(texts), after, between))
+    blanks = np.flatnonzero((data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t")))
+    starts = blanks[:-1] + 1
+    sizes = blanks[1:] - starts
+    words = np.flatnonzero(sizes > 0)
+    starts = starts.take(words)
+    tokens, bounds = _word_hashes(data, starts, sizes.take(words)), starts.searchsorted(text_bounds)
+    tokens[bounds[1:] - 1] = _END
+    return tokens, bounds
 
 
 def _history(tokens: np.ndarray, places: np.ndarray, depth: int) -> list[np.ndarray]:
     """The tokens before each place, from the newest to the oldest."""
-    history = [tokens[places - 1]]
+    history = [tokens.take(places - 1)]
     for back in range(2, depth + 1):
-        is_over = (history[-1] == _END) | (history[-1] == _NOTHING)
-        history.append(np.where(is_over, _NOTHING, tokens.take(places - back, mode="wrap")))
+        older = tokens.take(places - back, mode="wrap")
+        older[(history[-1] == _END) | (history[-1] == _NOTHING)] = _NOTHING
+        history.append(older)
     return history
 
 
 def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The hashes of contexts with one more token: of longer contexts, or of cells."""
-    return mixed(contexts) + tokens
+    """The hashes of contexts with one more token: of longer contexts, or of cells. Tokens are well mixed already."""
+    return (contexts >> 32 ^ contexts) * GOLDEN + tokens
 
 
 def _contexts(history: list[np.ndarray]) -> list[np.ndarray]:
@@ -127,6 +169,14 @@ def _counts_of(wanted: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.
     return np.append(counts, 0)[find_hashes(wanted, cells)]
 
 
+def _cells_in(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return gathered(blocks, "cell"), gathered_counts(blocks, "count", block_sizes(blocks, "cell"))
+
+
+def _weights_in(blocks: pa.Table) -> np.ndarray:
+    return gathered_counts(blocks, "weight", block_sizes(blocks, "word", np.uint16)).astype(float)
+
+
 def _base_chance(seen: np.ndarray, total: int, followers: np.ndarray | int) -> np.ndarray:
     return (seen + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (followers + 1))
 
@@ -164,12 +214,13 @@ def _probed_contexts(batches: Iterator[pa.RecordBatch], depth: int, stride: int)
 
 @dataclass(frozen=True)
 class Layout:
-    """Where tokens go. It holds at most a few numbers for each shard.
+    """Where tokens go, and in what form. It holds a table of a fixed size, and at most a few numbers for each shard.
 
     Attributes:
         trunk: The trunk's contexts in ascending order, which puts the empty one first.
         parents: The place of each one's parent among them.
         stride: Of how many tokens one is probed to estimate sizes.
+        codes: The common tokens, which travel as two bytes instead of eight. Known once the trunk is counted.
     """
 
     depth: int
@@ -177,6 +228,7 @@ class Layout:
     stride: int
     trunk: np.ndarray
     parents: np.ndarray
+    codes: Broadcast | None = None
 
     @property
     def buckets(self) -> int:
@@ -187,19 +239,26 @@ class Layout:
     def history(self) -> list[str]:
         return [f"back{back + 1}" for back in range(self.depth)]
 
+    def tokens_in(self, blocks: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The tokens that were sent to a shard, and their history."""
+        words, *history = (decoded(blocks, name, self.codes.value) for name in ["word", *self.history])
+        return words, history
+
     def waves(self, most: int) -> list[range]:
         count = min(most, ceil(self.shards / _LEAST_WAVE_SHARDS))
         return [range(wave * self.shards // count, (wave + 1) * self.shards // count) for wave in range(count)]
 
-    def shard_of(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The shard of each place. One that has no context outside the trunk goes by its cell."""
-        keys = _extended(_ROOT, tokens[places - 1])
+    def shards_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The shard of each token. One that has no context outside the trunk goes by its cell."""
+        keys = np.roll(tokens, 1)
         inside = np.flatnonzero(find_hashes(keys, self.trunk) >= 0)
+        contexts = oldest = keys.take(inside)
         for back in range(1, self.depth + 1):
-            at = places[inside]
-            is_longest = (tokens.take(at - back, mode="wrap") == _END) | (back == self.depth)
-            keys[inside] = _extended(keys[inside], tokens.take(np.where(is_longest, at, at - back - 1), mode="wrap"))
-            inside = inside[~is_longest & (find_hashes(keys[inside], self.trunk) >= 0)]
+            goes_on = (oldest != _END) & (back < self.depth)
+            oldest = tokens.take(inside - goes_on * (back + 1), mode="wrap")
+            keys[inside] = contexts = _extended(contexts, oldest)
+            still = np.flatnonzero(goes_on & (find_hashes(contexts, self.trunk) >= 0))
+            inside, contexts, oldest = inside[still], contexts[still], oldest[still]
         return _slot(keys, self.shards)
 
     def trunk_cells(self, words: np.ndarray, history: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -230,32 +289,44 @@ def _laid_out(texts: DataFrame, depth: int) -> Layout:
 
 
 def _counted_trunk(texts: DataFrame, layout: Layout) -> Checkpoint:
-    """Per bucket, the trunk's cells in ascending order with their counts, and what they add to their contexts."""
+    """Per bucket, the trunk's cells with their counts, what they add to their contexts, and its `common` tokens."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Fields]]:
         for chunk in text_chunks(batches, _COUNTED_BYTES):
             tokens = np.concatenate([_tokens(part["text"])[0] for part in text_chunks([chunk], _CHUNK_BYTES)])
             cells, contexts = layout.trunk_cells(tokens, _history(tokens, np.arange(len(tokens)), layout.depth))
-            at, numbers = distinct(cells)
-            fields = {"cell": cells[at], "count": np.bincount(numbers), "context": contexts[at]}
-            yield _slot(cells[at], layout.buckets), fields
+            at, numbers = numbered(cells)
+            fields = {"cell": cells[at], "count": narrowed(np.bincount(numbers)), "context": narrowed(contexts[at])}
+            yield _slot(fields["cell"], layout.buckets), fields
 
     def summed(blocks: pa.Table) -> pa.Table:
-        cells = gathered(blocks, "cell")
-        at, numbers = distinct(cells)
-        counts = np.bincount(numbers, gathered(blocks, "count", np.int64)).astype(np.int64)
-        contexts = gathered(blocks, "context", np.int32)[at]
+        cells, counts = _cells_in(blocks)
+        at, numbers = numbered(cells)
+        cells, counts = cells[at], np.bincount(numbers, counts)
+        contexts = gathered_counts(blocks, "context", block_sizes(blocks, "cell"))[at]
         totals, followers = np.bincount(contexts, counts).astype(np.int64), np.bincount(contexts)
-        met = np.flatnonzero(followers)
-        packed = {"key": blocks["key"][:1], "cell": [cells[at].tobytes()], "count": [counts.tobytes()]}
-        return pa.table({**packed, "context": [met], "total": [totals[met]], "followers": [followers[met]]})
+        met, words = np.flatnonzero(followers), np.flatnonzero(contexts == 0)
+        words = words[np.argsort(-counts[words])]
+        common = words[np.unique((cells[words] >> CODE_SHIFT).astype(np.uint16), return_index=True)[1]]
+        bucket = {"key": blocks["key"][:1], "cell": [cells.tobytes()], "count": [narrowed(counts).tobytes()]}
+        added = {"context": [met], "total": [totals[met]], "followers": [followers[met]]}
+        return pa.table({**bucket, **added, "common": [cells[common].view(np.int64)], "times": [counts[common]]})
 
     read = texts.coalesce(task_count(texts, layout.shards, _SHARDS_PER_READER))
     parts = read.mapInArrow(lambda batches: dealt_in_bulk(counted(batches)), block_schema("cell", "count", "context"))
-    schema = f"{block_schema('cell', 'count')}, context array<long>, total array<long>, followers array<long>"
+    added = "context array<long>, total array<long>, followers array<long>"
+    schema = f"{block_schema('cell', 'count')}, {added}, common array<long>, times array<double>"
     return saved(by_key(parts, layout.buckets).applyInArrow(summed, schema))
 
 
+def _with_codes(layout: Layout, trunk: Checkpoint) -> Layout:
+    """Each code goes to the most frequent of the tokens that could have it."""
+    claims = trunk.rows.select(F.inline(F.arrays_zip("common", "times")))
+    common = claims.groupBy(F.shiftright("common", CODE_SHIFT)).agg(F.max_by("common", "times").alias("token"))
+    table = code_table(common.select("token").toArrow()["token"].to_numpy().view(np.uint64))
+    return replace(layout, codes=trunk.rows.sparkSession.sparkContext.broadcast(table))
+
+
 def _trunk_sums(parts: DataFrame, layout: Layout, *fields: str) -> np.ndarray:
     """For each field, its sum for every context of the trunk. The fields are arrays that run along `context`."""
     found = parts.select(F.inline(F.arrays_zip("context", *fields))).groupBy("context").sum(*fields).toArrow()
@@ -273,7 +344,7 @@ def _places(texts: DataFrame, layout: Layout, wave: range, parts: np.ndarray | N
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Fields]]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens, bounds = _tokens(chunk["text"])
-            keys = layout.shard_of(tokens, np.arange(len(tokens)))
+            keys = layout.shards_of(tokens)
             places = np.flatnonzero((keys >= wave.start) & (keys < wave.stop))
             keys, history = keys[places], _history(tokens, places, layout.depth)
             fields = {**dict(zip(layout.history, history)), "word": tokens[places]}
@@ -282,32 +353,35 @@ def _places(texts: DataFrame, layout: Layout, wave: range, parts: np.ndarray | N
                 fields["row"] = np.repeat(chunk["row"].to_numpy().view(np.uint64), np.diff(places.searchsorted(bounds)))
                 identity = _extended(identity, fields["row"])
                 keys = parts[keys] + _slot(identity, parts[keys + 1] - parts[keys])
-            at, numbers = distinct(identity)
-            weights = np.bincount(numbers).astype(np.uint32)
+            at, numbers = numbered(identity)
+            weights = narrowed(np.bincount(numbers))
             yield keys[at], {**{name: values[at] for name, values in fields.items()}, "weight": weights}
 
-    schema = block_schema(*layout.history, "word", *([] if parts is None else ["row"]), "weight")
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in dealt_in_bulk(routed(batches)):
+            yield from coded(pa.table(blocks), names, layout.codes.value).to_batches()
+
+    names = [*layout.history, "word"]
+    schema = block_schema(*names, *([] if parts is None else ["row"]), "weight", *[f"rare_{name}" for name in names])
     readers = task_count(texts, layout.shards if parts is None else int(parts[-1]), _SHARDS_PER_READER)
-    return texts.coalesce(readers).mapInArrow(lambda batches: dealt_in_bulk(routed(batches)), schema)
+    return texts.coalesce(readers).mapInArrow(sent, schema)
 
 
 def _trunk_counts(places: GroupedData, trunk: Checkpoint, layout: Layout) -> DataFrame:
     """For each key of the places, blocks with the `count` of every known `cell` of the trunk that they pass."""
 
     def asked(blocks: pa.Table) -> pa.Table:
-        cells, _ = layout.trunk_cells(gathered(blocks, "word"), [gathered(blocks, name) for name in layout.history])
+        cells, _ = layout.trunk_cells(*layout.tokens_in(blocks))
         cells.sort()
         cells = cells[opens_run(cells)]
-        wanted = dealt(_slot(cells, layout.buckets), {"cell": cells})
+        wanted = packed(_slot(cells, layout.buckets), {"cell": cells})
         return wanted.append_column("asker", pa.repeat(blocks["key"][0], len(wanted)))
 
     def answered(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
-        cells, known = gathered(wanted, "cell"), gathered(bucket, "cell")
-        askers = np.repeat(wanted["asker"].to_numpy(), pc.binary_length(wanted["cell"]).to_numpy() // cells.itemsize)
-        at = np.searchsorted(known, cells)
-        found = np.flatnonzero(at < len(known))
-        found = found[known[at[found]] == cells[found]]
-        return dealt(askers[found], {"cell": cells[found], "count": gathered(bucket, "count", np.int64)[at[found]]})
+        cells, askers = gathered(wanted, "cell"), np.repeat(wanted["asker"].to_numpy(), block_sizes(wanted, "cell"))
+        counts = _counts_of(cells, *_cells_in(bucket))
+        found = np.flatnonzero(counts > 0)
+        return packed(askers[found], {"cell": cells[found], "count": narrowed(counts[found])})
 
     by_bucket = partial(by_key, keys=layout.buckets, per_task=24)
     wanted = by_bucket(places.applyInArrow(asked, f"{block_schema('cell')}, asker int"))
@@ -337,28 +411,34 @@ def _grown(
     The Kullback-Leibler divergence is estimated with each token left out in turn. Taken from the plain counts, it
     would be large for any context that is followed by rare words.
     """
-    words, weights = gathered(blocks, "word"), gathered(blocks, "weight", np.uint32)
-    in_trunk = partial(_counts_of, cells=gathered(known, "cell"), counts=gathered(known, "count", np.int64))
-    at, word_no = distinct(words)
+    (words, history), weights, trunk_cells = layout.tokens_in(blocks), _weights_in(blocks), _cells_in(known)
+    at, word_no = numbered(words)
     vocabulary = words[at]
-    seen = in_trunk(_extended(_ROOT, vocabulary))
+    seen = _counts_of(_extended(_ROOT, vocabulary), *trunk_cells)
     without = _base_chance(seen - 1, sizes[0, 0] - 1, sizes[1, 0] - (seen == 1))[word_no]
 
     levels, contexts, live, parent_no = [], _ROOT, np.arange(len(words)), np.zeros(len(words), np.int64)
-    for name in layout.history:
-        older = gathered(blocks, name)[live]
+    for tokens in history:
+        older = tokens[live]
         longer = _extended(contexts[parent_no], older)
-        at, context_no = distinct(longer)
-        contexts, parents = longer[at], parent_no[at]
+        at, context_no = numbered(longer)
+        trunk_no = find_hashes(longer[at], layout.trunk)
+
+        # Most long contexts are too rare to be tested, so their cells need not be counted.
+        is_common = (np.bincount(context_no, weights[live]) >= options.min_count) | (trunk_no >= 0)
+        common, stays = np.flatnonzero(is_common), np.flatnonzero(is_common.take(context_no))
+        contexts, parents, trunk_no = longer[at[common]], parent_no[at[common]], trunk_no[common]
+        context_no = bounds_of(is_common).take(context_no[stays])
+        live, older, without = live[stays], older[stays], without[stays]
+
         at, cell_no = distinct(context_no * len(vocabulary) + word_no[live])
         owner, word, of_parent = context_no[at], word_no[live[at]], without[at]
         counts = np.bincount(cell_no, weights[live])
         seen, totals, followers = counts.copy(), np.bincount(owner, counts), np.bincount(owner)
 
-        trunk_no = find_hashes(contexts, layout.trunk)
         totals[trunk_no >= 0], followers[trunk_no >= 0] = sizes[:, trunk_no[trunk_no >= 0]]
         if len(shared := np.flatnonzero(trunk_no[owner] >= 0)):
-            seen[shared] = in_trunk(_extended(contexts[owner[shared]], vocabulary[word[shared]]))
+            seen[shared] = _counts_of(_extended(contexts[owner[shared]], vocabulary[word[shared]]), *trunk_cells)
 
         is_tested = options.tests(totals, followers)
         tested, own = np.flatnonzero(is_tested[owner]), np.zeros(len(owner))
@@ -386,7 +466,7 @@ def _pruned(levels: list[_Level], vocabulary: np.ndarray, options: TreeOptions)
     contexts, followers, words, counts = map(np.concatenate, zip(*branches))
     is_used = np.bincount(words, minlength=len(vocabulary)) > 0
     numbers = {"followers": followers, "words": (np.cumsum(is_used) - 1)[words], "counts": counts}
-    narrow = {name: values.astype(np.min_scalar_type(int(values.max(initial=0)))) for name, values in numbers.items()}
+    narrow = {name: narrowed(values) for name, values in numbers.items()}
     return {
         "branches": [compressed({"contexts": contexts, "vocabulary": vocabulary[is_used], **narrow})],
         "n_contexts": [len(contexts)],
@@ -404,25 +484,19 @@ def _retained_trunk(shards: DataFrame, layout: Layout, sizes: np.ndarray, option
     return retained
 
 
-def _summed_by_row(rows: np.ndarray, values: Fields) -> Fields:
-    at, numbers = distinct(rows)
-    return {"row": rows[at], **{name: np.bincount(numbers, values[name]).astype(kind) for name, kind in _SUMS.items()}}
-
-
 def _scored(
     blocks: pa.Table, known: pa.Table, layout: Layout, sizes: np.ndarray, retained: np.ndarray, discount: float
 ) -> Fields:
-    """What the tokens in the blocks add to the sums of their rows."""
-    trunk_cells = gathered(known, "cell"), gathered(known, "count", np.int64)
-    tables = [(layout.trunk[retained], *sizes[:, retained], *trunk_cells)]
+    """What the tokens in the blocks add to the sums of their rows, in the order of the rows' hashes."""
+    tables = [(layout.trunk[retained], *sizes[:, retained], *_cells_in(known))]
     for held in map(expanded, known["branches"].drop_null().to_pylist()):
         owner = owners(bounds_of(held["followers"]))
         cells = _extended(held["contexts"][owner], held["vocabulary"][held["words"]])
         tables.append((held["contexts"], np.bincount(owner, held["counts"]), held["followers"], cells, held["counts"]))
     contexts, totals, followers, cells, counts = map(np.concatenate, zip(*tables))
 
-    words, weights = gathered(blocks, "word"), gathered(blocks, "weight", np.uint32)
-    before = np.concatenate(_contexts([gathered(blocks, name) for name in layout.history])[1:])
+    (words, history), weights = layout.tokens_in(blocks), _weights_in(blocks)
+    before = np.concatenate(_contexts(history)[1:])
     states = [(np.flatnonzero(at >= 0), at[at >= 0]) for at in np.split(find_hashes(before, contexts), layout.depth)]
     wanted = [_extended(_ROOT, words), *(_extended(contexts[at], words[places]) for places, at in states)]
     alone, *seen = np.split(_counts_of(np.concatenate(wanted), cells, counts), np.cumsum(list(map(len, wanted)))[:-1])
@@ -430,8 +504,12 @@ def _scored(
     chance = base.copy()
     for (places, at), times in zip(states, seen):
         chance[places] = _chance(times, totals[at], followers[at], chance[places], discount)
-    values = dict(zip(_SUMS, [words == _END, 1, alone > 0, np.log10(base), np.log10(chance)]))
-    return _summed_by_row(gathered(blocks, "row"), {name: value * weights for name, value in values.items()})
+    values = [words == _END, 1, alone > 0, np.log10(base), np.log10(chance)]
+
+    rows = gathered(blocks, "row")
+    at, row_no = distinct(rows)
+    sums = {name: np.bincount(row_no, value * weights) for name, value in zip(_SUMS, values)}
+    return {"row": rows[at], **sums, **{name: narrowed(sums[name]) for name in _COUNTS}}
 
 
 @dataclass(frozen=True)
@@ -459,6 +537,7 @@ class SuffixTreeModel:
         layout = _laid_out(texts, options.max_depth)
         trunk = _counted_trunk(texts, layout)
         sizes = _trunk_sums(trunk.rows, layout, "total", "followers")
+        layout = _with_codes(layout, trunk)
 
         def grown(blocks: pa.Table, known: pa.Table) -> pa.Table:
             levels, vocabulary = _grown(blocks, known, layout, sizes, options)
@@ -488,7 +567,7 @@ class SuffixTreeModel:
 
         def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tokens, places in _probed(batches, layout.stride):
-                yield pa.record_batch({"shard": layout.shard_of(tokens, places)})
+                yield pa.record_batch({"shard": layout.shards_of(tokens)[places]})
 
         found = _probe_texts(texts, layout.stride).mapInArrow(probed, "shard long")
         with saved(found.groupBy("shard").count()) as loads:
@@ -504,11 +583,14 @@ class SuffixTreeModel:
 
         def dealt_by_row(blocks: pa.Table, known: pa.Table) -> pa.Table:
             sums = scored(blocks, known)
-            return dealt(_slot(sums["row"], keys), sums)
+            return packed(_slot(sums["row"], keys), sums)
 
         def summed(blocks: pa.Table) -> pa.Table:
-            values = {name: gathered(blocks, name, kind) for name, kind in _SUMS.items()}
-            return pa.table(_summed_by_row(gathered(blocks, "row", np.int64), values))
+            rows, sizes = gathered(blocks, "row", np.int64), block_sizes(blocks, "row")
+            at, row_no = numbered(rows)
+            counts = [np.bincount(row_no, gathered_counts(blocks, name, sizes)).astype(np.int64) for name in _COUNTS]
+            scores = [np.bincount(row_no, gathered(blocks, name, np.float64)) for name in _SCORES]
+            return pa.table([rows[at], *counts, *scores], ["row", *_SUMS])
 
         shard, bounds = F.col("key"), F.from_json(F.lit(str(parts.tolist())), "array<int>")
         held = union_all(part.rows for part in self.branches).where(shard.between(wave.start, wave.stop - 1))
@@ -534,7 +616,7 @@ class SuffixTreeModel:
             sums = shares.groupBy("row").agg(*[F.sum(name).alias(name) for name in _SUMS])
             # Equal rows share a key, and each has added one end to its `copies`.
             counts = [f"{name} div copies AS {name}" for name in ("n_tokens", "n_known")]
-            scores = [f"{name} / copies AS {name}" for name in ("base_score", "score")]
+            scores = [f"{name} / copies AS {name}" for name in _SCORES]
             return saved(keyed.drop("text").join(sums.hint("merge"), "row").selectExpr("doc_id", *counts, *scores)).rows
 
     def __enter__(self) -> SuffixTreeModel:
@@ -543,3 +625,4 @@ class SuffixTreeModel:
     def __exit__(self, *exception) -> None:
         for part in (self.trunk, *self.branches):
             part.discard()
+        self.layout.codes.unpersist()

@@ -1,8 +1,23 @@
 """Packed shuffles, and the searches on hashes that go with them."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from keepstep.llm.blocks import by_key, distinct, find_hashes
+from keepstep.llm.blocks import (
+    block_sizes,
+    by_key,
+    code_table,
+    coded,
+    decoded,
+    distinct,
+    find_hashes,
+    gathered,
+    gathered_counts,
+    narrowed,
+    numbered,
+    packed,
+)
 from tests.support import plan_of
 
 ALIKE = np.array([2**63 + 3, 2**63 + 1, 7, 2**63 + 3, 2**63 + 2, 2**63 + 1], np.uint64)
@@ -15,6 +30,32 @@ def test_hashes_that_differ_only_in_their_last_bits_are_told_apart():
     assert find_hashes(ALIKE, ALIKE[:0]).tolist() == [-1] * 6
 
 
+@pytest.mark.parametrize("size", [0, 1, 60_000])
+def test_hashes_are_numbered_and_found_when_many_want_one_slot(size):
+    hashes = np.random.default_rng(0).integers(2**50, size=size, dtype=np.uint64)
+    repeated = np.concatenate([hashes, hashes[::3]])
+    at, numbers = numbered(repeated)
+    assert len(at) == size and repeated[at][numbers].tolist() == repeated.tolist()
+    assert find_hashes(hashes, hashes[::2]).tolist() == [-1 if place % 2 else place // 2 for place in range(size)]
+
+
+def test_common_hashes_travel_as_codes_and_all_others_whole():
+    common, rare = [5 << 48, 2**64 - 1], [(5 << 48) + 1, 6 << 48, 7, 0]
+    hashes, table = np.array([*rare, *common, *common, *rare], np.uint64), code_table(np.array([*common, 7], np.uint64))
+    blocks = coded(packed(np.arange(12) // 4, {"word": hashes}), ["word"], table)
+    assert gathered(blocks, "rare_word").tolist() == rare * 2
+    assert decoded(blocks.take([1, 2, 0]), "word", table).tolist() == common * 2 + rare * 2
+
+
+def test_counts_of_all_widths_meet_in_one_group():
+    counts = [[1, 255], [256], [2**40, 0, 3], [70_000, 2], [4]]
+    blocks = pa.concat_tables(
+        packed(np.zeros(len(part)), {"cell": ALIKE[: len(part)], "count": narrowed(np.array(part))}) for part in counts
+    )
+    assert block_sizes(blocks, "count", np.uint8).tolist() == [2, 2, 24, 8, 1]
+    assert gathered_counts(blocks, "count", block_sizes(blocks, "cell")).tolist() == np.concatenate(counts).tolist()
+
+
 def test_blocks_that_meet_by_key_are_shuffled_once(spark):
     left, right = (by_key(spark.range(size).selectExpr("int(id) AS key"), 40) for size in (30, 40))
     met = left.cogroup(right).applyInArrow(lambda one, other: other, "key int")

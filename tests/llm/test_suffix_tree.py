@@ -4,9 +4,10 @@ import random
 from math import ceil
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepstep.llm.corpus import saved
-from keepstep.llm.suffix_tree import SuffixTreeModel, TreeOptions
+from keepstep.llm.suffix_tree import SuffixTreeModel, TreeOptions, _places
 from tests.llm.brute_force import SuffixTree
 from tests.llm.corpora import corpus, odd_rows
 from tests.support import assert_rows
@@ -75,3 +76,22 @@ def test_no_step_stores_the_texts_or_a_row_for_each_token(spark, monkeypatch):
         assert model.score(docs).count() == 20
     assert max(step.count for step in steps) == 20
     assert not any("text" in step.rows.columns for step in steps)
+
+
+def test_a_common_token_and_its_history_are_shuffled_in_under_ten_bytes(spark):
+    chance, words = random.Random(0), [f"word{n}" for n in range(300)]
+    docs = corpus(spark, [(n, " ".join(chance.choices(words, k=500))) for n in range(20)])
+    with SuffixTreeModel.fit(docs) as model:
+        blocks = _places(docs.select("text"), model.layout, range(model.layout.shards)).drop("key")
+        assert sum(blocks.select(*[F.sum(F.length(name)) for name in blocks.columns]).first()) < 10 * model.train_tokens
+
+
+def test_words_that_differ_only_in_a_late_byte_their_length_or_the_order_of_their_parts_are_told_apart(spark):
+    # The words and their control characters are made up for the test.
+    known = ["x" * size + last for size in range(26) for last in ("", "\0", "é")] + ["a" * 8 + "b" * 8 + "c" * 8]
+    unknown = ["x" * size + last for size in range(26) for last in ("y", "\0\0", "É", "\x08", "\x0e", "\x1f")]
+    unknown += ["a" * 8 + "c" * 8 + "b" * 8, "b" * 8 + "a" * 8 + "c" * 8, "."]
+    training = [" ".join(known), "\t\n\x0b\x0c\r".join(known).replace("x", "X"), " \n"]
+    plain, scored = SuffixTree(training, 3, 0, 0.01, 0.9), list(enumerate([*training, *known, *unknown]))
+    with SuffixTreeModel.fit(corpus(spark, list(enumerate(training)))) as model:
+        assert_rows(model.score(corpus(spark, scored)), [(doc_id, *plain.score(text)) for doc_id, text in scored])
